@@ -4,6 +4,8 @@ Every operator takes the XML in a binary or string column, `content` unless told
 keeps the input's other columns.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,18 +39,8 @@ def assess_articles(
     `no_id`, `no_abstract`, `unstructured_abstract`, `empty_abstract`, `no_body` and `empty_body`.
     It is found without putting any text together, so filtering on it saves that work.
     """
-    abstract, body = F.col("abstract_sections"), F.col("body_sections")
-    reason = (
-        F.when(F.col("parse_error").isNotNull(), "parse_error")
-        .when(F.col("pmc_id").isNull(), "no_id")
-        .when(abstract.isNull(), "no_abstract")
-        .when(~_is_structured(settings), "unstructured_abstract")
-        .when(~sections.has_abstract_section(abstract, settings), "empty_abstract")
-        .when(body.isNull(), "no_body")
-        .when(~sections.has_body_section(body, settings), "empty_body")
-    )
-    outlines = parse_articles(files, xml).withColumn("pmc_id", archive_id(F.col("ids")))
-    return outlines.withColumn("reject_reason", reason)
+    outlines = parse_articles(files, xml).withColumn("pmc_id", _pmc_id())
+    return outlines.withColumn("reject_reason", _reject_reason(settings))
 
 
 def extract_articles(
@@ -59,13 +51,8 @@ def extract_articles(
     No file fails the job. If `parsed` is false all three are null and `detail` has the parser's
     message; otherwise a bad field nulls only itself. `reject_reason` is as in `assess_articles`.
     """
-    texts = {
-        "parsed": F.col("parse_error").isNull(),
-        "abstract": sections.mark_abstract(_abstract_sentences(settings)),
-        "full_text": sections.mark_body(sections.body_texts(F.col("body_sections"), settings)),
-        "detail": F.col("parse_error"),
-    }
-    return assess_articles(files, settings, xml).withColumns(texts).drop(*OUTLINE_COLUMNS)
+    assessed = assess_articles(files, settings, xml)
+    return assessed.withColumns(_extracted_columns(settings)).drop(*OUTLINE_COLUMNS)
 
 
 def keep_complete_articles(extracted: DataFrame) -> DataFrame:
@@ -82,8 +69,7 @@ def rejected_articles(extracted: DataFrame) -> DataFrame:
 
 def select_article_id(files: DataFrame, xml: str = "content") -> DataFrame:
     """Each file's `pmc_id`, and `n_ids`, the number of its identifiers of any type."""
-    ids = F.col("ids")
-    columns = {"pmc_id": archive_id(ids), "n_ids": size_or_zero(ids)}
+    columns = {"pmc_id": _pmc_id(), "n_ids": size_or_zero(F.col("ids"))}
     return parse_articles(files, xml, parts=()).withColumns(columns).drop(*OUTLINE_COLUMNS)
 
 
@@ -123,14 +109,48 @@ def assemble_body(
 
 def process_articles(articles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add `processed_abstract` and `processed_full_text`: both texts tokenized, markers whole."""
-    return articles.withColumns(
-        {
-            f"processed_{name}": tokenize_marked(F.col(name), settings.abbreviations)
-            for name in ("abstract", "full_text")
-        }
+    names = ("abstract", "full_text")
+    return articles.withColumns({f"processed_{name}": _tokenized(name, settings) for name in names})
+
+
+# These expressions take thousands of calls into the JVM to build, and a stream needs them again
+# for every micro-batch, so each is built once.
+
+
+@cache
+def _pmc_id() -> Column:
+    return archive_id(F.col("ids"))
+
+
+@cache
+def _reject_reason(settings: Settings) -> Column:
+    abstract, body = F.col("abstract_sections"), F.col("body_sections")
+    return (
+        F.when(F.col("parse_error").isNotNull(), "parse_error")
+        .when(F.col("pmc_id").isNull(), "no_id")
+        .when(abstract.isNull(), "no_abstract")
+        .when(~_is_structured(settings), "unstructured_abstract")
+        .when(~sections.has_abstract_section(abstract, settings), "empty_abstract")
+        .when(body.isNull(), "no_body")
+        .when(~sections.has_body_section(body, settings), "empty_body")
     )
 
 
+@cache
+def _extracted_columns(settings: Settings) -> dict[str, Column]:
+    return {
+        "parsed": F.col("parse_error").isNull(),
+        "abstract": sections.mark_abstract(_abstract_sentences(settings)),
+        "full_text": sections.mark_body(sections.body_texts(F.col("body_sections"), settings)),
+        "detail": F.col("parse_error"),
+    }
+
+
+@cache
+def _tokenized(name: str, settings: Settings) -> Column:
+    return tokenize_marked(F.col(name), settings.abbreviations)
+
+
 def _is_structured(settings: Settings) -> Column:
     return F.size("abstract_sections") >= settings.min_abstract_children
 

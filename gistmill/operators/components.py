@@ -8,7 +8,7 @@ number of passes, and the number of edges never grows.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.operators.joins import lookup_join
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     while edges.count() > finish_edges:
         merge = materialize(_choose_targets(edges, draw=len(merges)), "merges")
         merges.append(merge)
-        edges = _stored(_contract(edges, merge))
+        edges = _stored(_rename_ends(edges, merge))
     labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node string, component string")
     for merge in reversed(merges):
         known = lookup_join(merge, labels.toDF("target", "component"), "target", "node", "left")
@@ -44,12 +44,16 @@ def _stored(edges: DataFrame) -> DataFrame:
 
 def _choose_targets(edges: DataFrame, draw: int) -> DataFrame:
     """Each `node` with the `target` that it merges into."""
-    a, b = (F.struct(F.xxhash64(F.lit(draw), end).alias("lot"), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
+
+    def with_lot(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(draw), end).alias("lot"), F.col(end).alias("id"))
+
+    offer = F.least(with_lot("a"), with_lot("b")).alias("offer")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer)
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _rename_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     half = lookup_join(edges, merge.toDF("a", "new_a"), "a", spread_by="b")
     whole = lookup_join(half, merge.toDF("b", "new_b"), "b", spread_by="a")
     return whole.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))

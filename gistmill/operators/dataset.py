@@ -9,7 +9,7 @@ from gistmill.functions.placement import (
     split_bucket,
     split_of_bucket,
 )
-from gistmill.functions.tokenizer import tokenize_marked
+from gistmill.operators.articles import process_articles
 from gistmill.settings import DEFAULTS, Settings
 
 
@@ -31,11 +31,9 @@ def assign_shards(rows: DataFrame, key: str, settings: Settings = DEFAULTS) -> D
 
 def tokenize_as_examples(marked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace marked `full_text` and `abstract` by tokenized `article` and `abstract`."""
-    texts = {
-        "article": tokenize_marked(F.col("full_text"), settings.abbreviations),
-        "abstract": tokenize_marked(F.col("abstract"), settings.abbreviations),
-    }
-    return marked.withColumns(texts).drop("full_text")
+    names = {"processed_full_text": "article", "processed_abstract": "abstract"}
+    processed = process_articles(marked, settings).drop("abstract", "full_text")
+    return processed.withColumnsRenamed(names)
 
 
 def missing_field(*names: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.text import tokens, word_count
@@ -21,11 +21,14 @@ def approx_distinct_tokens(
     `scope` is the name of the `by` column, or `corpus`. The standard error is 1.04 divided by the
     root of 2 ** `precision`: 0.8 percent by default.
     """
-    occurrences = articles.select(by, _merge_group(), tokens(*texts).alias("tokens")).select(
-        by, "merge_group", F.explode("tokens").alias("token")
+    lists = articles.select(by, _merge_group(), tokens(*texts).alias("tokens"))
+    # An article's repeats cannot change a sketch, so its first token carries the count of them all.
+    distinct = lists.withColumn("size", F.size("tokens")).select(
+        by, "merge_group", "size", F.posexplode(F.array_distinct("tokens")).alias("place", "token")
     )
-    sketches = occurrences.groupBy(by, "merge_group").agg(
-        F.count("*").alias("n_tokens"), F.hll_sketch_agg("token", precision).alias("sketch")
+    sketches = distinct.groupBy(by, "merge_group").agg(
+        F.sum(F.when(F.col("place") == 0, F.col("size"))).alias("n_tokens"),
+        F.hll_sketch_agg(F.xxhash64("token"), precision).alias("sketch"),
     )
     merged = sketches.rollup(by).agg(
         F.when(F.grouping(by) == 1, "corpus").otherwise(by).alias("scope"),
@@ -63,22 +66,28 @@ def approx_frequent_terms(
     return items.where(F.col("est_count") >= F.col("total_tokens") * (0.75 / one_in))
 
 
-def approx_length_quantiles(
-    articles: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99), accuracy: int = 2000
+def length_quantiles(
+    articles: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Percentiles of the number of tokens per text, for each `split` and `part`.
+    """Nearest-rank percentiles of the number of tokens per text, for each `split` and `part`.
 
-    Each `n_tokens` is a length that occurs, with a rank that is off by about 1 / `accuracy`.
+    A histogram of lengths serves as the sketch. It is as small as a quantile sketch, since N tokens
+    allow at most the root of 2N lengths, is merged by all reducers at once, and has no error.
     """
-    lengths = texts_by_part(articles, "split").withColumn("length", word_count(F.col("text")))
-    shares = [percentile / 100 for percentile in percentiles]
-    summary = lengths.groupBy("split", "part").agg(
-        F.count("*").alias("n_texts"),
-        F.percentile_approx("length", shares, accuracy).cast("array<bigint>").alias("lengths"),
+    lengths = texts_by_part(articles, "split").select(
+        "split", "part", word_count(F.col("text")).cast("bigint").alias("n_tokens")
     )
-    pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), "lengths"))
-    return summary.select("split", "part", "n_texts", pairs.alias("percentile", "n_tokens")).select(
-        "split", "part", "percentile", "n_texts", "n_tokens"
+    by_length = Window.partitionBy("split", "part").orderBy("n_tokens")
+    whole_group = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        lengths.groupBy("split", "part", "n_tokens")
+        .count()
+        .withColumn("n_texts", F.sum("count").over(whole_group))
+        .withColumn("reached", F.sum("count").over(by_length))
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(F.col("reached") * 100 >= F.col("n_texts") * F.col("percentile"))
+        .groupBy("split", "part", "percentile", "n_texts")
+        .agg(F.min("n_tokens").alias("n_tokens"))
     )
 
 

@@ -19,9 +19,17 @@ _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 16
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it measures small enough. It should be cheap to scan."""
-    return F.broadcast(side) if _fits_broadcast(side) else side
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among `keys`, a single column that is cheap to scan and may repeat.
+
+    If the keys measure small enough they are broadcast and `rows` do not move.
+    """
+    return _filter_by(rows, keys, "left_semi")
+
+
+def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `keep_matching` leaves out."""
+    return _filter_by(rows, keys, "left_anti")
 
 
 def lookup_join(
@@ -54,6 +62,11 @@ def lookup_join(
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    side = F.broadcast(keys) if _fits_broadcast(keys) else keys.distinct()
+    return rows.join(side, keys.columns, how).select(rows.columns)
+
+
 def _fits_broadcast(side: DataFrame) -> bool:
     row_bytes = sum(map(_field_bytes, side.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
     n_bytes = side.agg(F.sum(row_bytes)).first()[0] or 0

@@ -1,5 +1,7 @@
 """Read the structure of tokenized articles back from their markers."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,24 +37,24 @@ def parse_marked_sections(articles: DataFrame, *keys: str) -> DataFrame:
     Besides `keys`, `part` and `section_idx` it has the section's opening `title` or null, its
     `section_text` without markers, `n_words` and `n_sentences`. Unclosed sections are ignored.
     """
-    parsed = F.posexplode(_sections(F.col("text"))).alias("section_idx", "section")
-    sections = texts_by_part(articles, *keys).select(*keys, "part", parsed)
+    exploded = F.posexplode(_sections(F.col("text"))).alias("section_idx", "section")
+    sections = _with_words(texts_by_part(articles, *keys).select(*keys, "part", exploded))
     return sections.select(
         *keys,
         "part",
         "section_idx",
-        "section.title",
-        F.array_join("section.words", " ").alias("section_text"),
-        F.size("section.words").alias("n_words"),
-        "section.n_sentences",
+        _title(F.col("section")).alias("title"),
+        F.concat_ws(" ", "words").alias("section_text"),
+        F.size("words").alias("n_words"),
+        (F.size("tokens") - F.size(F.array_remove("tokens", OPEN_SENTENCE))).alias("n_sentences"),
     )
 
 
 def section_title_counts(articles: DataFrame) -> DataFrame:
     """For each `part` and `title`: `n_sections`, `n_articles`, `n_journals` and `mean_words`."""
 
-    def title_and_length(section: Column) -> Column:
-        return F.struct(section["title"].alias("title"), F.size(section["words"]).alias("n_words"))
+    def with_title(section: Column) -> Column:
+        return F.struct(_title(section).alias("title"), section.alias("section"))
 
     def with_first_use(ordered: Column) -> Column:
         return F.transform(
@@ -63,17 +65,15 @@ def section_title_counts(articles: DataFrame) -> DataFrame:
         )
 
     # Marking a title's first use within its text counts articles without shuffling their keys.
-    by_title = F.sort_array(F.transform(_sections(F.col("text")), title_and_length))
-    per_journal = (
-        texts_by_part(articles, "journal")
-        .select("journal", "part", F.inline(let(by_title, with_first_use)))
-        .where(F.col("title").isNotNull())
-        .groupBy("part", "title", "journal")
-        .agg(
-            F.count("*").alias("n_sections"),
-            F.count_if("first_use").alias("n_articles"),
-            F.sum("n_words").alias("n_words"),
-        )
+    by_title = F.sort_array(F.transform(_sections(F.col("text")), with_title))
+    sections = texts_by_part(articles, "journal").select(
+        "journal", "part", F.inline(let(by_title, with_first_use))
+    )
+    titled = _with_words(sections.where(F.col("title").isNotNull()))
+    per_journal = titled.groupBy("part", "title", "journal").agg(
+        F.count("*").alias("n_sections"),
+        F.count_if("first_use").alias("n_articles"),
+        F.sum(F.size("words")).alias("n_words"),
     )
     return per_journal.groupBy("part", "title").agg(
         F.sum("n_sections").alias("n_sections"),
@@ -114,25 +114,21 @@ def dataset_statistics(articles: DataFrame) -> DataFrame:
 
 
 def _sections(text: Column) -> Column:
-    """The closed sections of a text, as `(title, words, n_sentences)` structs."""
+    """The closed sections of a text. Each is its lower-cased tokens, with a space before each."""
     closing = f" {CLOSE_SECTION} "
     padded = wrap(" ", F.lower(collapse_spaces(text)), " ")
     pieces = F.split(padded, f"{OPEN_SECTION}(?<= {OPEN_SECTION})(?= )")
     closed = F.filter(pieces, lambda piece, index: (index > 0) & piece.contains(closing))
-    return F.transform(
-        closed,
-        lambda piece: let(F.split(F.substring_index(piece, closing, 1), " "), _describe_section),
-    )
+    return F.transform(closed, lambda piece: F.substring_index(piece, closing, 1))
 
 
-def _describe_section(tokens: Column) -> Column:
-    """`tokens` are a section's, after one empty string for the space that follows `<sec>`."""
-    first, second = F.get(tokens, 1), F.get(tokens, 2)
-    start = F.when(first == OPEN_TITLE, 3).when((first == OPEN_SENTENCE) & (second == OPEN_TITLE), 4)
-    length = F.array_position(tokens, CLOSE_TITLE).cast("int") - start
+def _title(section: Column) -> Column:
+    opening_title = rf"\A(?: {OPEN_SENTENCE})? {OPEN_TITLE}(?= )(.*?) {CLOSE_TITLE}(?![^ ])"
+    return F.ltrim(F.get(F.regexp_extract_all(section, F.lit(opening_title), 1), 0))
+
+
+def _with_words(sections: DataFrame) -> DataFrame:
+    """Add each section's `tokens`, and as `words` those that are no markers."""
     not_words = ("", OPEN_SENTENCE, CLOSE_SENTENCE, OPEN_TITLE, CLOSE_TITLE)
-    return F.struct(
-        F.when(length >= 0, F.array_join(F.slice(tokens, start, length), " ")).alias("title"),
-        F.filter(tokens, lambda token: ~token.isin(*not_words)).alias("words"),
-        F.size(F.filter(tokens, lambda token: token == OPEN_SENTENCE)).alias("n_sentences"),
-    )
+    split = sections.withColumn("tokens", F.split("section", " "))
+    return split.withColumn("words", reduce(F.array_remove, not_words, F.col("tokens")))

@@ -80,7 +80,6 @@ class SentenceModel:
         per_word = candidates.groupBy("context", "stem").agg(
             F.count("*").alias("n"), F.count_if("is_end").alias("n_ends")
         )
-        # There are at most 88 contexts: 4 marks, 11 kinds of follower, in a title's start or not.
         per_context = per_word.groupBy("context").agg((F.sum("n_ends") / F.sum("n")).alias("prior"))
         usual = F.col("prior") >= 0.5
         share = (F.col("n_ends") + PRIOR_WEIGHT * F.col("prior")) / (F.col("n") + PRIOR_WEIGHT)
@@ -105,10 +104,10 @@ class SentenceModel:
 
     def predict(self, candidates: DataFrame) -> DataFrame:
         """Replace the features by `predicted_end`. In an unseen context the word rule decides."""
-        is_default = F.col("stem").isNull()
+        is_default, is_end = F.col("stem").isNull(), F.col("is_end")
         case = F.concat_ws(" ", "context", "stem").alias("case")
-        defaults = self.decisions.where(is_default).select("context", F.col("is_end").alias("usual"))
-        exceptions = self.decisions.where(~is_default).select(case, F.col("is_end").alias("special"))
+        defaults = self.decisions.where(is_default).select("context", is_end.alias("usual"))
+        exceptions = self.decisions.where(~is_default).select(case, is_end.alias("special"))
         keys = [name for name in candidates.columns if name not in ("stem", "context")]
         cases = candidates.join(F.broadcast(defaults), "context", "left").select(
             *keys, "usual", case, F.xxhash64(*keys).alias("row_hash")
@@ -125,6 +124,8 @@ def _stem(word: Column) -> Column:
 
 
 def _context(word: Column, before: Column, unit: Column, after: Column) -> Column:
+    """One of at most 72 values (4 marks, 9 followers, 2 places): few enough to broadcast."""
+
     def starts_with(kind: str) -> Column:
         return after.rlike(rf"\A[^\p{{L}}\p{{N}} ]*+\p{{{kind}}}")
 
@@ -136,10 +137,8 @@ def _context(word: Column, before: Column, unit: Column, after: Column) -> Colum
         .when(after.isNull(), "nothing")
         .when(starts_with("Lu"), "capital")
         .when(after.rlike(r"\A[a-z]"), "small")
-        .when(starts_with("Ll"), "other-small")
-        .when(after.rlike(r"\A\p{N}"), "number")
-        .when(starts_with("N"), "other-number")
-        .otherwise("sign")
+        .when(starts_with("N"), "number")
+        .otherwise("other")
     )
     place = F.when(before.contains(OPEN_TITLE), "title-start").otherwise("inside")
     return F.concat_ws(" ", F.regexp_extract(word, rf"{_FINAL_MARK}\z", 1), follower, place)

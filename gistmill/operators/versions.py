@@ -27,7 +27,7 @@ def link_article_versions(files: DataFrame, settings: Settings = DEFAULTS) -> Da
     parsed = materialize(parsed, "identifiers")
 
     components = connected_components(_links(parsed)).withColumnRenamed("node", "path")
-    members = materialize(parsed.select("path", "split").join(components, "path", "left"), "members")
+    members = materialize(parsed.drop("identifiers").join(components, "path", "left"), "members")
     touched = [(F.count_if(F.col("split") == split) > 0).cast("int") for split in SPLITS]
     linked = members.where(F.col("component").isNotNull())
     groups = linked.groupBy("component").agg(

@@ -1,4 +1,4 @@
-"""Count tokens, rank them into a vocabulary, and apply or judge that vocabulary.
+"""Count tokens, rank them into a vocabulary, and apply or assess that vocabulary.
 
 Counts are summed inside each task before they are shuffled, so the most frequent token costs its
 reducer one row per task. Ties are always settled by the token, in code point order.
@@ -13,7 +13,7 @@ from gistmill.functions.expressions import value_counts
 from gistmill.functions.markers import BOUNDARY_MARKERS
 from gistmill.functions.placement import SPLITS, TRAIN
 from gistmill.functions.text import tokens, words
-from gistmill.operators.joins import broadcast_if_small, lookup_join
+from gistmill.operators.joins import drop_matching, lookup_join
 from gistmill.settings import DEFAULTS
 from gistmill.storage.workspace import materialize
 
@@ -23,7 +23,7 @@ EXAMPLE_TEXTS = ("abstract", "article")
 
 
 def article_tokens(articles: DataFrame, texts: Sequence[str] = PROCESSED_TEXTS) -> DataFrame:
-    """Replace the texts by one row per occurrence: `token_idx`, running on through them, `token`."""
+    """Replace the texts by one row per `token`, with a `token_idx` that runs on through them."""
     keys = [name for name in articles.columns if name not in texts]
     return articles.select(*keys, F.posexplode(tokens(*texts)).alias("token_idx", "token"))
 
@@ -37,8 +37,18 @@ def term_counts(articles: DataFrame, texts: Sequence[str] = PROCESSED_TEXTS) ->
 def term_and_article_counts(
     articles: DataFrame, texts: Sequence[str] = PROCESSED_TEXTS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `term_counts` for each group of `by`, with `n_articles`, the rows that hold the token."""
-    return _count_occurrences(_flagged_occurrences(articles, texts, by), by)
+    """Like `term_counts` for each group of `by`, with `n_articles`: the rows that hold the token.
+
+    An article's tokens are sorted within its row and the last of each run is counted, so no pair
+    of article and token has to be shuffled.
+    """
+    ordered = articles.select(*by, F.sort_array(tokens(*texts)).alias("token"))
+    successors = F.slice("token", 2, F.size("token")).alias("successor")
+    occurrences = ordered.select(*by, F.inline(F.arrays_zip("token", successors)))
+    return occurrences.groupBy(*by, "token").agg(
+        F.count("*").alias("term_count"),
+        F.count_if(~F.equal_null("token", "successor")).alias("n_articles"),
+    )
 
 
 def top_terms(counts: DataFrame, size: int = DEFAULTS.vocabulary_size) -> DataFrame:
@@ -62,7 +72,7 @@ def without_boundary_markers(rows: DataFrame) -> DataFrame:
 def count_vectors(
     articles: DataFrame, vocabulary: DataFrame, key: str, texts: Sequence[str] = PROCESSED_TEXTS
 ) -> DataFrame:
-    """Each article as sparse counts: `key`, `token_id`, `term_count`. Unknown tokens are ignored."""
+    """Each article as sparse counts of the known tokens: `key`, `token_id` and `term_count`."""
     counts = articles.select(key, F.inline(value_counts(tokens(*texts))).alias("token", "count"))
     known = lookup_join(counts, vocabulary.select("token", "token_id"), "token", spread_by=key)
     return known.select(key, "token_id", F.col("count").cast("bigint").alias("term_count"))
@@ -147,7 +157,8 @@ def vocabulary_coverage(
         .agg(*(F.count_if(F.col("split_no") == n).alias(s) for n, s in enumerate(SPLITS, 1)))
     )
     counts = materialize(counts, "split-counts")
-    ranked = top_terms(counts.where(F.col(TRAIN) > 0).withColumn("term_count", F.col(TRAIN)), max(cut_sizes))
+    in_train = counts.where(F.col(TRAIN) > 0).withColumn("term_count", F.col(TRAIN))
+    ranked = top_terms(in_train, max(cut_sizes))
     sums = [F.sum(split).alias(split) for split in SPLITS]
     cuts = F.explode(F.lit(sorted(set(cut_sizes)))).alias("cut_size")
 
@@ -187,31 +198,15 @@ def unknown_terms(
     texts: Sequence[str] = PROCESSED_TEXTS,
 ) -> DataFrame:
     """For each group of `by`, the `size` most frequent tokens that the vocabulary lacks."""
-    known = broadcast_if_small(materialize(vocabulary.select("token"), "known-tokens"))
+    known = materialize(vocabulary.select("token"), "known-tokens")
     counts = term_and_article_counts(articles, texts, [by])
-    unknown = without_boundary_markers(counts).join(known, "token", "left_anti")
+    unknown = drop_matching(without_boundary_markers(counts), known)
     # Spark applies a filter on a row number within each task first, so a large group stays spread.
     place = F.row_number().over(Window.partitionBy(by).orderBy(*_frequency_order()))
     best = unknown.withColumn("place", place).where(F.col("place") <= size)
     return best.select(*counts.columns, (F.col("place") - 1).alias("term_rank"))
 
 
-def _flagged_occurrences(articles: DataFrame, texts: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Every occurrence, and ahead of them one extra row per distinct token of each article."""
-    lists = articles.select(*by, tokens(*texts).alias("every"))
-    lists = lists.withColumn("once", F.array_distinct("every"))
-    both = lists.select(*by, F.size("once").alias("n_once"), F.concat("once", "every").alias("both"))
-    rows = both.select(*by, "n_once", F.posexplode("both").alias("place", "token"))
-    return rows.select(*by, "token", (F.col("place") < F.col("n_once")).alias("is_extra"))
-
-
-def _count_occurrences(flagged: DataFrame, by: Sequence[str]) -> DataFrame:
-    return flagged.groupBy(*by, "token").agg(
-        F.count_if(~F.col("is_extra")).alias("term_count"),
-        F.count_if("is_extra").alias("n_articles"),
-    )
-
-
 def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
     """The first `size` rows of `counts` in frequency order.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.operators.articles import extract_articles, only_articles
-from gistmill.operators.joins import broadcast_if_small
+from gistmill.operators.joins import drop_matching, keep_matching
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.storage.location import Address, Location
 from gistmill.storage.segments import SegmentedTable
@@ -45,66 +45,64 @@ class ArticleStore:
         self.settings = settings
         self.table = SegmentedTable(spark, Location.of(folder), _SCHEMA)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return self.table.version() < 0
+
     def load(self, files: DataFrame) -> None:
         """Fill a new table from a tree's rows of `path`, `modified_at` and `content`.
 
         Once the table has been written this does nothing, so a restarted job may call it again.
         """
-        if self.table.version() < 0:
+        if self.is_new():
             undelivered = {"delivery_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
             self.table.snapshot(self._extract(only_articles(files).withColumns(undelivered)), 0)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Apply a batch. Only deliveries that become their path's current version are extracted."""
         batch = only_articles(deliveries).select(*_VERSION_COLUMNS, "withdrawn", "content")
-        delivered_paths = broadcast_if_small(batch.select("path").distinct())
-        stored = (
-            self.table.read()
-            .join(delivered_paths, "path", "left_semi")
-            .groupBy("path")
-            .agg(F.max(_recency()).alias("stored"))
-        )
-        is_newer = F.col("stored").isNull() | (_recency() > F.col("stored"))
-        winners = _latest(batch).join(stored, "path", "left").where(is_newer)
-        version = self.table.version() + 1
-        self.table.append(self._extract(winners), version)
-        if self.table.needs_snapshot():
-            self.table.snapshot(self.versions(), version)
+        winners, version = _latest(batch), self.table.version()
+        if version >= 0:
+            known = keep_matching(self.table.read(), batch.select("path"))
+            stored = known.groupBy("path").agg(F.max(_recency()).alias("stored"))
+            is_newer = F.col("stored").isNull() | (_recency() > F.col("stored"))
+            winners = winners.join(stored, "path", "left").where(is_newer)
+        self.table.append(self._extract(winners), version + 1)
+        self.table.compact(self.versions)
 
     def merge_backlog(self, deliveries: DataFrame, n_batches: int) -> None:
         """Merge in batches that cover equal spans of `received_at`, so a stop loses at most one."""
-        received = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
+        received = F.col("received_at")
         first, last = deliveries.agg(F.min(received), F.max(received)).first()
-        if first is not None:
-            span = (last - first) // n_batches + 1
-            for start in range(first, last + 1, span):
-                self.merge(deliveries.where(received.between(start, start + span - 1)))
-
-    def versions(self, until: int | None = None, paths: DataFrame | None = None) -> DataFrame:
+        if first is None:
+            return
+        for n in range(1, n_batches):
+            border = F.lit(str(first + (last - first) * n / n_batches)).cast("timestamp_ntz")
+            self.merge(deliveries.where(received < border))
+            deliveries = deliveries.where(received >= border)
+        self.merge(deliveries)
+
+    def versions(self, until: int | None = None) -> DataFrame:
         """The current version of every path with its `status`; only kept ones have id and texts.
 
-        `until` reads an earlier version of the table, and `paths` restricts it to these distinct
-        paths. The snapshot, which holds most of the text, is only filtered by the paths changed
-        since, and is not shuffled as long as those are few enough to broadcast.
+        `until` reads an earlier version of the table. The snapshot, which holds most of the text,
+        is only filtered by the paths changed since, and is not shuffled while those are few.
         """
-        snapshot, deltas = self.table.read_parts(until)
-        if paths is not None:
-            return _latest(snapshot.union(deltas).join(paths, "path", "left_semi"))
-        changed_paths = broadcast_if_small(deltas.select("path"))
-        return snapshot.join(changed_paths, "path", "left_anti").unionByName(_latest(deltas))
+        latest, base = self.table.version(until), self.table.snapshot_version(until)
+        snapshot, deltas = self.table.read(base), self.table.read_deltas(base, latest)
+        if 0 <= base < latest:
+            snapshot = drop_matching(snapshot, deltas.select("path"))
+        return snapshot.unionByName(_latest(deltas))
 
-    def articles(self, until: int | None = None, paths: DataFrame | None = None) -> DataFrame:
+    def articles(self, until: int | None = None) -> DataFrame:
         """The rows of `versions` that are complete articles and not withdrawn."""
-        kept = self.versions(until, paths).where(F.col("status") == KEPT)
-        return kept.select("path", "delivery_id", *_ARTICLE_COLUMNS)
+        return _kept(self.versions(until))
 
     def changes(self, after: int, until: int) -> tuple[DataFrame, DataFrame]:
         """The articles that left and those that entered between two versions of the table."""
         appended = self.table.read_deltas(after, until)
-        paths = broadcast_if_small(appended.select("path").distinct())
-        entered = _latest(appended).where(F.col("status") == KEPT)
-        left = self.articles(after, paths)
-        return left, entered.select(left.columns)
+        replaced = keep_matching(self.table.read(after), appended.select("path"))
+        return _kept(_latest(replaced)), _kept(_latest(appended))
 
     def _extract(self, versions: DataFrame) -> DataFrame:
         needed = versions.select(*_VERSION_COLUMNS, "withdrawn", "content")
@@ -116,6 +114,10 @@ class ArticleStore:
         )
 
 
+def _kept(versions: DataFrame) -> DataFrame:
+    return versions.where(F.col("status") == KEPT).select("path", "delivery_id", *_ARTICLE_COLUMNS)
+
+
 def _recency() -> Column:
     """Orders the versions of a path. Within a struct, null sorts before every value."""
     return F.struct("modified_at", "delivery_id")

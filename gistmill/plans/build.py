@@ -88,10 +88,11 @@ class DatasetBuild:
         """Write the examples and the quarantine in one pass over the files; return the examples."""
         kept = F.col("reject_reason").isNull()
         extracted = extract_articles(self.listing.read(), self.settings)
-        usable = extracted.withColumns({n: F.when(kept, F.col(n)) for n in ("abstract", "full_text")})
-        placed = assign_shards(split_dataset(usable, self.settings), "path", self.settings)
+        placed = assign_shards(split_dataset(extracted, self.settings), "path", self.settings)
+        if_kept = {n: F.when(kept, F.col(n)) for n in ("split", "shard", "abstract", "full_text")}
+        tokenized = tokenize_as_examples(placed.withColumns(if_kept), self.settings)
         write_routed(
-            tokenize_as_examples(placed, self.settings).drop("parsed", "bucket"),
+            tokenized.drop("parsed", "bucket"),
             F.when(kept, EXAMPLES).otherwise(QUARANTINE),
             {name: self.stage / name for name in (EXAMPLES, QUARANTINE)},
         )

@@ -80,7 +80,7 @@ GROUP BY split, part"""
 
 
 def section_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which section titles abstracts and bodies use, how widely, and how long those sections are."""
+    """The section titles of abstracts and bodies: how widely used, over how long a section."""
     return marked_text.section_title_counts(_tokenized(spark, data_dir))
 
 
@@ -102,8 +102,8 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of abstract and body length for each split."""
-    return estimates.approx_length_quantiles(_in_splits(spark, data_dir))
+    """Percentiles of abstract and body length for each split, from a histogram of lengths."""
+    return estimates.length_quantiles(_in_splits(spark, data_dir))
 
 
 def _tokenized(spark: SparkSession, data_dir: str) -> DataFrame:

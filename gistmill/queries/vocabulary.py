@@ -1,4 +1,4 @@
-"""Queries that count tokens and build, apply or judge vocabularies."""
+"""Queries that count tokens and build, apply or assess vocabularies."""
 
 from pyspark.sql import DataFrame, SparkSession
 

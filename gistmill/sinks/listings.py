@@ -34,7 +34,8 @@ def write_id_lists(articles: DataFrame, dataset: Location, part: str = "") -> No
     listed = articles.where(is_single_line(F.col("pmc_id")))
     lines = listed.select(id_line(F.col("pmc_id")).alias("line"), F.col("split").alias("route"))
     targets = {split: dataset / id_list_name(split) / part for split in SPLITS}
-    write_routed(lines, F.col("route"), targets, "text")
+    # Ids are a sliver of what each task reads; rebalancing gathers them into few files.
+    write_routed(lines.hint("rebalance", "route"), F.col("route"), targets, "text")
 
 
 def with_vocabulary_lines(vocabulary: DataFrame) -> DataFrame:

@@ -55,8 +55,10 @@ def _write(
             draft.move_to(dataset / path)
         yield pa.record_batch({"n_records": [n_records]})
 
+    # Shards are dealt to tasks in turn. Hashing them would give some tasks several and others none.
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
     by_file = (
-        rows.repartition("split", "shard")
+        rows.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
         .sortWithinPartitions("shard", "split", *order)
         .select(shard_path(F.col("split"), F.col("shard")).alias("file"), *fields)
     )

@@ -8,10 +8,13 @@ Elements are matched by name without namespace. Nothing external is fetched: nam
 harmless, while using an entity that the file does not itself define is a parse error.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +30,12 @@ _ITEMS = "array<struct<node int, depth int, kind string, text string>>"
 _SECTIONS = f"array<struct<tag string, items {_ITEMS}>>"
 
 # Bad markup, and encodings that are unknown or that the parser cannot handle.
-_PARSE_ERRORS = (ElementTree.ParseError, LookupError, ValueError)
+_PARSE_ERRORS = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError)
+
+_STANDARD_ENTITIES = ("amp", "lt", "gt", "quot", "apos")
+_CUSTOM_ENTITY = re.compile(f"&(?!#|(?:{'|'.join(_STANDARD_ENTITIES)});)".encode())
+
+_MAX_CACHED_NAMES = 10_000
 
 
 def parse_articles(
@@ -53,10 +61,11 @@ def parse_articles(
 
     def outline(content: bytes | str | None) -> list[tuple]:
         try:
-            article = _Article(content)
+            found = _landmarks(content)
         except _PARSE_ERRORS as error:
             return [(str(error), None, *(None for _ in parts))]
-        return [(None, article.ids, *map(article.sections, parts))]
+        sections = [_sections(found[part][0]) if found[part] else None for part in parts]
+        return [(None, list(map(_typed_id, found[ID_TAG])), *sections)]
 
     columns = ["parse_error string", f"ids {_IDS}", *(f"{p}_sections {_SECTIONS}" for p in parts)]
     return flat_map(files, outline, [xml], ", ".join(columns), drop=[xml])
@@ -71,10 +80,11 @@ def text_by_tag(files: DataFrame, xml: str = "content") -> DataFrame:
 
     def texts(content: bytes | str | None) -> list[tuple]:
         try:
-            article = _Article(content)
+            found = _landmarks(content)
         except _PARSE_ERRORS:
             return []
-        return [(part, *row) for part in article.parts for row in article.text_by_tag(part)]
+        present = [part for part in PARTS if found[part]]
+        return [(part, *row) for part in present for row in _text_by_tag(found[part][0])]
 
     schema = "part string, tag string, kept_text string, lost_text string"
     return flat_map(files, texts, [xml], schema, drop=[xml])
@@ -84,65 +94,81 @@ class _LocalNames(dict):
     """Maps a node's tag to its name without namespace; to None for comments and instructions."""
 
     def __missing__(self, tag: object) -> str | None:
+        if len(self) >= _MAX_CACHED_NAMES:
+            self.clear()
         name = self[tag] = tag.rpartition("}")[2] if isinstance(tag, str) else None
         return name
 
 
-class _Article:
-    """One parsed file: its ids and its first abstract and body."""
-
-    def __init__(self, content: bytes | str | None) -> None:
-        if content is None:
-            raise ValueError("the file could not be read")
-        builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
-        root = ElementTree.fromstring(content, ElementTree.XMLParser(target=builder))
-        self.names = names = _LocalNames()
-        self.ids: list[tuple[str | None, str | None]] = []
-        self.parts: dict[str, Element] = {}
-        wanted = {ID_TAG, *PARTS}
-        for node in root.iter():
-            if (name := names[node.tag]) in wanted and node is not root:
-                if name == ID_TAG:
-                    self.ids.append((node.get(ID_TYPE_ATTRIBUTE), next(_own_texts(node), None)))
-                else:
-                    self.parts.setdefault(name, node)
-
-    def sections(self, part: str) -> list[tuple] | None:
-        if part not in self.parts:
-            return None
-        return [(self.names[section.tag], self._items(section)) for section in self.parts[part]]
-
-    def text_by_tag(self, part: str) -> list[tuple[str, str, str]]:
-        reached = {node for section in self.parts[part] for node, _, _ in self._walk(section)}
-        texts = defaultdict(lambda: ([], []))
-        for node in self.parts[part].iter():
-            if name := self.names[node.tag]:
-                kept, lost = texts[name]
-                (kept if name in PROSE_TAGS and node in reached else lost).extend(_own_texts(node))
-        return [(name, *map("".join, pair)) for name, pair in texts.items() if any(pair)]
-
-    def _items(self, section: Element) -> list[tuple]:
+_NAMES = _LocalNames()
+
+
+def _landmarks(content: bytes | str | None) -> dict[str, list[Element]]:
+    """Parse a file and find the ids, abstracts and bodies below its root, in document order."""
+    if content is None:
+        raise ValueError("the file could not be read")
+    builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
+    root = ElementTree.fromstring(content, ElementTree.XMLParser(target=builder))
+    if _CUSTOM_ENTITY.search(content.encode() if isinstance(content, str) else content):
+        _check_attribute_entities(content)
+    found = {name: [] for name in (ID_TAG, *PARTS)}
+    for node in islice(root.iter(), 1, None):
+        if (name := _NAMES[node.tag]) in found:
+            found[name].append(node)
+    return found
+
+
+def _check_attribute_entities(content: bytes | str) -> None:
+    """Refuse an undefined entity in an attribute, which the parser skips if a DTD is named."""
+    defined, markup = set(_STANDARD_ENTITIES), []
+    parser = expat.ParserCreate()
+    parser.EntityDeclHandler = lambda name, is_parameter, *_: is_parameter or defined.add(name)
+    parser.DefaultHandlerExpand, parser.EndDoctypeDeclHandler = markup.append, markup.clear
+    parser.CommentHandler = parser.ProcessingInstructionHandler = lambda *_: None
+    parser.CharacterDataHandler = lambda _: None
+    parser.Parse(content, True)
+    if undefined := set(re.findall("&([^#;]+);", "".join(markup))) - defined:
+        raise ValueError(f"undefined entity &{min(undefined)}; in an attribute")
+
+
+def _typed_id(node: Element) -> tuple[str | None, str | None]:
+    return node.get(ID_TYPE_ATTRIBUTE), next(iter(_own_texts(node)), None)
+
+
+def _sections(part: Element) -> list[tuple]:
+    sections = []
+    for section in part[:]:
         items = []
-        for number, (node, name, depth) in enumerate(self._walk(section)):
+        for number, (node, name, depth) in enumerate(_walk(section)):
             if name in PROSE_TAGS:
                 items += [(number, depth, name, text) for text in _own_texts(node)]
             else:
                 items.append((number, depth, None, None))
-        return items
-
-    def _walk(self, section: Element) -> Iterator[tuple[Element, str | None, int]]:
-        """The nodes below a section, down to titles and paragraphs, at any depth of nesting."""
-        open_nodes = [iter(section)]
-        while open_nodes:
-            for node in open_nodes[-1]:
-                name = self.names[node.tag]
-                yield node, name, len(open_nodes)
-                if name not in PROSE_TAGS and len(node):
-                    open_nodes.append(iter(node))
-                    break
-            else:
-                open_nodes.pop()
-
-
-def _own_texts(node: Element) -> Iterator[str]:
-    return filter(None, [node.text, *[child.tail for child in node]])
+        sections.append((_NAMES[section.tag], items))
+    return sections
+
+
+def _text_by_tag(part: Element) -> list[tuple[str, str, str]]:
+    prose = {node for section in part[:] for node, name, _ in _walk(section) if name in PROSE_TAGS}
+    texts = defaultdict(lambda: ([], []))
+    for node in part.iter():
+        if (name := _NAMES[node.tag]) and (own := _own_texts(node)):
+            kept, lost = texts[name]
+            (kept if node in prose else lost).extend(own)
+    return [(name, "".join(kept), "".join(lost)) for name, (kept, lost) in texts.items()]
+
+
+def _walk(section: Element) -> Iterator[tuple[Element, str | None, int]]:
+    """The nodes below a section, down to titles and paragraphs, at any depth of nesting."""
+    pending = [(child, 1) for child in section[::-1]]
+    while pending:
+        node, depth = pending.pop()
+        name = _NAMES[node.tag]
+        yield node, name, depth
+        if name not in PROSE_TAGS:
+            pending += [(child, depth + 1) for child in node[::-1]]
+
+
+def _own_texts(node: Element) -> list[str]:
+    tails = [tail for child in node[:] if (tail := child.tail)]
+    return [node.text, *tails] if node.text else tails

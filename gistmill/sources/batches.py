@@ -1,6 +1,8 @@
 """Run a small Python decoder over the rows of a DataFrame in Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,13 +17,19 @@ Decoder = Callable[..., Iterable[tuple]]
 
 
 def flat_map(
-    rows: DataFrame, decode: Decoder, inputs: Sequence[str], schema: str, drop: Sequence[str] = ()
+    rows: DataFrame,
+    decode: Decoder,
+    inputs: Sequence[str],
+    schema: str,
+    drop: Sequence[str] = (),
+    threads: int = 1,
 ) -> DataFrame:
     """Give one row for each tuple that `decode(*inputs)` yields.
 
     The tuples follow `schema`. They are appended to the input's columns other than `drop`, which
     pass through as Arrow data. Output leaves in small batches, so memory stays flat however much
-    one input row yields, and the JVM works on one batch while Python decodes the next.
+    one input row yields, and the JVM works on one batch while Python decodes the next. A decoder
+    that waits on storage and returns a list can be run in several `threads`.
     """
     added = StructType.fromDDL(schema)
     added_types = to_arrow_schema(added).types
@@ -38,9 +46,9 @@ def flat_map(
         for batch in batches:
             origins, values, n_bytes = [], [], 0
             arguments = zip(*(batch.column(name).to_pylist() for name in inputs))
-            for origin, row in enumerate(arguments):
+            for origin, (row, results) in enumerate(_decoded(decode, arguments, threads)):
                 n_bytes += _weight(row)
-                for value in decode(*row):
+                for value in results:
                     origins.append(origin)
                     values.append(value)
                     n_bytes += _weight(value)
@@ -54,5 +62,15 @@ def flat_map(
     return needed.mapInArrow(run, StructType(carried + added.fields))
 
 
+def _decoded(decode: Decoder, rows: Iterator[tuple], threads: int) -> Iterator[tuple]:
+    """Each row with its results, in order, working only a few rows ahead."""
+    if threads == 1:
+        yield from ((row, decode(*row)) for row in rows)
+        return
+    with ThreadPoolExecutor(threads) as pool:
+        while window := list(islice(rows, 4 * threads)):
+            yield from zip(window, pool.map(decode, *zip(*window)))
+
+
 def _weight(row: tuple) -> int:
     return sum([len(value) for value in row if isinstance(value, (str, bytes))])

@@ -31,6 +31,13 @@ def read_numbered_lines(spark: SparkSession, address: Address, name: str = "line
     return numbered.select((F.col("n_before") + 1).alias("line_no"), name)
 
 
+def read_manifest(spark: SparkSession, address: Address, root: Address) -> DataFrame:
+    """The `line_no` and `path` of a file list. A path may begin with `root` or lie below it."""
+    prefix, path = f"{Location.of(root).path.removesuffix('/')}/", F.col("path")
+    relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+    return read_numbered_lines(spark, address, "path").withColumn("path", relative.otherwise(path))
+
+
 def read_id_lists(spark: SparkSession, folder: Address) -> DataFrame:
     """The `split` and `id_line` of every line of a dataset's three id lists.
 

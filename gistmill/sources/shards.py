@@ -186,7 +186,8 @@ class StoredShards(Shards):
             blocks = self._index.where(F.col("n_records") > 0)
         else:
             zero = F.lit(0).cast("bigint")
-            blocks = self._listing.files.withColumns(dict(zip(bounds, (zero, F.col("n_bytes"), zero))))
+            whole_file = {"start": zero, "end": F.col("n_bytes"), "first_record_idx": zero}
+            blocks = self._listing.files.withColumns(whole_file)
         blocks = blocks.select("path", *bounds)
         if per_file is not None:
             blocks = blocks.join(per_file, "path")

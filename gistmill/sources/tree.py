@@ -1,7 +1,7 @@
 """Find and read the files of a folder tree on the executors.
 
 Spark's file sources hold the whole listing in one process, and skip empty files and names that
-start with a dot or an underscore. Here the listing is a table like any other and nothing is skipped.
+start with a dot or an underscore. Here the listing is a table, and nothing is skipped.
 """
 
 from __future__ import annotations
@@ -15,22 +15,31 @@ from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
-from pyarrow.fs import FileSelector, FileType, LocalFileSystem
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.functions.paths import ARTICLE_PATTERN, pattern_folder, pattern_regex
+from gistmill.functions.paths import ARTICLE_PATTERN, folder_name, pattern_folder, pattern_regex
 from gistmill.sources.batches import flat_map
 from gistmill.storage.location import Address, Location
 from gistmill.storage.workspace import materialize
 
-# A task lists this many folders and hands the rest of its subtree to the next pass.
-FOLDERS_PER_TASK = 10_000
+# A search below one folder stops descending after this many entries and hands the rest to the
+# next pass. Listing a folder costs as much as FOLDER_COST entries.
+ENTRIES_PER_SEARCH = 50_000
+FOLDER_COST = 10
+FOLDERS_PER_TASK = 2_000
 
 # Reading is planned in tasks of this many bytes, where opening a file costs as much as reading
 # OPEN_COST_BYTES.
-BYTES_PER_TASK = 128 << 20
-OPEN_COST_BYTES = 8 << 10
+BYTES_PER_TASK = 512 << 20
+OPEN_COST_BYTES = 16 << 10
+
+# Requests that a task keeps in flight to hide the latency of remote storage.
+REMOTE_READ_THREADS = 16
+
+# Spark and Arrow cannot hold 2 GiB in one value or batch.
+MAX_FILE_BYTES = 2_000_000_000
 
 
 @dataclass(frozen=True)
@@ -67,47 +76,58 @@ class FileListing:
         """One row per file with its `path` and `content`."""
         return read_files(self.spread().select("path"), self.root)
 
+    def pack(self) -> DataFrame:
+        """The files as rows of the table `ARTICLE_FILES`, each in the journal of its folder."""
+        since_1970 = F.make_dt_interval(secs=F.col("modified_ns").cast("decimal(19)") / 10**9)
+        dated = self.spread().select(
+            "path",
+            folder_name(F.col("path")).alias("journal"),
+            (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).alias("modified_at"),
+        )
+        return read_files(dated, self.root)
+
 
 def find_files(
     spark: SparkSession,
     root: Address,
     pattern: str = ARTICLE_PATTERN,
-    folders_per_task: int = FOLDERS_PER_TASK,
+    entries_per_search: int = ENTRIES_PER_SEARCH,
 ) -> FileListing:
     """List the files whose path below `root` matches `pattern`.
 
-    The search runs in passes. Each task walks breadth first until its budget of folders is spent,
-    and the folders that it did not reach are dealt out to all tasks of the next pass. A small tree
-    takes one pass and a lopsided one cannot tie up a task. Links to folders are not followed.
+    The search runs in passes. It walks breadth first until its budget of entries is spent, and the
+    folders that it did not reach are dealt out to all tasks of the next pass. A small tree takes
+    one pass, and no tree takes more than it has levels. Links to folders are not followed.
     """
     root = Location.of(root)
     if not root.is_folder():
         raise FileNotFoundError(f"No such folder: {root}")
     wanted = re.compile(pattern_regex(pattern))
 
-    def walk(folders: list[str]) -> Iterator[tuple]:
-        pending = deque(folders)
-        for _ in range(folders_per_task):
-            if not pending:
-                break
-            for entry in _entries(root, pending.popleft(), wanted):
-                if entry[1]:
-                    pending.append(entry[0])
+    def search(folder: str) -> Iterator[tuple]:
+        pending, budget = deque([folder]), entries_per_search
+        while pending and budget > 0:
+            budget -= FOLDER_COST
+            for path, is_folder, *measures in _entries(root, pending.popleft(), wanted):
+                budget -= 1
+                if is_folder:
+                    pending.append(path)
                 else:
-                    yield entry
-        yield from ((folder, True, 0, 0) for folder in pending)
+                    yield path, False, *measures
+        yield from ((path, True, 0, 0) for path in pending)
 
     is_file = ~F.col("is_folder")
     schema = "path string, is_folder boolean, n_bytes bigint, modified_ns bigint"
-    work = spark.range(1, numPartitions=1).select(F.lit([pattern_folder(pattern)]).alias("folders"))
+    folders = spark.range(1, numPartitions=1).select(F.lit(pattern_folder(pattern)).alias("path"))
     passes = []
     while True:
-        found = materialize(flat_map(work, walk, ["folders"], schema, ["folders"]), "listing")
+        found = materialize(flat_map(folders, search, ["path"], schema), "listing")
         passes.append(found.where(is_file).drop("is_folder"))
         n_folders, *totals = found.agg(F.count_if("is_folder"), *_totals(is_file)).first()
         if not n_folders:
             break
-        work = _deal_folders(found.where("is_folder"), n_folders, folders_per_task)
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_folders // FOLDERS_PER_TASK)
+        folders = found.where("is_folder").select("path").repartition(n_tasks)
     if len(passes) == 1:
         return FileListing(root, passes[0], *totals)
     return FileListing.of(root, reduce(DataFrame.union, passes))
@@ -124,11 +144,13 @@ def read_files(paths: DataFrame, root: Address) -> DataFrame:
 
     def read(path: str | None) -> list[tuple]:
         if path and "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/")):
-            with suppress(OSError):
-                return [((root / path).read_bytes(),)]
+            with suppress(OSError), (root / path).open() as file:
+                if file.size() <= MAX_FILE_BYTES:
+                    return [(file.read(),)]
         return [(None,)]
 
-    return flat_map(paths, read, ["path"], "content binary")
+    threads = 1 if root.is_mounted else REMOTE_READ_THREADS
+    return flat_map(paths, read, ["path"], "content binary", threads=threads)
 
 
 def task_count(spark: SparkSession, n_bytes: int) -> int:
@@ -144,22 +166,14 @@ def _totals(is_file: Column) -> list[Column]:
     return [F.coalesce(total, F.lit(0)) for total in totals]
 
 
-def _deal_folders(folders: DataFrame, n_folders: int, folders_per_task: int) -> DataFrame:
-    """One row of `folders` per task, each about a tenth of its budget to leave room for descent."""
-    cores = folders.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_folders, max(4 * cores, math.ceil(10 * n_folders / folders_per_task)))
-    dealt = folders.withColumn("task", F.pmod(F.xxhash64("path"), F.lit(n_tasks)))
-    hands = dealt.repartition(n_tasks, "task").groupBy("task")
-    return hands.agg(F.collect_list("path").alias("folders")).select("folders")
-
-
 def _entries(root: Location, folder: str, wanted: re.Pattern) -> Iterator[tuple]:
     """`(path, is_folder, n_bytes, modified_ns)` of each subfolder and wanted file of a folder."""
     location, prefix = root / folder, f"{folder}/" if folder else ""
-    if isinstance(location.filesystem, LocalFileSystem):
+    if root.is_mounted:
         yield from _mounted_entries(location.path, prefix, wanted)
         return
-    for info in location.filesystem.get_file_info(FileSelector(location.path, True)):
+    children = FileSelector(location.path, allow_not_found=True)
+    for info in location.filesystem.get_file_info(children):
         path = prefix + info.base_name
         if info.type == FileType.Directory:
             yield path, True, 0, 0

@@ -66,6 +66,11 @@ class Location:
         """The address for Spark's readers, which would take brackets and stars for patterns."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system can open `path` itself."""
+        return isinstance(self.filesystem, LocalFileSystem)
+
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.path).type != FileType.NotFound
 
@@ -77,6 +82,11 @@ class Location:
         entries = self.filesystem.get_file_info(FileSelector(self.path, allow_not_found=True))
         return sorted(entry.base_name for entry in entries)
 
+    def folder_bytes(self) -> int:
+        """The size of the files directly in this folder."""
+        entries = self.filesystem.get_file_info(FileSelector(self.path))
+        return sum(entry.size for entry in entries if entry.is_file)
+
     def make_folder(self) -> None:
         self.filesystem.create_dir(self.path)
 

@@ -6,7 +6,7 @@ write does nothing, and earlier versions stay readable. There is one writer at a
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,10 @@ from gistmill.sinks.tables import write_folder
 from gistmill.storage.location import Location
 from gistmill.storage.publishing import is_complete
 
-# Tables that must combine their deltas on reading take a snapshot after this many.
-MAX_DELTAS = 32
+# A snapshot is taken once MIN_DELTAS deltas have reached this share of the last snapshot's size,
+# which keeps the cost of rewriting in proportion to what was added, and at MAX_DELTAS in any case.
+MIN_DELTAS, MAX_DELTAS = 16, 1024
+MAX_DELTA_SHARE = 0.25
 
 _SEGMENT = re.compile(r"(delta|snapshot)-([0-9]+)")
 
@@ -30,11 +32,15 @@ class SegmentedTable:
     folder: Location
     schema: str
 
-    def version(self) -> int:
+    def version(self, until: int | None = None) -> int:
         """The latest version, or -1 if nothing has been written."""
-        snapshot, deltas = self._live(None)
+        snapshot, deltas = self._live(until)
         return max([-1, *snapshot, *deltas])
 
+    def snapshot_version(self, until: int | None = None) -> int:
+        """The version of the latest snapshot, or -1 if there is none."""
+        return max(self._live(until)[0], default=-1)
+
     def delta(self, version: int) -> Location:
         return self._segment("delta", version)
 
@@ -46,19 +52,19 @@ class SegmentedTable:
         """Record the whole table as of this version, so that readers skip all segments up to it."""
         write_folder(rows, self._segment("snapshot", version))
 
-    def needs_snapshot(self) -> bool:
-        return len(self._live(None)[1]) >= MAX_DELTAS
+    def compact(self, whole_table: Callable[[], DataFrame]) -> None:
+        """Take a snapshot of `whole_table()` if enough deltas have gathered to be worth it."""
+        snapshot, deltas = self._live(None)
+        if len(deltas) >= MAX_DELTAS or (
+            len(deltas) >= MIN_DELTAS and _size(deltas) >= MAX_DELTA_SHARE * _size(snapshot)
+        ):
+            self.snapshot(whole_table(), max(deltas))
 
     def read(self, until: int | None = None) -> DataFrame:
         """The rows of the latest snapshot and of the deltas after it."""
         snapshot, deltas = self._live(until)
         return self._scan([*snapshot.values(), *deltas.values()])
 
-    def read_parts(self, until: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """The same rows in two parts: the snapshot's, and the deltas'."""
-        snapshot, deltas = self._live(until)
-        return self._scan(list(snapshot.values())), self._scan(list(deltas.values()))
-
     def read_deltas(self, after: int, until: int) -> DataFrame:
         """The rows that were appended between two versions."""
         deltas = self._listed("delta", after, until)
@@ -94,8 +100,7 @@ class RunningTotals:
     def add(self, increments: DataFrame, version: int) -> None:
         """Add to the totals as this version, unless it has been written before."""
         self.table.append(increments, version)
-        if self.table.needs_snapshot():
-            self.table.snapshot(self.read(), self.table.version())
+        self.table.compact(self.read)
 
     def read(self) -> DataFrame:
         """One row per key with the sum of each other column. Keys whose sums are all 0 are gone."""
@@ -103,3 +108,7 @@ class RunningTotals:
         measures = [name for name in rows.columns if name not in self.keys]
         totals = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
         return totals.where(F.greatest(F.lit(False), *(F.col(name) != 0 for name in measures)))
+
+
+def _size(segments: dict[int, Location]) -> int:
+    return sum(folder.folder_bytes() for folder in segments.values())

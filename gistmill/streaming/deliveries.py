@@ -4,21 +4,59 @@ A message that is sent again counts once, however late it comes. Batch borders,
 arrival and restarts do not change any result.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.placement import split_of
 from gistmill.operators.articles import extract_articles, only_articles
+from gistmill.operators.joins import keep_matching
 from gistmill.plans.article_store import ArticleStore, extract_deliveries
 from gistmill.plans.steps import run_together
 from gistmill.sinks.tables import write_routed
 from gistmill.storage.segments import RunningTotals, SegmentedTable
-from gistmill.streaming.job import StreamJob, first_deliveries
+from gistmill.streaming.job import StreamJob
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-class ArticleExtraction(StreamJob):
+class DeliveryJob(StreamJob):
+    """Keeps the table `deliveries` of the messages seen so far, to recognize repeats."""
+
+    @property
+    def seen(self) -> SegmentedTable:
+        return self.table("deliveries", "delivery_id bigint, path string")
+
+    @abstractmethod
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        """Apply the deliveries of article files that a micro-batch brings for the first time."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        new = self._first_deliveries(only_articles(batch), batch_id)
+        run_together(
+            self.spark,
+            lambda: self.apply(new, batch_id),
+            lambda: self.seen.append(new.select("delivery_id", "path"), batch_id),
+        )
+        self.seen.compact(lambda: self.seen.read().orderBy("delivery_id"))
+
+    def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each `delivery_id` that no earlier batch had.
+
+        Of the history only the id column is read, only where Parquet's statistics overlap the
+        batch's ids, and it is narrowed to those ids before anything is shuffled.
+        """
+        distinct = batch.dropDuplicates(["delivery_id"])
+        if batch_id == 0:
+            return distinct
+        lowest, highest = batch.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        nearby = self.seen.read(batch_id - 1).where(F.col("delivery_id").between(lowest, highest))
+        repeated = keep_matching(nearby.select("delivery_id"), batch.select("delivery_id"))
+        return distinct.join(repeated, "delivery_id", "left_anti")
+
+
+class ArticleExtraction(DeliveryJob):
     """Appends every delivered version to `articles` if it is complete, else to `quarantine`."""
 
     _SCHEMA = (
@@ -34,41 +72,29 @@ class ArticleExtraction(StreamJob):
     def quarantine(self) -> SegmentedTable:
         return self.table("quarantine", self._SCHEMA)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        offered = only_articles(batch).where(~F.col("withdrawn").eqNullSafe(True))
-        new = first_deliveries(
-            offered.select("delivery_id", "path", "content"), self.read(until=batch_id - 1)
-        )
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        offered = new.where(~F.col("withdrawn").eqNullSafe(True))
+        files = offered.select("delivery_id", "path", "content")
         write_routed(
-            extract_articles(new, self.settings).drop("parsed"),
+            extract_articles(files, self.settings).drop("parsed"),
             F.when(F.col("reject_reason").isNull(), "kept").otherwise("rejected"),
             {"kept": self.articles.delta(batch_id), "rejected": self.quarantine.delta(batch_id)},
         )
 
-    def read(self, until: int | None = None) -> DataFrame:
-        """The rows of both tables, up to a batch if one is given."""
-        return self.articles.read(until).union(self.quarantine.read(until))
+    def read(self) -> DataFrame:
+        """The rows of both tables."""
+        return self.articles.read().union(self.quarantine.read())
 
 
-class LiveArticles(StreamJob):
-    """Keeps each path's current version in an `ArticleStore`, and notes every version it sees."""
+class LiveArticles(DeliveryJob):
+    """Keeps each path's current version in an `ArticleStore`."""
 
     @property
     def store(self) -> ArticleStore:
         return ArticleStore(self.spark, self.output / "articles", self.settings)
 
-    @property
-    def seen(self) -> SegmentedTable:
-        return self.table("deliveries", "delivery_id bigint, path string")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        versions = only_articles(batch).select("delivery_id", "path")
-        earlier = self.seen.read(until=batch_id - 1)
-        run_together(
-            self.spark,
-            lambda: self.store.merge(batch),
-            lambda: self.seen.append(first_deliveries(versions, earlier), batch_id),
-        )
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        self.store.merge(new)
 
     def read(self) -> DataFrame:
         """One row per path with its `n_versions` and the current version's `status` and texts."""
@@ -80,43 +106,29 @@ class LiveArticles(StreamJob):
         )
 
 
-class DailyYield(StreamJob):
+class DailyYield(DeliveryJob):
     """Counts deliveries by the day on which the sender made them and by their outcome."""
 
-    _MEASURES = "event_day date, outcome string, n_files bigint, n_bytes bigint, n_late bigint"
-
-    @property
-    def seen(self) -> SegmentedTable:
-        return self.table("deliveries", f"delivery_id bigint, {self._MEASURES}")
-
     @property
     def counts(self) -> RunningTotals:
-        return RunningTotals(self.table("daily_yield", self._MEASURES), ["event_day", "outcome"])
+        schema = "event_day date, outcome string, n_files bigint, n_bytes bigint, n_late bigint"
+        return RunningTotals(self.table("daily_yield", schema), ["event_day", "outcome"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("received_at") - F.col("modified_at") > F.expr(LATE_AFTER)
-        measured = only_articles(batch).select(
-            "delivery_id",
+    def apply(self, new: DataFrame, batch_id: int) -> None:
+        measured = new.select(
             "withdrawn",
             "content",
             F.to_date(F.coalesce("modified_at", "received_at")).alias("event_day"),
-            F.coalesce(F.length("content"), F.lit(0)).cast("bigint").alias("n_bytes"),
-            is_late.eqNullSafe(True).cast("bigint").alias("n_late"),
+            F.coalesce(F.length("content"), F.lit(0)).alias("n_bytes"),
+            (F.col("received_at") - F.col("modified_at") > F.expr(LATE_AFTER)).alias("is_late"),
         )
-        new = first_deliveries(measured, self.seen.read(until=batch_id - 1))
-        outcomes = extract_deliveries(new, self.settings).select(
-            "delivery_id",
-            "event_day",
-            F.col("status").alias("outcome"),
-            F.lit(1).cast("bigint").alias("n_files"),
-            "n_bytes",
-            "n_late",
+        outcomes = extract_deliveries(measured, self.settings)
+        increments = outcomes.groupBy("event_day", F.col("status").alias("outcome")).agg(
+            F.count("*").alias("n_files"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.count_if("is_late").alias("n_late"),
         )
-        self.seen.append(outcomes, batch_id)
-        # Counting from the stored segment keeps the two tables in step across a stop between them.
-        stored = self.seen.read_deltas(batch_id - 1, batch_id).groupBy(*self.counts.keys)
-        sums = (F.sum(name).alias(name) for name in ("n_files", "n_bytes", "n_late"))
-        self.counts.add(stored.agg(*sums), batch_id)
+        self.counts.add(increments, batch_id)
 
     def read(self) -> DataFrame:
         """`n_files`, `n_bytes` and `n_late` for each `event_day` and `outcome`."""

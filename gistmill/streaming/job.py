@@ -8,10 +8,8 @@ gets one segment per micro-batch, named by the batch id, which makes a replayed
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gistmill.operators.joins import broadcast_if_small
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.storage.location import Address, Location
 from gistmill.storage.segments import SegmentedTable
@@ -39,19 +37,3 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str) -> SegmentedTable:
         return SegmentedTable(self.spark, self.output / name, schema)
-
-
-def first_deliveries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """One row for each `delivery_id` of the batch that no row of `earlier` has.
-
-    Of the history only the id column is read, only where Parquet's statistics overlap the batch's
-    ids, and it is narrowed to those ids before anything is shuffled.
-    """
-    distinct = batch.dropDuplicates(["delivery_id"])
-    if not earlier.inputFiles():
-        return distinct
-    lowest, highest = batch.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    batch_ids = broadcast_if_small(batch.select("delivery_id").distinct())
-    nearby = earlier.select("delivery_id").where(F.col("delivery_id").between(lowest, highest))
-    repeated = nearby.join(batch_ids, "delivery_id", "left_semi")
-    return distinct.join(repeated, "delivery_id", "left_anti")

@@ -289,7 +289,8 @@ def current_versions(*feeds):
     """`{path: row}` with the newest row of each article path."""
 
     def recency(row):
-        return [(value is not None, value) for value in (row["modified_at"], row.get("delivery_id"))]
+        values = row["modified_at"], row.get("delivery_id")
+        return [(value is not None, value) for value in values]
 
     rows = [row for feed in feeds for row in feed if row["path"].endswith(".nxml")]
     return {row["path"]: row for row in sorted(rows, key=recency)}

@@ -1,4 +1,4 @@
-"""Small, deliberately awkward input. All of it, the corrupted files too, is made up for the tests."""
+"""Small, awkward input. All of it, the corrupted files too, is made up for the tests."""
 
 import struct
 from datetime import datetime, timedelta
@@ -67,7 +67,7 @@ ODD_ARTICLES = {
     "bad/encoding.nxml": article(prolog=_declared("no-such-encoding")),
     "bad/multibyte.nxml": article(prolog=_declared("Shift_JIS")),
     "xml/utf16.nxml": article("11", body=_ACCENTED, prolog=_declared("UTF-16")).encode("utf-16"),
-    "xml/latin.nxml": article("12", body=_ACCENTED, prolog=_declared("ISO-8859-1")).encode("latin1"),
+    "xml/latin.nxml": (_declared("ISO-8859-1") + article("12", body=_ACCENTED)).encode("latin1"),
     "xml/bom.nxml": article("13", body=_ACCENTED).encode("utf-8-sig"),
     "xml/dtd.nxml": article("14", prolog=_DTD + "<!-- note -->"),
     "xml/namespace.nxml": article("15", root=' xmlns="urn:x"'),
@@ -198,7 +198,9 @@ _UNKNOWN_FIELD = varint(9 * 8) + varint(1)
 
 ODD_SHARDS = {
     "chunked/train/train-2.bin": shard(_GOOD, _GOOD, payload("é" * 100, "")),
-    "chunked/train/train-10.bin": shard(b"", payload(b"\xff", "x\xa0y"), payload(b"\xed\xa0\x80", "")),
+    "chunked/train/train-10.bin": shard(
+        b"", payload(b"\xff", "x\xa0y"), payload(b"\xed\xa0\x80", "")
+    ),
     "chunked/train/_hidden.bin": shard(_GOOD),
     "chunked/train/features.bin": shard(
         field(1, entry("article", b"one", b"two"), entry("abstract"), entry("", b"nameless")),

@@ -1,8 +1,10 @@
 """Helpers that the tests share."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC
 from pathlib import Path
 
 import duckdb
@@ -61,6 +63,8 @@ def write_tree(root, files):
     for row in files:
         (root / row["path"]).parent.mkdir(parents=True, exist_ok=True)
         (root / row["path"]).write_bytes(row["content"] or b"")
+        if "modified_at" in row:
+            os.utime(root / row["path"], (0, row["modified_at"].replace(tzinfo=UTC).timestamp()))
     return root
 
 
@@ -77,12 +81,6 @@ def lines_of(place):
     return [line for file in files for line in file["content"].decode().split("\n")[:-1]]
 
 
-def final_plan(result):
-    """Run a DataFrame and return the physical plan that it ended up with."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @contextmanager
 def configured(spark, settings):
     """Change session settings for a while."""

@@ -14,31 +14,21 @@ from gistmill.sources.example_format import ExampleCodec
 from gistmill.sources.listings import read_id_lists
 from gistmill.storage.location import Location
 from tests import brute_force as plain
+from tests import expected
 from tests.samples import ODD_TABLES, TRAIN_ID, VAL_ID, article, body_of, file_rows
-from tests.support import assert_rows, configured, lines_of, visible_files, write_tree
-
-SPLITS = ("train", "val", "test")
+from tests.support import assert_rows, lines_of, visible_files, write_tree
 
 
 class Killed(BaseException):
     """Stands in for the end of the process."""
 
 
-def id_lines(examples, split):
-    ids = [row[1] for row in examples if row[2] == split]
-    return sorted(f"pmc{pmc_id}" for pmc_id in ids if "\n" not in pmc_id and "\r" not in pmc_id)
-
-
-def vocabulary_lines(examples):
-    return [f"{token} {token_id}" for token, _, token_id in plain.train_vocabulary(examples)]
-
-
 def assert_training_files(folder, examples):
     """Decode a dataset's files without the library and compare them with the expected examples."""
-    assert lines_of(folder / "vocab") == vocabulary_lines(examples)
+    assert lines_of(folder / "vocab") == expected.vocabulary_lines(examples)
     records = plain.records(visible_files(folder))
-    for split in SPLITS:
-        assert sorted(lines_of(folder / f"{split}_ids")) == id_lines(examples, split)
+    for split in expected.SPLITS:
+        assert sorted(lines_of(folder / f"{split}_ids")) == expected.id_lines(examples, split)
         written = [record[3:] for record in records if record[0].split("/")[1] == split]
         assert sorted(written) == sorted(row[3:] for row in examples if row[2] == split)
 
@@ -61,22 +51,13 @@ def test_build_dataset(spark, tables, tmp_path):
         assert (f"chunked/{row.split}/{row.split}-{row.shard}.bin", *row[4:]) in placed
     reasons = {f["path"]: plain.extract(f["content"]).reject_reason for f in tables.article_files()}
     assert_rows(dataset.quarantine().drop("detail"), [row for row in reasons.items() if row[1]])
-    file_list = sorted(path for path in reasons if "\n" not in path)
-    assert sorted(lines_of(output / "filelist")) == file_list
-
-    entries = {"filelist": file_list, "vocab": vocabulary_lines(examples)}
-    for split in SPLITS:
-        entries[f"{split}_ids"] = id_lines(examples, split)
-        entries[f"{split}_examples"] = [row[3] + row[4] for row in examples if row[2] == split]
-    assert_rows(
-        dataset.inventory(),
-        [(name, len(found), len("".join(found).encode())) for name, found in entries.items()],
-        "artifact string, n_entries bigint, n_bytes bigint",
-    )
+    assert sorted(lines_of(output / "filelist")) == expected.file_list(files)
+    columns = "artifact string, n_entries bigint, n_bytes bigint"
+    assert_rows(dataset.inventory(), expected.inventory(files), columns)
 
 
 def test_a_stopped_build_goes_on_where_it_was(spark, tmp_path, monkeypatch):
-    contents = {f"{n}.nxml": article(n, body=body_of(f"a b c d e {n}")) for n in range(60)}
+    contents = {f"{n}.nxml": article(n, body=body_of(f"a b c d e {n}")) for n in range(400)}
     root, output = write_tree(tmp_path / "in", file_rows(contents)), tmp_path / "out"
 
     def kill(*_):
@@ -87,21 +68,21 @@ def test_a_stopped_build_goes_on_where_it_was(spark, tmp_path, monkeypatch):
         build_dataset(spark, root, output)
     extracted = identities(output, "_build-*/examples/*.parquet")
 
-    class FailingCodec(ExampleCodec):
-        n_encoded = 0
+    [stage] = output.glob("_build-*")
+    last_text = spark.read.parquet(str(stage / "examples")).orderBy("shard").tail(1)[0].article
 
-        def encode(self, *texts):
-            self.n_encoded += 1
-            if self.n_encoded > 20:
+    class FailingCodec(ExampleCodec):
+        def encode(self, article, abstract):
+            if article == last_text.encode():
                 raise OSError("failure made up for the test")
-            return super().encode(*texts)
+            return super().encode(article, abstract)
 
     with monkeypatch.context() as patch, pytest.raises(PythonException, match="made up"):
         patch.setattr(shard_sink, "ExampleCodec", FailingCodec)
-        with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
-            build_dataset(spark, root, output)
-    early_shards = identities(output, "_build-*/chunked/*/*.bin")
-    assert extracted and 0 < len(early_shards) <= 20
+        build_dataset(spark, root, output)
+    early_shards = identities(stage, "chunked/*/*.bin")
+    assert extracted and early_shards
+    assert {plain.read_shard(f["content"])[1] for f in visible_files(stage / "chunked")} == {"ok"}
     assert visible_files(output) == []
 
     move = Location.move_to
@@ -152,23 +133,20 @@ def test_shard_bytes_do_not_depend_on_parallelism(spark, tmp_path):
 
 def test_rebuild_released_split(spark, tables, tmp_path):
     lines = tables.rows("released_ids")
-    for split in SPLITS:
+    for split in expected.SPLITS:
         text = "".join(f"{row['id_line'] or ''}\n" for row in lines if row["split"] == split)
         (tmp_path / f"{split}_ids.txt").write_bytes(text.encode())
     listed = {pmc_id: sorted(set(splits)) for pmc_id, splits in plain.listed_ids(lines).items()}
-    examples = [
-        (path, pmc_id, *listed[pmc_id.strip()], *texts)
-        for path, pmc_id, _, *texts in plain.examples(tables.article_files())
-        if len(listed.get(pmc_id.strip(), ())) == 1
-    ]
+    examples = expected.released_examples(tables.article_files(), lines)
     files, output = tables.run(spark, article_files), tmp_path / "out"
     dataset = rebuild_released_split(files, read_id_lists(spark, tmp_path), output)
     assert_rows(dataset.examples().drop("shard"), examples)
     assert_training_files(output, examples)
+    used = {row[1].strip() for row in examples}
     unused = [
         (pmc_id, ",".join(splits), "conflict" if len(splits) > 1 else "no_usable_article")
         for pmc_id, splits in listed.items()
-        if pmc_id not in {row[1].strip() for row in examples}
+        if pmc_id not in used
     ]
     assert_rows(spark.read.parquet(str(output / "unused_ids")), unused)
 

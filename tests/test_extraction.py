@@ -58,7 +58,9 @@ def test_a_hand_traced_article(spark):
 
 def test_hand_traced_sections(spark):
     cases = {
-        "<title>Top</title><sec><title>Sub</title><p>Deep.</p></sec>": "<t>Top</t> <t>Sub</t> Deep.",
+        "<title>Top</title><sec><title>Sub</title><p>Deep.</p></sec>": (
+            "<t>Top</t> <t>Sub</t> Deep."
+        ),
         "<fig><label>Fig 1</label><caption><p>A cell.</p></caption></fig>": "A cell.",
         "<p>CO<sub>2</sub> rose.</p>": "CO rose.",
         "<p>Shown<xref>1</xref>.</p>": "Shown",
@@ -95,6 +97,15 @@ def test_xml_in_a_text_column_ignores_its_declared_encoding(spark):
     assert extracted.first().full_text == "<sec> β b c d e é </sec>"
 
 
+def test_entities_in_attributes_must_be_defined(spark):
+    prolog = '<!DOCTYPE article SYSTEM "a&b;.dtd" [<!ENTITY lab "Unit 9">]><!-- &c; -->'
+    body = body_of("<![CDATA[&d;]]>")
+    values = ["&lab;&amp;e;&#65;", "&nbsp;"]
+    contents = [article(root=f' note="{value}"', prolog=prolog, body=body) for value in values]
+    contents += [content.encode("utf-16") for content in contents]
+    assert [row.parsed for row in extract(spark, contents).collect()] == [True, False, True, False]
+
+
 def test_thresholds_are_settings(spark):
     xml = article(abstract=body_of("ab"), body=body_of("one two"))
     lenient = Settings(min_abstract_children=1, min_abstract_chars=3, min_body_words=2)
@@ -119,7 +130,8 @@ def test_corrupted_files_never_fail_the_job(spark):
         for _ in range(chance.randint(1, 2)):
             content[chance.randrange(len(content))] = chance.choice(b"<>&/ .([])a\x00\xff")
         contents.append(bytes(content))
-    result = extract(spark, contents).select("n", "pmc_id", "abstract", "full_text", "reject_reason")
+    extracted = extract(spark, contents)
+    result = extracted.select("n", "pmc_id", "abstract", "full_text", "reject_reason")
     expected = map(plain.extract, contents)
     assert_rows(result, [(n, *a.fields, a.reject_reason) for n, a in enumerate(expected)])
 
@@ -132,12 +144,15 @@ def test_random_trees_render_as_by_recursion(spark):
         for _ in range(chance.randint(0, 4)):
             tag = chance.choice(["p", "p", "title", "sec", "i"])
             texts = ["a", "ab ", " ", ")x(", "([", " .", "<!--c-->", "<?p?>"]
-            nested = depth < 4 and chance.random() < 0.6
-            pieces.append(f"<{tag}>{content(depth + 1)}</{tag}>" if nested else chance.choice(texts))
+            if depth < 4 and chance.random() < 0.6:
+                pieces.append(f"<{tag}>{content(depth + 1)}</{tag}>")
+            else:
+                pieces.append(chance.choice(texts))
         return "".join(pieces)
 
     xml = article(body="".join(f"<sec>{content(0)}</sec>" for _ in range(3000)))
-    exploded = sections.explode_sections(spark.createDataFrame([(xml,)], "content string"), ["body"])
+    files = spark.createDataFrame([(xml,)], "content string")
+    exploded = sections.explode_sections(files, ["body"])
     expected = map(plain.render, plain.sections(plain.parse(xml), "body"))
     assert_rows(sections.render_sections(exploded).drop("part"), enumerate(expected))
 

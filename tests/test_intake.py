@@ -12,7 +12,7 @@ from gistmill.plans import intake
 from gistmill.sources.tables import MANIFEST_LINES
 from gistmill.sources.tree import find_files
 from gistmill.storage.location import Location
-from tests import brute_force as plain
+from tests.expected import manifest_articles
 from tests.samples import ODD_ARTICLES, ODD_TABLES
 from tests.support import assert_rows, lines_of, write_tree
 
@@ -29,24 +29,21 @@ def test_discover_files(spark, tables, tmp_path):
 
 def test_scan_manifest(spark, tables, tmp_path):
     files = tables.rows("article_files")
-    contents = {file["path"]: file["content"] for file in files}
-    lines = [(*line.values(),) for line in tables.rows("manifest_lines")]
-    found = [(number, path, plain.extract(contents.get(path))) for number, path in lines]
+    kept, set_aside = manifest_articles(files, tables.rows("manifest_lines"))
     manifest = MANIFEST_LINES.read(spark, tables.folder)
     assert_rows(
         intake.scan_manifest(manifest, write_tree(tmp_path / "in", files), tmp_path / "out"),
-        [(n, path, path.split("/")[-1], *a.fields) for n, path, a in found if not a.reject_reason],
+        kept,
         "line_no bigint, path string, file_name string, pmc_id string, abstract string, "
         "full_text string",
     )
     reader = spark.read.schema("line_no bigint, reject_reason string")
-    set_aside = [(n, article.reject_reason) for n, _, article in found if article.reject_reason]
     assert_rows(reader.parquet(str(tmp_path / "out/quarantine")), set_aside)
 
 
 def test_a_search_in_many_passes_finds_the_same_files(spark, tmp_path):
     root = write_tree(tmp_path, ODD_TABLES["article_files"])
-    at_once, in_passes = find_files(spark, root), find_files(spark, root, folders_per_task=1)
+    at_once, in_passes = find_files(spark, root), find_files(spark, root, entries_per_search=1)
     assert_rows(in_passes.files.select("path"), ODD_PATHS)
     for measure in ("n_files", "n_bytes", "max_file_bytes", "fingerprint"):
         assert getattr(in_passes, measure) == getattr(at_once, measure)

@@ -39,7 +39,8 @@ def test_every_held_out_candidate_gets_an_answer(spark, tables):
 
 
 def test_the_model_beats_the_word_rule_on_held_out_abstracts(spark, generated):
-    rows = queries.learn_sentence_boundaries(spark, str(generated.folder.parent / "sf0.1")).collect()
+    larger = generated.folder.parent / "sf0.1"
+    rows = queries.learn_sentence_boundaries(spark, str(larger)).collect()
     model_errors = sum(row.predicted_end != row.is_end for row in rows)
     rule_errors = sum(plain.ends_sentence(row.word) != row.is_end for row in rows)
     assert len(rows) >= 500
@@ -91,8 +92,9 @@ def test_abbreviations_learned_from_bodies_improve_the_splitting_of_abstracts(sp
 
 def test_tokenize_with_learned_abbreviations(spark, tables):
     learned = abbreviation_list(tables.run(spark, queries.learn_abbreviations))
+    texts = ("abstract", "full_text")
     expected = [
-        (r["row_id"], r["pmc_id"], *(plain.process(r[n], learned) for n in ("abstract", "full_text")))
-        for r in tables.rows("marked_articles")
+        (row["row_id"], row["pmc_id"], *(plain.process(row[name], learned) for name in texts))
+        for row in tables.rows("marked_articles")
     ]
     assert_rows(tables.run(spark, queries.tokenize_with_learned_abbreviations), expected)

@@ -130,10 +130,11 @@ def test_audit_id_lists(spark, tables):
     for pmc_id, splits in plain.listed_ids(tables.rows("released_ids")).items():
         usable = [article for article in by_id[pmc_id] if not article.reject_reason]
         moved = sum(plain.split_of(article.pmc_id) not in splits for article in usable)
-        faults = {"conflict": len(set(splits)) > 1, "missing": not by_id[pmc_id], "rejected": not usable}
+        distinct, n_files = sorted(set(splits)), len(by_id[pmc_id])
+        faults = {"conflict": len(distinct) > 1, "missing": not n_files, "rejected": not usable}
         status = next((name for name in faults if faults[name]), "usable")
-        listed = ",".join(sorted(set(splits)))
-        expected.append((pmc_id, len(splits), listed, len(by_id[pmc_id]), len(usable), moved, status))
+        counts = n_files, len(usable), moved
+        expected.append((pmc_id, len(splits), ",".join(distinct), *counts, status))
     assert_rows(
         tables.run(spark, reports.audit_id_lists),
         expected,
@@ -160,14 +161,16 @@ def test_approx_distinct_tokens(spark, tables):
     result = tables.run(spark, reports.approx_distinct_tokens)
     assert result.dtypes[-1] == ("n_distinct", "bigint")
     expected = [(*group, len(found)) for group, found in occurrences.items()]
-    assert_rows(result.drop("n_distinct"), expected, "scope string, journal string, n_tokens bigint")
+    columns = "scope string, journal string, n_tokens bigint"
+    assert_rows(result.drop("n_distinct"), expected, columns)
     for scope, journal, _, estimate in result.collect():
         exact = len(set(occurrences[scope, journal]))
         assert abs(estimate - exact) <= max(5, exact * 0.05)
 
 
 def assert_frequent_terms(result, counts):
-    assert result.dtypes == [("token", "string"), ("est_count", "bigint"), ("total_tokens", "bigint")]
+    columns = [("token", "string"), ("est_count", "bigint"), ("total_tokens", "bigint")]
+    assert result.dtypes == columns
     total, rows = counts.total(), result.collect()
     assert {token for token in counts if counts[token] >= total / 1000} <= {r.token for r in rows}
     for token, estimate, total_tokens in rows:

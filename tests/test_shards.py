@@ -17,6 +17,7 @@ from gistmill.settings import Settings
 from gistmill.sources.shards import DamagedShardError, PackedShards, StoredShards
 from gistmill.sources.tree import find_files
 from tests import brute_force as plain
+from tests.expected import records_in_order
 from tests.samples import ODD_TABLES, TRAIN_ID, payload, shard
 from tests.support import assert_rows, frame, visible_files, write_tree
 
@@ -35,10 +36,6 @@ def audits(files):
     return expected
 
 
-def in_order(files):
-    return [(r[0], r[1], position, *r[3:]) for position, r in enumerate(plain.records(files))]
-
-
 def train_records(tables):
     return [r for r in plain.records(tables.rows("shard_files")) if "/train/" in r[0]]
 
@@ -73,7 +70,7 @@ def test_scan_examples(spark, tables, tmp_path):
     files = tables.rows("shard_files")
     result = jobs.scan_examples(spark, write_tree(tmp_path / "in", files), tmp_path / "out")
     columns = f"path string, record_idx bigint, position bigint, {TEXTS}"
-    assert_rows(result, in_order(files), columns)
+    assert_rows(result, records_in_order(files), columns)
     damaged = [row for row in audits(files) if row[3] is not None]
     assert_rows(spark.read.parquet(str(tmp_path / "out/damaged_shards")), damaged)
 
@@ -94,7 +91,7 @@ def test_files_cut_into_blocks_read_the_same(spark, tmp_path, block_bytes):
     listing = find_files(spark, write_tree(tmp_path, files), "chunked/*/*.bin")
     shards = StoredShards(listing, block_bytes)
     assert_rows(shards.audit(), audits(files))
-    assert_rows(feeding.examples_in_order(shards), in_order(files))
+    assert_rows(feeding.examples_in_order(shards), records_in_order(files))
     large_file = shards.examples().where(F.col("path") == "chunked/val/large.bin")
     n_tasks = large_file.select(F.spark_partition_id()).distinct().count()
     assert n_tasks >= min(2, listing.n_tasks)
@@ -198,7 +195,9 @@ def test_write_examples(spark, tables):
     names = ("pmc_id", "processed_full_text", "processed_abstract")
     rows = [[row[name] for name in names] for row in tables.rows("tokenized_articles")]
     expected = [
-        (plain.split_of(row[0]), len(payload(*row[1:])), *row[1:]) for row in rows if None not in row
+        (plain.split_of(row[0]), len(payload(*row[1:])), *row[1:])
+        for row in rows
+        if None not in row
     ]
     result = tables.run(spark, dataset_queries.write_examples)
     assert result.dtypes[1:3] == [("shard_path", "string"), ("record_idx", "bigint")]

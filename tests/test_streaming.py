@@ -1,8 +1,6 @@
 """Streams fed in waves, with a restart after each and a crash inside the second."""
 
 import random
-from collections import Counter, defaultdict
-from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 from gistmill.settings import Settings
 from gistmill.sinks import tables as table_sink
 from gistmill.sources.tables import ARTICLE_DELIVERIES, MARKED_ARTICLES, TOKENIZED_ARTICLES
+from gistmill.storage import segments
 from gistmill.streaming.articles import GrowingDataset, LiveTermCounts
 from gistmill.streaming.deliveries import ArticleExtraction, DailyYield, LiveArticles
 from gistmill.streaming.shards import ShardFollower
 from tests import brute_force as plain
+from tests import expected
 from tests.samples import ODD_TABLES, arrow_table
 from tests.support import assert_rows, visible_files, write_tree
 
@@ -36,9 +36,10 @@ def crashing(monkeypatch):
         raise OSError("failure made up for the test")
 
     def run(catch_up):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        with monkeypatch.context() as patch:
             patch.setattr(table_sink, "commit_folder", commit_and_die)
-            catch_up()
+            with pytest.raises(StreamingQueryException, match="made up"):
+                catch_up()
 
     return run
 
@@ -67,75 +68,45 @@ def feed(spark, tmp_path, crashing):
     return run
 
 
-def distinct_deliveries(tables):
-    rows = tables.rows("article_deliveries")
-    return list({r["delivery_id"]: r for r in rows if r["path"].endswith(".nxml")}.values())
-
-
 def feed_deliveries(feed, job_class, tables):
     rows = tables.rows("article_deliveries")
     return feed(job_class, ARTICLE_DELIVERIES, rows, resent=rows[:12])
 
 
-def outcome(delivery):
-    if delivery["withdrawn"]:
-        return "withdrawn"
-    return plain.extract(delivery["content"]).reject_reason or "kept"
-
-
 def test_article_extraction(feed, tables):
-    offered = [row for row in distinct_deliveries(tables) if not row["withdrawn"]]
-    found = [(row["delivery_id"], row["path"], plain.extract(row["content"])) for row in offered]
-    expected = [(number, path, *a.fields, a.reject_reason) for number, path, a in found]
+    rows = expected.extracted_deliveries(tables.rows("article_deliveries"))
     job = feed_deliveries(feed, ArticleExtraction, tables)
     assert_rows(
         job.read(),
-        expected,
+        rows,
         "delivery_id bigint, path string, pmc_id string, abstract string, full_text string, "
         "reject_reason string",
     )
-    assert_rows(job.quarantine.read(), [row for row in expected if row[-1]])
+    assert_rows(job.quarantine.read(), [row for row in rows if row[-1]])
 
 
-def test_live_articles(feed, tables):
-    deliveries = distinct_deliveries(tables)
-    n_versions = Counter(row["path"] for row in deliveries)
-    expected = []
-    for path, row in plain.current_versions(deliveries).items():
-        pmc_id, *texts = plain.extract(row["content"] if outcome(row) == "kept" else None).fields
-        standing = row["delivery_id"], n_versions[path], outcome(row)
-        expected.append((path, *standing, pmc_id, plain.split_of(pmc_id), *texts))
+def test_live_articles(feed, tables, monkeypatch):
+    monkeypatch.setattr(segments, "MIN_DELTAS", 2)
     assert_rows(
         feed_deliveries(feed, LiveArticles, tables).read(),
-        expected,
+        expected.live_articles(tables.rows("article_deliveries")),
         "path string, delivery_id bigint, n_versions bigint, status string, pmc_id string, "
         "split string, abstract string, full_text string",
     )
 
 
 def test_daily_yield(feed, tables):
-    groups = defaultdict(list)
-    for row in distinct_deliveries(tables):
-        made = row["modified_at"] or row["received_at"]
-        is_late = row["received_at"] - made > timedelta(hours=24)
-        groups[made.date(), outcome(row)].append((1, len(row["content"] or b""), is_late))
     assert_rows(
         feed_deliveries(feed, DailyYield, tables).read(),
-        [(*key, *map(sum, zip(*rows))) for key, rows in groups.items()],
+        expected.daily_yield(tables.rows("article_deliveries")),
         "event_day date, outcome string, n_files bigint, n_bytes bigint, n_late bigint",
     )
 
 
-def train_counts(rows):
-    train = [row for row in rows if plain.split_of(row["pmc_id"]) == "train"]
-    texts = [row[name] for row in train for name in ("processed_abstract", "processed_full_text")]
-    return Counter(plain.tokens(*texts)).items()
-
-
 def test_live_term_counts(feed, tables):
     rows = tables.rows("tokenized_articles")
     job = feed(LiveTermCounts, TOKENIZED_ARTICLES, rows)
-    assert_rows(job.read(), train_counts(rows), "token string, term_count bigint")
+    assert_rows(job.read(), expected.train_counts(rows), "token string, term_count bigint")
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
@@ -151,7 +122,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(job.read(), train_counts(rows))
+    assert_rows(job.read(), expected.train_counts(rows))
 
 
 def test_growing_dataset(feed, tables, tmp_path):
@@ -163,17 +134,12 @@ def test_growing_dataset(feed, tables, tmp_path):
         published.update(now)
 
     job = feed(GrowingDataset, MARKED_ARTICLES, rows, (), assert_published_files_are_unchanged)
-    complete = [r for r in rows if None not in (r["pmc_id"], r["abstract"], r["full_text"])]
-    assert_rows(
-        job.dataset.records().select("split", "article", "abstract"),
-        [
-            (plain.split_of(r["pmc_id"]), plain.process(r["full_text"]), plain.process(r["abstract"]))
-            for r in complete
-        ],
-    )
-    ids = [row["pmc_id"] for row in complete if not {"\n", "\r"} & set(row["pmc_id"])]
-    assert_rows(job.dataset.id_lines(), [(plain.split_of(i), f"pmc{i}") for i in ids])
-    set_aside = [(row["row_id"],) for row in rows if row not in complete]
+    examples = expected.grown_examples(rows)
+    records = job.dataset.records().select("split", "article", "abstract")
+    assert_rows(records, [example[2:] for example in examples])
+    lines = [(s, line) for s in expected.SPLITS for line in expected.id_lines(examples, s)]
+    assert_rows(job.dataset.id_lines(), lines)
+    set_aside = zip({row["row_id"] for row in rows} - {example[0] for example in examples})
     assert_rows(job.quarantine.read().select("row_id"), set_aside)
 
 
@@ -193,7 +159,7 @@ def test_shard_follower(spark, tables, tmp_path, crashing):
     job.take_new_files()
     assert_rows(
         job.examples.read(),
-        [(*r[:2], r[0].split("/")[1], *r[3:]) for r in plain.records(files)],
+        expected.followed_records(files),
         "path string, record_idx bigint, split string, article string, abstract string",
     )
     audits = [(f["path"], *plain.read_shard(f["content"])[1:]) for f in files]

@@ -68,7 +68,8 @@ def test_every_character_is_white_space_or_not_as_unicode_says(spark):
     spaces = [c for c in characters if c in controls or unicodedata.category(c)[0] == "Z"]
     assert list(WHITE_SPACE) == spaces
     text = WHITE_SPACE + "x".join(characters) + WHITE_SPACE
-    row = texts(spark, [text]).select(words(column()), collapse_spaces(column()), strip(column())).first()
+    results = [function(column()) for function in (words, collapse_spaces, strip)]
+    row = texts(spark, [text]).select(*results).first()
     assert tuple(row) == (text.split(), " ".join(text.split()), text.strip())
 
 

@@ -59,7 +59,7 @@ def test_refresh_vocabulary(spark, tables):
 
 
 def test_batches_in_any_order_with_snapshots_between(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_DELTAS", 2)
+    monkeypatch.setattr(segments, "MIN_DELTAS", 2)
     vocabulary = VocabularyStore(store, tmp_path / "vocabulary")
     deliveries = random.Random(4).sample(ODD_DELIVERIES, len(ODD_DELIVERIES))
     for end in (4, 8, 12, 16):

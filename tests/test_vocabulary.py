@@ -25,7 +25,8 @@ def counts_of(spark, *texts):
 def test_markers_are_removed_after_the_cut_and_ties_go_by_code_point(spark, size):
     texts = ["<s> <s> <s> <s> B b <t> <t>", "\U0001f600 \N{FULLWIDTH TILDE} z </sec> a A b"]
     result = vocabulary.build_vocabulary(counts_of(spark, *texts), size)
-    assert_rows(result, plain.vocabulary(texts, size), "token string, term_count bigint, token_id int")
+    columns = "token string, term_count bigint, token_id int"
+    assert_rows(result, plain.vocabulary(texts, size), columns)
 
 
 def test_a_cut_inside_a_long_tie(spark, generated):
@@ -35,8 +36,8 @@ def test_a_cut_inside_a_long_tie(spark, generated):
 
 
 def test_the_file_holds_train_tokens_in_order_and_is_replaced_by_a_rerun(spark, tmp_path):
-    rows = [(TRAIN_ID, "<s> é é", "b É a"), (VAL_ID, "v", "v"), (TEST_ID, "t", "t"), (None, "n", "")]
-    articles = spark.createDataFrame(rows, SCHEMA)
+    others = [(VAL_ID, "v", "v"), (TEST_ID, "t", "t"), (None, "n", "")]
+    articles = spark.createDataFrame([(TRAIN_ID, "<s> é é", "b É a"), *others], SCHEMA)
     export_vocabulary(articles, tmp_path)
     assert (tmp_path / "vocab").read_bytes() == "é 0\na 1\nb 2\n".encode()
     export_vocabulary(articles, tmp_path, Settings(vocabulary_size=2))
