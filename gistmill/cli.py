@@ -9,7 +9,6 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gistmill.functions.paths import ALL_SHARDS, TRAIN_SHARDS
-from gistmill.operators import feeding
 from gistmill.plans import build, export, intake, released, shards
 from gistmill.plans.article_store import ArticleStore
 from gistmill.plans.vocabulary_store import VocabularyStore
@@ -19,7 +18,7 @@ from gistmill.sources import tables
 from gistmill.sources.listings import read_id_lists, read_manifest
 from gistmill.sources.shards import StoredShards
 from gistmill.sources.tree import find_files
-from gistmill.storage.location import Location
+from gistmill.storage.location import Location, locate
 from gistmill.storage.publishing import publishing
 from gistmill.streaming.articles import STREAM_DEFAULTS, GrowingDataset, LiveTermCounts
 from gistmill.streaming.deliveries import ArticleExtraction, DailyYield, LiveArticles
@@ -47,6 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gistmill").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"gistmill {options.command}").getOrCreate()
+    options.input, options.output = locate(options.input), locate(options.output)
     options.run(spark, options)
 
 
@@ -92,9 +92,8 @@ def _read_shards(spark: SparkSession, options: Namespace) -> None:
 
 def _epochs(spark: SparkSession, options: Namespace) -> None:
     """Lay out shuffled training passes over a dataset's shards as the table `epochs`."""
-    source = StoredShards.find(spark, options.input, options.pattern)
-    records = feeding.shuffle_epochs(source, options.epochs, options.seed)
-    _publish_table(records, options.output, "epochs")
+    arguments = options.input, options.epochs, options.seed, options.pattern
+    _publish_table(shards.shuffle_epochs(spark, *arguments), options.output, "epochs")
 
 
 def _audit_shards(spark: SparkSession, options: Namespace) -> None:
@@ -160,8 +159,8 @@ def _settings(options: Namespace, defaults: Settings = DEFAULTS) -> Settings:
 
 def _parser() -> ArgumentParser:
     places, settings, damage, repeat = (ArgumentParser(add_help=False) for _ in range(4))
-    places.add_argument("-i", "--input", type=Location.of, required=True, help="path or URI")
-    places.add_argument("-o", "--output", type=Location.of, required=True, help="path or URI")
+    places.add_argument("-i", "--input", required=True, help="path or URI")
+    places.add_argument("-o", "--output", required=True, help="path or URI")
     settings.add_argument("-n", "--n-shards", type=int, help="shards per split")
     settings.add_argument("--vocabulary-size", type=int, help="tokens kept by the cut")
     settings.add_argument("--seed", type=int, help="seed of the split")

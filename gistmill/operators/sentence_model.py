@@ -25,7 +25,7 @@ from gistmill.functions.markers import (
 from gistmill.functions.sentences import CLOSERS, ends_sentence
 from gistmill.functions.text import collapse_spaces
 from gistmill.operators.joins import lookup_join
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, locate
 from gistmill.storage.publishing import publishing
 
 # The context's share counts as this many observations of each word.
@@ -94,7 +94,7 @@ class SentenceModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: Address) -> SentenceModel:
         """Read the model that `save` put in a folder."""
-        table = Location.of(folder) / _MODEL_TABLE
+        table = locate(folder) / _MODEL_TABLE
         return cls(spark.read.schema(_MODEL_SCHEMA).parquet(table.literal_uri))
 
     def save(self, folder: Address) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gistmill.operators.articles import extract_articles, only_articles
 from gistmill.operators.joins import drop_matching, keep_matching
 from gistmill.settings import DEFAULTS, Settings
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, locate
 from gistmill.storage.segments import SegmentedTable
 
 # A version's `status` is one of these or its reject reason.
@@ -43,7 +43,7 @@ class ArticleStore:
 
     def __init__(self, spark: SparkSession, folder: Address, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self.table = SegmentedTable(spark, Location.of(folder), _SCHEMA)
+        self.table = SegmentedTable(spark, locate(folder), _SCHEMA)
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""

@@ -28,8 +28,8 @@ from gistmill.sinks.listings import write_file_list, write_id_lists
 from gistmill.sinks.shards import write_examples
 from gistmill.sinks.tables import write_routed
 from gistmill.sources.tree import find_files
-from gistmill.storage.location import Address, Location
-from gistmill.storage.publishing import is_complete, mark_complete, publish
+from gistmill.storage.location import Address, locate
+from gistmill.storage.publishing import finish_publishing, is_complete, mark_complete, publish
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ class DatasetBuild:
         settings: Settings = DEFAULTS,
     ) -> None:
         self.spark, self.settings = spark, settings
-        self.output = Location.of(output_folder)
+        self.output = locate(output_folder)
         self.listing = find_files(spark, input_folder)
         self.identity = json.dumps(
             {
@@ -74,12 +74,12 @@ class DatasetBuild:
 
     def run(self) -> Dataset:
         """Do whatever is left to do."""
+        finish_publishing(self.output)
         if is_complete(self.output, self.identity):
             log.info("%s is up to date", self.output)
         else:
-            if not is_complete(self.stage):
-                self.write_outputs(self.extract())
-                mark_complete(self.stage, self.identity)
+            self.write_outputs(self.extract())
+            mark_complete(self.stage, self.identity)
             publish(self.stage, self.output)
             log.info("Built %s from %d files", self.output, self.listing.n_files)
         return Dataset(self.spark, self.output)

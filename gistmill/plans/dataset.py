@@ -18,7 +18,7 @@ from gistmill.settings import Settings
 from gistmill.sinks.listings import FILE_LIST, VOCABULARY, write_vocabulary
 from gistmill.sources.listings import id_list_name, read_id_lists, read_lines
 from gistmill.sources.shards import StoredShards
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, Location, locate
 
 EXAMPLES, QUARANTINE, DAMAGED_SHARDS = "examples", "quarantine", "damaged_shards"
 
@@ -33,7 +33,7 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: Address) -> None:
         self.spark = spark
-        self.folder = Location.of(folder)
+        self.folder = locate(folder)
 
     def file_list(self) -> DataFrame:
         return read_lines(self.spark, self.folder / FILE_LIST, "path")

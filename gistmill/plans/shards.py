@@ -1,22 +1,22 @@
 """Jobs on the shards of an existing dataset.
 
-Each reads a damaged file up to its fault and lists it in the table `damaged_shards` of its output
-folder. With `fail_on_damage` it raises `DamagedShardError` instead and publishes nothing.
+A damaged file is read up to its fault. A job that has an output folder lists it there in the table
+`damaged_shards`, or with `fail_on_damage` raises `DamagedShardError` and publishes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.functions.paths import ALL_SHARDS, folder_name
+from gistmill.functions.paths import ALL_SHARDS, TRAIN_SHARDS, folder_name
 from gistmill.functions.placement import shard_of
-from gistmill.operators.feeding import examples_in_order
+from gistmill.operators import feeding
 from gistmill.operators.vocabulary import EXAMPLE_TEXTS, build_vocabulary, term_counts
 from gistmill.plans.dataset import DAMAGED_SHARDS, Dataset
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.sinks.listings import write_vocabulary
 from gistmill.sinks.shards import write_payloads
 from gistmill.sources.shards import Shards, StoredShards
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, locate
 from gistmill.storage.publishing import publishing
 from gistmill.storage.workspace import materialize
 
@@ -32,7 +32,14 @@ def scan_examples(
     shards = StoredShards.find(spark, root, pattern)
     with publishing(output) as stage:
         shards.report_damage(stage / DAMAGED_SHARDS, fail_on_damage)
-    return examples_in_order(shards)
+    return feeding.examples_in_order(shards)
+
+
+def shuffle_epochs(
+    spark: SparkSession, root: Address, epochs: int, seed: int, pattern: str = TRAIN_SHARDS
+) -> DataFrame:
+    """Training passes over the files under `root` that match `pattern`, each in a fresh order."""
+    return feeding.shuffle_epochs(StoredShards.find(spark, root, pattern), epochs, seed)
 
 
 def reshard_examples(
@@ -42,7 +49,7 @@ def reshard_examples(
 
     Payloads are copied byte for byte, so features other than the two texts survive.
     """
-    if isinstance(shards, StoredShards) and shards.root == Location.of(output):
+    if isinstance(shards, StoredShards) and shards.root == locate(output):
         raise ValueError(f"The new shards need another folder than their source, {shards.root}")
     origin = ["path", "record_idx"]
     records = shards.payloads().withColumns(

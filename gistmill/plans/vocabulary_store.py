@@ -8,7 +8,7 @@ from gistmill.operators.dataset import tokenize_as_examples, train_rows
 from gistmill.operators.vocabulary import EXAMPLE_TEXTS
 from gistmill.plans.article_store import ArticleStore
 from gistmill.plans.export import publish_vocabulary
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, locate
 from gistmill.storage.segments import RunningTotals, SegmentedTable
 
 TERM_COUNTS, TERM_COUNTS_SCHEMA = "term_counts", "token string, term_count bigint"
@@ -22,7 +22,7 @@ class VocabularyStore:
     """
 
     def __init__(self, articles: ArticleStore, folder: Address) -> None:
-        self.articles, self.folder = articles, Location.of(folder)
+        self.articles, self.folder = articles, locate(folder)
         table = SegmentedTable(articles.table.spark, self.folder / TERM_COUNTS, TERM_COUNTS_SCHEMA)
         self.counts = RunningTotals(table, ["token"])
 

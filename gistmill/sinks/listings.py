@@ -51,7 +51,8 @@ def write_vocabulary(vocabulary: DataFrame, dataset: Location) -> int:
     ordered = with_vocabulary_lines(vocabulary).coalesce(1).sortWithinPartitions("token_id")
     with scratch_folder(dataset) as scratch:
         parts = scratch / "parts"
-        ordered.select("vocab_line").write.text(parts.uri)
+        writer = ordered.select("vocab_line").write.option("maxRecordsPerFile", 0)
+        writer.text(parts.uri, compression="none")
         [name] = [name for name in parts.names() if name.startswith("part-")]
         (parts / name).move_to(dataset / VOCABULARY)
     size = read_lines(vocabulary.sparkSession, dataset / VOCABULARY).count()

@@ -19,19 +19,19 @@ from gistmill.storage.location import Location
 from gistmill.storage.publishing import scratch_folder
 
 
-def write_examples(examples: DataFrame, dataset: Location, order: Sequence[str]) -> int:
+def write_examples(examples: DataFrame, dataset: Location, order: Sequence[str]) -> None:
     """Write each row's `article` and `abstract`, neither null, to its `split` and `shard`.
 
     Records follow the `order` columns within a file. An empty shard makes no file, and a file that
-    exists already is left as it is. Returns the number of records written.
+    exists already is left as it is.
     """
     texts = [F.col("article").cast("binary"), F.col("abstract").cast("binary")]
-    return _write(examples, dataset, order, texts, ExampleCodec().encode)
+    _write(examples, dataset, order, texts, ExampleCodec().encode)
 
 
-def write_payloads(records: DataFrame, dataset: Location, order: Sequence[str]) -> int:
+def write_payloads(records: DataFrame, dataset: Location, order: Sequence[str]) -> None:
     """Like `write_examples`, for rows that hold an encoded `payload`."""
-    return _write(records, dataset, order, [F.col("payload")], bytes)
+    _write(records, dataset, order, [F.col("payload")], bytes)
 
 
 def _write(
@@ -40,10 +40,9 @@ def _write(
     order: Sequence[str],
     fields: Sequence[Column],
     encode: Callable[..., bytes],
-) -> int:
+) -> None:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        n_records = 0
         for path, group in groupby(records, itemgetter(0)):
             if (dataset / path).exists():
                 continue
@@ -51,9 +50,8 @@ def _write(
             with draft.create() as stream:
                 for _, *values in group:
                     stream.write(frame(encode(*values)))
-                    n_records += 1
             draft.move_to(dataset / path)
-        yield pa.record_batch({"n_records": [n_records]})
+            yield pa.record_batch({"written": [path]})
 
     # Shards are dealt to tasks in turn. Hashing them would give some tasks several and others none.
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism
@@ -64,5 +62,4 @@ def _write(
     )
     (dataset / SHARD_FOLDER).make_folder()
     with scratch_folder(dataset) as scratch:
-        written = by_file.mapInArrow(write_files, "n_records bigint")
-        return written.agg(F.sum("n_records")).first()[0] or 0
+        by_file.mapInArrow(write_files, "written string").write.save(format="noop", mode="append")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.placement import SPLITS
 from gistmill.operators.numbering import with_offsets
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, locate
 
 
 def id_list_name(split: str) -> str:
@@ -17,7 +17,7 @@ def id_list_name(split: str) -> str:
 
 def read_lines(spark: SparkSession, address: Address, name: str = "line") -> DataFrame:
     """The lines of a UTF-8 text file, or of all files in a folder. Only a line feed ends a line."""
-    uri = Location.of(address).literal_uri
+    uri = locate(address).literal_uri
     return spark.read.text(uri, lineSep="\n", recursiveFileLookup=True).toDF(name)
 
 
@@ -33,7 +33,7 @@ def read_numbered_lines(spark: SparkSession, address: Address, name: str = "line
 
 def read_manifest(spark: SparkSession, address: Address, root: Address) -> DataFrame:
     """The `line_no` and `path` of a file list. A path may begin with `root` or lie below it."""
-    prefix, path = f"{Location.of(root).path.removesuffix('/')}/", F.col("path")
+    prefix, path = f"{locate(root).path.removesuffix('/')}/", F.col("path")
     relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
     return read_numbered_lines(spark, address, "path").withColumn("path", relative.otherwise(path))
 
@@ -43,7 +43,7 @@ def read_id_lists(spark: SparkSession, folder: Address) -> DataFrame:
 
     Each list may be a folder, such as `val_ids`, or a single file, such as `val_ids.txt`.
     """
-    folder = Location.of(folder)
+    folder = locate(folder)
 
     def read(split: str) -> DataFrame:
         location = folder / id_list_name(split)

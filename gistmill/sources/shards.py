@@ -28,7 +28,7 @@ from gistmill.sources.example_format import (
     first_bytes,
 )
 from gistmill.sources.tree import FileListing, find_files
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, Location, locate
 from gistmill.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,7 @@ class Shards(ABC):
         Raises:
             DamagedShardError: if there are any and `fail` is set.
         """
-        table = Location.of(table)
+        table = locate(table)
         damaged = self.damaged_files()
         damaged.write.parquet(table.uri)
         damaged = damaged.sparkSession.read.schema(damaged.schema).parquet(table.literal_uri)

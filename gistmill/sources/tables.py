@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, Location, locate
 
 # Spark does not cut a file into pieces smaller than this by default.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -21,7 +21,7 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: Address, spread: bool = False) -> DataFrame:
         """Read this table from a data folder. See `read_at` for `spread`."""
-        return self.read_at(spark, Location.of(data_dir) / f"{self.name}.parquet", spread)
+        return self.read_at(spark, locate(data_dir) / f"{self.name}.parquet", spread)
 
     def read_at(self, spark: SparkSession, address: Address, spread: bool = False) -> DataFrame:
         """Read a table with this schema.
@@ -29,7 +29,7 @@ class Table:
         Ask for `spread` ahead of heavy work per row. A table with too few row groups to keep every
         core busy is then shuffled by its first column; a large one never is.
         """
-        location = Location.of(address)
+        location = locate(address)
         rows = spark.read.schema(self.schema).parquet(location.literal_uri)
         cores = spark.sparkContext.defaultParallelism
         if spread and not _fills_cores(location, cores):
@@ -42,7 +42,7 @@ class Table:
         """Follow a folder in which Parquet files with this schema arrive."""
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_batch_bytes)
         # By default Spark ignores a new file that is dated a week before the newest one it knows.
-        return reader.option("maxFileAge", "36500d").parquet(Location.of(folder).literal_uri)
+        return reader.option("maxFileAge", "36500d").parquet(locate(folder).literal_uri)
 
 
 ARTICLE_FILES = Table(

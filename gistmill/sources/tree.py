@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.paths import ARTICLE_PATTERN, folder_name, pattern_folder, pattern_regex
 from gistmill.sources.batches import flat_map
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, Location, locate
 from gistmill.storage.workspace import materialize
 
 # A search below one folder stops descending after this many entries and hands the rest to the
@@ -99,7 +99,7 @@ def find_files(
     folders that it did not reach are dealt out to all tasks of the next pass. A small tree takes
     one pass, and no tree takes more than it has levels. Links to folders are not followed.
     """
-    root = Location.of(root)
+    root = locate(root)
     if not root.is_folder():
         raise FileNotFoundError(f"No such folder: {root}")
     wanted = re.compile(pattern_regex(pattern))
@@ -140,7 +140,7 @@ def read_files(paths: DataFrame, root: Address) -> DataFrame:
     spells them: one that is absolute or has an empty, `.` or `..` step names nothing, so a list
     from elsewhere cannot reach outside the tree.
     """
-    root = Location.of(root)
+    root = locate(root)
 
     def read(path: str | None) -> list[tuple]:
         if path and "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/")):

@@ -6,9 +6,12 @@ import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
 
 # The file whose presence says that a folder is complete, as in Spark's own output.
 SUCCESS_MARKER = "_SUCCESS"
@@ -31,19 +34,6 @@ class Location:
     path: str = field(compare=False, repr=False)
     filesystem: FileSystem = field(compare=False, repr=False)
 
-    @classmethod
-    def of(cls, address: Address) -> Location:
-        """Resolve a URI, or a plain path on a file system that every node has mounted."""
-        if isinstance(address, Location):
-            return address
-        parts = _URI.fullmatch(os.fspath(address))
-        if parts is None or parts["scheme"] == "file":
-            path = os.path.abspath(parts["path"] if parts else address)
-            return cls(f"file://{path}", path, LocalFileSystem())
-        scheme, host, path = parts["scheme"], parts["host"] or "", parts["path"].rstrip("/")
-        filesystem, base = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
-        return cls(f"{scheme}://{host}{path}", base.rstrip("/") + path, filesystem)
-
     def __truediv__(self, relative: str) -> Location:
         if not relative:
             return self
@@ -126,3 +116,28 @@ class Location:
 
 
 Address = str | os.PathLike | Location
+
+
+def locate(address: Address) -> Location:
+    """Resolve a URI or a path.
+
+    As in Spark, an absolute path is on the default file system of the active session. A relative
+    path or a `file:` URI is on this machine, so on a cluster every node must have it mounted.
+    """
+    if isinstance(address, Location):
+        return address
+    text = os.fspath(address)
+    if text.startswith("/"):
+        text = _default_filesystem(SparkSession.active().sparkContext) + text
+    parts = _URI.fullmatch(text)
+    if parts is None or parts["scheme"] == "file":
+        path = os.path.abspath(parts["path"] if parts else text)
+        return Location(f"file://{path}", path, LocalFileSystem())
+    scheme, host, path = parts["scheme"], parts["host"] or "", parts["path"].rstrip("/")
+    filesystem, base = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
+    return Location(f"{scheme}://{host}{path}", base.rstrip("/") + path, filesystem)
+
+
+@cache
+def _default_filesystem(context: SparkContext) -> str:
+    return SparkSession(context).sql("SET fs.defaultFS").first()["value"].removesuffix("/")

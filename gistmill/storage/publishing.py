@@ -10,12 +10,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from gistmill.storage.location import SUCCESS_MARKER, Address, Location
+from gistmill.storage.location import SUCCESS_MARKER, Address, Location, locate
 
 log = logging.getLogger(__name__)
 
 SUPERSEDED = "_superseded"
 
+# The name of a stage's success marker once the output folder has been cleared for it.
+_UNDER_WAY = "_PUBLISHING"
+
 
 @contextmanager
 def scratch_folder(parent: Location) -> Iterator[Location]:
@@ -34,7 +37,7 @@ def scratch_folder(parent: Location) -> Iterator[Location]:
 @contextmanager
 def publishing(output: Address) -> Iterator[Location]:
     """Yield a folder to fill. If the block succeeds, its entries are published in `output`."""
-    output = Location.of(output)
+    output = locate(output)
     with scratch_folder(output) as stage:
         yield stage
         mark_complete(stage)
@@ -42,26 +45,35 @@ def publishing(output: Address) -> Iterator[Location]:
 
 
 def publish(stage: Location, output: Location) -> None:
-    """Move the visible entries of the complete folder `stage` into `output`.
+    """Move the visible entries of `stage`, a complete folder within `output`, up into `output`.
 
     Entries of the same names are set aside first; all others stay. The success marker leaves first
-    and arrives last, so an output folder that has one never mixes two runs. If a move fails, the
-    moves before it are undone; if the process is killed, calling this again finishes the job.
+    and arrives last, so an output folder that has one never mixes two runs. If a move fails, all
+    are undone. If the process is killed, `finish_publishing` goes on from there.
     """
-    names = [name for name in stage.names() if not name.startswith(("_", "."))]
-    replaced = [name for name in (SUCCESS_MARKER, *names) if (output / name).exists()]
-    shelf = _new_shelf(output)
-    moves = [(output / name, shelf / name) for name in replaced]
-    moves += [(stage / name, output / name) for name in (*names, SUCCESS_MARKER)]
-    for n_done, (source, target) in enumerate(moves):
+    finish_publishing(output)
+    arrivals, shelf = _arrivals(stage, output), _new_shelf(output)
+    replaced = [target for _, target in reversed(arrivals) if target.exists()]
+    moves = [(entry, shelf / entry.name) for entry in replaced]
+    moves += [(stage / SUCCESS_MARKER, stage / _UNDER_WAY), *arrivals]
+    for n_begun, (source, target) in enumerate(moves, 1):
         try:
             source.move_to(target)
-        except OSError:
-            for origin, moved in reversed(moves[:n_done]):
-                moved.move_to(origin)
+        except BaseException:
+            for origin, moved in reversed(moves[:n_begun]):
+                if moved.exists():
+                    moved.move_to(origin)
             raise
     if replaced:
-        log.info("Kept the earlier %s in %s", ", ".join(replaced), shelf)
+        log.info("Kept the earlier %s in %s", ", ".join(entry.name for entry in replaced), shelf)
+
+
+def finish_publishing(output: Location) -> None:
+    """Complete a publication that had made room in `output` when its process was killed."""
+    for stage in (output / name for name in output.names() if name.startswith("_")):
+        if (stage / _UNDER_WAY).exists():
+            for source, target in _arrivals(stage, output):
+                source.move_to(target)
 
 
 def commit_folder(staged: Location, target: Location) -> None:
@@ -89,5 +101,11 @@ def is_complete(folder: Location, note: str | None = None) -> bool:
     return marker.exists() and (note is None or marker.read_bytes() == note.encode())
 
 
+def _arrivals(stage: Location, output: Location) -> list[tuple[Location, Location]]:
+    names = [name for name in stage.names() if not name.startswith(("_", "."))]
+    entries = [(stage / name, output / name) for name in names]
+    return [*entries, (stage / _UNDER_WAY, output / SUCCESS_MARKER)]
+
+
 def _new_shelf(folder: Location) -> Location:
     return folder / SUPERSEDED / f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"

@@ -11,7 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gistmill.storage.location import Location
+from gistmill.storage.location import Location, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,26 +29,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if configured:
-        return _default_filesystem(spark) + configured if configured[0] == "/" else configured
-    if in_use := spark.sparkContext.getCheckpointDir():
-        return in_use
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return shared
     if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-@cache
-def _default_filesystem(spark: SparkSession) -> str:
-    """What Spark puts before a path without a scheme."""
-    return spark.sql("SET fs.defaultFS").first()["value"].removesuffix("/")
-
-
 @cache
 def _process_folder(root: str) -> Location:
     """Make this process its own folder under `root`, and remove that folder at exit."""
-    folder = Location.of(root) / f"gistmill-{uuid.uuid4().hex}"
+    folder = locate(root) / f"gistmill-{uuid.uuid4().hex}"
     folder.make_folder()
 
     @atexit.register

@@ -4,8 +4,6 @@ A message that is sent again counts once, however late it comes. Batch borders,
 arrival and restarts do not change any result.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,25 +26,13 @@ class DeliveryJob(StreamJob):
     def seen(self) -> SegmentedTable:
         return self.table("deliveries", "delivery_id bigint, path string")
 
-    @abstractmethod
-    def apply(self, new: DataFrame, batch_id: int) -> None:
-        """Apply the deliveries of article files that a micro-batch brings for the first time."""
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._first_deliveries(only_articles(batch), batch_id)
-        run_together(
-            self.spark,
-            lambda: self.apply(new, batch_id),
-            lambda: self.seen.append(new.select("delivery_id", "path"), batch_id),
-        )
-        self.seen.compact(lambda: self.seen.read().orderBy("delivery_id"))
-
-    def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One row for each `delivery_id` that no earlier batch had.
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each `delivery_id` of an article file that no earlier batch had.
 
         Of the history only the id column is read, only where Parquet's statistics overlap the
         batch's ids, and it is narrowed to those ids before anything is shuffled.
         """
+        batch = only_articles(batch)
         distinct = batch.dropDuplicates(["delivery_id"])
         if batch_id == 0:
             return distinct
@@ -55,6 +41,11 @@ class DeliveryJob(StreamJob):
         repeated = keep_matching(nearby.select("delivery_id"), batch.select("delivery_id"))
         return distinct.join(repeated, "delivery_id", "left_anti")
 
+    def remember(self, new: DataFrame, batch_id: int) -> None:
+        """Add the result of `first_deliveries` to the messages seen."""
+        self.seen.append(new.select("delivery_id", "path"), batch_id)
+        self.seen.compact(lambda: self.seen.read().orderBy("delivery_id"))
+
 
 class ArticleExtraction(DeliveryJob):
     """Appends every delivered version to `articles` if it is complete, else to `quarantine`."""
@@ -72,13 +63,15 @@ class ArticleExtraction(DeliveryJob):
     def quarantine(self) -> SegmentedTable:
         return self.table("quarantine", self._SCHEMA)
 
-    def apply(self, new: DataFrame, batch_id: int) -> None:
-        offered = new.where(~F.col("withdrawn").eqNullSafe(True))
-        files = offered.select("delivery_id", "path", "content")
-        write_routed(
-            extract_articles(files, self.settings).drop("parsed"),
-            F.when(F.col("reject_reason").isNull(), "kept").otherwise("rejected"),
-            {"kept": self.articles.delta(batch_id), "rejected": self.quarantine.delta(batch_id)},
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.first_deliveries(batch.where(~F.col("withdrawn").eqNullSafe(True)), batch_id)
+        extracted = extract_articles(new.select("delivery_id", "path", "content"), self.settings)
+        route = F.when(F.col("reject_reason").isNull(), "kept").otherwise("dropped")
+        tables = {"kept": self.articles.delta(batch_id), "dropped": self.quarantine.delta(batch_id)}
+        run_together(
+            self.spark,
+            lambda: write_routed(extracted.drop("parsed"), route, tables),
+            lambda: self.remember(new, batch_id),
         )
 
     def read(self) -> DataFrame:
@@ -93,8 +86,13 @@ class LiveArticles(DeliveryJob):
     def store(self) -> ArticleStore:
         return ArticleStore(self.spark, self.output / "articles", self.settings)
 
-    def apply(self, new: DataFrame, batch_id: int) -> None:
-        self.store.merge(new)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # A repeat cannot win a merge, so only the count of versions needs to know of it.
+        run_together(
+            self.spark,
+            lambda: self.store.merge(batch),
+            lambda: self.remember(self.first_deliveries(batch, batch_id), batch_id),
+        )
 
     def read(self) -> DataFrame:
         """One row per path with its `n_versions` and the current version's `status` and texts."""
@@ -114,7 +112,8 @@ class DailyYield(DeliveryJob):
         schema = "event_day date, outcome string, n_files bigint, n_bytes bigint, n_late bigint"
         return RunningTotals(self.table("daily_yield", schema), ["event_day", "outcome"])
 
-    def apply(self, new: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.first_deliveries(batch, batch_id)
         measured = new.select(
             "withdrawn",
             "content",
@@ -128,7 +127,11 @@ class DailyYield(DeliveryJob):
             F.sum("n_bytes").alias("n_bytes"),
             F.count_if("is_late").alias("n_late"),
         )
-        self.counts.add(increments, batch_id)
+        run_together(
+            self.spark,
+            lambda: self.counts.add(increments, batch_id),
+            lambda: self.remember(new, batch_id),
+        )
 
     def read(self) -> DataFrame:
         """`n_files`, `n_bytes` and `n_late` for each `event_day` and `outcome`."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gistmill.settings import DEFAULTS, Settings
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, locate
 from gistmill.storage.segments import SegmentedTable
 
 
@@ -19,7 +19,7 @@ class StreamJob(ABC):
     """A stream's output folder. The checkpoint lies inside, as batch ids only hold for the pair."""
 
     def __init__(self, spark: SparkSession, output: Address, settings: Settings = DEFAULTS) -> None:
-        self.spark, self.output, self.settings = spark, Location.of(output), settings
+        self.spark, self.output, self.settings = spark, locate(output), settings
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,7 @@ from gistmill.plans.steps import run_together
 from gistmill.sources.shards import StoredShards
 from gistmill.sources.tables import Table
 from gistmill.sources.tree import FileListing, find_files
-from gistmill.storage.location import Address, Location
+from gistmill.storage.location import Address, locate
 from gistmill.storage.segments import SegmentedTable
 from gistmill.streaming.job import StreamJob
 
@@ -32,7 +32,7 @@ class ShardFollower(StreamJob):
         self, spark: SparkSession, root: Address, output: Address, pattern: str = ALL_SHARDS
     ) -> None:
         super().__init__(spark, output)
-        self.root, self.pattern = Location.of(root), pattern
+        self.root, self.pattern = locate(root), pattern
         self._feed = self.output / _ARRIVALS.name
         self._feed.make_folder()
 

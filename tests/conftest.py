@@ -10,8 +10,10 @@ from tests.support import Tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session that retries a failed task once, in a time zone that no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -9,10 +9,16 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
+from gistmill.storage.location import Location
 from tests import samples
 
 
+class Killed(BaseException):
+    """Stands in for the end of the process."""
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder of input tables."""
@@ -95,3 +101,19 @@ def configured(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def killed_on_reaching(path):
+    """Expect the block to die when it moves something to `path`, and let nothing move after."""
+    move, reached = Location.move_to, []
+
+    def move_while_alive(source, target):
+        if reached or target.path == str(path):
+            reached.append(target)
+            raise Killed
+        move(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Location, "move_to", move_while_alive)
+        yield

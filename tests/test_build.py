@@ -12,15 +12,18 @@ from gistmill.settings import Settings
 from gistmill.sinks import shards as shard_sink
 from gistmill.sources.example_format import ExampleCodec
 from gistmill.sources.listings import read_id_lists
-from gistmill.storage.location import Location
 from tests import brute_force as plain
 from tests import expected
 from tests.samples import ODD_TABLES, TRAIN_ID, VAL_ID, article, body_of, file_rows
-from tests.support import assert_rows, lines_of, visible_files, write_tree
-
-
-class Killed(BaseException):
-    """Stands in for the end of the process."""
+from tests.support import (
+    Killed,
+    assert_rows,
+    configured,
+    killed_on_reaching,
+    lines_of,
+    visible_files,
+    write_tree,
+)
 
 
 def assert_training_files(folder, examples):
@@ -85,13 +88,7 @@ def test_a_stopped_build_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     assert {plain.read_shard(f["content"])[1] for f in visible_files(stage / "chunked")} == {"ok"}
     assert visible_files(output) == []
 
-    move = Location.move_to
-
-    def move_until_the_vocabulary(source, target):
-        (kill if target == Location.of(output / "vocab") else move)(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(Location, "move_to", move_until_the_vocabulary)
+    with killed_on_reaching(output / "vocab"):
         build_dataset(spark, root, output)
     assert not (output / "_SUCCESS").exists()
 

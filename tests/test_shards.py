@@ -1,10 +1,12 @@
 """Reading, writing and ordering example shards."""
 
 import math
+import os
 from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from gistmill.plans.export import export_examples
 from gistmill.queries import dataset as dataset_queries
 from gistmill.queries import shards as queries
 from gistmill.settings import Settings
+from gistmill.sinks import shards as shard_sink
+from gistmill.sources.example_format import ExampleCodec
 from gistmill.sources.shards import DamagedShardError, PackedShards, StoredShards
 from gistmill.sources.tree import find_files
 from tests import brute_force as plain
@@ -210,6 +214,25 @@ def test_write_examples(spark, tables):
         assert index == 0 or (split, path, index - 1) in places
 
 
+def test_tasks_that_die_inside_a_file_are_retried_to_the_same_bytes(spark, tmp_path, monkeypatch):
+    class DyingCodec(ExampleCodec):
+        n_encoded = 0
+
+        def encode(self, *texts):
+            self.n_encoded += 1
+            if self.n_encoded == 60 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                os._exit(1)
+            return super().encode(*texts)
+
+    articles = spark.createDataFrame([(n, str(n), f"text {n}", "") for n in range(3000)], ARTICLES)
+    export_examples(articles, tmp_path / "calm", Settings(n_shards=32))
+    monkeypatch.setattr(shard_sink, "ExampleCodec", DyingCodec)
+    export_examples(articles, tmp_path / "retried", Settings(n_shards=32))
+    assert (tmp_path / "died").exists()
+    assert visible_files(tmp_path / "retried/chunked") == visible_files(tmp_path / "calm/chunked")
+
+
 def test_a_rerun_replaces_the_shards_and_a_failed_run_changes_nothing(spark, tmp_path):
     rows = [(n, str(n), f"text {n}", "") for n in range(40)] + [(40, "40", None, "")]
     articles = spark.createDataFrame(rows, ARTICLES)

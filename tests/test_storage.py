@@ -7,18 +7,20 @@ from pyarrow.fs import LocalFileSystem
 
 from gistmill.storage import location as locations
 from gistmill.storage import segments
-from gistmill.storage.location import Location
-from gistmill.storage.publishing import publishing
+from gistmill.storage.location import Location, locate
+from gistmill.storage.publishing import finish_publishing, mark_complete, publish, publishing
 from gistmill.storage.segments import RunningTotals, SegmentedTable
 from gistmill.storage.workspace import materialize, work_folder
-from tests.support import assert_rows, visible_files
+from tests.support import assert_rows, killed_on_reaching, visible_files, write_tree
+
+pytestmark = pytest.mark.usefixtures("spark")
 
 
 def contents(folder):
     return {file["path"]: file["content"] for file in visible_files(folder)}
 
 
-def publish(output, files):
+def publish_files(output, files):
     with publishing(output) as stage:
         for path, content in files.items():
             (stage / path).parent.make_folder()
@@ -27,14 +29,19 @@ def publish(output, files):
 
 @pytest.fixture(params=["by rename", "file by file"])
 def any_store(request, monkeypatch):
-    """Run once as on a file system and once as on an object store, which moves single files."""
-    if request.param == "file by file":
-        monkeypatch.setattr(locations, "_STORES_WITHOUT_FOLDER_RENAME", ("local",))
+    """Run once as on a file system and once as on an object store, which moves single files.
+
+    Gives a function from a file's path to what is moved when that file is published.
+    """
+    if request.param == "by rename":
+        return lambda path: path.split("/")[0]
+    monkeypatch.setattr(locations, "_STORES_WITHOUT_FOLDER_RENAME", ("local",))
+    return lambda path: path
 
 
 @pytest.mark.parametrize("address", ["/a/b %20", "file:/a/b %20", "file:///a/b %20/"])
 def test_spellings_of_a_mounted_path(address):
-    child = Location.of(address) / "c[1]"
+    child = locate(address) / "c[1]"
     assert (child.uri, child.path) == ("file:///a/b %20/c[1]", "/a/b %20/c[1]")
     assert child.literal_uri == r"file:///a/b %20/c\[1\]"
 
@@ -42,13 +49,13 @@ def test_spellings_of_a_mounted_path(address):
 def test_a_bucket_keeps_sparks_scheme(monkeypatch):
     opened = {"s3://bucket/": (LocalFileSystem(), "bucket")}
     monkeypatch.setattr(locations, "FileSystem", SimpleNamespace(from_uri=opened.get))
-    child = Location.of("s3a://bucket/a b/") / "c"
+    child = locate("s3a://bucket/a b/") / "c"
     assert (child.uri, child.path) == ("s3a://bucket/a b/c", "bucket/a b/c")
 
 
 def test_publishing_replaces_its_own_entries_and_deletes_nothing(tmp_path, any_store):
-    publish(tmp_path, {"shards/1": b"old", "shards/2": b"old", "other": b"other"})
-    publish(tmp_path, {"shards/1": b"new"})
+    publish_files(tmp_path, {"shards/1": b"old", "shards/2": b"old", "other": b"other"})
+    publish_files(tmp_path, {"shards/1": b"new"})
     assert contents(tmp_path) == {"shards/1": b"new", "other": b"other"}
     [shelf] = tmp_path.glob("_superseded/*")
     assert contents(shelf) == {"shards/1": b"old", "shards/2": b"old"}
@@ -56,32 +63,46 @@ def test_publishing_replaces_its_own_entries_and_deletes_nothing(tmp_path, any_s
 
 
 def test_a_failure_while_writing_leaves_no_trace(tmp_path):
-    publish(tmp_path, {"a": b"old"})
+    publish_files(tmp_path, {"a": b"old"})
     before = sorted(tmp_path.rglob("*"))
     with pytest.raises(TypeError):
-        publish(tmp_path, {"a": b"new", "b": None})
+        publish_files(tmp_path, {"a": b"new", "b": None})
     assert sorted(tmp_path.rglob("*")) == before
     assert contents(tmp_path) == {"a": b"old"}
 
 
-def test_a_failure_while_publishing_is_undone(tmp_path, monkeypatch):
-    publish(tmp_path, {"a": b"old"})
+def test_a_failure_while_publishing_is_undone(tmp_path, monkeypatch, any_store):
+    old = {"a": b"old", "b/1": b"old"}
+    publish_files(tmp_path, old)
     move = Location.move_to
 
-    def refuse_b(source, target):
-        if target.name == "b":
+    def refuse_one(source, target):
+        if "_scratch" in source.path and target.path == str(tmp_path / any_store("b/3")):
             raise OSError("failure made up for the test")
         move(source, target)
 
-    monkeypatch.setattr(Location, "move_to", refuse_b)
+    monkeypatch.setattr(Location, "move_to", refuse_one)
     with pytest.raises(OSError, match="made up"):
-        publish(tmp_path, {"a": b"new", "b": b"new"})
-    assert contents(tmp_path) == {"a": b"old"}
+        publish_files(tmp_path, dict.fromkeys(["a", "b/2", "b/3", "b/4"], b"new"))
+    assert contents(tmp_path) == old
+    assert (tmp_path / "_SUCCESS").exists()
+
+
+def test_a_publication_that_was_killed_can_be_finished(tmp_path, any_store):
+    publish_files(tmp_path, {"a/1": b"old", "b/1": b"old"})
+    new = dict.fromkeys(["a/2", "b/2", "b/3", "b/4"], b"new")
+    stage = write_tree(tmp_path / "_stage", [{"path": p, "content": c} for p, c in new.items()])
+    mark_complete(locate(stage))
+    with killed_on_reaching(tmp_path / any_store("b/3")):
+        publish(locate(stage), locate(tmp_path))
+    assert not (tmp_path / "_SUCCESS").exists()
+    finish_publishing(locate(tmp_path))
+    assert contents(tmp_path) == new
     assert (tmp_path / "_SUCCESS").exists()
 
 
 def test_a_version_is_written_once_and_half_moved_ones_are_ignored(spark, tmp_path, any_store):
-    table = SegmentedTable(spark, Location.of(tmp_path), "id bigint")
+    table = SegmentedTable(spark, locate(tmp_path), "id bigint")
     assert (table.version(), table.read().count()) == (-1, 0)
     table.append(spark.range(2), 0)
     table.append(spark.range(5), 0)
@@ -96,7 +117,7 @@ def test_a_version_is_written_once_and_half_moved_ones_are_ignored(spark, tmp_pa
 def test_small_deltas_do_not_rewrite_a_large_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(segments, "MIN_DELTAS", 1)
     monkeypatch.setattr(segments, "MAX_DELTAS", 3)
-    table = SegmentedTable(spark, Location.of(tmp_path), "id bigint, n bigint")
+    table = SegmentedTable(spark, locate(tmp_path), "id bigint, n bigint")
     totals = RunningTotals(table, ["id"])
     totals.add(spark.range(50_000).selectExpr("id", "1L AS n"), 0)
     snapshots = []
@@ -110,7 +131,7 @@ def test_small_deltas_do_not_rewrite_a_large_snapshot(spark, tmp_path, monkeypat
 def test_work_tables_go_to_the_checkpoint_folder_of_the_session(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     stored = materialize(spark.range(3), "numbers")
-    assert all(file.startswith(f"{Location.of(shared)}/") for file in stored.inputFiles())
+    assert all(file.startswith(f"{locate(shared)}/") for file in stored.inputFiles())
     assert stored.count() == 3
 
 

@@ -8,7 +8,7 @@ from gistmill.queries.vocabulary import corpus_top_terms
 from gistmill.settings import Settings
 from gistmill.sinks.listings import write_vocabulary
 from gistmill.sources.listings import read_numbered_lines
-from gistmill.storage.location import Location
+from gistmill.storage.location import locate
 from tests import brute_force as plain
 from tests.samples import TEST_ID, TRAIN_ID, VAL_ID
 from tests.support import assert_rows, configured
@@ -46,7 +46,7 @@ def test_the_file_holds_train_tokens_in_order_and_is_replaced_by_a_rerun(spark,
 
 def test_writing_reports_the_size(spark, tmp_path):
     entries = spark.createDataFrame([("b", 1), ("a", 0)], "token string, token_id int")
-    assert write_vocabulary(entries, Location.of(tmp_path)) == 2
+    assert write_vocabulary(entries, locate(tmp_path)) == 2
     assert (tmp_path / "vocab").read_text() == "a 0\nb 1\n"
 
 
