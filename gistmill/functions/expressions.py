@@ -22,6 +22,13 @@ def rewrite_if_present(text: Column, needle: str, rewrite: Callable[[Column], Co
     return let(text, lambda value: F.when(value.contains(needle), rewrite(value)).otherwise(value))
 
 
+def substitute(text: Column, needle: str, pattern: str, replacement: str) -> Column:
+    """`regexp_replace` for a pattern that can only match in texts that hold `needle`."""
+    return rewrite_if_present(
+        text, needle, lambda value: F.regexp_replace(value, pattern, replacement)
+    )
+
+
 def value_counts(values: Column) -> Column:
     """Count the elements of an array without nulls, as an array of `(value, count)` structs.
 

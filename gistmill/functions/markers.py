@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gistmill.functions.expressions import rewrite_if_present
+from gistmill.functions.expressions import substitute
 
 # Opening and closing markers of sections, sentences and titles.
 OPEN_SECTION, CLOSE_SECTION = "<sec>", "</sec>"
@@ -30,6 +30,4 @@ def wrap_each(opening: str, texts: Column, closing: str) -> Column:
 
 def restore_markers(tokenized: Column) -> Column:
     """Rejoin the markers that a tokenizer split in three: `< /sec >` becomes `</sec>`."""
-    return rewrite_if_present(
-        tokenized, " >", lambda text: F.regexp_replace(text, f"< ({MARKER_NAME}) >", "<$1>")
-    )
+    return substitute(tokenized, " >", f"< ({MARKER_NAME}) >", "<$1>")

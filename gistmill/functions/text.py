@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gistmill.functions.expressions import rewrite_if_present
+from gistmill.functions.expressions import rewrite_if_present, substitute
 
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -11,11 +11,8 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # one table lookup but tests each range on its own, so they are spelled out.
 SPACES = r" \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
-# A run of white space other than one plain space, which needs no replacing.
-_IRREGULAR_RUN = f"[{SPACES}](?:[{SPACES}]+|(?<! ))"
-
-# Text up to the next white space that is not a plain space. It skips printable ASCII in a tight
-# loop, and what it leaves can be split on a single character, which needs no regex at all.
+# Text up to the next white space that is not a plain space. It passes over printable ASCII in a
+# tight loop, which is about three times as fast as searching for white space.
 _UP_TO_ODD_SPACE = f"([ -~]*(?:[^{SPACES}][ -~]*)*+)[{SPACES}]*"
 
 
@@ -26,18 +23,20 @@ def strip(text: Column) -> Column:
 
 def collapse_spaces(text: Column) -> Column:
     """Replace each run of white space by one space and trim both ends."""
-    return F.trim(F.regexp_replace(text, _IRREGULAR_RUN, " "))
+    # Halving twice settles runs of up to four spaces, so few texts need the last, slower step.
+    halved = _replace(_replace(_plain_spaces(text), "  ", " "), "  ", " ")
+    return F.trim(substitute(halved, "  ", "  +", " "))
 
 
 def close_gaps(text: Column) -> Column:
     """Remove the space before a period or comma, such as a removed citation leaves."""
-    text = rewrite_if_present(text, " .", lambda value: F.replace(value, F.lit(" ."), F.lit(".")))
-    return rewrite_if_present(text, " ,", lambda value: F.replace(value, F.lit(" ,"), F.lit(",")))
+    text = rewrite_if_present(text, " .", lambda value: _replace(value, " .", "."))
+    return rewrite_if_present(text, " ,", lambda value: _replace(value, " ,", ","))
 
 
 def words(text: Column) -> Column:
     """The runs of non-white-space, in order; null for null."""
-    return F.array_remove(F.split(F.regexp_replace(text, _UP_TO_ODD_SPACE, "$1 "), " "), "")
+    return F.array_remove(F.split(_plain_spaces(text), " "), "")
 
 
 def word_count(text: Column) -> Column:
@@ -63,3 +62,12 @@ def tokens(*texts: Column | str) -> Column:
 def is_single_line(text: Column) -> Column:
     """Whether the text can be written as one line of a list."""
     return ~(text.contains("\n") | text.contains("\r"))
+
+
+def _plain_spaces(text: Column) -> Column:
+    """The text with plain spaces for all its white space, and perhaps more of them at its end."""
+    return F.regexp_replace(text, _UP_TO_ODD_SPACE, "$1 ")
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gistmill.functions.expressions import rewrite_if_present
+from gistmill.functions.expressions import rewrite_if_present, substitute
 from gistmill.functions.markers import MARKER_NAME, restore_markers
 from gistmill.functions.sentences import CLOSERS, full_stop_guard
 from gistmill.functions.text import SPACES, collapse_spaces
@@ -62,15 +62,9 @@ def _punctuation(abbreviations: Sequence[str], *preferred: str) -> str:
 
 
 def _tokenize(text: Column, punctuation: str) -> Column:
-    text = _substitute(text, '"', _OPENING_QUOTE, "`` ")
+    text = substitute(text, '"', _OPENING_QUOTE, "`` ")
     text = F.regexp_replace(text, punctuation, " $1 ")
     text = rewrite_if_present(text, '"', lambda value: F.array_join(F.split(value, '"'), "''"))
     text = F.lower(collapse_spaces(text))
-    text = _substitute(text, "'", _CLITIC, " $0")
-    return _substitute(text, "cannot", _CANNOT, "can not")
-
-
-def _substitute(text: Column, needle: str, pattern: str, replacement: str) -> Column:
-    return rewrite_if_present(
-        text, needle, lambda value: F.regexp_replace(value, pattern, replacement)
-    )
+    text = substitute(text, "'", _CLITIC, " $0")
+    return substitute(text, "cannot", _CANNOT, "can not")

@@ -44,15 +44,22 @@ def assess_articles(
 
 
 def extract_articles(
-    files: DataFrame, settings: Settings = DEFAULTS, xml: str = "content"
+    files: DataFrame,
+    settings: Settings = DEFAULTS,
+    xml: str = "content",
+    rejected_texts: bool = True,
 ) -> DataFrame:
     """Give every file its `pmc_id`, marked `abstract` and marked `full_text`.
 
     No file fails the job. If `parsed` is false all three are null and `detail` has the parser's
     message; otherwise a bad field nulls only itself. `reject_reason` is as in `assess_articles`.
+    Without `rejected_texts`, a file that has one gets no texts, which saves putting them together.
     """
-    assessed = assess_articles(files, settings, xml)
-    return assessed.withColumns(_extracted_columns(settings)).drop(*OUTLINE_COLUMNS)
+    columns = {"parsed": F.col("parse_error").isNull()}
+    for name, text in _marked_texts(settings).items():
+        columns[name] = text if rejected_texts else F.when(F.col("reject_reason").isNull(), text)
+    columns["detail"] = F.col("parse_error")
+    return assess_articles(files, settings, xml).withColumns(columns).drop(*OUTLINE_COLUMNS)
 
 
 def keep_complete_articles(extracted: DataFrame) -> DataFrame:
@@ -137,12 +144,10 @@ def _reject_reason(settings: Settings) -> Column:
 
 
 @cache
-def _extracted_columns(settings: Settings) -> dict[str, Column]:
+def _marked_texts(settings: Settings) -> dict[str, Column]:
     return {
-        "parsed": F.col("parse_error").isNull(),
         "abstract": sections.mark_abstract(_abstract_sentences(settings)),
         "full_text": sections.mark_body(sections.body_texts(F.col("body_sections"), settings)),
-        "detail": F.col("parse_error"),
     }
 
 

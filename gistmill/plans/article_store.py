@@ -13,6 +13,7 @@ from gistmill.operators.articles import extract_articles, only_articles
 from gistmill.operators.joins import drop_matching, keep_matching
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.storage.location import Address, locate
+from gistmill.storage.pinning import pin_settings
 from gistmill.storage.segments import SegmentedTable
 
 # A version's `status` is one of these or its reject reason.
@@ -27,11 +28,13 @@ _SCHEMA = (
 
 
 def extract_deliveries(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """`extract_articles` with a `status`. The content of a withdrawn delivery is not parsed."""
+    """Each delivery's `status`, and its id and texts if kept. Withdrawn content is not parsed."""
     withdrawn = F.col("withdrawn").eqNullSafe(True)
     offered = deliveries.withColumn("content", F.when(~withdrawn, F.col("content")))
     status = F.when(withdrawn, WITHDRAWN).otherwise(F.coalesce("reject_reason", F.lit(KEPT)))
-    return extract_articles(offered, settings).withColumn("status", status)
+    pmc_id = F.when(F.col("reject_reason").isNull(), F.col("pmc_id"))
+    extracted = extract_articles(offered, settings, rejected_texts=False)
+    return extracted.withColumns({"status": status, "pmc_id": pmc_id})
 
 
 class ArticleStore:
@@ -105,13 +108,10 @@ class ArticleStore:
         return _kept(_latest(replaced)), _kept(_latest(appended))
 
     def _extract(self, versions: DataFrame) -> DataFrame:
+        pin_settings(self.table.folder, self.settings, "vocabulary_size", "n_shards")
         needed = versions.select(*_VERSION_COLUMNS, "withdrawn", "content")
-        kept = F.col("status") == KEPT
-        return extract_deliveries(needed, self.settings).select(
-            *_VERSION_COLUMNS,
-            "status",
-            *(F.when(kept, F.col(name)).alias(name) for name in _ARTICLE_COLUMNS),
-        )
+        extracted = extract_deliveries(needed, self.settings)
+        return extracted.select(*_VERSION_COLUMNS, "status", *_ARTICLE_COLUMNS)
 
 
 def _kept(versions: DataFrame) -> DataFrame:

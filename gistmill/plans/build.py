@@ -86,14 +86,11 @@ class DatasetBuild:
 
     def extract(self) -> DataFrame:
         """Write the examples and the quarantine in one pass over the files; return the examples."""
-        kept = F.col("reject_reason").isNull()
-        extracted = extract_articles(self.listing.read(), self.settings)
+        extracted = extract_articles(self.listing.read(), self.settings, rejected_texts=False)
         placed = assign_shards(split_dataset(extracted, self.settings), "path", self.settings)
-        if_kept = {n: F.when(kept, F.col(n)) for n in ("split", "shard", "abstract", "full_text")}
-        tokenized = tokenize_as_examples(placed.withColumns(if_kept), self.settings)
         write_routed(
-            tokenized.drop("parsed", "bucket"),
-            F.when(kept, EXAMPLES).otherwise(QUARANTINE),
+            tokenize_as_examples(placed, self.settings).drop("parsed", "bucket"),
+            F.when(F.col("reject_reason").isNull(), EXAMPLES).otherwise(QUARANTINE),
             {name: self.stage / name for name in (EXAMPLES, QUARANTINE)},
         )
         return Dataset(self.spark, self.stage).examples()

@@ -37,7 +37,8 @@ def scan_manifest(
     spark = manifest.sparkSession
     n_tasks = task_count(spark, manifest.count() * TYPICAL_ARTICLE_BYTES)
     lines = manifest.select("line_no", "path").repartition(n_tasks, "line_no")
-    extracted = with_file_name(extract_articles(read_files(lines, root), settings)).drop("parsed")
+    files = with_file_name(read_files(lines, root))
+    extracted = extract_articles(files, settings, rejected_texts=False).drop("parsed")
     with publishing(output) as stage:
         route = F.when(F.col("reject_reason").isNull(), ARTICLES).otherwise(QUARANTINE)
         write_routed(extracted, route, {name: stage / name for name in (ARTICLES, QUARANTINE)})

@@ -74,7 +74,7 @@ def _fills_cores(table: Location, cores: int) -> bool:
     """Whether a scan gives most cores a task. Reads no more footers than it takes to know."""
     wanted = math.ceil(cores * 0.75)
     if table.is_folder():
-        parts = [table / name for name in table.names() if not name.startswith(("_", "."))]
+        parts = [table / name for name in table.visible_names()]
     else:
         parts = [table]
     if len(parts) >= cores or any(part.is_folder() for part in parts):

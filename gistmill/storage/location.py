@@ -72,6 +72,10 @@ class Location:
         entries = self.filesystem.get_file_info(FileSelector(self.path, allow_not_found=True))
         return sorted(entry.base_name for entry in entries)
 
+    def visible_names(self) -> list[str]:
+        """The `names` that Spark's readers do not skip as hidden."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def folder_bytes(self) -> int:
         """The size of the files directly in this folder."""
         entries = self.filesystem.get_file_info(FileSelector(self.path))

@@ -102,8 +102,7 @@ def is_complete(folder: Location, note: str | None = None) -> bool:
 
 
 def _arrivals(stage: Location, output: Location) -> list[tuple[Location, Location]]:
-    names = [name for name in stage.names() if not name.startswith(("_", "."))]
-    entries = [(stage / name, output / name) for name in names]
+    entries = [(stage / name, output / name) for name in stage.visible_names()]
     return [*entries, (stage / _UNDER_WAY, output / SUCCESS_MARKER)]
 
 

@@ -66,9 +66,8 @@ class SegmentedTable:
         return self._scan([*snapshot.values(), *deltas.values()])
 
     def read_deltas(self, after: int, until: int) -> DataFrame:
-        """The rows that were appended between two versions."""
-        deltas = self._listed("delta", after, until)
-        return self._scan([folder for folder in deltas.values() if is_complete(folder)])
+        """The rows that were appended between two versions. Fails if a delta has been removed."""
+        return self._scan([self.delta(version) for version in range(after + 1, until + 1)])
 
     def _live(self, until: int | None) -> tuple[dict[int, Location], dict[int, Location]]:
         newest_first = sorted(self._listed("snapshot", -1, until).items(), reverse=True)

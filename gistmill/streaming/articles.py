@@ -21,7 +21,6 @@ from gistmill.sinks.listings import write_id_lists
 from gistmill.sinks.shards import write_examples
 from gistmill.sources.tables import MARKED_ARTICLES
 from gistmill.storage.location import Address
-from gistmill.storage.publishing import is_complete, mark_complete
 from gistmill.storage.segments import RunningTotals, SegmentedTable
 from gistmill.streaming.job import StreamJob
 
@@ -55,12 +54,6 @@ class GrowingDataset(StreamJob):
         self, spark: SparkSession, output: Address, settings: Settings = STREAM_DEFAULTS
     ) -> None:
         super().__init__(spark, output, settings)
-        # With other settings a resumed stream would reuse shard numbers or move ids between splits.
-        record = self.output / "_settings"
-        if not is_complete(record):
-            mark_complete(record, repr(settings))
-        elif not is_complete(record, repr(settings)):
-            raise ValueError(f"{self.output} was started with other settings")
 
     @property
     def dataset(self) -> Dataset:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.storage.location import Address, locate
+from gistmill.storage.pinning import pin_settings
 from gistmill.storage.segments import SegmentedTable
 
 
@@ -27,9 +28,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an `interval`, such as "5 minutes", stop once caught up."""
+        checkpoint = self.output / "_checkpoint"
+        if not checkpoint.exists() and self.output.visible_names():
+            raise ValueError(f"{self.output} is not empty and has no checkpoint to resume from")
+        pin_settings(self.output, self.settings, "vocabulary_size")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.option("checkpointLocation", (self.output / "_checkpoint").uri).start()
+        return writer.option("checkpointLocation", checkpoint.uri).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then return."""

@@ -33,7 +33,7 @@ class ShardFollower(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.root, self.pattern = locate(root), pattern
-        self._feed = self.output / _ARRIVALS.name
+        self._feed = self.output / "_feed" / _ARRIVALS.name
         self._feed.make_folder()
 
     @property

@@ -15,7 +15,7 @@ from gistmill.streaming.deliveries import ArticleExtraction, DailyYield, LiveArt
 from gistmill.streaming.shards import ShardFollower
 from tests import brute_force as plain
 from tests import expected
-from tests.samples import ODD_TABLES, arrow_table
+from tests.samples import ODD_TABLES, arrow_table, write_tables
 from tests.support import assert_rows, visible_files, write_tree
 
 N_WAVES = 3
@@ -143,10 +143,16 @@ def test_growing_dataset(feed, tables, tmp_path):
     assert_rows(job.quarantine.read().select("row_id"), set_aside)
 
 
-def test_a_growing_dataset_keeps_its_settings(spark, tmp_path):
-    GrowingDataset(spark, tmp_path, Settings(n_shards=4))
+def test_a_stream_is_not_resumed_with_other_settings_or_without_its_checkpoint(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    write_tables(tmp_path / "feed", {"marked_articles": ODD_TABLES["marked_articles"]})
+    stream, output = MARKED_ARTICLES.read_stream(spark, tmp_path / "feed"), tmp_path / "out"
+    GrowingDataset(spark, output).catch_up(stream)
     with pytest.raises(ValueError, match="other settings"):
-        GrowingDataset(spark, tmp_path, Settings(n_shards=2))
+        GrowingDataset(spark, output, Settings(n_shards=2)).catch_up(stream)
+    (output / "_checkpoint").rename(tmp_path / "elsewhere")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        GrowingDataset(spark, output).catch_up(stream)
 
 
 def test_shard_follower(spark, tables, tmp_path, crashing):

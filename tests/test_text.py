@@ -73,6 +73,12 @@ def test_every_character_is_white_space_or_not_as_unicode_says(spark):
     assert tuple(row) == (text.split(), " ".join(text.split()), text.strip())
 
 
+def test_runs_of_every_length_collapse(spark):
+    gaps = [" " * n + odd + " " * (n % 3) for n in range(1, 12) for odd in ("", "\n", "\xa0 \t")]
+    result = texts(spark, [f"{gap}a{gap}b{gap}" for gap in gaps]).select(collapse_spaces(column()))
+    assert_rows(result.distinct(), [("a b",)])
+
+
 def test_abbreviations_can_be_chosen(spark):
     chosen = ("approx", "éd", "i.v")
     result = texts(spark, ["Approx. ÉD. (i.v.) ixv. et al."]).select(tokenize(column(), chosen))

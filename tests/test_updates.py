@@ -7,6 +7,7 @@ import pytest
 from gistmill.plans.article_store import ArticleStore
 from gistmill.plans.vocabulary_store import VocabularyStore
 from gistmill.queries import updates
+from gistmill.settings import Settings
 from gistmill.sinks import tables as table_sink
 from gistmill.storage import segments
 from tests import brute_force as plain
@@ -96,6 +97,12 @@ def test_a_stopped_merge_leaves_the_table_readable(store, monkeypatch):
     assert_rows(store.articles(), merged_articles(FILES, ODD_DELIVERIES))
 
 
+def test_a_store_keeps_its_rules_but_not_its_vocabulary_size(spark, store):
+    merge(ArticleStore(spark, store.table.folder, Settings(vocabulary_size=5)), [])
+    with pytest.raises(ValueError, match="other settings"):
+        merge(ArticleStore(spark, store.table.folder, Settings(min_body_words=1)), [])
+
+
 def test_changes_too_large_to_broadcast(spark, store):
     limits = {"spark.gistmill.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with configured(spark, limits):
