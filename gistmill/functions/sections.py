@@ -23,6 +23,9 @@ from gistmill.settings import DEFAULTS, Settings
 
 MIN_FRAGMENT_CHARS = 2
 
+# The brackets that citations stand in, in the order in which they are stripped.
+CITATION_BRACKETS = ("()", "[]")
+
 
 def fragments(section: Column) -> Column:
     """The items of a section that hold text, in document order."""
@@ -36,8 +39,9 @@ def clean_fragment(text: Column) -> Column:
     """
 
     def without_brackets(kept: Column) -> Column:
-        before_citation = F.rtrim(F.rtrim(kept, F.lit("(")), F.lit("["))
-        return F.ltrim(F.ltrim(before_citation, F.lit(")")), F.lit("]"))
+        for opening, closing in CITATION_BRACKETS:
+            kept = F.ltrim(F.rtrim(kept, F.lit(opening)), F.lit(closing))
+        return kept
 
     return let(
         F.rtrim(text, F.lit(WHITE_SPACE)),

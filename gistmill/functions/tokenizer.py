@@ -16,6 +16,8 @@ _OPENING_QUOTE = rf'"(?<![^{SPACES}(\[{{<]")'
 # An ending that becomes a token of its own, after anything but an apostrophe.
 _CLITIC = r"[n'](?:(?<=[^' ]n)'t|(?<=[^' ]')(?:s|m|d|ll|re|ve|))(?![^ ])"
 
+_REST_OF_MARKER = f"(?<=<){MARKER_NAME}>"
+
 _CANNOT = r"cannot(?<![^ ]cannot)(?![^ ])"
 
 
@@ -27,7 +29,7 @@ def tokenize(text: Column, abbreviations: Sequence[str] = ABBREVIATIONS) -> Colu
     contractions are split: `Don't fall 3.5% (n=1,200).` gives `do n't fall 3.5 % ( n=1,200 ) .`
     Null stays null and blank text becomes empty.
     """
-    return _tokenize(text, _punctuation(abbreviations))
+    return _tokenize(text, _punctuation(_stop_by_rule(abbreviations)))
 
 
 def tokenize_marked(text: Column, abbreviations: Sequence[str] = ABBREVIATIONS) -> Column:
@@ -35,8 +37,14 @@ def tokenize_marked(text: Column, abbreviations: Sequence[str] = ABBREVIATIONS)
 
     Markers are not escaped, so the prose `a < T > b` gives `a <t> b`.
     """
-    whole_marker = f"(?<=<){MARKER_NAME}>"
-    return restore_markers(_tokenize(text, _punctuation(abbreviations, whole_marker)))
+    punctuation = _punctuation(_stop_by_rule(abbreviations), _REST_OF_MARKER)
+    return restore_markers(_tokenize(text, punctuation))
+
+
+def tokenize_sentence_lines(text: Column) -> Column:
+    """Like `tokenize_marked`, for text in which a line feed follows each sentence's last word."""
+    stop_at_line_end = rf"(?<!\.\.\.)(?={CLOSERS}\n)"
+    return restore_markers(_tokenize(text, _punctuation(stop_at_line_end, _REST_OF_MARKER)))
 
 
 def token_count(tokenized: Column) -> Column:
@@ -44,8 +52,12 @@ def token_count(tokenized: Column) -> Column:
     return F.when(tokenized == "", 0).otherwise(F.array_size(F.split(tokenized, " ")))
 
 
-def _punctuation(abbreviations: Sequence[str], *preferred: str) -> str:
-    """Regex whose first group is a token of its own.
+def _stop_by_rule(abbreviations: Sequence[str]) -> str:
+    return f"(?={CLOSERS}(?![^{SPACES}])){full_stop_guard(abbreviations)}"
+
+
+def _punctuation(full_stop: str, *preferred: str) -> str:
+    """Regex whose first group is a token of its own; a period is one if `full_stop` follows.
 
     It opens with one character class and then looks back at what it took. That is over twice as
     fast as trying each alternative at each position.
@@ -56,7 +68,7 @@ def _punctuation(abbreviations: Sequence[str], *preferred: str) -> str:
         r"(?<=[,:])(?![0-9])",
         r"(?<=-)-",
         r"(?<=\.)\.\.",
-        rf"(?<=\.)(?={CLOSERS}(?![^{SPACES}])){full_stop_guard(abbreviations)}",
+        rf"(?<=\.){full_stop}",
     ]
     return r"""([-.,:?!;@#$%&()\[\]{}<>"]""" + f"(?:{'|'.join(continuations)})) ?"
 

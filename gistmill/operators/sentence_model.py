@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.functions.expressions import let
 from gistmill.functions.markers import (
     CLOSE_SECTION,
     CLOSE_SENTENCE,
@@ -24,6 +25,7 @@ from gistmill.functions.markers import (
 )
 from gistmill.functions.sentences import CLOSERS, ends_sentence
 from gistmill.functions.text import collapse_spaces
+from gistmill.functions.tokenizer import tokenize_sentence_lines
 from gistmill.operators.joins import lookup_join
 from gistmill.storage.location import Address, locate
 from gistmill.storage.publishing import publishing
@@ -42,9 +44,6 @@ def boundary_candidates(articles: DataFrame, text: str, *keys: str) -> DataFrame
     Markers count as spaces. `is_end` says whether `</s>` comes next; the features `stem` and
     `context` never look at sentence markers, so they are the same for text that has none.
     """
-    padded = collapse_spaces(F.regexp_replace(text, f"<{MARKER_NAME}>", " $0 "))
-    # A unit is a word with the markers after it. The first has only the markers before any word.
-    units = F.split(F.concat(F.lit(" "), padded), f" (?!<{MARKER_NAME}>)")
     n_units = F.size("units")
     neighbours = F.arrays_zip(
         F.col("units").alias("before"),
@@ -54,7 +53,7 @@ def boundary_candidates(articles: DataFrame, text: str, *keys: str) -> DataFrame
     before, unit, after = (F.col(f"around.{name}") for name in ("before", "unit", "after"))
     word = F.substring_index(unit, " ", 1)
     return (
-        articles.select(*keys, units.alias("units"))
+        articles.select(*keys, _units(F.col(text)).alias("units"))
         .select(*keys, F.posexplode(neighbours).alias("word_idx", "around"))
         .where(word.rlike(rf"[.!?]{CLOSERS}\z"))
         .select(
@@ -116,6 +115,50 @@ class SentenceModel:
         answer = F.coalesce("special", "usual", ends_sentence(F.col("word")))
         return decided.select(*keys, answer.alias("predicted_end"))
 
+    def process_articles(self, articles: DataFrame, key: str) -> DataFrame:
+        """Tokenize marked articles with this model deciding which periods end a sentence.
+
+        Adds `processed_abstract` and `processed_full_text`. The decisions are joined back by the
+        unique column `key`, so unlike tokenizing by rule this costs one shuffle of the texts.
+        """
+        names = ["abstract", "full_text"]
+        texts = articles.select(key, F.posexplode(F.array(*names)).alias("text_no", "text"))
+        predicted = self.predict(boundary_candidates(texts, "text", key, "text_no"))
+        places = [
+            F.collect_list(F.when(F.col("text_no") == n, F.col("word_idx"))).alias(f"{name}_ends")
+            for n, name in enumerate(names)
+        ]
+        ends = predicted.where("predicted_end").groupBy(key).agg(*places)
+        processed = {
+            f"processed_{name}": tokenize_sentence_lines(
+                _break_lines(F.col(name), F.coalesce(f"{name}_ends", F.array()))
+            )
+            for name in names
+        }
+        return articles.join(ends, key, "left").withColumns(processed).drop(*ends.columns[1:])
+
+
+def _units(text: Column) -> Column:
+    """Each word with the markers after it. The first unit has only the markers before any word."""
+    padded = collapse_spaces(F.regexp_replace(text, f"<{MARKER_NAME}>", " $0 "))
+    return F.split(F.concat(F.lit(" "), padded), f" (?!<{MARKER_NAME}>)")
+
+
+def _break_lines(text: Column, word_indexes: Column) -> Column:
+    """The text with a line feed after each of these words."""
+
+    def lines(units: Column) -> Column:
+        def piece(start: Column, stop: Column) -> Column:
+            # A piece begins with a word that ends a sentence, so the break goes after that word.
+            joined = F.array_join(F.slice(units, start + 2, stop - start), " ")
+            return F.regexp_replace(joined, r"\A[^ ]*", "$0\n")
+
+        ends = F.sort_array(word_indexes)
+        starts, stops = F.array_prepend(ends, -1), F.array_append(ends, F.array_size(units))
+        return F.when(units.isNotNull(), F.array_join(F.zip_with(starts, stops, piece), " "))
+
+    return let(_units(text), lines)
+
 
 def _stem(word: Column) -> Column:
     """The word in lower case, without the signs around it and with every number alike."""

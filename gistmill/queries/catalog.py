@@ -25,6 +25,7 @@ QUERIES = {
         text.article_tokens,
         text.parse_marked_sections,
         text.learn_sentence_boundaries,
+        text.tokenize_with_sentence_model,
         text.learn_abbreviations,
         text.tokenize_with_learned_abbreviations,
         dataset.split_dataset,

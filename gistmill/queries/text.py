@@ -55,11 +55,14 @@ def tokenize_with_learned_abbreviations(spark: SparkSession, data_dir: str) -> D
 def learn_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a sentence model on the train abstracts, and apply it to val and test."""
     marked = MARKED_ARTICLES.read(spark, data_dir, spread=True)
-    folder = work_folder(spark, "sentence-model")
-    SentenceModel.fit(boundary_candidates(train_rows(marked), "abstract")).save(folder)
     held_out = split_dataset(marked).where(F.col("split") != TRAIN)
-    candidates = boundary_candidates(held_out, "abstract", "row_id")
-    return SentenceModel.load(spark, folder).predict(candidates)
+    return _stored_model(marked).predict(boundary_candidates(held_out, "abstract", "row_id"))
+
+
+def tokenize_with_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`process_articles`, with a model from the train abstracts deciding where sentences end."""
+    marked = MARKED_ARTICLES.read(spark, data_dir, spread=True)
+    return _stored_model(marked).process_articles(marked, "row_id").select(*_PROCESSED_COLUMNS)
 
 
 def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +110,9 @@ SELECT row_id, part, section_idx,
        len(words)::INT AS n_words,
        len([t FOR t IN inside IF t = '<s>'])::INT AS n_sentences
 FROM described"""
+
+
+def _stored_model(marked: DataFrame) -> SentenceModel:
+    folder = work_folder(marked.sparkSession, "sentence-model")
+    SentenceModel.fit(boundary_candidates(train_rows(marked), "abstract")).save(folder)
+    return SentenceModel.load(marked.sparkSession, folder)

@@ -33,8 +33,9 @@ def sentences(text):
     return [" ".join(words) for words in found if words]
 
 
-def _pieces(word, abbreviations):
-    full_stop = len(word.rstrip(CLOSERS)) - 1 if ends_sentence(word, abbreviations) else None
+def _pieces(word, is_end):
+    core = word.rstrip(CLOSERS)
+    full_stop = len(core) - 1 if is_end and not core.endswith("...") else None
     spaced, i = "", 0
     while i < len(word):
         piece = next((run for run in ("...", "--") if word.startswith(run, i)), word[i])
@@ -58,19 +59,23 @@ def _split_ending(token):
     return [token]
 
 
-def tokenize(text, abbreviations=ABBREVIATIONS):
+def tokenize(text, abbreviations=ABBREVIATIONS, ends=None):
+    """`ends` may give the numbers of the words that end a sentence, in place of the rule."""
     if text is None:
         return None
-    pieces = [piece.lower() for word in text.split() for piece in _pieces(word, abbreviations)]
+    words = text.split()
+    if ends is None:
+        ends = {n for n, word in enumerate(words) if ends_sentence(word, abbreviations)}
+    pieces = [piece.lower() for n, word in enumerate(words) for piece in _pieces(word, n in ends)]
     split = [token for piece in pieces for token in _split_ending(piece)]
     return " ".join("can not" if token == "cannot" else token for token in split)
 
 
-def process(text, abbreviations=ABBREVIATIONS):
+def process(text, abbreviations=ABBREVIATIONS, ends=None):
     if text is None:
         return None
     joined = []
-    for token in tokenize(text, abbreviations).split():
+    for token in tokenize(text, abbreviations, ends).split():
         joined.append(token)
         if joined[-3:-2] == ["<"] and token == ">" and "".join(joined[-3:]) in MARKERS:
             joined[-3:] = ["".join(joined[-3:])]

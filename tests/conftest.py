@@ -14,7 +14,10 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")

@@ -1,4 +1,4 @@
-"""The learned sentence model and learned abbreviations, judged on held-out and planted cases."""
+"""The learned sentence model and learned abbreviations, checked on held-out and planted cases."""
 
 import random
 import re
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gistmill.operators.abbreviations import abbreviation_list, learn_abbreviations
+from gistmill.operators.dataset import train_rows
 from gistmill.operators.sentence_model import SentenceModel, boundary_candidates
 from gistmill.queries import text as queries
 from gistmill.sources.tables import MARKED_ARTICLES
@@ -14,9 +15,13 @@ from tests import brute_force as plain
 from tests.support import assert_rows
 
 
+def words_and_markers(text):
+    return re.sub("</?(?:sec|s|t)>", r" \g<0> ", text or "").split()
+
+
 def candidates(abstract):
     """`(word_idx, word, is_end)` of each candidate."""
-    items = re.sub("</?(?:sec|s|t)>", r" \g<0> ", abstract or "").split()
+    items = words_and_markers(abstract)
     words = [(w, after) for w, after in zip(items, [*items[1:], None]) if w not in plain.MARKERS]
     return [
         (index, word, after == "</s>")
@@ -59,6 +64,31 @@ def test_predictions_do_not_use_sentence_markers(spark, generated, tmp_path):
     assert_rows(predictions(unlabeled), predictions(marked).collect())
 
 
+def test_the_model_decides_which_periods_become_tokens(spark):
+    labeled = "<s>Prof. Li saw approx. 5 as did Wu et al. </s> <s>We left. </s> <s>So. </s> <s>No"
+    rows = [(1, labeled, "Ask Prof. Wu et al. They took approx. 3 mg. Done")]
+    articles = spark.createDataFrame(rows, "n int, abstract string, full_text string")
+    model = SentenceModel.fit(boundary_candidates(articles, "abstract"))
+    tokenized = model.process_articles(articles, "n").first().processed_full_text
+    assert tokenized == "ask prof. wu et al . they took approx. 3 mg . done"
+
+
+def test_tokenize_with_sentence_model(spark, tables):
+    marked = MARKED_ARTICLES.read(spark, tables.folder)
+    model = SentenceModel.fit(boundary_candidates(train_rows(marked), "abstract"))
+    expected = {row["row_id"]: [row["pmc_id"]] for row in tables.rows("marked_articles")}
+    for name in ("abstract", "full_text"):
+        predicted = model.predict(boundary_candidates(marked, name, "row_id")).collect()
+        is_end = {(row.row_id, row.word_idx): row.predicted_end for row in predicted}
+        for row in tables.rows("marked_articles"):
+            items = words_and_markers(row[name])
+            places = [n for n, item in enumerate(items) if item not in plain.MARKERS]
+            ends = {n for index, n in enumerate(places) if is_end.get((row["row_id"], index))}
+            expected[row["row_id"]].append(plain.process(row[name] and " ".join(items), ends=ends))
+    result = tables.run(spark, queries.tokenize_with_sentence_model)
+    assert_rows(result, [(row_id, *values) for row_id, values in expected.items()])
+
+
 def made_up_bodies(n_sentences):
     """Prose made up for the test, with three abbreviations and words that only look like one."""
     chance = random.Random(6)

@@ -97,8 +97,7 @@ def test_files_cut_into_blocks_read_the_same(spark, tmp_path, block_bytes):
     assert_rows(shards.audit(), audits(files))
     assert_rows(feeding.examples_in_order(shards), records_in_order(files))
     large_file = shards.examples().where(F.col("path") == "chunked/val/large.bin")
-    n_tasks = large_file.select(F.spark_partition_id()).distinct().count()
-    assert n_tasks >= min(2, listing.n_tasks)
+    assert large_file.select(F.spark_partition_id()).distinct().count() == listing.n_tasks > 1
 
 
 def test_scan_example_features(spark, tables):
