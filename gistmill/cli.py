@@ -157,6 +157,10 @@ def _settings(options: Namespace, defaults: Settings = DEFAULTS) -> Settings:
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
+def _word_list(text: str) -> tuple[str, ...]:
+    return tuple(text.replace(",", " ").split())
+
+
 def _parser() -> ArgumentParser:
     places, settings, damage, repeat = (ArgumentParser(add_help=False) for _ in range(4))
     places.add_argument("-i", "--input", required=True, help="path or URI")
@@ -167,9 +171,7 @@ def _parser() -> ArgumentParser:
     settings.add_argument("--min-abstract-children", type=int, help="sections an abstract needs")
     settings.add_argument("--min-abstract-chars", type=int, help="length of an abstract section")
     settings.add_argument("--min-body-words", type=int, help="length of a body section")
-    settings.add_argument(
-        "--abbreviations", type=lambda text: tuple(text.split(",")), help="such as e.g,i.e,fig"
-    )
+    settings.add_argument("--abbreviations", type=_word_list, help="such as e.g,i.e,fig")
     damage.add_argument("--fail-on-damage", action="store_true", help="refuse damaged shards")
     repeat.add_argument("--every", type=int, help="keep running, and look every so many seconds")
 

@@ -58,11 +58,13 @@ class ArticleStore:
         Once the table has been written this does nothing, so a restarted job may call it again.
         """
         if self.is_new():
+            self._pin_settings()
             undelivered = {"delivery_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
             self.table.snapshot(self._extract(only_articles(files).withColumns(undelivered)), 0)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Apply a batch. Only deliveries that become their path's current version are extracted."""
+        self._pin_settings()
         batch = only_articles(deliveries).select(*_VERSION_COLUMNS, "withdrawn", "content")
         winners, version = _latest(batch), self.table.version()
         if version >= 0:
@@ -107,8 +109,10 @@ class ArticleStore:
         replaced = keep_matching(self.table.read(after), appended.select("path"))
         return _kept(_latest(replaced)), _kept(_latest(appended))
 
-    def _extract(self, versions: DataFrame) -> DataFrame:
+    def _pin_settings(self) -> None:
         pin_settings(self.table.folder, self.settings, "vocabulary_size", "n_shards")
+
+    def _extract(self, versions: DataFrame) -> DataFrame:
         needed = versions.select(*_VERSION_COLUMNS, "withdrawn", "content")
         extracted = extract_deliveries(needed, self.settings)
         return extracted.select(*_VERSION_COLUMNS, "status", *_ARTICLE_COLUMNS)

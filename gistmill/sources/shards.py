@@ -11,8 +11,6 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
-from functools import cached_property
-from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +34,8 @@ log = logging.getLogger(__name__)
 # Files on disk are decoded in blocks of about this size, each of which can go to another task.
 BLOCK_BYTES = 32 << 20
 
+_BUFFER_BYTES = 4 << 20
+
 _BLOCK_SCHEMA = (
     "start bigint, end bigint, first_record_idx bigint, n_records bigint, n_incomplete bigint, "
     "damage string"
@@ -88,9 +88,10 @@ class Shards(ABC):
     def audit(self) -> DataFrame:
         """One row per file that says whether and where it is damaged.
 
-        `status` is `ok`, `empty`, `cut_header`, `bad_length`, `cut_payload` or `bad_payload`, and
-        `damage_offset` is where the faulty record begins. `n_records` counts the records before
-        it, and `n_incomplete` those of them that lack a readable article or abstract.
+        `status` is `ok`, `empty`, `cut_header`, `bad_length`, `cut_payload`, `bad_payload` or, for
+        a listed file that cannot be opened, `unreadable`. `damage_offset` is where the faulty
+        record begins. `n_records` counts the records before it, and `n_incomplete` those of them
+        that lack a readable article or abstract.
         """
         undamaged = F.when(F.col("n_bytes") == 0, "empty").otherwise("ok")
         return self._file_summaries().select(
@@ -168,6 +169,7 @@ class StoredShards(Shards):
     def __init__(self, listing: FileListing, block_bytes: int = BLOCK_BYTES) -> None:
         self.root = listing.root
         self._listing, self._block_bytes = listing, block_bytes
+        self._index: DataFrame | None = None
 
     @classmethod
     def find(cls, spark: SparkSession, root: Address, pattern: str = ALL_SHARDS) -> StoredShards:
@@ -178,12 +180,11 @@ class StoredShards(Shards):
         root, codec = self.root, ExampleCodec()
 
         def decode(path: str, start: int, end: int, first_record_idx: int) -> Iterator[tuple]:
-            with _open(root / path, end - start) as stream:
-                yield from _rows(codec.records(stream, start, end), first_record_idx, view)
+            return _rows(_stored_records(codec, root / path, start, end), first_record_idx, view)
 
         bounds = ["start", "end", "first_record_idx"]
-        if self._listing.max_file_bytes > self._block_bytes:
-            blocks = self._index.where(F.col("n_records") > 0)
+        if self._index is not None or self._listing.max_file_bytes > self._block_bytes:
+            blocks = self._checked_blocks().where(F.col("n_records") > 0)
         else:
             zero = F.lit(0).cast("bigint")
             whole_file = {"start": zero, "end": F.col("n_bytes"), "first_record_idx": zero}
@@ -195,26 +196,31 @@ class StoredShards(Shards):
         return flat_map(blocks, decode, ["path", *bounds], f"record_idx bigint, {schema}", bounds)
 
     def _file_summaries(self) -> DataFrame:
-        return self._index.groupBy("path", "n_bytes").agg(
+        return self._checked_blocks().groupBy("path", "n_bytes").agg(
             *(F.max(name).alias(name) for name in ("end", "damage")),
             *(F.sum(name).alias(name) for name in ("n_records", "n_incomplete")),
         )
 
-    @cached_property
-    def _index(self) -> DataFrame:
+    def _checked_blocks(self) -> DataFrame:
+        """The blocks of all files, worked out on first use."""
         root, block_bytes, codec = self.root, self._block_bytes, ExampleCodec()
 
-        def index(path: str, n_bytes: int) -> Iterator[tuple]:
-            with _open(root / path, n_bytes) as stream:
-                yield from _blocks(codec.records(stream, 0, n_bytes), block_bytes)
+        def check(path: str, n_bytes: int) -> list[tuple]:
+            try:
+                return list(_blocks(_stored_records(codec, root / path, 0, n_bytes), block_bytes))
+            except (FileNotFoundError, PermissionError):
+                return [(0, 0, 0, 0, 0, "unreadable")]
 
-        blocks = flat_map(self._listing.spread(), index, ["path", "n_bytes"], _BLOCK_SCHEMA)
-        return materialize(blocks, "shard-index")
+        if self._index is None:
+            blocks = flat_map(self._listing.spread(), check, ["path", "n_bytes"], _BLOCK_SCHEMA)
+            self._index = materialize(blocks, "shard-index")
+        return self._index
 
 
-def _open(file: Location, n_bytes: int) -> BinaryIO:
-    """A buffered stream for reading about `n_bytes` of a file."""
-    return io.BufferedReader(file.open(), min(n_bytes, 4 << 20)) if n_bytes else io.BytesIO()
+def _stored_records(codec: ExampleCodec, file: Location, start: int, end: int) -> Iterator[tuple]:
+    if start < end:
+        with io.BufferedReader(file.open(), min(end - start, _BUFFER_BYTES)) as stream:
+            yield from codec.records(stream, start, end)
 
 
 def _rows(records: Iterator[tuple], first_record_idx: int, view: RecordView) -> Iterator[tuple]:

@@ -50,6 +50,8 @@ class GrowingDataset(StreamJob):
     Rows that lack an id or a text go to `quarantine`.
     """
 
+    FREE_SETTINGS = ("vocabulary_size",)
+
     def __init__(
         self, spark: SparkSession, output: Address, settings: Settings = STREAM_DEFAULTS
     ) -> None:

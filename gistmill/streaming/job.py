@@ -19,6 +19,9 @@ from gistmill.storage.segments import SegmentedTable
 class StreamJob(ABC):
     """A stream's output folder. The checkpoint lies inside, as batch ids only hold for the pair."""
 
+    # The settings that do not shape this job's output, and so may change between runs.
+    FREE_SETTINGS: tuple[str, ...] = ("vocabulary_size", "n_shards")
+
     def __init__(self, spark: SparkSession, output: Address, settings: Settings = DEFAULTS) -> None:
         self.spark, self.output, self.settings = spark, locate(output), settings
 
@@ -31,7 +34,7 @@ class StreamJob(ABC):
         checkpoint = self.output / "_checkpoint"
         if not checkpoint.exists() and self.output.visible_names():
             raise ValueError(f"{self.output} is not empty and has no checkpoint to resume from")
-        pin_settings(self.output, self.settings, "vocabulary_size")
+        pin_settings(self.output, self.settings, *self.FREE_SETTINGS)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint.uri).start()

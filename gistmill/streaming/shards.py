@@ -64,9 +64,11 @@ class ShardFollower(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         shards = StoredShards(FileListing.of(self.root, batch))
+        # Checking first lets the decoding skip a file that has vanished since it was announced.
+        damaged = shards.damaged_files()
         records = shards.examples().withColumn("split", folder_name(F.col("path")))
         run_together(
             self.spark,
             lambda: self.examples.append(records.drop("payload_bytes"), batch_id),
-            lambda: self.damaged.append(shards.damaged_files(), batch_id),
+            lambda: self.damaged.append(damaged, batch_id),
         )

@@ -15,7 +15,7 @@ from gistmill.streaming.deliveries import ArticleExtraction, DailyYield, LiveArt
 from gistmill.streaming.shards import ShardFollower
 from tests import brute_force as plain
 from tests import expected
-from tests.samples import ODD_TABLES, arrow_table, write_tables
+from tests.samples import ODD_TABLES, arrow_table, payload, shard, write_tables
 from tests.support import assert_rows, visible_files, write_tree
 
 N_WAVES = 3
@@ -171,3 +171,13 @@ def test_shard_follower(spark, tables, tmp_path, crashing):
     audits = [(f["path"], *plain.read_shard(f["content"])[1:]) for f in files]
     damaged = [row for row in audits if plain.is_shard_path(row[0]) and row[2] is not None]
     assert_rows(job.damaged.read().drop("n_records"), damaged)
+
+
+def test_a_shard_that_vanishes_does_not_stop_the_stream(spark, tmp_path):
+    files = [{"path": f"chunked/val/{n}.bin", "content": shard(payload("a", "b"))} for n in "12"]
+    job = ShardFollower(spark, write_tree(tmp_path / "shards", files), tmp_path / "out")
+    job.announce_new_files()
+    (tmp_path / "shards/chunked/val/1.bin").unlink()
+    job.catch_up(job.arrivals())
+    assert_rows(job.examples.read().select("path"), [("chunked/val/2.bin",)])
+    assert_rows(job.damaged.read().select("path", "status"), [("chunked/val/1.bin", "unreadable")])
