@@ -47,6 +47,11 @@ def tokenize_sentence_lines(text: Column) -> Column:
     return restore_markers(_tokenize(text, _punctuation(stop_at_line_end, _REST_OF_MARKER)))
 
 
+def split_tokens(*tokenized: Column | str) -> Column:
+    """A quicker `text.tokens` for this module's output, which is lower case and evenly spaced."""
+    return F.array_remove(F.split(F.concat_ws(" ", *tokenized), " "), "")
+
+
 def token_count(tokenized: Column) -> Column:
     """The number of tokens in the output of `tokenize`; null for null."""
     return F.when(tokenized == "", 0).otherwise(F.array_size(F.split(tokenized, " ")))

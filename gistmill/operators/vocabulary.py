@@ -30,7 +30,12 @@ def article_tokens(articles: DataFrame, texts: Sequence[str] = PROCESSED_TEXTS)
 
 def term_counts(articles: DataFrame, texts: Sequence[str] = PROCESSED_TEXTS) -> DataFrame:
     """One row per distinct `token` with its total occurrences, `term_count`."""
-    occurrences = articles.select(F.explode(tokens(*texts)).alias("token"))
+    return count_tokens(articles, tokens(*texts))
+
+
+def count_tokens(rows: DataFrame, token_list: Column) -> DataFrame:
+    """Like `term_counts`, for an array of tokens in each row."""
+    occurrences = rows.select(F.explode(token_list).alias("token"))
     return occurrences.groupBy("token").agg(F.count("*").alias("term_count"))
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.paths import folder_name
 from gistmill.functions.placement import SPLITS, TRAIN
-from gistmill.operators.vocabulary import EXAMPLE_TEXTS, build_vocabulary, term_counts
+from gistmill.functions.tokenizer import split_tokens
+from gistmill.operators.vocabulary import EXAMPLE_TEXTS, build_vocabulary, count_tokens
 from gistmill.settings import Settings
 from gistmill.sinks.listings import FILE_LIST, VOCABULARY, write_vocabulary
 from gistmill.sources.listings import id_list_name, read_id_lists, read_lines
@@ -88,5 +89,5 @@ class Dataset:
 def write_train_vocabulary(examples: DataFrame, folder: Location, settings: Settings) -> None:
     """Write the vocabulary of the train rows of `examples`, unless the folder has one."""
     if not (folder / VOCABULARY).exists():
-        counts = term_counts(examples.where(F.col("split") == TRAIN), EXAMPLE_TEXTS)
+        counts = count_tokens(examples.where(F.col("split") == TRAIN), split_tokens(*EXAMPLE_TEXTS))
         write_vocabulary(build_vocabulary(counts, settings.vocabulary_size), folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions.text import tokens
+from gistmill.functions.tokenizer import split_tokens
 from gistmill.operators.dataset import tokenize_as_examples, train_rows
 from gistmill.operators.vocabulary import EXAMPLE_TEXTS
 from gistmill.plans.article_store import ArticleStore
@@ -39,7 +39,7 @@ class VocabularyStore:
         settings = self.articles.settings
         increments = (
             tokenize_as_examples(train_rows(signed, settings), settings)
-            .select("sign", F.explode(tokens(*EXAMPLE_TEXTS)).alias("token"))
+            .select("sign", F.explode(split_tokens(*EXAMPLE_TEXTS)).alias("token"))
             .groupBy("token")
             .agg(F.sum("sign").alias("term_count"))
         )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gistmill.functions.tokenizer import split_tokens
 from gistmill.operators import vocabulary
 from gistmill.operators.articles import extract_articles, keep_complete_articles, process_articles
 from gistmill.operators.dataset import split_dataset, train_rows
@@ -67,7 +68,8 @@ SELECT (token_id + 1)::BIGINT AS line_no, vocab_line FROM ({VOCABULARY_SQL})"""
 def corpus_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw XML to the first 100 entries of the train split's vocabulary, in one plan."""
     complete = keep_complete_articles(extract_articles(article_files(spark, data_dir).drop("path")))
-    counts = vocabulary.term_counts(process_articles(train_rows(complete)))
+    processed = process_articles(train_rows(complete))
+    counts = vocabulary.count_tokens(processed, split_tokens(*vocabulary.PROCESSED_TEXTS))
     entries = vocabulary.without_boundary_markers(counts)
     return vocabulary.build_vocabulary(entries, N_CORPUS_TOP_TERMS)
 

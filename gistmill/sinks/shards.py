@@ -6,6 +6,7 @@ bytes depend only on its rows, so a retried or speculative task does no harm.
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -41,25 +42,42 @@ def _write(
     fields: Sequence[Column],
     encode: Callable[..., bytes],
 ) -> None:
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, group in groupby(records, itemgetter(0)):
-            if (dataset / path).exists():
-                continue
-            draft = scratch / uuid.uuid4().hex
-            with draft.create() as stream:
-                for _, *values in group:
-                    stream.write(frame(encode(*values)))
-            draft.move_to(dataset / path)
-            yield pa.record_batch({"written": [path]})
-
+    spark = rows.sparkSession
     # Shards are dealt to tasks in turn. Hashing them would give some tasks several and others none.
-    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = spark.sparkContext.defaultParallelism
+    end_rows = spark.range(n_tasks, numPartitions=1).toDF("task")
     by_file = (
-        rows.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
-        .sortWithinPartitions("shard", "split", *order)
+        rows.withColumn("task", F.col("shard") % n_tasks)
+        .unionByName(end_rows, allowMissingColumns=True)
+        .repartitionById(n_tasks, F.col("task").cast("int"))
+        .sortWithinPartitions(F.asc_nulls_last("shard"), "split", *order)
         .select(shard_path(F.col("split"), F.col("shard")).alias("file"), *fields)
     )
     (dataset / SHARD_FOLDER).make_folder()
     with scratch_folder(dataset) as scratch:
-        by_file.mapInArrow(write_files, "written string").write.save(format="noop", mode="append")
+        write = partial(_write_files, dataset=dataset, scratch=scratch, encode=encode)
+        by_file.mapInArrow(write, "written string").write.save(format="noop", mode="append")
+
+
+def _write_files(
+    batches: Iterator[pa.RecordBatch],
+    dataset: Location,
+    scratch: Location,
+    encode: Callable[..., bytes],
+) -> Iterator[pa.RecordBatch]:
+    """Write rows that are sorted by their file and followed by one end row, whose file is null.
+
+    A file gets its name only when a later row has arrived. The mere end of the batches proves
+    nothing, since that is also what a worker sees when its executor dies.
+    """
+    records = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    draft, drafted_path = scratch / uuid.uuid4().hex, None
+    for path, group in groupby(records, itemgetter(0)):
+        if drafted_path:
+            draft.move_to(dataset / drafted_path)
+            yield pa.record_batch({"written": [drafted_path]})
+        drafted_path = path if path and not (dataset / path).exists() else None
+        if drafted_path:
+            with draft.create() as stream:
+                for _, *values in group:
+                    stream.write(frame(encode(*values)))

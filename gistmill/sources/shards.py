@@ -192,7 +192,7 @@ class StoredShards(Shards):
         blocks = blocks.select("path", *bounds)
         if per_file is not None:
             blocks = blocks.join(per_file, "path")
-        blocks = blocks.repartition(self._listing.n_tasks, "path", "start")
+        blocks = blocks.repartition(self._listing.n_tasks)
         return flat_map(blocks, decode, ["path", *bounds], f"record_idx bigint, {schema}", bounds)
 
     def _file_summaries(self) -> DataFrame:

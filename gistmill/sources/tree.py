@@ -69,8 +69,8 @@ class FileListing:
         return task_count(self.files.sparkSession, self.n_bytes + self.n_files * OPEN_COST_BYTES)
 
     def spread(self) -> DataFrame:
-        """`files` in even tasks, however unevenly the folders are filled."""
-        return self.files.repartition(self.n_tasks, "path")
+        """`files` dealt out to tasks in turn, however unevenly the folders are filled."""
+        return self.files.repartition(max(1, min(self.n_tasks, self.n_files)))
 
     def read(self) -> DataFrame:
         """One row per file with its `path` and `content`."""
@@ -100,11 +100,11 @@ def find_files(
     one pass, and no tree takes more than it has levels. Links to folders are not followed.
     """
     root = locate(root)
-    if not root.is_folder():
-        raise FileNotFoundError(f"No such folder: {root}")
+    _require_folder(root)
     wanted = re.compile(pattern_regex(pattern))
 
     def search(folder: str) -> Iterator[tuple]:
+        _require_folder(root)
         pending, budget = deque([folder]), entries_per_search
         while pending and budget > 0:
             budget -= FOLDER_COST
@@ -147,6 +147,7 @@ def read_files(paths: DataFrame, root: Address) -> DataFrame:
             with suppress(OSError), (root / path).open() as file:
                 if file.size() <= MAX_FILE_BYTES:
                     return [(file.read(),)]
+            _require_folder(root)
         return [(None,)]
 
     threads = 1 if root.is_mounted else REMOTE_READ_THREADS
@@ -159,6 +160,12 @@ def task_count(spark: SparkSession, n_bytes: int) -> int:
     return cores * max(1, math.ceil(n_bytes / BYTES_PER_TASK / cores))
 
 
+def _require_folder(root: Location) -> None:
+    """Tasks check too: on a node that lacks the mount, every file would just seem to be missing."""
+    if not root.is_folder():
+        raise FileNotFoundError(f"No such folder: {root}")
+
+
 def _totals(is_file: Column) -> list[Column]:
     """The aggregates for the measures of a `FileListing`, in its order."""
     state = F.when(is_file, F.xxhash64("path", "n_bytes", "modified_ns"))
@@ -185,10 +192,12 @@ def _mounted_entries(folder: str, prefix: str, wanted: re.Pattern) -> Iterator[t
     """Stream a folder of any size from a mounted file system."""
     with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder.encode()) as entries:
         for entry in entries:
-            # A name that is not UTF-8 cannot be kept in a table; its file is listed as unreadable.
-            path = prefix + entry.name.decode(errors="backslashreplace")
+            # A table cannot hold a name that is not UTF-8. Such an entry, even a folder, is listed
+            # as a file under an escaped name, so that it is reported as unreadable.
+            name = entry.name.decode(errors="backslashreplace")
+            path = prefix + name
             if entry.is_dir(follow_symlinks=False):
-                yield path, True, 0, 0
+                yield path, name.encode() == entry.name, 0, 0
             elif wanted.fullmatch(path):
                 try:
                     if not entry.is_dir():

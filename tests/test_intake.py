@@ -5,6 +5,7 @@ import re
 
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from gistmill.functions.paths import matches_pattern, pattern_folder, pattern_regex
@@ -62,7 +63,9 @@ def test_links_and_undecodable_names_do_not_stop_the_search(spark, tmp_path):
     (tmp_path / "broken.nxml").symlink_to(tmp_path / "nowhere")
     (tmp_path / "loop.nxml").symlink_to(tmp_path)
     (tmp_path / os.fsdecode(b"\xff.nxml")).write_bytes(b"<a/>")
-    expected = {"real.nxml": b"<a/>", "link.nxml": b"<a/>", "broken.nxml": None, r"\xff.nxml": None}
+    (tmp_path / os.fsdecode(b"\xfe")).mkdir()
+    expected = {"real.nxml": b"<a/>", "link.nxml": b"<a/>"}
+    expected |= dict.fromkeys(["broken.nxml", r"\xff.nxml", r"\xfe"])
     assert_rows(find_files(spark, tmp_path).read(), expected.items())
 
 
@@ -72,6 +75,13 @@ def test_a_missing_root_is_an_error_but_no_match_is_not(spark, tmp_path):
     assert find_files(spark, tmp_path, "chunked/train/*.bin").n_files == 0
 
 
+def test_a_task_that_cannot_see_the_tree_fails_rather_than_lose_every_file(spark, tmp_path):
+    listing = find_files(spark, write_tree(tmp_path / "in", ODD_TABLES["article_files"][:1]))
+    (tmp_path / "in").rename(tmp_path / "unmounted")
+    with pytest.raises(PythonException, match="No such folder"):
+        listing.read().collect()
+
+
 @pytest.mark.parametrize(
     ("pattern", "folder", "matching", "others"),
     [

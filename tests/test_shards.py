@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
@@ -20,6 +21,7 @@ from gistmill.sinks import shards as shard_sink
 from gistmill.sources.example_format import ExampleCodec
 from gistmill.sources.shards import DamagedShardError, PackedShards, StoredShards
 from gistmill.sources.tree import find_files
+from gistmill.storage.location import locate
 from tests import brute_force as plain
 from tests.expected import records_in_order
 from tests.samples import ODD_TABLES, TRAIN_ID, payload, shard
@@ -232,6 +234,12 @@ def test_tasks_that_die_inside_a_file_are_retried_to_the_same_bytes(spark, tmp_p
     assert visible_files(tmp_path / "retried/chunked") == visible_files(tmp_path / "calm/chunked")
 
 
+def test_a_worker_whose_input_breaks_off_does_not_publish_its_last_file(spark, tmp_path):
+    rows = pa.record_batch({"file": ["a.bin", "a.bin", "b.bin"], "payload": [b"1", b"2", b"3"]})
+    list(shard_sink._write_files([rows], locate(tmp_path / "out"), locate(tmp_path), bytes))
+    assert visible_files(tmp_path / "out") == [{"path": "a.bin", "content": shard(b"1", b"2")}]
+
+
 def test_a_rerun_replaces_the_shards_and_a_failed_run_changes_nothing(spark, tmp_path):
     rows = [(n, str(n), f"text {n}", "") for n in range(40)] + [(40, "40", None, "")]
     articles = spark.createDataFrame(rows, ARTICLES)
