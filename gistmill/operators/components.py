@@ -5,7 +5,7 @@ shrinks any graph by a constant share in expectation, so even one long chain tak
 number of passes, and the number of edges never grows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ FINISH_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """Give each `node` of the string pairs in `edges` a `component`, which is one of its nodes.
+    """Give each `node` of the pairs in `edges` a `component`, which is one of its nodes.
 
     Edges have no direction. One that links a node to itself is ignored.
     """
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
         merge = materialize(_choose_targets(edges, draw=len(merges)), "merges")
         merges.append(merge)
         edges = _stored(_rename_ends(edges, merge))
-    labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node string, component string")
+    kind = edges.dtypes[0][1]
+    labels = edges.coalesce(1).mapInArrow(_label_small_graph, f"node {kind}, component {kind}")
     for merge in reversed(merges):
         known = lookup_join(merge, labels.toDF("target", "component"), "target", "node", "left")
         labels = known.select("node", F.coalesce("component", "target").alias("component"))
@@ -60,15 +61,17 @@ def _rename_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = node = parents[parent]
         return node
 
     for batch in batches:
+        kind = batch.schema.types[0]
         for a, b in zip(*batch.to_pydict().values()):
             parents[root(a)] = root(b)
-    columns = {"node": list(parents), "component": [root(node) for node in parents]}
-    yield pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
+    if parents:
+        columns = {"node": list(parents), "component": [root(node) for node in parents]}
+        yield pa.record_batch({name: pa.array(values, kind) for name, values in columns.items()})

@@ -42,7 +42,7 @@ def lookup_join(
     column, and only the lookup rows of those keys are repeated.
     """
     lookup = materialize(lookup, "lookup")
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
     rows = materialize(rows, "joined-rows")
@@ -63,11 +63,12 @@ def lookup_join(
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    side = F.broadcast(keys) if _fits_broadcast(keys) else keys.distinct()
+    side = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
     return rows.join(side, keys.columns, how).select(rows.columns)
 
 
-def _fits_broadcast(side: DataFrame) -> bool:
+def fits_broadcast(side: DataFrame) -> bool:
+    """Measure a join side, which should be cheap to scan, against the largest broadcast."""
     row_bytes = sum(map(_field_bytes, side.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
     n_bytes = side.agg(F.sum(row_bytes)).first()[0] or 0
     return n_bytes <= _setting(side, *BROADCAST_BYTES)

@@ -6,7 +6,9 @@ They are written tables, so a lost executor costs a retried task and nothing mor
 import atexit
 import tempfile
 import uuid
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +17,44 @@ from gistmill.storage.location import Location, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[Location]] = ContextVar("scoped_folders")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> Location:
-    """A fresh place on shared storage that lasts until this process ends."""
-    return _process_folder(_shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    """A fresh place on shared storage that lasts until its `work_scope` or this process ends."""
+    folder = _process_folder(_shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def work_scope() -> Iterator[None]:
+    """Remove the work folders that this thread makes within the block when the block ends."""
+    folders: list[Location] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            _remove(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a work table and return a scan of it, cutting the lineage."""
-    table = work_folder(rows.sparkSession, purpose)
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Like `materialize`, and remove the work tables that `compute` made on the way."""
+    table = work_folder(spark, purpose)
+    with work_scope():
+        return _written(compute(), table)
+
+
+def _written(rows: DataFrame, table: Location) -> DataFrame:
     rows.write.parquet(table.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.literal_uri)
 
@@ -41,10 +72,10 @@ def _process_folder(root: str) -> Location:
     """Make this process its own folder under `root`, and remove that folder at exit."""
     folder = locate(root) / f"gistmill-{uuid.uuid4().hex}"
     folder.make_folder()
+    atexit.register(_remove, folder)
+    return folder
 
-    @atexit.register
-    def remove() -> None:
-        with suppress(OSError):
-            folder.filesystem.delete_dir(folder.path)
 
-    return folder
+def _remove(folder: Location) -> None:
+    with suppress(OSError):
+        folder.filesystem.delete_dir(folder.path)
