@@ -13,12 +13,15 @@ import pyarrow.compute as pc
 # Texts are worked on in chunks of about this size, which bounds the memory of a task.
 CHUNK_BYTES = 2 << 20
 
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 48 << 20
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut texts into slices of at most `max_bytes`. A longer text is a slice of its own."""
-    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    """Cut texts or lists into slices of at most `max_bytes`. A longer one is a slice of its own."""
+    if pa.types.is_list(texts.type):
+        offsets = 8 * offsets_of(texts.value_lengths().fill_null(0).to_numpy())
+    else:
+        offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
         end = max(start + 1, int(offsets.searchsorted(offsets[start] + max_bytes, "right")) - 1)

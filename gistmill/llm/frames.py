@@ -47,6 +47,14 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _join(docs, unwanted.select(*ROW_KEY), _unused_name(), "left_anti")
 
 
+def single_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One document for each `ROW_KEY` in the work table `wanted`."""
+    slot = _unused_name()
+    matching = _join(docs, wanted.select(*ROW_KEY), slot, "left_semi")
+    by_key = matching.groupBy("doc_id", _variant())
+    return by_key.agg(F.first(F.struct("*")).alias(slot)).select(f"{slot}.*")
+
+
 def computed(
     compute: Callable[..., Sequence],
     schema: str,
@@ -55,8 +63,8 @@ def computed(
 ) -> Column:
     """A struct with this schema, whose fields `compute` makes from Arrow arrays of the inputs.
 
-    If the first input is text, `compute` gets about `chunk_bytes` of it at a time. Only the inputs
-    go to Python and only the results come back.
+    It gets about `chunk_bytes` of the first input at a time. Only the inputs go to Python and only
+    the results come back.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
@@ -64,8 +72,7 @@ def computed(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            is_list = pa.types.is_list(columns[0].type)
-            for part in [slice(None)] if is_list else chunks(columns[0], chunk_bytes):
+            for part in chunks(columns[0], chunk_bytes):
                 results = compute(*(column[part] for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -104,4 +111,5 @@ def _unused_name() -> str:
 
 
 def _unpack(rows: DataFrame, slot: str) -> DataFrame:
-    return rows.drop(*rows.schema[slot].dataType.names).select("*", f"{slot}.*").drop(slot)
+    names = rows.schema[slot].dataType.names
+    return rows.withColumns({name: F.col(slot)[name] for name in names}).drop(slot)

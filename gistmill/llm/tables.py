@@ -5,6 +5,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 # A table of less than this, in fewer files than there are cores, is dealt out after reading.
 SMALL_TABLE_BYTES = 64 << 20
 
