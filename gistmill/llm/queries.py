@@ -6,9 +6,24 @@ Long results, such as texts and token ids, are reported by digests, so two runs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.llm.bpe import encode_texts
 from gistmill.llm.decontamination import find_contamination
+from gistmill.llm.line_dedup import dedup_lines
+from gistmill.llm.near_dedup import Similarity, find_near_duplicates
 from gistmill.llm.quality import judge_quality
-from gistmill.llm.tables import read_documents, read_table
+from gistmill.llm.substring_dedup import dedup_substrings
+from gistmill.llm.tables import (
+    BYTE_TOKENIZER,
+    WORD_TOKENIZER,
+    read_documents,
+    read_table,
+    tokenizer_file,
+)
+from gistmill.llm.token_files import read_token_files, write_token_files
+from gistmill.llm.warc import write_archives
+from gistmill.storage.workspace import work_folder
+
+END_OF_DOCUMENT_ID = 2
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +43,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE ids, and digests of them and of their decoding."""
+    docs = read_documents(spark, data_dir)
+    return encode_texts(docs, tokenizer_file(BYTE_TOKENIZER), round_trip=True).select(
+        "doc_id",
+        _count("token_ids").alias("n_tokens"),
+        _list_digest(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is taken from the table `benchmark`, and from which items."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -41,6 +67,48 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and report each one's place and checksum from them."""
+    docs, folder = read_table(spark, data_dir, "documents"), work_folder(spark, "tokens")
+    write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT_ID)
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier strings of 100 bytes, and a digest of the rest."""
+    return dedup_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        (F.length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many common lines each document loses, and a digest of the text that stays."""
+    return dedup_lines(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_lines",
+        "n_dropped",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the table `pages`, and report each page's record as read back from the archives."""
+    archives = write_archives(read_table(spark, data_dir, "pages"), work_folder(spark, "archives"))
+    return archives.records(payloads=False, strict=True).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by shingles of two words."""
+    grouped = find_near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=2))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
