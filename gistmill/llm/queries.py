@@ -10,6 +10,8 @@ from gistmill.llm.bpe import encode_texts
 from gistmill.llm.decontamination import find_contamination
 from gistmill.llm.line_dedup import dedup_lines
 from gistmill.llm.near_dedup import Similarity, find_near_duplicates
+from gistmill.llm.pii import PiiModel, find_pii
+from gistmill.llm.pii_patterns import PATTERN_KINDS
 from gistmill.llm.quality import judge_quality
 from gistmill.llm.substring_dedup import dedup_substrings
 from gistmill.llm.tables import (
@@ -20,10 +22,12 @@ from gistmill.llm.tables import (
     tokenizer_file,
 )
 from gistmill.llm.token_files import read_token_files, write_token_files
+from gistmill.llm.toxicity import score_toxicity, train_toxicity
 from gistmill.llm.warc import write_archives
 from gistmill.storage.workspace import work_folder
 
 END_OF_DOCUMENT_ID = 2
+N_FOLDS = 5
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +99,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the `labels` of the `held_out` fifth."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0, F.lit(True))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    return score_toxicity(docs, train_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the table `pages`, and report each page's record as read back from the archives."""
     archives = write_archives(read_table(spark, data_dir, "pages"), work_folder(spark, "archives"))
@@ -109,6 +125,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All personal data of each document, with counts and a digest of what the patterns found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column | str) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    docs = read_documents(spark, data_dir)
+    return find_pii(docs, PiiModel.bootstrap(docs)).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        _list_digest(spelled(of_kinds(*PATTERN_KINDS))).alias("base_sha256"),
+        F.concat_ws(",", spelled("spans")).alias("spans"),
+    )
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
