@@ -70,6 +70,13 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def character_starts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Move each place in UTF-8 bytes back to where its character begins."""
+    for _ in range(3):
+        places = places - (data[places] >> 6 == 0b10)
+    return places
+
+
 def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all lists and their offsets. Null counts as empty."""
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())

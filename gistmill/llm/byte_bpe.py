@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-from gistmill.llm.arrays import binary_array, flat_bytes, flat_values, run_starts
+from gistmill.llm.arrays import binary_array, character_starts, flat_bytes, flat_values, run_starts
 
 LETTER, DIGIT, SIGN, BLANK = range(4)
 
@@ -70,7 +70,7 @@ class ByteBpe:
         is_start = np.append(run_starts(kinds), True)
         last_blank = is_blank[:-1] & ~is_blank[1:] & ~is_border[1:-1]
         is_start[1:-1] &= ~(last_blank & (data[:-1] == _SPACE))
-        is_start[: len(last_blank)] |= last_blank
+        is_start[character_starts(data, np.flatnonzero(last_blank))] = True
         is_start |= is_border
 
         contractions = [

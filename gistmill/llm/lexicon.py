@@ -45,7 +45,7 @@ class Lexicon:
                 certain = os.path.commonprefix([ids for _, ids in members])
                 target = state_for(members, n_read + 1, len(certain)) if byte else 0
                 arcs.append((byte[0] if byte else END, target, certain[n_written:]))
-            return states.setdefault(tuple(arcs), len(states))
+            return states.setdefault(tuple(sorted(arcs)), len(states))
 
         state_for(sorted((word, tuple(ids)) for word, ids in entries), 0, 0)
         keys = [state * N_LABELS + arc[0] for arcs, state in states.items() for arc in arcs]

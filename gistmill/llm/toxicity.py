@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from gistmill.llm.arrays import (
     WordCache,
     binary_array,
+    character_starts,
     flat_bytes,
     flat_values,
     list_array,
@@ -168,9 +169,8 @@ def _split_sentences(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, n
     is_joined[by_line] = False
     n_pieces = np.where(is_joined[: len(sizes)], 0, np.maximum(sizes // WORD_BYTES, 1))
     starts = np.repeat(offsets[:-1], n_pieces) + WORD_BYTES * ranges(0, n_pieces)
-    while (in_character := data[starts] >> 6 == 2).any():
-        starts -= in_character
-    bounds, by_line = np.append(starts, len(data)), offsets_of(n_pieces)[by_line]
+    bounds = np.append(character_starts(data, starts), len(data))
+    by_line = offsets_of(n_pieces)[by_line]
 
     after_stop = np.flatnonzero(np.isin(data[bounds[1:] - 1], list(b".!?"))) + 1
     by_text = by_line[lines.offsets.to_numpy()]
