@@ -14,11 +14,17 @@ WITH texts AS (
     FROM texts
 ), lengths AS (
     SELECT DISTINCT least(len(words), 13) AS n FROM split WHERE is_item AND len(words) > 0
+), placed AS (
+    SELECT row_no, is_item, id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS start
+    FROM split
+), onward AS (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY start
+                               ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM placed
 ), windows AS (
-    SELECT row_no, is_item, id, n, unnest(range(1, len(words) - n + 2)) AS start,
-           unnest([array_to_string(words[i:i + n - 1], ' ')
-                   FOR i IN range(1, len(words) - n + 2)]) AS spelled
-    FROM split JOIN lengths ON NOT is_item OR n = least(len(words), 13)
+    SELECT row_no, is_item, id, n, start, array_to_string(ahead[:n], ' ') AS spelled
+    FROM onward JOIN lengths ON n <= len(ahead) AND (NOT is_item OR n = least(n_words, 13))
 ), hit_words AS (
     SELECT d.row_no, i.id AS item_id, unnest(range(d.start, d.start + d.n)) AS place
     FROM windows d JOIN windows i ON d.spelled = i.spelled
