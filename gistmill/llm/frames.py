@@ -12,18 +12,36 @@ from pyspark.sql.types import StructType
 
 from gistmill.llm.arrays import CHUNK_BYTES, chunks
 from gistmill.operators.joins import fits_broadcast
+from gistmill.storage.workspace import materialize_result
 
 T = TypeVar("T")
 
 # Ids may repeat, so a row is known by its id and a hash of its text.
 ROW_KEY = ("doc_id", "variant")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Just the `ROW_KEY` and the `text` of each row."""
     return docs.select(F.col("doc_id").cast("bigint"), _variant().alias("variant"), "text")
 
 
+def find(docs: DataFrame, compute: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """A work table of what `compute` finds in the `keyed_texts` of the documents.
+
+    Every step on the way ends in a table, so its shuffle files are removed as soon as it is done,
+    and those tables go once the result is written. The disk needed is that of one step, not of all.
+    """
+    spark = docs.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize_result(spark, lambda: compute(keyed_texts(docs)), purpose)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def extend(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns with their names."""
     slot = _unused_name()
@@ -42,6 +60,12 @@ def extend_from(
     return _unpack(_join(docs, findings, slot, "left").withColumn(slot, fields(F.col(slot))), slot)
 
 
+def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """The `keyed_texts` that have a row in the work table `findings`, with that row's columns."""
+    slot = _unused_name()
+    return _join(texts, findings, slot, "inner").select(f"{slot}.*", "text")
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `ROW_KEY` is not in the work table `unwanted`."""
     return _join(docs, unwanted.select(*ROW_KEY), _unused_name(), "left_anti")

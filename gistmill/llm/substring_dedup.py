@@ -14,7 +14,6 @@ Spark deals the phrases out by trigger, and each task sorts the windows of its s
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +32,9 @@ from gistmill.llm.arrays import (
     ranges,
     run_starts,
 )
-from gistmill.llm.frames import ROW_KEY, computed, extend_from, keyed_texts
+from gistmill.llm.frames import ROW_KEY, computed, extend_from, find, with_findings
 from gistmill.llm.prefix_free import Parsing, parse, substrings, trigger_hashes, window_order
-from gistmill.storage.workspace import materialize, materialize_result
+from gistmill.storage.workspace import materialize
 
 # The phrases of one trigger are sorted together unless it occurs more often than this.
 HOT_TRIGGER_COUNT = 10_000
@@ -65,20 +64,17 @@ def dedup_substrings(
     Null text is empty. Rows that share an id are ordered by a hash of their text, and rows equal in
     both are one document with one result. Rows without an id are left whole and match nothing.
     """
-    spans = materialize_result(
-        docs.sparkSession, lambda: _repeated_spans(docs, parsing, hot_count), "repeated-spans"
-    )
+    spans = find(docs, partial(_repeated_spans, parsing, hot_count), "repeated-spans")
     schema = "removed_spans array<struct<start int, end int>>, n_removed long, kept_bytes binary"
     return extend_from(docs, spans, lambda found: computed(_cut, schema, "text", found["borders"]))
 
 
-def _repeated_spans(docs: DataFrame, parsing: Parsing, hot_count: int) -> DataFrame:
+def _repeated_spans(parsing: Parsing, hot_count: int, texts: DataFrame) -> DataFrame:
     """For each document that has repeats, the `borders` at which they start and end in turn."""
-    texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    shared = _shared_phrases(texts, parsing, hot_count).hint("shuffle_hash")
-    phrases = texts.join(shared, list(ROW_KEY)).mapInArrow(
-        partial(_spell_phrases, parsing), _PHRASE_SCHEMA
-    )
+    texts = texts.where(F.col("doc_id").isNotNull())
+    shared = find(texts, partial(_shared_phrases, parsing, hot_count), "shared-phrases")
+    spell = partial(_spell_phrases, parsing)
+    phrases = with_findings(texts, shared).mapInArrow(spell, _PHRASE_SCHEMA)
 
     trigger = F.substring("stretch", F.col("cut") + 1, parsing.trigger_bytes)
     bucket = F.xxhash64(F.when(F.col("is_hot"), F.col("stretch")).otherwise(trigger))
@@ -94,7 +90,7 @@ def _repeated_spans(docs: DataFrame, parsing: Parsing, hot_count: int) -> DataFr
     return by_row.select(*ROW_KEY, _merged_borders(F.col("spans")).alias("borders"))
 
 
-def _shared_phrases(texts: DataFrame, parsing: Parsing, hot_count: int) -> DataFrame:
+def _shared_phrases(parsing: Parsing, hot_count: int, texts: DataFrame) -> DataFrame:
     """For each document, the numbers of its phrases whose trigger is `shared`, and is `hot`."""
 
     def triggers_of(chunk: pa.Array) -> list[pa.Array]:
