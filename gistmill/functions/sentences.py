@@ -48,6 +48,12 @@ def sentences(text: Column, abbreviations: Sequence[str] = ABBREVIATIONS) -> Col
     return F.array_remove(F.split(one_per_line, "\n"), "")
 
 
+def final_stem(sentence: Column) -> Column:
+    """What would have to be an abbreviation for the sentence not to end; empty without a period."""
+    last_word = F.substring_index(sentence, " ", -1)
+    return F.lower(F.regexp_extract(last_word, rf"""{_WORD_START}([^(\[{{">]*)\.{CLOSERS}\z""", 1))
+
+
 def _sentence_end(abbreviations: Sequence[str]) -> str:
     return f"[.!?]{full_stop_guard(abbreviations)}{CLOSERS}"
 

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.markers import MARKER_NAME
-from gistmill.functions.text import SPACES, tokens
-from gistmill.settings import ABBREVIATIONS
+from gistmill.functions.sentences import final_stem, sentences
+from gistmill.functions.text import SPACES, collapse_spaces, tokens
+from gistmill.functions.tokenizer import tokenize_sentence_lines
+from gistmill.operators.word_tables import with_entries
 from gistmill.storage.workspace import materialize
 
 # How often a true abbreviation is taken to carry its period, and the least share that is accepted.
@@ -64,11 +66,23 @@ def learn_abbreviations(articles: DataFrame, text: str = "full_text") -> DataFra
     )
 
 
-def abbreviation_list(learned: DataFrame, size: int = 500) -> tuple[str, ...]:
-    """The built-in abbreviations and the `size` best-attested learned ones, for `Settings`."""
-    best = learned.orderBy(F.desc("log_likelihood_ratio"), "abbreviation").limit(size)
-    found = [row["abbreviation"] for row in best.collect()]
-    return tuple(dict.fromkeys([*ABBREVIATIONS, *found]))
+def process_with_abbreviations(articles: DataFrame, learned: DataFrame) -> DataFrame:
+    """Like `process_articles`, with every `abbreviation` of a table keeping its period as well.
+
+    The texts are split by the usual rule, and the last word of each sentence is looked up.
+    """
+    table = materialize(learned.select("abbreviation", F.lit(" ").alias("glue")), "abbreviations")
+    by_rule = {name: sentences(collapse_spaces(F.col(name))) for name in ("abstract", "full_text")}
+    stems = F.transform(F.flatten(F.array_compact(F.array(*by_rule.values()))), final_stem)
+
+    def with_ending(sentence: Column) -> Column:
+        return F.concat(sentence, F.coalesce(F.col("glue")[final_stem(sentence)], F.lit("\n")))
+
+    processed = {
+        f"processed_{name}": tokenize_sentence_lines(F.array_join(F.transform(s, with_ending), ""))
+        for name, s in by_rule.items()
+    }
+    return with_entries(articles, "glue", stems, table).withColumns(processed).drop("glue")
 
 
 def _word_counts(articles: DataFrame, text: str) -> DataFrame:

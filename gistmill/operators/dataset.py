@@ -10,6 +10,7 @@ from gistmill.functions.placement import (
     split_of_bucket,
 )
 from gistmill.operators.articles import process_articles
+from gistmill.operators.sentence_model import SentenceModel
 from gistmill.settings import DEFAULTS, Settings
 
 
@@ -29,11 +30,20 @@ def assign_shards(rows: DataFrame, key: str, settings: Settings = DEFAULTS) -> D
     return rows.withColumn("shard", shard_of(F.col(key), settings.n_shards))
 
 
-def tokenize_as_examples(marked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace marked `full_text` and `abstract` by tokenized `article` and `abstract`."""
+def tokenize_as_examples(
+    marked: DataFrame, settings: Settings = DEFAULTS, keep_sentences: bool = False
+) -> DataFrame:
+    """Replace marked `full_text` and `abstract` by tokenized `article` and `abstract`.
+
+    A sentence model in the settings also marks the abstract's sentences, unless they are kept.
+    """
+    if settings.sentence_model:
+        model = SentenceModel.load(marked.sparkSession, settings.sentence_model)
+        processed = model.process_articles(marked, keep_sentences)
+    else:
+        processed = process_articles(marked, settings)
     names = {"processed_full_text": "article", "processed_abstract": "abstract"}
-    processed = process_articles(marked, settings).drop("abstract", "full_text")
-    return processed.withColumnsRenamed(names)
+    return processed.drop("abstract", "full_text").withColumnsRenamed(names)
 
 
 def missing_field(*names: str) -> Column:

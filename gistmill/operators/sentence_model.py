@@ -9,7 +9,9 @@ kept, so the model stays small however large the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +23,24 @@ from gistmill.functions.markers import (
     CLOSE_TITLE,
     MARKER_NAME,
     OPEN_SECTION,
+    OPEN_SENTENCE,
     OPEN_TITLE,
 )
 from gistmill.functions.sentences import CLOSERS, ends_sentence
 from gistmill.functions.text import collapse_spaces
 from gistmill.functions.tokenizer import tokenize_sentence_lines
 from gistmill.operators.joins import lookup_join
+from gistmill.operators.word_tables import with_entries
+from gistmill.settings import SENTENCE_MODEL_TABLE
 from gistmill.storage.location import Address, locate
 from gistmill.storage.publishing import publishing
 
 # The context's share counts as this many observations of each word.
 PRIOR_WEIGHT = 0.9
 
-_MODEL_TABLE = "sentence_model"
 _MODEL_SCHEMA = "context string, stem string, is_end boolean"
 _FINAL_MARK = rf"(\.\.\.|[.!?]){CLOSERS}"
+_SENTENCE_BORDER = f" {CLOSE_SENTENCE} {OPEN_SENTENCE}"
 
 
 def boundary_candidates(articles: DataFrame, text: str, *keys: str) -> DataFrame:
@@ -51,16 +56,16 @@ def boundary_candidates(articles: DataFrame, text: str, *keys: str) -> DataFrame
         F.slice("units", 3, n_units).alias("after"),
     )
     before, unit, after = (F.col(f"around.{name}") for name in ("before", "unit", "after"))
-    word = F.substring_index(unit, " ", 1)
+    word = _word(unit)
     return (
         articles.select(*keys, _units(F.col(text)).alias("units"))
         .select(*keys, F.posexplode(neighbours).alias("word_idx", "around"))
-        .where(word.rlike(rf"[.!?]{CLOSERS}\z"))
+        .where(_is_candidate(word))
         .select(
             *keys,
             "word_idx",
             word.alias("word"),
-            unit.startswith(F.concat(word, F.lit(f" {CLOSE_SENTENCE}"))).alias("is_end"),
+            unit.rlike(rf"\A[^ \t]*+[ \t]{CLOSE_SENTENCE}").alias("is_end"),
             _stem(word).alias("stem"),
             _context(word, before, unit, after).alias("context"),
         )
@@ -93,13 +98,13 @@ class SentenceModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: Address) -> SentenceModel:
         """Read the model that `save` put in a folder."""
-        table = locate(folder) / _MODEL_TABLE
+        table = locate(folder) / SENTENCE_MODEL_TABLE
         return cls(spark.read.schema(_MODEL_SCHEMA).parquet(table.literal_uri))
 
     def save(self, folder: Address) -> None:
         """Store the model in a folder, in place of any earlier one."""
         with publishing(folder) as stage:
-            self.decisions.write.parquet((stage / _MODEL_TABLE).uri)
+            self.decisions.write.parquet((stage / SENTENCE_MODEL_TABLE).uri)
 
     def predict(self, candidates: DataFrame) -> DataFrame:
         """Replace the features by `predicted_end`. In an unseen context the word rule decides."""
@@ -115,49 +120,80 @@ class SentenceModel:
         answer = F.coalesce("special", "usual", ends_sentence(F.col("word")))
         return decided.select(*keys, answer.alias("predicted_end"))
 
-    def process_articles(self, articles: DataFrame, key: str) -> DataFrame:
+    def process_articles(self, articles: DataFrame, keep_sentences: bool = True) -> DataFrame:
         """Tokenize marked articles with this model deciding which periods end a sentence.
 
-        Adds `processed_abstract` and `processed_full_text`. The decisions are joined back by the
-        unique column `key`, so unlike tokenizing by rule this costs one shuffle of the texts.
+        Adds `processed_abstract` and `processed_full_text`, which differ from those of the word rule
+        only at periods. Without `keep_sentences` the abstract's sentence markers are set anew too.
+        A small model is applied within each row, so the texts are not shuffled.
         """
-        names = ["abstract", "full_text"]
-        texts = articles.select(key, F.posexplode(F.array(*names)).alias("text_no", "text"))
-        predicted = self.predict(boundary_candidates(texts, "text", key, "text_no"))
-        places = [
-            F.collect_list(F.when(F.col("text_no") == n, F.col("word_idx"))).alias(f"{name}_ends")
-            for n, name in enumerate(names)
-        ]
-        ends = predicted.where("predicted_end").groupBy(key).agg(*places)
-        processed = {
-            f"processed_{name}": tokenize_sentence_lines(
-                _break_lines(F.col(name), F.coalesce(f"{name}_ends", F.array()))
-            )
-            for name in names
-        }
-        return articles.join(ends, key, "left").withColumns(processed).drop(*ends.columns[1:])
+        texts = {name: F.col(name) for name in ("abstract", "full_text")}
+        if not keep_sentences:
+            texts["abstract"] = F.replace("abstract", F.lit(_SENTENCE_BORDER), F.lit(" "))
+        cases = F.flatten(F.array_compact(F.array(*map(_cases, texts.values()))))
+        table = self.decisions.select(F.concat_ws(" ", "context", "stem"), "is_end")
+
+        lines = {name: _break_lines(text, F.col("decisions")) for name, text in texts.items()}
+        if not keep_sentences:
+            between = f"(?<=\n) (?!{CLOSE_SENTENCE})"
+            lines["abstract"] = F.regexp_replace(lines["abstract"], between, _SENTENCE_BORDER)
+        processed = {f"processed_{n}": tokenize_sentence_lines(text) for n, text in lines.items()}
+        informed = with_entries(articles, "decisions", cases, table)
+        return informed.withColumns(processed).drop("decisions")
 
 
 def _units(text: Column) -> Column:
-    """Each word with the markers after it. The first unit has only the markers before any word."""
-    padded = collapse_spaces(F.regexp_replace(text, f"<{MARKER_NAME}>", " $0 "))
-    return F.split(F.concat(F.lit(" "), padded), f" (?!<{MARKER_NAME}>)")
+    """Each word with the spaces and markers after it. The first unit has what precedes all words.
+
+    A tab stands where a marker touches its neighbour, so the units can be joined as they were.
+    """
+    spaced = F.concat(F.lit(" "), collapse_spaces(text))
+    padded = F.regexp_replace(spaced, f"<{MARKER_NAME}>", "\t$0\t")
+    for double, single in (("\t\t", "\t"), ("\t ", " "), (" \t", " ")):
+        padded = F.replace(padded, F.lit(double), F.lit(single))
+    return F.split(F.regexp_replace(padded, rf"[ \t](?!<{MARKER_NAME}>|\z)", "$0\n"), "\n")
+
+
+def _word(unit: Column) -> Column:
+    return F.substring_index(F.substring_index(unit, " ", 1), "\t", 1)
+
+
+def _is_candidate(word: Column) -> Column:
+    return word.rlike(rf"[.!?]{CLOSERS}\z")
+
+
+def _for_candidates(units: Column, answer: Callable[[Column, Column], Column]) -> Column:
+    """For each unit, `answer` to its word and context if that is a candidate, else null."""
+
+    def ask(unit: Column, index: Column) -> Column:
+        word, before, after = _word(unit), F.get(units, index - 1), F.get(units, index + 1)
+        context = _context(word, before, unit, after)
+        return F.when(_is_candidate(word), let(context, partial(answer, word)))
+
+    return F.transform(units, ask)
+
+
+def _cases(text: Column) -> Column:
+    """The keys of all decisions that `_break_lines` may look for."""
+
+    def keys(word: Column, context: Column) -> Column:
+        return F.array(context, F.concat_ws(" ", context, _stem(word)))
+
+    return F.flatten(F.array_compact(let(_units(text), lambda units: _for_candidates(units, keys))))
 
 
-def _break_lines(text: Column, word_indexes: Column) -> Column:
-    """The text with a line feed after each of these words."""
+def _break_lines(text: Column, decisions: Column) -> Column:
+    """The text with a line feed after each word that ends a sentence."""
 
-    def lines(units: Column) -> Column:
-        def piece(start: Column, stop: Column) -> Column:
-            # A piece begins with a word that ends a sentence, so the break goes after that word.
-            joined = F.array_join(F.slice(units, start + 2, stop - start), " ")
-            return F.regexp_replace(joined, r"\A[^ ]*", "$0\n")
+    def is_end(word: Column, context: Column) -> Column:
+        special = decisions[F.concat_ws(" ", context, _stem(word))]
+        return F.coalesce(special, decisions[context], ends_sentence(word))
 
-        ends = F.sort_array(word_indexes)
-        starts, stops = F.array_prepend(ends, -1), F.array_append(ends, F.array_size(units))
-        return F.when(units.isNotNull(), F.array_join(F.zip_with(starts, stops, piece), " "))
+    def broken(unit: Column, ends: Column) -> Column:
+        return F.when(ends, F.regexp_replace(unit, r"\A[^ \t]*", "$0\n")).otherwise(unit)
 
-    return let(_units(text), lines)
+    pieces = let(_units(text), lambda u: F.zip_with(u, _for_candidates(u, is_end), broken))
+    return F.replace(F.array_join(pieces, ""), F.lit("\t"))
 
 
 def _stem(word: Column) -> Column:
@@ -170,7 +206,7 @@ def _context(word: Column, before: Column, unit: Column, after: Column) -> Colum
     """One of at most 72 values (4 marks, 9 followers, 2 places): few enough to broadcast."""
 
     def starts_with(kind: str) -> Column:
-        return after.rlike(rf"\A[^\p{{L}}\p{{N}} ]*+\p{{{kind}}}")
+        return after.rlike(rf"\A[^\p{{L}}\p{{N}} \t]*+\p{{{kind}}}")
 
     follower = (
         F.when(unit.contains(CLOSE_SECTION), "section-end")

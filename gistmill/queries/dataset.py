@@ -6,7 +6,7 @@ from gistmill.operators import dataset
 from gistmill.plans.export import export_examples, export_id_lists
 from gistmill.queries import sql
 from gistmill.sources.tables import TOKENIZED_ARTICLES
-from gistmill.storage.workspace import work_folder
+from gistmill.storage.workspace import side_output
 
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the id list of each split, and return their lines as read back."""
     articles = TOKENIZED_ARTICLES.read(spark, data_dir)
-    return export_id_lists(articles, work_folder(spark, "id-lists")).id_lines()
+    return export_id_lists(articles, side_output(spark, "id-lists")).id_lines()
 
 
 ID_LINES_SQL = f"""
@@ -38,7 +38,7 @@ WHERE NOT contains(pmc_id, chr(10)) AND NOT contains(pmc_id, chr(13))"""
 def write_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the shards of each split, and return their records as read back."""
     articles = TOKENIZED_ARTICLES.read(spark, data_dir)
-    records = export_examples(articles, work_folder(spark, "examples")).records()
+    records = export_examples(articles, side_output(spark, "examples")).records()
     return records.withColumnRenamed("path", "shard_path").select(
         "split", "shard_path", "record_idx", "payload_bytes", "article", "abstract"
     )

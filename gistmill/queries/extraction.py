@@ -6,7 +6,7 @@ from gistmill.operators import articles, sections
 from gistmill.plans.intake import quarantine_rejections
 from gistmill.sources.article_xml import ABSTRACT, PARTS
 from gistmill.sources.tables import ARTICLE_FILES
-from gistmill.storage.workspace import work_folder
+from gistmill.storage.workspace import side_output
 
 _SECTION_KEY = ("path", "part", "section_idx")
 _FIELDS = ("pmc_id", "abstract", "full_text")
@@ -39,7 +39,7 @@ def keep_complete_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the files that the dataset drops, each with its reason."""
     files = article_files(spark, data_dir, "journal")
-    return quarantine_rejections(files, work_folder(spark, "rejections"))
+    return quarantine_rejections(files, side_output(spark, "rejections"))
 
 
 def select_article_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from gistmill.queries import sql
 from gistmill.queries.extraction import article_files
 from gistmill.queries.text import MARKED_SECTIONS_SQL
 from gistmill.sources.tables import ARTICLE_FILES, MANIFEST_LINES, RELEASED_IDS, TOKENIZED_ARTICLES
-from gistmill.storage.workspace import work_folder
+from gistmill.storage.workspace import side_output
 
 SWEEP_THRESHOLDS = (1, 6, 20, 50, 100)
 
@@ -44,7 +44,7 @@ def link_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The released id lists checked for conflicts, for missing articles and against the split."""
     files, id_lines = article_files(spark, data_dir), RELEASED_IDS.read(spark, data_dir)
-    return released.audit_id_lists(files, id_lines, work_folder(spark, "id-audit"))
+    return released.audit_id_lists(files, id_lines, side_output(spark, "id-audit"))
 
 
 def reconcile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from gistmill.plans import shards
 from gistmill.settings import DEFAULTS
 from gistmill.sources.shards import PackedShards
 from gistmill.sources.tables import SHARD_FILES
-from gistmill.storage.workspace import work_folder
+from gistmill.storage.workspace import side_output
 
 N_EPOCHS = 3
 
@@ -32,7 +32,7 @@ def shuffle_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 def reshard_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each split as 16 even shards, and return their records as read back."""
     source = _shards(spark, data_dir, ALL_SHARDS)
-    records = shards.reshard_examples(source, work_folder(spark, "resharded")).records()
+    records = shards.reshard_examples(source, side_output(spark, "resharded")).records()
     shard = shard_number(F.col("path")).alias("shard")
     return records.select("split", shard, "record_idx", "payload_bytes", "article", "abstract")
 
@@ -40,7 +40,7 @@ def reshard_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_from_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vocabulary file from the train shards, and return its entries."""
     source = _shards(spark, data_dir, TRAIN_SHARDS)
-    return shards.vocabulary_from_shards(source, work_folder(spark, "vocabulary"))
+    return shards.vocabulary_from_shards(source, side_output(spark, "vocabulary"))
 
 
 def _shards(spark: SparkSession, data_dir: str, pattern: str) -> PackedShards:

@@ -1,7 +1,5 @@
 """Queries that tokenize text, read tokenized text, or learn how to split it."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,8 @@ from gistmill.operators import abbreviations, articles, marked_text, vocabulary
 from gistmill.operators.dataset import split_dataset, train_rows
 from gistmill.operators.sentence_model import SentenceModel, boundary_candidates
 from gistmill.queries import sql
-from gistmill.settings import DEFAULTS
 from gistmill.sources.tables import DOCUMENTS, MARKED_ARTICLES, TOKENIZED_ARTICLES
-from gistmill.storage.workspace import work_folder
+from gistmill.storage.workspace import side_output
 
 _PROCESSED_COLUMNS = ("row_id", "pmc_id", *vocabulary.PROCESSED_TEXTS)
 
@@ -46,10 +43,9 @@ def learn_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_with_learned_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """`process_articles`, with the corpus's own abbreviations keeping their period as well."""
-    learned = abbreviations.abbreviation_list(learn_abbreviations(spark, data_dir))
     marked = MARKED_ARTICLES.read(spark, data_dir, spread=True)
-    processed = articles.process_articles(marked, replace(DEFAULTS, abbreviations=learned))
-    return processed.select(*_PROCESSED_COLUMNS)
+    learned = abbreviations.learn_abbreviations(marked)
+    return abbreviations.process_with_abbreviations(marked, learned).select(*_PROCESSED_COLUMNS)
 
 
 def learn_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +58,7 @@ def learn_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_with_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """`process_articles`, with a model from the train abstracts deciding where sentences end."""
     marked = MARKED_ARTICLES.read(spark, data_dir, spread=True)
-    return _stored_model(marked).process_articles(marked, "row_id").select(*_PROCESSED_COLUMNS)
+    return _stored_model(marked).process_articles(marked).select(*_PROCESSED_COLUMNS)
 
 
 def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +109,6 @@ FROM described"""
 
 
 def _stored_model(marked: DataFrame) -> SentenceModel:
-    folder = work_folder(marked.sparkSession, "sentence-model")
+    folder = side_output(marked.sparkSession, "sentence-model")
     SentenceModel.fit(boundary_candidates(train_rows(marked), "abstract")).save(folder)
     return SentenceModel.load(marked.sparkSession, folder)

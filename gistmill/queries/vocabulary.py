@@ -12,7 +12,7 @@ from gistmill.queries.extraction import article_files
 from gistmill.sinks.listings import VOCABULARY, with_vocabulary_lines
 from gistmill.sources.listings import read_numbered_lines
 from gistmill.sources.tables import DOCUMENTS, RELEASED_VOCAB, TOKENIZED_ARTICLES
-from gistmill.storage.workspace import work_folder
+from gistmill.storage.workspace import side_output
 
 COVERAGE_CUTS = (100, 1_000, 10_000, 50_000, 200_000)
 N_CORPUS_TOP_TERMS = 100
@@ -43,7 +43,7 @@ QUALIFY term_rank < 200000"""
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vocabulary file of the train split, and return its entries with their lines."""
-    entries = export_vocabulary(_tokenized(spark, data_dir), work_folder(spark, "vocabulary"))
+    entries = export_vocabulary(_tokenized(spark, data_dir), side_output(spark, "vocabulary"))
     return with_vocabulary_lines(entries)
 
 
@@ -56,7 +56,7 @@ FROM (SELECT token, term_count, (row_number() OVER ({sql.FREQUENCY_ORDER}) - 1):
 
 def write_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vocabulary file of the train split, and return its numbered lines as read back."""
-    output = work_folder(spark, "vocabulary")
+    output = side_output(spark, "vocabulary")
     export_vocabulary(_tokenized(spark, data_dir), output)
     return read_numbered_lines(spark, output / VOCABULARY, "vocab_line")
 

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 # Words after which a period does not end a sentence, in lower case and without that period.
 ABBREVIATIONS = ("e.g", "i.e", "al", "vs", "fig", "dr")
 
+# The name of a stored sentence model within its folder.
+SENTENCE_MODEL_TABLE = "sentence_model"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -18,6 +21,8 @@ class Settings:
         seed: decides which articles fall in train, val and test.
         vocabulary_size: tokens kept before the sentence and section markers are taken out.
         n_shards: files that each split is spread over.
+        sentence_model: the folder of a saved `SentenceModel`. If given, it and not `abbreviations`
+            decides where the sentences of training examples end.
     """
 
     min_abstract_children: int = 2
@@ -27,6 +32,7 @@ class Settings:
     seed: int = 45
     vocabulary_size: int = 200_000
     n_shards: int = 1000
+    sentence_model: str | None = None
 
     def __post_init__(self) -> None:
         for name in ("min_body_words", "vocabulary_size", "n_shards"):

@@ -3,18 +3,27 @@
 import json
 from dataclasses import asdict
 
-from gistmill.settings import Settings
-from gistmill.storage.location import Location
+from gistmill.settings import SENTENCE_MODEL_TABLE, Settings
+from gistmill.storage.location import Location, locate
 from gistmill.storage.publishing import is_complete, mark_complete
 
 
+def describe_settings(settings: Settings) -> dict:
+    """The settings as plain values. A sentence model is known by its files, new at each saving."""
+    values = asdict(settings)
+    if folder := values.pop("sentence_model"):
+        values["sentence_model"] = (locate(folder) / SENTENCE_MODEL_TABLE).visible_names()
+    return values
+
+
 def pin_settings(folder: Location, settings: Settings, *free: str) -> None:
     """Record the settings on first use; those named in `free` may change later.
 
     Raises:
         ValueError: if the folder holds work that was done with other settings.
     """
-    pinned = json.dumps({name: v for name, v in asdict(settings).items() if name not in free})
+    values = describe_settings(settings)
+    pinned = json.dumps({name: value for name, value in values.items() if name not in free})
     record = folder / "_settings"
     if not is_complete(record):
         mark_complete(record, pinned)

@@ -18,6 +18,7 @@ from gistmill.storage.location import Location, locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scoped_folders: ContextVar[list[Location]] = ContextVar("scoped_folders")
+_kept_outputs: ContextVar[Location] = ContextVar("kept_outputs")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> Location:
@@ -40,6 +41,21 @@ def work_scope() -> Iterator[None]:
             _remove(folder)
 
 
+def side_output(spark: SparkSession, purpose: str) -> Location:
+    """Where a query publishes what it writes besides its result: by default a work folder."""
+    return _kept_outputs.get(None) or work_folder(spark, purpose)
+
+
+@contextmanager
+def keeping_side_outputs(folder: Location) -> Iterator[None]:
+    """Let the queries within the block publish in this folder, where their files last."""
+    outer = _kept_outputs.set(folder)
+    try:
+        yield
+    finally:
+        _kept_outputs.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a work table and return a scan of it, cutting the lineage."""
     return _written(rows, work_folder(rows.sparkSession, purpose))

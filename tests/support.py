@@ -1,19 +1,31 @@
 """Helpers that the tests share."""
 
 import os
+import re
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.errors import PythonException
 
 from gistmill.storage.location import Location
 from tests import samples
 
+NO_BROADCAST = {
+    "spark.gistmill.broadcastBytes": "0",
+    "spark.gistmill.rowsPerSalt": "50",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Killed(BaseException):
     """Stands in for the end of the process."""
@@ -106,14 +118,44 @@ def configured(spark, settings):
 @contextmanager
 def killed_on_reaching(path):
     """Expect the block to die when it moves something to `path`, and let nothing move after."""
-    move, reached = Location.move_to, []
+    move = Location.move_to
+    with TemporaryDirectory() as signals:
+        reached = Path(signals, "reached")
 
-    def move_while_alive(source, target):
-        if reached or target.path == str(path):
-            reached.append(target)
-            raise Killed
-        move(source, target)
+        def move_while_alive(source, target):
+            if reached.exists() or target.path == str(path):
+                reached.touch()
+                raise Killed
+            move(source, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(Location, "move_to", move_while_alive)
-        yield
+        with pytest.MonkeyPatch.context() as patch, pytest.raises((Killed, PythonException)):
+            patch.setattr(Location, "move_to", move_while_alive)
+            yield
+        assert reached.exists()
+
+
+def unmounted(folder):
+    """A local folder as it looks on storage that the operating system cannot open itself."""
+    filesystem = SubTreeFileSystem(str(folder.parent), LocalFileSystem())
+    return Location(f"other://{folder.name}", folder.name, filesystem)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """Counts events in any process, by leaving a file for each."""
+
+    folder: Path
+
+    def add(self, event):
+        self.folder.mkdir(exist_ok=True)
+        (self.folder / uuid.uuid4().hex).write_text(str(event))
+
+    def counts(self):
+        return Counter(file.read_text() for file in self.folder.glob("*"))
+
+
+def shuffled_columns(rows, capsys):
+    """The names of the columns that pass through any shuffle of a DataFrame's plan."""
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))

@@ -2,17 +2,20 @@
 
 import random
 import re
+from itertools import islice, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from gistmill.operators.abbreviations import abbreviation_list, learn_abbreviations
+from gistmill.operators import word_tables
+from gistmill.operators.abbreviations import learn_abbreviations
 from gistmill.operators.dataset import train_rows
 from gistmill.operators.sentence_model import SentenceModel, boundary_candidates
 from gistmill.queries import text as queries
 from gistmill.sources.tables import MARKED_ARTICLES
 from tests import brute_force as plain
-from tests.support import assert_rows
+from tests.samples import write_tables
+from tests.support import assert_rows, shuffled_columns
 
 
 def words_and_markers(text):
@@ -69,22 +72,59 @@ def test_the_model_decides_which_periods_become_tokens(spark):
     rows = [(1, labeled, "Ask Prof. Wu et al. They took approx. 3 mg. Done")]
     articles = spark.createDataFrame(rows, "n int, abstract string, full_text string")
     model = SentenceModel.fit(boundary_candidates(articles, "abstract"))
-    tokenized = model.process_articles(articles, "n").first().processed_full_text
+    tokenized = model.process_articles(articles).first().processed_full_text
     assert tokenized == "ask prof. wu et al . they took approx. 3 mg . done"
 
 
+def tokenized(text, ends):
+    """Tokenize the text as it is spaced, with sentences ending at the words of these numbers."""
+    runs, ending_runs, n_words = [], set(), 0
+    for run in text.split():
+        runs.append("")
+        for piece in filter(None, re.split("(</?(?:sec|s|t)>)", run)):
+            if len(runs) - 1 in ending_runs:
+                runs.append("")
+            runs[-1] += piece
+            if piece not in plain.MARKERS:
+                ending_runs |= {len(runs) - 1} if n_words in ends else set()
+                n_words += 1
+    return plain.process(" ".join(runs), ends=ending_runs)
+
+
+def test_the_model_changes_nothing_but_periods(spark, generated):
+    def without_periods(query):
+        rows = query(spark, str(generated.folder.parent / "sf0.1")).collect()
+        # Taking a period off can bare an ending, which then becomes a token too.
+        spacing = re.compile(r" ?\. ?| (?=n't|')|(?<=can) (?=not)")
+        return {row.row_id: [spacing.sub("", text or "") for text in row[2:]] for row in rows}
+
+    by_model = without_periods(queries.tokenize_with_sentence_model)
+    by_rule = without_periods(queries.process_articles)
+    assert [row_id for row_id in by_rule if by_model[row_id] != by_rule[row_id]] == []
+
+
+def test_a_small_model_moves_no_text_and_a_large_one_decides_alike(
+    spark, generated, tmp_path, monkeypatch, capsys
+):
+    marked = MARKED_ARTICLES.read(spark, generated.folder)
+    SentenceModel.fit(boundary_candidates(marked, "abstract")).save(tmp_path)
+    model = SentenceModel.load(spark, tmp_path)
+    in_row = model.process_articles(marked)
+    assert not shuffled_columns(in_row, capsys) & {"abstract", "full_text"}
+    monkeypatch.setattr(word_tables, "MAX_SHARED_ENTRIES", 0)
+    assert_rows(model.process_articles(marked), in_row.collect())
+
+
 def test_tokenize_with_sentence_model(spark, tables):
     marked = MARKED_ARTICLES.read(spark, tables.folder)
     model = SentenceModel.fit(boundary_candidates(train_rows(marked), "abstract"))
     expected = {row["row_id"]: [row["pmc_id"]] for row in tables.rows("marked_articles")}
     for name in ("abstract", "full_text"):
         predicted = model.predict(boundary_candidates(marked, name, "row_id")).collect()
-        is_end = {(row.row_id, row.word_idx): row.predicted_end for row in predicted}
+        places = [(row.row_id, row.word_idx) for row in predicted if row.predicted_end]
         for row in tables.rows("marked_articles"):
-            items = words_and_markers(row[name])
-            places = [n for n, item in enumerate(items) if item not in plain.MARKERS]
-            ends = {n for index, n in enumerate(places) if is_end.get((row["row_id"], index))}
-            expected[row["row_id"]].append(plain.process(row[name] and " ".join(items), ends=ends))
+            ends = {index for row_id, index in places if row_id == row["row_id"]}
+            expected[row["row_id"]].append(row[name] and tokenized(row[name], ends))
     result = tables.run(spark, queries.tokenize_with_sentence_model)
     assert_rows(result, [(row_id, *values) for row_id, values in expected.items()])
 
@@ -110,8 +150,22 @@ def test_planted_abbreviations_are_found_at_any_corpus_size(spark, n_sentences):
     assert_rows(learned.select("abbreviation"), [("approx",), ("i.v",), ("prof",)])
 
 
+def known_abbreviations(spark, tables):
+    learned = tables.run(spark, queries.learn_abbreviations).collect()
+    return {*plain.ABBREVIATIONS, *(row.abbreviation for row in learned)}
+
+
+def test_thousands_of_abbreviations_all_keep_their_period(spark, tmp_path):
+    planted = ["".join(letters) for letters in islice(product("bcdfghjklmnpq", repeat=3), 2000)]
+    bodies = [f"the dose of it was {word}. five and so it went on and on ." for word in planted]
+    rows = [{"row_id": n, "full_text": f"{body[:-2]}. " * 9} for n, body in enumerate(bodies)]
+    write_tables(tmp_path, {"marked_articles": rows})
+    result = queries.tokenize_with_learned_abbreviations(spark, str(tmp_path))
+    assert_rows(result.select("processed_full_text"), [(" ".join([b] * 9),) for b in bodies])
+
+
 def test_abbreviations_learned_from_bodies_improve_the_splitting_of_abstracts(spark, generated):
-    learned = abbreviation_list(generated.run(spark, queries.learn_abbreviations))
+    learned = known_abbreviations(spark, generated)
     labeled = [c for row in generated.rows("marked_articles") for c in candidates(row["abstract"])]
 
     def errors(abbreviations):
@@ -121,7 +175,7 @@ def test_abbreviations_learned_from_bodies_improve_the_splitting_of_abstracts(sp
 
 
 def test_tokenize_with_learned_abbreviations(spark, tables):
-    learned = abbreviation_list(tables.run(spark, queries.learn_abbreviations))
+    learned = known_abbreviations(spark, tables)
     texts = ("abstract", "full_text")
     expected = [
         (row["row_id"], row["pmc_id"], *(plain.process(row[name], learned) for name in texts))
