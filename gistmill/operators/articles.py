@@ -1,7 +1,7 @@
 """From article XML to marked and tokenized text, one row per file. Nothing here shuffles.
 
-Every operator takes the XML in a binary or string column, `content` unless told otherwise, and
-keeps the input's other columns.
+Every operator takes the XML in a binary or string column, `content` unless told otherwise, or reads
+it from a folder by each row's `path`. It keeps the input's other columns.
 """
 
 from functools import cache
@@ -15,7 +15,7 @@ from gistmill.functions.identifiers import archive_id
 from gistmill.functions.paths import file_name, is_article_path
 from gistmill.functions.tokenizer import tokenize_marked
 from gistmill.settings import DEFAULTS, Settings
-from gistmill.sources.article_xml import ABSTRACT, BODY, parse_articles
+from gistmill.sources.article_xml import ABSTRACT, BODY, XmlSource, parse_articles
 
 OUTLINE_COLUMNS = ("parse_error", "ids", "abstract_sections", "body_sections")
 
@@ -31,7 +31,7 @@ def with_file_name(files: DataFrame) -> DataFrame:
 
 
 def assess_articles(
-    files: DataFrame, settings: Settings = DEFAULTS, xml: str = "content"
+    files: DataFrame, settings: Settings = DEFAULTS, xml: XmlSource = "content"
 ) -> DataFrame:
     """The outline from `parse_articles`, with `pmc_id` and `reject_reason`.
 
@@ -46,7 +46,7 @@ def assess_articles(
 def extract_articles(
     files: DataFrame,
     settings: Settings = DEFAULTS,
-    xml: str = "content",
+    xml: XmlSource = "content",
     rejected_texts: bool = True,
 ) -> DataFrame:
     """Give every file its `pmc_id`, marked `abstract` and marked `full_text`.
@@ -74,14 +74,14 @@ def rejected_articles(extracted: DataFrame) -> DataFrame:
     return rejected.drop("parsed", "pmc_id", "abstract", "full_text")
 
 
-def select_article_id(files: DataFrame, xml: str = "content") -> DataFrame:
+def select_article_id(files: DataFrame, xml: XmlSource = "content") -> DataFrame:
     """Each file's `pmc_id`, and `n_ids`, the number of its identifiers of any type."""
     columns = {"pmc_id": _pmc_id(), "n_ids": size_or_zero(F.col("ids"))}
     return parse_articles(files, xml, parts=()).withColumns(columns).drop(*OUTLINE_COLUMNS)
 
 
 def keep_structured_abstracts(
-    files: DataFrame, settings: Settings = DEFAULTS, xml: str = "content"
+    files: DataFrame, settings: Settings = DEFAULTS, xml: XmlSource = "content"
 ) -> DataFrame:
     """The files whose first abstract is divided into sections, with its `n_children`."""
     structured = parse_articles(files, xml, [ABSTRACT]).where(_is_structured(settings))
@@ -89,7 +89,7 @@ def keep_structured_abstracts(
 
 
 def assemble_abstract(
-    files: DataFrame, settings: Settings = DEFAULTS, xml: str = "content"
+    files: DataFrame, settings: Settings = DEFAULTS, xml: XmlSource = "content"
 ) -> DataFrame:
     """Each file's marked `abstract` with its `n_sections` and `n_sentences`; null and 0 if none."""
     kept = F.col("abstract_sections")
@@ -104,7 +104,7 @@ def assemble_abstract(
 
 
 def assemble_body(
-    files: DataFrame, settings: Settings = DEFAULTS, xml: str = "content"
+    files: DataFrame, settings: Settings = DEFAULTS, xml: XmlSource = "content"
 ) -> DataFrame:
     """Each file's marked `full_text` with its `n_sections`; null and 0 if none."""
     body = F.col("body_sections")

@@ -8,8 +8,8 @@ from gistmill.plans.dataset import QUARANTINE, Dataset
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.sinks.listings import write_file_list
 from gistmill.sinks.tables import write_routed
-from gistmill.sources.tree import find_files, read_files, task_count
-from gistmill.storage.location import Address
+from gistmill.sources.tree import find_files, task_count
+from gistmill.storage.location import Address, locate
 from gistmill.storage.publishing import publishing
 
 ARTICLES = "articles"
@@ -37,8 +37,8 @@ def scan_manifest(
     spark = manifest.sparkSession
     n_tasks = task_count(spark, manifest.count() * TYPICAL_ARTICLE_BYTES)
     lines = manifest.select("line_no", "path").repartition(n_tasks, "line_no")
-    files = with_file_name(read_files(lines, root))
-    extracted = extract_articles(files, settings, rejected_texts=False).drop("parsed")
+    files = with_file_name(lines)
+    extracted = extract_articles(files, settings, locate(root), rejected_texts=False).drop("parsed")
     with publishing(output) as stage:
         route = F.when(F.col("reject_reason").isNull(), ARTICLES).otherwise(QUARANTINE)
         write_routed(extracted, route, {name: stage / name for name in (ARTICLES, QUARANTINE)})

@@ -10,8 +10,10 @@ harmless, while using an entity that the file does not itself define is a parse
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import partial
 from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
@@ -19,6 +21,8 @@ from xml.parsers import expat
 from pyspark.sql import DataFrame
 
 from gistmill.sources.batches import flat_map
+from gistmill.sources.tree import read_file, read_threads
+from gistmill.storage.location import Location
 
 # The XML names that have a meaning.
 ID_TAG, ID_TYPE_ATTRIBUTE = "article-id", "pub-id-type"
@@ -36,13 +40,21 @@ _STANDARD_ENTITIES = ("amp", "lt", "gt", "quot", "apos")
 _CUSTOM_ENTITY = re.compile(f"&(?!#|(?:{'|'.join(_STANDARD_ENTITIES)});)".encode())
 
 _MAX_CACHED_NAMES = 10_000
+_BLOCK_BYTES = 1 << 20
+
+# Where the XML is: in the column of this name, or in the file at each row's `path` in this folder.
+XmlSource = str | Location
+
+_Landmarks = dict[str, list[Element]]
 
 
 def parse_articles(
-    files: DataFrame, xml: str = "content", parts: Collection[str] = PARTS
+    files: DataFrame, xml: XmlSource = "content", parts: Collection[str] = PARTS
 ) -> DataFrame:
     """Replace the binary or string column `xml` by the article's outline.
 
+    If `xml` is a folder, each file is parsed as it is read, so its bytes never enter a column.
+
     The new columns are:
 
     - `parse_error`: why the XML could not be read, else null. With an error the others are null.
@@ -57,17 +69,20 @@ def parse_articles(
 
     All other columns pass through Python, so select the ones you need first.
     """
-    parts = tuple(parts)
+    parts, in_files = tuple(parts), isinstance(xml, Location)
+    parse = partial(_parse_file, xml) if in_files else _parse_value
 
-    def outline(content: bytes | str | None) -> list[tuple]:
+    def outline(source: bytes | str | None) -> list[tuple]:
         try:
-            found = _landmarks(content)
+            found = parse(source)
         except _PARSE_ERRORS as error:
             return [(str(error), None, *(None for _ in parts))]
         sections = [_sections(found[part][0]) if found[part] else None for part in parts]
         return [(None, list(map(_typed_id, found[ID_TAG])), *sections)]
 
     columns = ["parse_error string", f"ids {_IDS}", *(f"{p}_sections {_SECTIONS}" for p in parts)]
+    if in_files:
+        return flat_map(files, outline, ["path"], ", ".join(columns), threads=read_threads(xml))
     return flat_map(files, outline, [xml], ", ".join(columns), drop=[xml])
 
 
@@ -80,7 +95,7 @@ def text_by_tag(files: DataFrame, xml: str = "content") -> DataFrame:
 
     def texts(content: bytes | str | None) -> list[tuple]:
         try:
-            found = _landmarks(content)
+            found = _parse_value(content)
         except _PARSE_ERRORS:
             return []
         present = [part for part in PARTS if found[part]]
@@ -103,14 +118,32 @@ class _LocalNames(dict):
 _NAMES = _LocalNames()
 
 
-def _landmarks(content: bytes | str | None) -> dict[str, list[Element]]:
-    """Parse a file and find the ids, abstracts and bodies below its root, in document order."""
+def _parse_value(content: bytes | str | None) -> _Landmarks:
     if content is None:
         raise ValueError("the file could not be read")
+    return _landmarks(lambda: [content])
+
+
+def _parse_file(folder: Location, path: str | None) -> _Landmarks:
+    def blocks(stream: BinaryIO) -> Iterator[bytes]:
+        stream.seek(0)
+        return iter(partial(stream.read, _BLOCK_BYTES), b"")
+
+    found = read_file(folder, path, lambda stream: _landmarks(partial(blocks, stream)))
+    return found or _parse_value(None)
+
+
+def _landmarks(blocks: Callable[[], Iterable[bytes | str]]) -> _Landmarks:
+    """Parse a file and find the ids, abstracts and bodies below its root, in document order."""
     builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
-    root = ElementTree.fromstring(content, ElementTree.XMLParser(target=builder))
-    if _CUSTOM_ENTITY.search(content.encode() if isinstance(content, str) else content):
-        _check_attribute_entities(content)
+    parser, may_have_entities = ElementTree.XMLParser(target=builder), False
+    for block in blocks():
+        parser.feed(block)
+        if _CUSTOM_ENTITY.search(block.encode() if isinstance(block, str) else block):
+            may_have_entities = True
+    root = parser.close()
+    if may_have_entities:
+        _check_attribute_entities(blocks())
     found = {name: [] for name in (ID_TAG, *PARTS)}
     for node in islice(root.iter(), 1, None):
         if (name := _NAMES[node.tag]) in found:
@@ -118,7 +151,7 @@ def _landmarks(content: bytes | str | None) -> dict[str, list[Element]]:
     return found
 
 
-def _check_attribute_entities(content: bytes | str) -> None:
+def _check_attribute_entities(blocks: Iterable[bytes | str]) -> None:
     """Refuse an undefined entity in an attribute, which the parser skips if a DTD is named."""
     defined, markup = set(_STANDARD_ENTITIES), []
     parser = expat.ParserCreate()
@@ -126,7 +159,9 @@ def _check_attribute_entities(content: bytes | str) -> None:
     parser.DefaultHandlerExpand, parser.EndDoctypeDeclHandler = markup.append, markup.clear
     parser.CommentHandler = parser.ProcessingInstructionHandler = lambda *_: None
     parser.CharacterDataHandler = lambda _: None
-    parser.Parse(content, True)
+    for block in blocks:
+        parser.Parse(block)
+    parser.Parse(b"", True)
     if undefined := set(re.findall("&([^#;]+);", "".join(markup))) - defined:
         raise ValueError(f"undefined entity &{min(undefined)}; in an attribute")
 

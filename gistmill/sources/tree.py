@@ -2,18 +2,24 @@
 
 Spark's file sources hold the whole listing in one process, and skip empty files and names that
 start with a dot or an underscore. Here the listing is a table, and nothing is skipped.
+
+A table cannot hold a name that is not UTF-8. In a listed path, each such byte is therefore written
+as a null character, which no name can have, and two hexadecimal digits.
 """
 
 from __future__ import annotations
 
+import errno
 import math
 import os
 import re
+import time
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
+from typing import BinaryIO, TypeVar
 
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +36,10 @@ ENTRIES_PER_SEARCH = 50_000
 FOLDER_COST = 10
 FOLDERS_PER_TASK = 2_000
 
+# A mount gives names quickly but takes a request for each file's size. The search measures this many
+# files of a folder itself, and all tasks share the others.
+MEASURED_PER_FOLDER = 1_000
+
 # Reading is planned in tasks of this many bytes, where opening a file costs as much as reading
 # OPEN_COST_BYTES.
 BYTES_PER_TASK = 512 << 20
@@ -38,8 +48,14 @@ OPEN_COST_BYTES = 16 << 10
 # Requests that a task keeps in flight to hide the latency of remote storage.
 REMOTE_READ_THREADS = 16
 
-# Spark and Arrow cannot hold 2 GiB in one value or batch.
-MAX_FILE_BYTES = 2_000_000_000
+# The waits before reading a file again after a fault that may pass. Then the task fails.
+RETRY_SECONDS = (0.1, 1.0)
+
+# The faults that lie with the path, so that trying again is of no use.
+_LASTING_FAULTS = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
+_LASTING_ERRNOS = (errno.ENAMETOOLONG, errno.ELOOP)
+
+T = TypeVar("T")
 
 
 @dataclass(frozen=True)
@@ -68,6 +84,13 @@ class FileListing:
         """The number of tasks over which to spread reading these files."""
         return task_count(self.files.sparkSession, self.n_bytes + self.n_files * OPEN_COST_BYTES)
 
+    def share(self, number: int, n_shares: int) -> FileListing:
+        """One of about equal shares of the files, by a hash of their paths."""
+        if n_shares == 1:
+            return self
+        in_share = F.pmod(F.xxhash64("path"), F.lit(n_shares)) == number
+        return FileListing.of(self.root, self.files.where(in_share))
+
     def spread(self) -> DataFrame:
         """`files` dealt out to tasks in turn, however unevenly the folders are filled."""
         return self.files.repartition(max(1, min(self.n_tasks, self.n_files)))
@@ -122,8 +145,12 @@ def find_files(
     passes = []
     while True:
         found = materialize(flat_map(folders, search, ["path"], schema), "listing")
-        passes.append(found.where(is_file).drop("is_folder"))
-        n_folders, *totals = found.agg(F.count_if("is_folder"), *_totals(is_file)).first()
+        files, unmeasured = found.where(is_file).drop("is_folder"), F.isnull("n_bytes")
+        counts = F.count_if("is_folder"), F.count_if(unmeasured)
+        n_folders, n_unmeasured, *totals = found.agg(*counts, *_totals(is_file)).first()
+        passes.append(files.where(~unmeasured))
+        if n_unmeasured:
+            passes.append(_measure(files.where(unmeasured), n_unmeasured, root))
         if not n_folders:
             break
         n_tasks = max(spark.sparkContext.defaultParallelism, n_folders // FOLDERS_PER_TASK)
@@ -136,22 +163,52 @@ def find_files(
 def read_files(paths: DataFrame, root: Address) -> DataFrame:
     """Add the `content` of the file that each row's `path` names below `root`.
 
-    Content is null where the file is missing or cannot be read. Paths must be spelled as a listing
-    spells them: one that is absolute or has an empty, `.` or `..` step names nothing, so a list
-    from elsewhere cannot reach outside the tree.
+    It is null where `read_file` finds nothing to read. A file of 2 GiB, which no value can hold,
+    fails the job; `parse_articles` reads files of any size.
     """
     root = locate(root)
 
     def read(path: str | None) -> list[tuple]:
-        if path and "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/")):
-            with suppress(OSError), (root / path).open() as file:
-                if file.size() <= MAX_FILE_BYTES:
-                    return [(file.read(),)]
-            _require_folder(root)
-        return [(None,)]
+        return [(read_file(root, path, lambda stream: stream.read()),)]
+
+    return flat_map(paths, read, ["path"], "content binary", threads=read_threads(root))
+
+
+def read_file(root: Location, path: str | None, consume: Callable[[BinaryIO], T]) -> T | None:
+    """What `consume` makes of the open file; None if the path is missing, a folder or forbidden.
+
+    Any other fault, such as a timeout, is retried and then raised, so that an outage never passes
+    for a lack of files. Paths must be spelled as a listing spells them: one that is absolute or has
+    an empty, `.` or `..` step names nothing, so a list from elsewhere cannot reach outside the tree.
+    """
+    if not path or b"\0" in _unescape(path) or not {"", ".", ".."}.isdisjoint(path.split("/")):
+        return None
+    waits = iter(RETRY_SECONDS)
+    while True:
+        try:
+            with open_listed(root, path) as stream:
+                return consume(stream)
+        except OSError as error:
+            if is_lasting(error) or (root / path).is_folder():
+                _require_folder(root)
+                return None
+            if (wait := next(waits, None)) is None:
+                raise
+            time.sleep(wait)
+
+
+def open_listed(root: Location, path: str) -> BinaryIO:
+    """Open the file at a listed path, without a buffer."""
+    file = root / path
+    return open(_unescape(file.path), "rb", buffering=0) if root.is_mounted else file.open()
 
-    threads = 1 if root.is_mounted else REMOTE_READ_THREADS
-    return flat_map(paths, read, ["path"], "content binary", threads=threads)
+
+def is_lasting(error: OSError) -> bool:
+    return isinstance(error, _LASTING_FAULTS) or error.errno in _LASTING_ERRNOS
+
+
+def read_threads(root: Location) -> int:
+    return 1 if root.is_mounted else REMOTE_READ_THREADS
 
 
 def task_count(spark: SparkSession, n_bytes: int) -> int:
@@ -190,17 +247,39 @@ def _entries(root: Location, folder: str, wanted: re.Pattern) -> Iterator[tuple]
 
 def _mounted_entries(folder: str, prefix: str, wanted: re.Pattern) -> Iterator[tuple]:
     """Stream a folder of any size from a mounted file system."""
-    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder.encode()) as entries:
-        for entry in entries:
-            # A table cannot hold a name that is not UTF-8. Such an entry, even a folder, is listed
-            # as a file under an escaped name, so that it is reported as unreadable.
-            name = entry.name.decode(errors="backslashreplace")
-            path = prefix + name
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(_unescape(folder)) as entries:
+        for number, entry in enumerate(entries):
+            path = prefix + _escape(entry.name)
             if entry.is_dir(follow_symlinks=False):
-                yield path, name.encode() == entry.name, 0, 0
-            elif wanted.fullmatch(path):
-                try:
-                    if not entry.is_dir():
-                        yield path, False, entry.stat().st_size, entry.stat().st_mtime_ns
-                except OSError:
-                    yield path, False, 0, 0
+                yield path, True, 0, 0
+            elif wanted.fullmatch(path) and not (entry.is_symlink() and os.path.isdir(entry.path)):
+                is_early = number < MEASURED_PER_FOLDER
+                yield path, False, *(_size_and_time(entry.path) if is_early else (None, None))
+
+
+def _measure(files: DataFrame, n_files: int, root: Location) -> DataFrame:
+    def measure(path: str) -> list[tuple]:
+        return [_size_and_time(_unescape((root / path).path))]
+
+    dealt = files.repartition(task_count(files.sparkSession, n_files * OPEN_COST_BYTES))
+    measured = flat_map(dealt, measure, ["path"], "n_bytes bigint, modified_ns bigint")
+    return materialize(measured, "listing")
+
+
+def _size_and_time(file: bytes) -> tuple[int, int]:
+    try:
+        status = os.stat(file)
+    except OSError as error:
+        if is_lasting(error):
+            return 0, 0
+        raise
+    return status.st_size, status.st_mtime_ns
+
+
+def _escape(name: bytes) -> str:
+    text = name.decode(errors="surrogateescape")
+    return re.sub("[\udc80-\udcff]", lambda stray: f"\0{ord(stray[0]) & 0xFF:x}", text)
+
+
+def _unescape(path: str) -> bytes:
+    return re.sub(b"\0([89a-f][0-9a-f])", lambda stray: bytes([int(stray[1], 16)]), path.encode())

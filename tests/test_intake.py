@@ -4,18 +4,19 @@ import os
 import re
 
 import pytest
-from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from gistmill.functions.paths import matches_pattern, pattern_folder, pattern_regex
+from gistmill.operators.articles import extract_articles
 from gistmill.plans import intake
+from gistmill.sources import article_xml, tree
 from gistmill.sources.tables import MANIFEST_LINES
 from gistmill.sources.tree import find_files
-from gistmill.storage.location import Location
 from tests.expected import manifest_articles
 from tests.samples import ODD_ARTICLES, ODD_TABLES
-from tests.support import assert_rows, lines_of, write_tree
+from tests.support import Tally, assert_rows, lines_of, unmounted, write_tree
 
 ODD_PATHS = [(path,) for path in ODD_ARTICLES if path.endswith(".nxml")]
 
@@ -51,8 +52,7 @@ def test_a_search_in_many_passes_finds_the_same_files(spark, tmp_path):
 
 
 def test_file_systems_other_than_a_mount(spark, tmp_path):
-    write_tree(tmp_path / "tree", ODD_TABLES["article_files"])
-    root = Location("other://tree", "tree", SubTreeFileSystem(str(tmp_path), LocalFileSystem()))
+    root = unmounted(write_tree(tmp_path / "tree", ODD_TABLES["article_files"]))
     expected = find_files(spark, tmp_path / "tree").read().collect()
     assert_rows(find_files(spark, root).read(), expected)
 
@@ -63,10 +63,42 @@ def test_links_and_undecodable_names_do_not_stop_the_search(spark, tmp_path):
     (tmp_path / "broken.nxml").symlink_to(tmp_path / "nowhere")
     (tmp_path / "loop.nxml").symlink_to(tmp_path)
     (tmp_path / os.fsdecode(b"\xff.nxml")).write_bytes(b"<a/>")
-    (tmp_path / os.fsdecode(b"\xfe")).mkdir()
-    expected = {"real.nxml": b"<a/>", "link.nxml": b"<a/>"}
-    expected |= dict.fromkeys(["broken.nxml", r"\xff.nxml", r"\xfe"])
-    assert_rows(find_files(spark, tmp_path).read(), expected.items())
+    (tmp_path / os.fsdecode(b"caf\xe9/deep")).mkdir(parents=True)
+    (tmp_path / os.fsdecode(b"caf\xe9/deep/a.nxml")).write_bytes(b"<b/>")
+    (tmp_path / r"\xff.nxml").write_bytes(b"<c/>")
+    expected = dict.fromkeys(["real.nxml", "link.nxml", "\0ff.nxml"], b"<a/>")
+    expected |= {"caf\0e9/deep/a.nxml": b"<b/>", r"\xff.nxml": b"<c/>", "broken.nxml": None}
+    for budget in (1, 1000):
+        assert_rows(find_files(spark, tmp_path, entries_per_search=budget).read(), expected.items())
+
+
+def test_many_tasks_measure_the_files_of_one_folder(spark, tmp_path, monkeypatch):
+    files = [{"path": f"flat/{n}.nxml", "content": b"x" * n} for n in range(60)]
+    root, tasks = write_tree(tmp_path / "in", files), Tally(tmp_path / "tasks")
+    at_once, measure = find_files(spark, root), tree._size_and_time
+
+    def measure_and_tell(file):
+        tasks.add(TaskContext.get().taskAttemptId())
+        return measure(file)
+
+    monkeypatch.setattr(tree, "MEASURED_PER_FOLDER", 6)
+    monkeypatch.setattr(tree, "_size_and_time", measure_and_tell)
+    spread = find_files(spark, root)
+    assert sorted(tasks.counts().values()) == [6, 18, 18, 18]
+    assert (spread.n_bytes, spread.fingerprint) == (at_once.n_bytes, at_once.fingerprint)
+
+
+def test_files_are_parsed_block_by_block_in_the_step_that_reads_them(
+    spark, tmp_path, monkeypatch, capsys
+):
+    listing = find_files(spark, write_tree(tmp_path, ODD_TABLES["article_files"]))
+    expected = extract_articles(listing.read()).drop("detail").collect()
+    monkeypatch.setattr(article_xml, "_BLOCK_BYTES", 7)
+    for root in (listing.root, unmounted(tmp_path)):
+        extracted = extract_articles(listing.spread().select("path"), xml=root)
+        assert_rows(extracted.drop("detail"), expected)
+    extracted.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
 
 
 def test_a_missing_root_is_an_error_but_no_match_is_not(spark, tmp_path):
