@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -61,6 +60,11 @@ class Location:
         """Whether the operating system can open `path` itself."""
         return isinstance(self.filesystem, LocalFileSystem)
 
+    @property
+    def renames_folders(self) -> bool:
+        """False on object stores, where a folder is only the common prefix of some names."""
+        return self.filesystem.type_name not in _STORES_WITHOUT_FOLDER_RENAME
+
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.path).type != FileType.NotFound
 
@@ -99,24 +103,9 @@ class Location:
             stream.write(content)
 
     def move_to(self, target: Location) -> None:
-        """Rename within one file system.
-
-        Object stores cannot rename a folder, so there its files move one by one, the success
-        markers last: a folder that has its marker is always whole.
-        """
+        """Rename a file, or a folder where the store `renames_folders`, within one file system."""
         target.parent.make_folder()
-        if self.filesystem.type_name in _STORES_WITHOUT_FOLDER_RENAME and self.is_folder():
-            self._move_files_to(target)
-        else:
-            self.filesystem.move(self.path, target.path)
-
-    def _move_files_to(self, target: Location) -> None:
-        entries = self.filesystem.get_file_info(FileSelector(self.path, recursive=True))
-        files = [entry.path.removeprefix(f"{self.path}/") for entry in entries if entry.is_file]
-        markers = [path for path in files if path.endswith(SUCCESS_MARKER)]
-        with ThreadPoolExecutor(32) as pool:
-            for paths in (set(files).difference(markers), markers):
-                list(pool.map(lambda path: (self / path).move_to(target / path), paths))
+        self.filesystem.move(self.path, target.path)
 
 
 Address = str | os.PathLike | Location

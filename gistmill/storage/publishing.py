@@ -10,7 +10,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from gistmill.sources.batches import flat_map
+from gistmill.sources.tree import find_files, read_threads
 from gistmill.storage.location import SUCCESS_MARKER, Address, Location, locate
+from gistmill.storage.workspace import work_scope
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +64,11 @@ def publish(stage: Location, output: Location) -> None:
     moves += [(stage / SUCCESS_MARKER, stage / _UNDER_WAY), *arrivals]
     for n_begun, (source, target) in enumerate(moves, 1):
         try:
-            source.move_to(target)
+            _move(source, target)
         except BaseException:
             for origin, moved in reversed(moves[:n_begun]):
                 if moved.exists():
-                    moved.move_to(origin)
+                    _move(moved, origin)
             raise
     if replaced:
         log.info("Kept the earlier %s in %s", ", ".join(entry.name for entry in replaced), shelf)
@@ -73,7 +79,7 @@ def finish_publishing(output: Location) -> None:
     for stage in (output / name for name in output.names() if name.startswith("_")):
         if (stage / _UNDER_WAY).exists():
             for source, target in _arrivals(stage, output):
-                source.move_to(target)
+                _move(source, target)
 
 
 def commit_folder(staged: Location, target: Location) -> None:
@@ -81,10 +87,10 @@ def commit_folder(staged: Location, target: Location) -> None:
     if is_complete(target):
         return
     if target.exists():
-        target.move_to(_new_shelf(target.parent) / target.name)
+        _move(target, _new_shelf(target.parent) / target.name)
     if not is_complete(staged):
         mark_complete(staged)
-    staged.move_to(target)
+    _move(staged, target)
 
 
 def mark_complete(folder: Location, note: str = "") -> None:
@@ -101,6 +107,33 @@ def is_complete(folder: Location, note: str | None = None) -> bool:
     return marker.exists() and (note is None or marker.read_bytes() == note.encode())
 
 
+def _move(source: Location, target: Location) -> None:
+    """Rename a file or folder.
+
+    Object stores cannot rename a folder. There the executors list its files and move them one by
+    one, the success markers last: a folder that has its marker is always whole.
+    """
+    if source.renames_folders or not source.is_folder():
+        source.move_to(target)
+        return
+
+    def move_file(path: str) -> list[tuple]:
+        try:
+            (source / path).move_to(target / path)
+        except OSError:
+            was_moved_before = not (source / path).exists() and (target / path).exists()
+            if not was_moved_before:
+                raise
+        return []
+
+    is_marker = F.col("path").endswith(SUCCESS_MARKER)
+    with work_scope():
+        files = find_files(SparkSession.active(), source, "**/*").spread().select("path")
+        for wave in (files.where(~is_marker), files.where(is_marker)):
+            moves = flat_map(wave, move_file, ["path"], "moved int", threads=read_threads(source))
+            moves.write.save(format="noop", mode="append")
+
+
 def _arrivals(stage: Location, output: Location) -> list[tuple[Location, Location]]:
     entries = [(stage / name, output / name) for name in stage.visible_names()]
     return [*entries, (stage / _UNDER_WAY, output / SUCCESS_MARKER)]

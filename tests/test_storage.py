@@ -4,13 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyarrow.fs import LocalFileSystem
+from pyspark.errors import PythonException
 
 from gistmill.storage import location as locations
 from gistmill.storage import segments
 from gistmill.storage.location import Location, locate
 from gistmill.storage.publishing import finish_publishing, mark_complete, publish, publishing
 from gistmill.storage.segments import RunningTotals, SegmentedTable
-from gistmill.storage.workspace import materialize, work_folder
+from gistmill.storage.workspace import materialize, materialize_result, work_folder
 from tests.support import assert_rows, killed_on_reaching, visible_files, write_tree
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -82,7 +83,7 @@ def test_a_failure_while_publishing_is_undone(tmp_path, monkeypatch, any_store):
         move(source, target)
 
     monkeypatch.setattr(Location, "move_to", refuse_one)
-    with pytest.raises(OSError, match="made up"):
+    with pytest.raises((OSError, PythonException), match="made up"):
         publish_files(tmp_path, dict.fromkeys(["a", "b/2", "b/3", "b/4"], b"new"))
     assert contents(tmp_path) == old
     assert (tmp_path / "_SUCCESS").exists()
@@ -101,6 +102,21 @@ def test_a_publication_that_was_killed_can_be_finished(tmp_path, any_store):
     assert (tmp_path / "_SUCCESS").exists()
 
 
+def test_executors_move_the_files_on_an_object_store(tmp_path, monkeypatch):
+    monkeypatch.setattr(locations, "_STORES_WITHOUT_FOLDER_RENAME", ("local",))
+    move, moved_here = Location.move_to, []
+
+    def move_and_note(source, target):
+        moved_here.append(target.name)
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_and_note)
+    files = {f"shards/{n % 3}/{n}": b"new" for n in range(200)}
+    publish_files(tmp_path, files)
+    assert contents(tmp_path) == files
+    assert moved_here == ["_SUCCESS", "_PUBLISHING", "_SUCCESS"]
+
+
 def test_a_version_is_written_once_and_half_moved_ones_are_ignored(spark, tmp_path, any_store):
     table = SegmentedTable(spark, locate(tmp_path), "id bigint")
     assert (table.version(), table.read().count()) == (-1, 0)
@@ -135,6 +151,14 @@ def test_work_tables_go_to_the_checkpoint_folder_of_the_session(spark):
     assert stored.count() == 3
 
 
+def test_only_the_result_outlives_the_tables_that_led_to_it(spark):
+    root = work_folder(spark, "unused").parent
+    before = set(root.names())
+    result = materialize_result(spark, lambda: materialize(spark.range(3), "step"), "result")
+    assert [name.split("-")[0] for name in set(root.names()) - before] == ["result"]
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
