@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.operators.articles import extract_articles, only_articles
-from gistmill.operators.joins import drop_matching, keep_matching
+from gistmill.operators.joins import fits_broadcast, keep_matching
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.storage.location import Address, locate
 from gistmill.storage.pinning import pin_settings
@@ -87,17 +87,31 @@ class ArticleStore:
             deliveries = deliveries.where(received >= border)
         self.merge(deliveries)
 
-    def versions(self, until: int | None = None) -> DataFrame:
+    def versions(self, until: int | None = None, details: DataFrame | None = None) -> DataFrame:
         """The current version of every path with its `status`; only kept ones have id and texts.
 
-        `until` reads an earlier version of the table. The snapshot, which holds most of the text,
-        is only filtered by the paths changed since, and is not shuffled while those are few.
+        `until` reads an earlier version of the table. `details` may have further columns for every
+        `path`. The snapshot, which holds most of the text, is never shuffled: the paths changed
+        since are broadcast if they measure small, and else are joined to its paths alone.
         """
         latest, base = self.table.version(until), self.table.snapshot_version(until)
-        snapshot, deltas = self.table.read(base), self.table.read_deltas(base, latest)
-        if 0 <= base < latest:
-            snapshot = drop_matching(snapshot, deltas.select("path"))
-        return snapshot.unionByName(_latest(deltas))
+        deltas = self.table.read_deltas(base, latest)
+        recent = _latest(deltas) if details is None else _latest(deltas).join(details, "path")
+        if base < 0:
+            return recent
+
+        joins = [(deltas.select("path"), "left_anti")] if base < latest else []
+        joins += [] if details is None else [(details, "inner")]
+        are_small = all(fits_broadcast(side) for side, _ in joins)
+
+        def current(rows: DataFrame) -> DataFrame:
+            for side, how in joins:
+                rows = rows.join(F.broadcast(side) if are_small else side, "path", how)
+            return rows
+
+        if are_small:
+            return current(self.table.read(base)).unionByName(recent)
+        return self.table.pick_from_snapshot(base, "path", current).unionByName(recent)
 
     def articles(self, until: int | None = None) -> DataFrame:
         """The rows of `versions` that are complete articles and not withdrawn."""

@@ -6,13 +6,18 @@ write does nothing, and earlier versions stay readable. There is one writer at a
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gistmill.sinks.tables import write_folder
+from gistmill.sources.batches import MAX_BATCH_ROWS
+from gistmill.sources.tree import task_count
 from gistmill.storage.location import Location
 from gistmill.storage.publishing import is_complete
 
@@ -48,6 +53,11 @@ class SegmentedTable:
         """Add rows as this version, unless it has been written before."""
         write_folder(rows, self.delta(version))
 
+    def extend(self, rows: DataFrame, version: int) -> None:
+        """`append` to a table whose rows never change, and keep its live segments few."""
+        self.append(rows, version)
+        self.compact(self.read)
+
     def snapshot(self, rows: DataFrame, version: int) -> None:
         """Record the whole table as of this version, so that readers skip all segments up to it."""
         write_folder(rows, self._segment("snapshot", version))
@@ -69,6 +79,33 @@ class SegmentedTable:
         """The rows that were appended between two versions. Fails if a delta has been removed."""
         return self._scan([self.delta(version) for version in range(after + 1, until + 1)])
 
+    def pick_from_snapshot(
+        self, version: int, key: str, choose: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Join or filter a snapshot by its unique `key` without shuffling its other columns.
+
+        `choose` gets the keys with their places in the files, and may drop rows and add columns.
+        Each file is then streamed by one task, which holds only the places chosen in that file.
+        """
+        folder, stored = self._segment("snapshot", version), StructType.fromDDL(self.schema)
+        keys = self._scan([folder]).select(key, "_metadata.file_name", "_metadata.row_index")
+        places = choose(keys).drop(key)
+        added = places.drop("file_name", "row_index").schema
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chosen = pa.concat_batches(list(batches)).sort_by("row_index")
+            indexes, start = chosen["row_index"].to_numpy(), 0
+            with (folder / chosen["file_name"][0].as_py()).open() as stream:
+                for rows in pq.ParquetFile(stream).iter_batches(MAX_BATCH_ROWS, None, stored.names):
+                    here = slice(*indexes.searchsorted([start, start + len(rows)]))
+                    columns = rows.take(indexes[here] - start).columns
+                    columns += chosen[here].select(added.names).columns
+                    yield pa.record_batch(columns, stored.names + added.names)
+                    start += len(rows)
+
+        dealt = places.repartition(task_count(self.spark, folder.folder_bytes()), "file_name")
+        return dealt.groupBy("file_name").applyInArrow(fetch, StructType([*stored, *added]))
+
     def _live(self, until: int | None) -> tuple[dict[int, Location], dict[int, Location]]:
         newest_first = sorted(self._listed("snapshot", -1, until).items(), reverse=True)
         snapshot = next(({n: folder} for n, folder in newest_first if is_complete(folder)), {})

@@ -12,7 +12,7 @@ from gistmill.sinks import tables as table_sink
 from gistmill.storage import segments
 from tests import brute_force as plain
 from tests.samples import ODD_DELIVERIES, ODD_TABLES
-from tests.support import assert_rows, configured, frame, lines_of
+from tests.support import NO_BROADCAST, assert_rows, configured, frame, lines_of, shuffled_columns
 
 FILES = ODD_TABLES["article_files"]
 
@@ -103,8 +103,12 @@ def test_a_store_keeps_its_rules_but_not_its_vocabulary_size(spark, store):
         merge(ArticleStore(spark, store.table.folder, Settings(min_body_words=1)), [])
 
 
-def test_changes_too_large_to_broadcast(spark, store):
-    limits = {"spark.gistmill.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, limits):
+def test_changes_too_large_to_broadcast_do_not_move_the_snapshot(spark, store, capsys):
+    with configured(spark, NO_BROADCAST):
         merge(store, ODD_DELIVERIES)
         assert_rows(store.articles(), merged_articles(FILES, ODD_DELIVERIES))
+        details = store.table.read().groupBy("path").count()
+        detailed = store.versions(details=details)
+        moved, rows = shuffled_columns(detailed, capsys), detailed.collect()
+    assert "row_index" in moved and not moved & {"abstract", "full_text"}
+    assert_rows(store.versions().join(details, "path"), rows)
