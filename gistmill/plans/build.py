@@ -4,14 +4,15 @@ Files are read, parsed and tokenized in one stage into a Parquet table, from whi
 is written. An article's text is shuffled once, on the way to its shard.
 
 A build works in a hidden folder named after its input and settings, where each finished piece
-stays across a stop. Starting it again skips those pieces, down to single shard files, and starting
-a finished build changes nothing. Readers see the output only when all of it is done.
+stays across a stop. Starting it again skips those pieces, down to single batches of the extraction
+and single shard files, and starting a finished build changes nothing. Readers see the output only
+when all of it is done.
 """
 
 import hashlib
 import json
 import logging
-from dataclasses import asdict
+import math
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,19 @@ from gistmill.plans.dataset import EXAMPLES, QUARANTINE, Dataset, write_train_vo
 from gistmill.plans.steps import run_together
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.sinks.listings import write_file_list, write_id_lists
-from gistmill.sinks.shards import write_examples
+from gistmill.sinks.shards import Volume, write_examples
 from gistmill.sinks.tables import write_routed
-from gistmill.sources.tree import find_files
-from gistmill.storage.location import Address, locate
+from gistmill.sources.tree import FileListing, find_files
+from gistmill.storage.location import Address, Location, locate
+from gistmill.storage.pinning import describe_settings
 from gistmill.storage.publishing import finish_publishing, is_complete, mark_complete, publish
 
 log = logging.getLogger(__name__)
 
+# Extraction is committed in batches of this much input, or in MAX_BATCHES larger ones.
+BATCH_BYTES = 128 << 30
+MAX_BATCHES = 64
+
 
 def build_dataset(
     spark: SparkSession,
@@ -66,7 +72,7 @@ class DatasetBuild:
                 "input": self.listing.root.uri,
                 "n_files": self.listing.n_files,
                 "fingerprint": self.listing.fingerprint,
-                "settings": asdict(settings),
+                "settings": describe_settings(settings),
             }
         )
         digest = hashlib.sha256(self.identity.encode()).hexdigest()
@@ -86,15 +92,20 @@ class DatasetBuild:
 
     def extract(self) -> DataFrame:
         """Write the examples and the quarantine in one pass over the files; return the examples."""
-        extracted = extract_articles(self.listing.read(), self.settings, rejected_texts=False)
-        placed = assign_shards(split_dataset(extracted, self.settings), "path", self.settings)
-        write_routed(
-            tokenize_as_examples(placed, self.settings).drop("parsed", "bucket"),
-            F.when(F.col("reject_reason").isNull(), EXAMPLES).otherwise(QUARANTINE),
-            {name: self.stage / name for name in (EXAMPLES, QUARANTINE)},
-        )
+        n_batches = min(math.ceil(self.listing.n_bytes / BATCH_BYTES), MAX_BATCHES) or 1
+        for number in range(n_batches):
+            tables = {name: self.stage / name / f"batch={number}" for name in (EXAMPLES, QUARANTINE)}
+            if not all(map(is_complete, tables.values())):
+                self.extract_batch(self.listing.share(number, n_batches), tables)
         return Dataset(self.spark, self.stage).examples()
 
+    def extract_batch(self, batch: FileListing, tables: dict[str, Location]) -> None:
+        files, settings = batch.spread().select("path"), self.settings
+        extracted = extract_articles(files, settings, batch.root, rejected_texts=False)
+        placed = assign_shards(split_dataset(extracted, settings), "path", settings)
+        route = F.when(F.col("reject_reason").isNull(), EXAMPLES).otherwise(QUARANTINE)
+        write_routed(tokenize_as_examples(placed, settings).drop("parsed", "bucket"), route, tables)
+
     def write_outputs(self, examples: DataFrame) -> None:
         """Write the lists, the vocabulary and the shards, as far as they are missing."""
         run_together(
@@ -115,4 +126,5 @@ class DatasetBuild:
             done = F.broadcast(self.spark.createDataFrame(pa.table({"file": finished})))
             is_done = shard_path(F.col("split"), F.col("shard")) == F.col("file")
             examples = examples.join(done, is_done, "left_anti")
-        write_examples(examples, self.stage, ["path"])
+        volume = Volume(self.listing.n_bytes, self.settings.n_shards)
+        write_examples(examples, self.stage, ["path"], volume)

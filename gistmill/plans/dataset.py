@@ -18,7 +18,7 @@ from gistmill.operators.vocabulary import EXAMPLE_TEXTS, build_vocabulary, count
 from gistmill.settings import Settings
 from gistmill.sinks.listings import FILE_LIST, VOCABULARY, write_vocabulary
 from gistmill.sources.listings import id_list_name, read_id_lists, read_lines
-from gistmill.sources.shards import StoredShards
+from gistmill.sources.shards import StoredShards, refuse_damage
 from gistmill.storage.location import Address, Location, locate
 
 EXAMPLES, QUARANTINE, DAMAGED_SHARDS = "examples", "quarantine", "damaged_shards"
@@ -52,12 +52,16 @@ class Dataset:
         return read_id_lists(self.spark, self.folder)
 
     def records(self) -> DataFrame:
-        """The examples decoded from the shard files, with the `split` of their folder."""
-        records = StoredShards.find(self.spark, self.folder).examples()
+        """The examples decoded from the shard files, with the `split` of their folder.
+
+        A shard that is damaged or cannot be opened fails the job that reads them.
+        """
+        records = StoredShards.find(self.spark, self.folder).examples(on_damage=refuse_damage)
         return records.withColumn("split", folder_name(F.col("path")))
 
     def table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet((self.folder / name).literal_uri)
+        rows = self.spark.read.schema(schema).parquet((self.folder / name).literal_uri)
+        return rows.drop("batch")
 
     def inventory(self) -> DataFrame:
         """The `n_entries` and `n_bytes` of each `artifact`, read from its files.

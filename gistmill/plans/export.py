@@ -12,7 +12,7 @@ from gistmill.plans.dataset import QUARANTINE, Dataset
 from gistmill.plans.steps import run_together
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.sinks.listings import write_id_lists, write_vocabulary
-from gistmill.sinks.shards import write_examples
+from gistmill.sinks.shards import Volume, column_bytes, write_examples
 from gistmill.storage.location import Address
 from gistmill.storage.publishing import publishing
 from gistmill.storage.workspace import materialize
@@ -61,10 +61,11 @@ def export_examples(
         F.col("processed_abstract").alias("abstract"),
     )
     examples = assign_shards(split_dataset(complete, settings), key, settings)
+    volume = Volume(column_bytes(articles, PROCESSED_TEXTS), settings.n_shards)
     with publishing(output) as stage:
         run_together(
             articles.sparkSession,
-            lambda: write_examples(examples, stage, [key]),
+            lambda: write_examples(examples, stage, [key], volume),
             lambda: incomplete.write.parquet((stage / QUARANTINE).uri),
         )
     return Dataset(articles.sparkSession, output)

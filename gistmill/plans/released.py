@@ -1,6 +1,7 @@
 """Rebuild a dataset from today's corpus with the membership of published id lists."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,27 +10,39 @@ from gistmill.functions.text import strip
 from gistmill.operators import lists
 from gistmill.operators.articles import extract_articles, keep_complete_articles
 from gistmill.operators.dataset import assign_shards, tokenize_as_examples
-from gistmill.operators.joins import lookup_join
+from gistmill.operators.joins import fits_broadcast
+from gistmill.operators.vocabulary import EXAMPLE_TEXTS
 from gistmill.plans.dataset import EXAMPLES, Dataset, write_train_vocabulary
 from gistmill.plans.steps import run_together
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.sinks.listings import write_id_lists
-from gistmill.sinks.shards import write_examples
+from gistmill.sinks.shards import Volume, column_bytes, write_examples
+from gistmill.sources.article_xml import XmlSource
 from gistmill.storage.location import Address
 from gistmill.storage.publishing import publishing
+from gistmill.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 UNUSED_IDS, UNUSED_IDS_SCHEMA = "unused_ids", "pmc_id string, listed_splits string, reason string"
 ID_AUDIT, IGNORED_LINES = "id_audit", "ignored_lines"
 
+# For lists too long to broadcast: the 64-bit words of their Bloom filter, and the number of tasks
+# over which the articles of one id are dealt before adaptive execution splits any further.
+FILTER_WORDS = 1 << 21
+N_SALTS = 16
+
 
 def rebuild_released_split(
-    files: DataFrame, id_lines: DataFrame, output: Address, settings: Settings = DEFAULTS
+    files: DataFrame,
+    id_lines: DataFrame,
+    output: Address,
+    settings: Settings = DEFAULTS,
+    xml: XmlSource = "content",
 ) -> Dataset:
     """Write the examples, vocabulary, id lists and shards of the articles that the lists name.
 
-    `files` has `path` and `content`, and `id_lines` comes from `read_id_lists`. Ids are compared
+    `files` has a `path` per file, and `id_lines` comes from `read_id_lists`. Ids are compared
     trimmed. One that is listed in several splits is left out of all, so that nothing leaks; the
     table `unused_ids` reports those and the ids that have no usable article.
     """
@@ -38,16 +51,17 @@ def rebuild_released_split(
     membership = listed.where(F.size("splits") == 1).select(
         "listed_id", F.get("splits", 0).alias("split")
     )
-    complete = keep_complete_articles(extract_articles(files.select("path", "content"), settings))
-    keyed = complete.withColumn("listed_id", strip(F.col("pmc_id")))
-    members = lookup_join(keyed, membership, "listed_id", spread_by="path").drop("listed_id")
+    complete = keep_complete_articles(extract_articles(files, settings, xml))
+    articles = complete.select("path", "pmc_id", "abstract", "full_text")
+    members = listed_articles(articles, materialize(membership, "membership"))
     with publishing(output) as stage:
         placed = assign_shards(tokenize_as_examples(members, settings), "path", settings)
         placed.write.parquet((stage / EXAMPLES).uri)
         examples = Dataset(spark, stage).examples()
+        volume = Volume(column_bytes(examples, EXAMPLE_TEXTS), settings.n_shards)
         run_together(
             spark,
-            lambda: write_examples(examples, stage, ["path"]),
+            lambda: write_examples(examples, stage, ["path"], volume),
             lambda: write_train_vocabulary(examples, stage, settings),
             lambda: write_id_lists(examples, stage),
             lambda: _unused_ids(listed, examples).write.parquet((stage / UNUSED_IDS).uri),
@@ -58,6 +72,27 @@ def rebuild_released_split(
     return dataset
 
 
+def listed_articles(articles: DataFrame, membership: DataFrame) -> DataFrame:
+    """The articles whose trimmed id is a `listed_id` of the table `membership`, with its `split`.
+
+    Articles are computed once and never copied. If the table is too large to broadcast, a Bloom
+    filter of fixed size drops unlisted articles before their text is put together or shuffled.
+    """
+    keyed = articles.withColumn("listed_id", strip(F.col("pmc_id")))
+    if fits_broadcast(membership):
+        return keyed.join(F.broadcast(membership), "listed_id").drop("listed_id")
+
+    word = F.pmod(F.xxhash64("listed_id"), F.lit(FILTER_WORDS))
+    probes = (F.expr(f"shiftleft(1L, hash(listed_id, {probe}))") for probe in range(4))
+    mask = reduce(lambda bits, bit: bits.bitwiseOR(bit), probes)
+    words = membership.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    may_be_listed = (F.col("word") == word) & (F.col("bits").bitwiseAND(mask) == mask)
+    likely = keyed.join(F.broadcast(words), may_be_listed, "left_semi")
+    dealt = likely.withColumn("salt", F.pmod(F.hash("path"), F.lit(N_SALTS)))
+    repeated = membership.withColumn("salt", F.explode(F.lit(list(range(N_SALTS)))))
+    return dealt.join(repeated, ["listed_id", "salt"]).drop("listed_id", "salt")
+
+
 def audit_id_lists(
     files: DataFrame, id_lines: DataFrame, output: Address, settings: Settings = DEFAULTS
 ) -> DataFrame:

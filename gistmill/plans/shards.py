@@ -14,8 +14,8 @@ from gistmill.operators.vocabulary import EXAMPLE_TEXTS, build_vocabulary, term_
 from gistmill.plans.dataset import DAMAGED_SHARDS, Dataset
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.sinks.listings import write_vocabulary
-from gistmill.sinks.shards import write_payloads
-from gistmill.sources.shards import Shards, StoredShards
+from gistmill.sinks.shards import Volume, write_payloads
+from gistmill.sources.shards import DamageLog, Shards, StoredShards, report_damage
 from gistmill.storage.location import Address, locate
 from gistmill.storage.publishing import publishing
 from gistmill.storage.workspace import materialize
@@ -31,7 +31,7 @@ def scan_examples(
     """The records of the files under `root` that match `pattern`, once and in order."""
     shards = StoredShards.find(spark, root, pattern)
     with publishing(output) as stage:
-        shards.report_damage(stage / DAMAGED_SHARDS, fail_on_damage)
+        report_damage(shards.damaged_files(), stage / DAMAGED_SHARDS, fail_on_damage)
     return feeding.examples_in_order(shards)
 
 
@@ -51,13 +51,13 @@ def reshard_examples(
     """
     if isinstance(shards, StoredShards) and shards.root == locate(output):
         raise ValueError(f"The new shards need another folder than their source, {shards.root}")
-    origin = ["path", "record_idx"]
-    records = shards.payloads().withColumns(
+    origin, damage = ["path", "record_idx"], DamageLog(shards.spark)
+    records = shards.payloads(damage.note).withColumns(
         {"split": folder_name(F.col("path")), "shard": shard_of(F.struct(*origin), n_shards)}
     )
     with publishing(output) as stage:
-        shards.report_damage(stage / DAMAGED_SHARDS, fail_on_damage)
-        write_payloads(records, stage, origin)
+        write_payloads(records, stage, origin, Volume(shards.total_bytes(), n_shards))
+        report_damage(damage.damaged_files(), stage / DAMAGED_SHARDS, fail_on_damage)
     return Dataset(records.sparkSession, output)
 
 
@@ -68,9 +68,10 @@ def vocabulary_from_shards(
     fail_on_damage: bool = False,
 ) -> DataFrame:
     """Write the file `vocab` from a dataset's train shards, and return its entries."""
+    damage = DamageLog(train_shards.spark)
+    counts = term_counts(train_shards.examples(on_damage=damage.note), EXAMPLE_TEXTS)
+    vocabulary = materialize(build_vocabulary(counts, settings.vocabulary_size), "vocabulary")
     with publishing(output) as stage:
-        train_shards.report_damage(stage / DAMAGED_SHARDS, fail_on_damage)
-        counts = term_counts(train_shards.examples(), EXAMPLE_TEXTS)
-        vocabulary = materialize(build_vocabulary(counts, settings.vocabulary_size), "vocabulary")
+        report_damage(damage.damaged_files(), stage / DAMAGED_SHARDS, fail_on_damage)
         write_vocabulary(vocabulary, stage)
     return vocabulary

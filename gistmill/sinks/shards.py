@@ -4,8 +4,10 @@ A file is written under a scratch name and then renamed, so readers never see pa
 bytes depend only on its rows, so a retried or speculative task does no harm.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -15,39 +17,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.paths import SHARD_FOLDER, shard_path
+from gistmill.functions.placement import SPLITS
 from gistmill.sources.example_format import ExampleCodec, frame
 from gistmill.storage.location import Location
 from gistmill.storage.publishing import scratch_folder
 
+# A task sorts and writes about this much, or a single file if that is larger.
+TASK_BYTES = 256 << 20
 
-def write_examples(examples: DataFrame, dataset: Location, order: Sequence[str]) -> None:
+
+@dataclass(frozen=True)
+class Volume:
+    """About how much is to be written, and over how many consecutive shard numbers."""
+
+    n_bytes: int
+    n_shards: int
+
+    def n_tasks(self, cores: int) -> int:
+        """Enough for the bytes and for the cores, but no more than there can be files."""
+        return min(max(math.ceil(self.n_bytes / TASK_BYTES), cores), len(SPLITS) * self.n_shards)
+
+
+def column_bytes(rows: DataFrame, names: Sequence[str]) -> int:
+    """The total size of these text columns, in rows that should be cheap to scan."""
+    totals = rows.agg(*(F.sum(F.octet_length(name)) for name in names)).first()
+    return sum(total or 0 for total in totals)
+
+
+def write_examples(
+    examples: DataFrame, dataset: Location, order: Sequence[str], volume: Volume
+) -> None:
     """Write each row's `article` and `abstract`, neither null, to its `split` and `shard`.
 
     Records follow the `order` columns within a file. An empty shard makes no file, and a file that
     exists already is left as it is.
     """
     texts = [F.col("article").cast("binary"), F.col("abstract").cast("binary")]
-    _write(examples, dataset, order, texts, ExampleCodec().encode)
+    _write(examples, dataset, order, volume, texts, ExampleCodec().encode)
 
 
-def write_payloads(records: DataFrame, dataset: Location, order: Sequence[str]) -> None:
+def write_payloads(
+    records: DataFrame, dataset: Location, order: Sequence[str], volume: Volume
+) -> None:
     """Like `write_examples`, for rows that hold an encoded `payload`."""
-    _write(records, dataset, order, [F.col("payload")], bytes)
+    _write(records, dataset, order, volume, [F.col("payload")], bytes)
 
 
 def _write(
     rows: DataFrame,
     dataset: Location,
     order: Sequence[str],
+    volume: Volume,
     fields: Sequence[Column],
     encode: Callable[..., bytes],
 ) -> None:
     spark = rows.sparkSession
-    # Shards are dealt to tasks in turn. Hashing them would give some tasks several and others none.
-    n_tasks = spark.sparkContext.defaultParallelism
+    n_tasks = volume.n_tasks(spark.sparkContext.defaultParallelism)
+    # Files are dealt to tasks in turn. Hashing them would give some tasks several and others none.
+    turn = F.array_position(F.lit(list(SPLITS)), F.col("split")) * volume.n_shards + F.col("shard")
     end_rows = spark.range(n_tasks, numPartitions=1).toDF("task")
     by_file = (
-        rows.withColumn("task", F.col("shard") % n_tasks)
+        rows.withColumn("task", turn % n_tasks)
         .unionByName(end_rows, allowMissingColumns=True)
         .repartitionById(n_tasks, F.col("task").cast("int"))
         .sortWithinPartitions(F.asc_nulls_last("shard"), "split", *order)

@@ -1,16 +1,19 @@
 """Read example shards, from folders or from a table that holds one file per row.
 
-A damaged file gives the records before its first fault and never stops a job by itself; use
-`Shards.report_damage` to hear about it or to fail.
+A damaged file gives the records before its first fault and never stops a job by itself. To hear of
+it, ask for an `audit`, or pass `on_damage` to the decoding: `refuse_damage` or `DamageLog.note`.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
+import json
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +28,9 @@ from gistmill.sources.example_format import (
     ExampleCodec,
     first_bytes,
 )
-from gistmill.sources.tree import FileListing, find_files
+from gistmill.sources.tree import FileListing, find_files, is_lasting, open_listed
 from gistmill.storage.location import Address, Location, locate
-from gistmill.storage.workspace import materialize
+from gistmill.storage.workspace import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,22 +40,71 @@ BLOCK_BYTES = 32 << 20
 _BUFFER_BYTES = 4 << 20
 
 _BLOCK_SCHEMA = (
-    "start bigint, end bigint, first_record_idx bigint, n_records bigint, n_incomplete bigint, "
-    "damage string"
+    "start bigint, end bigint, first_record_idx bigint, n_incomplete_before bigint, "
+    "n_records bigint, n_incomplete bigint, damage string"
 )
 
 # Turns one record, given as its payload and its features by name, into rows.
 RecordView = Callable[[bytes, dict], Iterable[tuple]]
 
+# Is called in a task with the `audit` row of a damaged file, perhaps more than once.
+DamageHandler = Callable[[dict], None]
+
+_AUDIT_SCHEMA = (
+    "path string, n_bytes bigint, status string, damage_offset bigint, n_records bigint, "
+    "n_incomplete bigint"
+)
+
 
 class DamagedShardError(Exception):
     """A shard file is damaged and the caller asked not to go on."""
 
 
+def refuse_damage(file: dict) -> None:
+    raise DamagedShardError(f"A shard is damaged: {file}")
+
+
+class DamageLog:
+    """Gathers the damage that a decoding pass meets, which spares a pass of its own.
+
+    Each note is a small file that is named after its shard, so a repeated task adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder = spark, work_folder(spark, "damage")
+        self._folder.make_folder()
+        self.note: DamageHandler = partial(_write_note, self._folder)
+
+    def damaged_files(self) -> DataFrame:
+        """The `audit` rows that have been noted so far."""
+        notes = find_files(self._spark, self._folder, "*.json").read()
+        note = F.from_json(F.col("content").cast("string"), _AUDIT_SCHEMA)
+        return notes.select(note.alias("note")).select("note.*")
+
+
+def report_damage(damaged: DataFrame, table: Location, fail: bool = False) -> None:
+    """Write the `audit` rows of damaged files to a new table, and warn if there are any.
+
+    Raises:
+        DamagedShardError: if there are any and `fail` is set.
+    """
+    damaged.write.parquet(table.uri)
+    damaged = damaged.sparkSession.read.schema(damaged.schema).parquet(table.literal_uri)
+    n_damaged = damaged.count()
+    if n_damaged and fail:
+        raise DamagedShardError(f"{n_damaged} damaged shard files, such as {damaged.first()}")
+    if n_damaged:
+        log.warning("%d shard files are damaged and were read only in part", n_damaged)
+
+
 class Shards(ABC):
     """A set of shard files. Records are identified by `path` and `record_idx`, from 0."""
 
-    def examples(self, per_file: DataFrame | None = None) -> DataFrame:
+    spark: SparkSession
+
+    def examples(
+        self, per_file: DataFrame | None = None, on_damage: DamageHandler | None = None
+    ) -> DataFrame:
         """One row per record with its `payload_bytes`, `article` and `abstract`.
 
         A text is null if its feature has no byte value or that is not UTF-8. `per_file` may have
@@ -60,12 +112,12 @@ class Shards(ABC):
         decoding, which is far cheaper than joining them to the records afterwards.
         """
         schema = "payload_bytes bigint, article binary, abstract binary"
-        records = self._decode(_texts, schema, per_file)
+        records = self._decode(_texts, schema, per_file, on_damage)
         return records.withColumns({n: F.try_validate_utf8(n) for n in ("article", "abstract")})
 
-    def payloads(self) -> DataFrame:
+    def payloads(self, on_damage: DamageHandler | None = None) -> DataFrame:
         """One row per record with its `payload` as stored."""
-        return self._decode(lambda payload, _: [(payload,)], "payload binary", None)
+        return self._decode(lambda payload, _: [(payload,)], "payload binary", None, on_damage)
 
     def features(self) -> DataFrame:
         """One row per value of each feature, in the column that suits its `kind`."""
@@ -73,7 +125,7 @@ class Shards(ABC):
             "feature string, value_idx int, kind string, "
             "bytes_value binary, float_value double, int_value bigint"
         )
-        return self._decode(_feature_values, schema, None).select(
+        return self._decode(_feature_values, schema, None, None).select(
             "path",
             "record_idx",
             "feature",
@@ -107,25 +159,18 @@ class Shards(ABC):
         """The rows of `audit` that have a fault."""
         return self.audit().where(F.col("damage_offset").isNotNull())
 
-    def report_damage(self, table: Address, fail: bool = False) -> int:
-        """Write `damaged_files` to a new table, and return their number.
-
-        Raises:
-            DamagedShardError: if there are any and `fail` is set.
-        """
-        table = locate(table)
-        damaged = self.damaged_files()
-        damaged.write.parquet(table.uri)
-        damaged = damaged.sparkSession.read.schema(damaged.schema).parquet(table.literal_uri)
-        n_damaged = damaged.count()
-        if n_damaged and fail:
-            raise DamagedShardError(f"{n_damaged} damaged shard files, such as {damaged.first()}")
-        if n_damaged:
-            log.warning("%d shard files are damaged and were read only in part", n_damaged)
-        return n_damaged
+    @abstractmethod
+    def total_bytes(self) -> int:
+        """The size of all files together."""
 
     @abstractmethod
-    def _decode(self, view: RecordView, schema: str, per_file: DataFrame | None) -> DataFrame:
+    def _decode(
+        self,
+        view: RecordView,
+        schema: str,
+        per_file: DataFrame | None,
+        on_damage: DamageHandler | None,
+    ) -> DataFrame:
         """`path`, the columns of `per_file`, `record_idx` and what `view` makes of each record."""
 
     @abstractmethod
@@ -137,17 +182,29 @@ class PackedShards(Shards):
     """The shards in a table with the columns `path` and `content`."""
 
     def __init__(self, files: DataFrame, pattern: str = ALL_SHARDS) -> None:
+        self.spark = files.sparkSession
         content = F.coalesce("content", F.lit(b"")).alias("content")
         self._files = files.where(matches_pattern(F.col("path"), pattern)).select("path", content)
 
-    def _decode(self, view: RecordView, schema: str, per_file: DataFrame | None) -> DataFrame:
+    def total_bytes(self) -> int:
+        return self._files.agg(F.sum(F.length("content"))).first()[0] or 0
+
+    def _decode(
+        self,
+        view: RecordView,
+        schema: str,
+        per_file: DataFrame | None,
+        on_damage: DamageHandler | None,
+    ) -> DataFrame:
         codec = ExampleCodec()
 
-        def decode(content: bytes) -> Iterator[tuple]:
-            return _rows(codec.records(io.BytesIO(content), 0, len(content)), 0, view)
+        def decode(path: str, content: bytes) -> Iterator[tuple]:
+            records = codec.records(io.BytesIO(content), 0, len(content))
+            return _rows(_sound(records, on_damage, path, len(content)), 0, view)
 
         files = self._files if per_file is None else self._files.join(per_file, "path")
-        return flat_map(files, decode, ["content"], f"record_idx bigint, {schema}", ["content"])
+        inputs = ["path", "content"]
+        return flat_map(files, decode, inputs, f"record_idx bigint, {schema}", ["content"])
 
     def _file_summaries(self) -> DataFrame:
         codec = ExampleCodec()
@@ -167,7 +224,7 @@ class StoredShards(Shards):
     """
 
     def __init__(self, listing: FileListing, block_bytes: int = BLOCK_BYTES) -> None:
-        self.root = listing.root
+        self.spark, self.root = listing.files.sparkSession, listing.root
         self._listing, self._block_bytes = listing, block_bytes
         self._index: DataFrame | None = None
 
@@ -176,18 +233,29 @@ class StoredShards(Shards):
         """The shard files under `root` that match `pattern`."""
         return cls(find_files(spark, root, pattern))
 
-    def _decode(self, view: RecordView, schema: str, per_file: DataFrame | None) -> DataFrame:
+    def total_bytes(self) -> int:
+        return self._listing.n_bytes
+
+    def _decode(
+        self,
+        view: RecordView,
+        schema: str,
+        per_file: DataFrame | None,
+        on_damage: DamageHandler | None,
+    ) -> DataFrame:
         root, codec = self.root, ExampleCodec()
 
-        def decode(path: str, start: int, end: int, first_record_idx: int) -> Iterator[tuple]:
-            return _rows(_stored_records(codec, root / path, start, end), first_record_idx, view)
+        def decode(path: str, n_bytes: int, start: int, end: int, *before: int) -> Iterator[tuple]:
+            records = _stored_records(codec, root, path, start, end)
+            return _rows(_sound(records, on_damage, path, n_bytes, *before), before[0], view)
 
-        bounds = ["start", "end", "first_record_idx"]
+        bounds = ["n_bytes", "start", "end", "first_record_idx", "n_incomplete_before"]
         if self._index is not None or self._listing.max_file_bytes > self._block_bytes:
-            blocks = self._checked_blocks().where(F.col("n_records") > 0)
+            # A file's last block runs on into its damage, so that is met as in an uncut file.
+            end = F.when(F.col("damage").isNull(), F.col("end")).otherwise(F.col("n_bytes"))
+            blocks = self._checked_blocks().withColumn("end", end)
         else:
-            zero = F.lit(0).cast("bigint")
-            whole_file = {"start": zero, "end": F.col("n_bytes"), "first_record_idx": zero}
+            whole_file = dict.fromkeys(bounds[1:], F.lit(0)) | {"end": F.col("n_bytes")}
             blocks = self._listing.files.withColumns(whole_file)
         blocks = blocks.select("path", *bounds)
         if per_file is not None:
@@ -196,20 +264,15 @@ class StoredShards(Shards):
         return flat_map(blocks, decode, ["path", *bounds], f"record_idx bigint, {schema}", bounds)
 
     def _file_summaries(self) -> DataFrame:
-        return self._checked_blocks().groupBy("path", "n_bytes").agg(
-            *(F.max(name).alias(name) for name in ("end", "damage")),
-            *(F.sum(name).alias(name) for name in ("n_records", "n_incomplete")),
-        )
+        last = (F.max(name).alias(name) for name in ("end", "damage", "n_records", "n_incomplete"))
+        return self._checked_blocks().groupBy("path", "n_bytes").agg(*last)
 
     def _checked_blocks(self) -> DataFrame:
         """The blocks of all files, worked out on first use."""
         root, block_bytes, codec = self.root, self._block_bytes, ExampleCodec()
 
-        def check(path: str, n_bytes: int) -> list[tuple]:
-            try:
-                return list(_blocks(_stored_records(codec, root / path, 0, n_bytes), block_bytes))
-            except (FileNotFoundError, PermissionError):
-                return [(0, 0, 0, 0, 0, "unreadable")]
+        def check(path: str, n_bytes: int) -> Iterator[tuple]:
+            return _blocks(_stored_records(codec, root, path, 0, n_bytes), block_bytes)
 
         if self._index is None:
             blocks = flat_map(self._listing.spread(), check, ["path", "n_bytes"], _BLOCK_SCHEMA)
@@ -217,35 +280,70 @@ class StoredShards(Shards):
         return self._index
 
 
-def _stored_records(codec: ExampleCodec, file: Location, start: int, end: int) -> Iterator[tuple]:
-    if start < end:
-        with io.BufferedReader(file.open(), min(end - start, _BUFFER_BYTES)) as stream:
-            yield from codec.records(stream, start, end)
+def _write_note(folder: Location, file: dict) -> None:
+    draft = folder / uuid.uuid4().hex
+    draft.write_bytes(json.dumps(file).encode())
+    draft.move_to(folder / f"{hashlib.sha256(file['path'].encode()).hexdigest()}.json")
+
+
+def _stored_records(
+    codec: ExampleCodec, root: Location, path: str, start: int, end: int
+) -> Iterator[tuple]:
+    try:
+        file = open_listed(root, path)
+    except OSError as error:
+        if is_lasting(error):
+            raise Damage("unreadable", start) from error
+        raise
+    with io.BufferedReader(file, min(max(end - start, 1), _BUFFER_BYTES)) as stream:
+        yield from codec.records(stream, start, end)
+
+
+def _sound(
+    records: Iterator[tuple],
+    on_damage: DamageHandler | None,
+    path: str,
+    n_bytes: int,
+    n_records: int = 0,
+    n_incomplete: int = 0,
+) -> Iterator[tuple]:
+    """The records before any fault. The counts go on from those of the file's earlier blocks."""
+    try:
+        for payload, features in records:
+            n_records += 1
+            n_incomplete += on_damage is not None and not _is_complete(features)
+            yield payload, features
+    except Damage as fault:
+        if on_damage is not None:
+            names = (field.split()[0] for field in _AUDIT_SCHEMA.split(","))
+            values = path, n_bytes, fault.status, fault.offset, n_records, n_incomplete
+            on_damage(dict(zip(names, values)))
 
 
 def _rows(records: Iterator[tuple], first_record_idx: int, view: RecordView) -> Iterator[tuple]:
-    with suppress(Damage):
-        for record_idx, record in enumerate(records, first_record_idx):
-            for row in view(*record):
-                yield record_idx, *row
+    for record_idx, record in enumerate(records, first_record_idx):
+        for row in view(*record):
+            yield record_idx, *row
 
 
 def _blocks(records: Iterator[tuple], block_bytes: int) -> Iterator[tuple]:
-    """Cut a file's records into blocks. The last one, which may be empty, names any damage."""
-    start = end = first_record_idx = n_records = n_incomplete = 0
-    damage = None
+    """Cut a file's records into blocks. The last one, which may be empty, names any damage.
+
+    Each has the file's counts of records and of incomplete ones at its start and at its end.
+    """
+    start = end = n_records = n_incomplete = 0
+    before, damage = (0, 0), None
     try:
         for payload, features in records:
             end += HEADER_BYTES + len(payload)
             n_records += 1
             n_incomplete += not _is_complete(features)
             if end - start >= block_bytes:
-                yield start, end, first_record_idx, n_records, n_incomplete, None
-                start, first_record_idx = end, first_record_idx + n_records
-                n_records = n_incomplete = 0
+                yield start, end, *before, n_records, n_incomplete, None
+                start, before = end, (n_records, n_incomplete)
     except Damage as fault:
         damage = fault.status
-    yield start, end, first_record_idx, n_records, n_incomplete, damage
+    yield start, end, *before, n_records, n_incomplete, damage
 
 
 def _is_complete(features: dict) -> bool:

@@ -1,5 +1,6 @@
 """Jobs on streams of marked or tokenized articles."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,17 @@ from gistmill.plans.steps import run_together
 from gistmill.plans.vocabulary_store import TERM_COUNTS, TERM_COUNTS_SCHEMA
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.sinks.listings import write_id_lists
-from gistmill.sinks.shards import write_examples
+from gistmill.sinks.shards import Volume, column_bytes, write_examples
 from gistmill.sources.tables import MARKED_ARTICLES
 from gistmill.storage.location import Address
 from gistmill.storage.segments import RunningTotals, SegmentedTable
 from gistmill.streaming.job import StreamJob
 
-# A micro-batch is far smaller than a corpus, so it is spread over fewer shards.
+# A micro-batch is mostly far smaller than a corpus, so it starts from fewer shards. A large one
+# gets one for each SHARD_BYTES, out of the range of numbers that belongs to it.
 STREAM_DEFAULTS = replace(DEFAULTS, n_shards=16)
+SHARD_BYTES = 128 << 20
+NUMBERS_PER_BATCH = 100_000
 
 
 class LiveTermCounts(StreamJob):
@@ -46,8 +50,8 @@ class LiveTermCounts(StreamJob):
 class GrowingDataset(StreamJob):
     """Tokenizes marked articles and adds their shards and id lines to a dataset.
 
-    Each batch owns `settings.n_shards` shard numbers of its own, so a published file never changes.
-    Rows that lack an id or a text go to `quarantine`.
+    Each batch has shard numbers of its own, so a published file never changes, and uses at least
+    `settings.n_shards` of them. Rows that lack an id or a text go to `quarantine`.
     """
 
     FREE_SETTINGS = ("vocabulary_size",)
@@ -69,15 +73,19 @@ class GrowingDataset(StreamJob):
         needed = ["pmc_id", "abstract", "full_text"]
         checked = batch.withColumn("missing_field", missing_field(*needed))
         incomplete = checked.where(F.col("missing_field").isNotNull())
-        placed = assign_shards(
-            split_dataset(batch.dropna(subset=needed), self.settings), "row_id", self.settings
-        )
-        first_shard = F.lit(batch_id * self.settings.n_shards).cast("bigint")
+        n_bytes = column_bytes(batch, needed)
+        n_shards = max(self.settings.n_shards, math.ceil(n_bytes / SHARD_BYTES))
+        settings = replace(self.settings, n_shards=min(n_shards, NUMBERS_PER_BATCH))
+        volume = Volume(n_bytes, settings.n_shards)
+
+        complete = split_dataset(batch.dropna(subset=needed), settings)
+        first_shard = F.lit(batch_id * NUMBERS_PER_BATCH).cast("bigint")
+        placed = assign_shards(complete, "row_id", settings)
         numbered = placed.withColumn("shard", first_shard + F.col("shard"))
-        examples = tokenize_as_examples(numbered, self.settings)
+        examples = tokenize_as_examples(numbered, settings, keep_sentences=True)
         run_together(
             self.spark,
-            lambda: write_examples(examples, self.output, ["row_id"]),
-            lambda: write_id_lists(placed, self.output, f"batch-{batch_id:010d}"),
-            lambda: self.quarantine.append(incomplete, batch_id),
+            lambda: write_examples(examples, self.output, ["row_id"], volume),
+            lambda: write_id_lists(complete, self.output, f"batch-{batch_id:010d}"),
+            lambda: self.quarantine.extend(incomplete, batch_id),
         )

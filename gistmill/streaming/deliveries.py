@@ -73,6 +73,8 @@ class ArticleExtraction(DeliveryJob):
             lambda: write_routed(extracted.drop("parsed"), route, tables),
             lambda: self.remember(new, batch_id),
         )
+        for table in (self.articles, self.quarantine):
+            table.compact(table.read)
 
     def read(self) -> DataFrame:
         """The rows of both tables."""
@@ -98,8 +100,7 @@ class LiveArticles(DeliveryJob):
         """One row per path with its `n_versions` and the current version's `status` and texts."""
         n_versions = self.seen.read().groupBy("path").agg(F.count("*").alias("n_versions"))
         split = split_of(F.col("pmc_id"), self.settings.seed).alias("split")
-        current = self.store.versions().join(n_versions, "path")
-        return current.select(
+        return self.store.versions(details=n_versions).select(
             "path", "delivery_id", "n_versions", "status", "pmc_id", split, "abstract", "full_text"
         )
 

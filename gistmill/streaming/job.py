@@ -3,6 +3,7 @@
 No message is ever too late for these jobs, so a watermark could never drop any state. What they
 must remember is therefore kept in their output tables rather than on the executors. Each table
 gets one segment per micro-batch, named by the batch id, which makes a replayed batch harmless.
+Segments are compacted as they gather, and a batch's work tables end with it.
 """
 
 from abc import ABC, abstractmethod
@@ -14,6 +15,7 @@ from gistmill.settings import DEFAULTS, Settings
 from gistmill.storage.location import Address, locate
 from gistmill.storage.pinning import pin_settings
 from gistmill.storage.segments import SegmentedTable
+from gistmill.storage.workspace import work_scope
 
 
 class StreamJob(ABC):
@@ -36,7 +38,7 @@ class StreamJob(ABC):
             raise ValueError(f"{self.output} is not empty and has no checkpoint to resume from")
         pin_settings(self.output, self.settings, *self.FREE_SETTINGS)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(work_scope()(self.process)).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint.uri).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -16,6 +16,7 @@ from gistmill.sources.tables import Table
 from gistmill.sources.tree import FileListing, find_files
 from gistmill.storage.location import Address, locate
 from gistmill.storage.segments import SegmentedTable
+from gistmill.storage.workspace import work_scope
 from gistmill.streaming.job import StreamJob
 
 _ARRIVALS = Table("arrivals", "path string, n_bytes bigint, modified_ns bigint")
@@ -46,6 +47,7 @@ class ShardFollower(StreamJob):
         schema = "path string, status string, damage_offset bigint, n_records bigint"
         return self.table(DAMAGED_SHARDS, schema)
 
+    @work_scope()
     def announce_new_files(self) -> None:
         """Add the files that it lacks to the feed. A running stream picks them up from there."""
         present = find_files(self.spark, self.root, self.pattern).files
@@ -64,11 +66,10 @@ class ShardFollower(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         shards = StoredShards(FileListing.of(self.root, batch))
-        # Checking first lets the decoding skip a file that has vanished since it was announced.
         damaged = shards.damaged_files()
         records = shards.examples().withColumn("split", folder_name(F.col("path")))
         run_together(
             self.spark,
-            lambda: self.examples.append(records.drop("payload_bytes"), batch_id),
-            lambda: self.damaged.append(damaged, batch_id),
+            lambda: self.examples.extend(records.drop("payload_bytes"), batch_id),
+            lambda: self.damaged.extend(damaged, batch_id),
         )

@@ -2,25 +2,30 @@
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from gistmill.plans import build
 from gistmill.plans.build import DatasetBuild, build_dataset
 from gistmill.plans.export import export_id_lists
-from gistmill.plans.released import rebuild_released_split
+from gistmill.plans.released import listed_articles, rebuild_released_split
 from gistmill.queries.extraction import article_files
 from gistmill.settings import Settings
 from gistmill.sinks import shards as shard_sink
 from gistmill.sources.example_format import ExampleCodec
 from gistmill.sources.listings import read_id_lists
+from gistmill.storage.location import Location
 from tests import brute_force as plain
 from tests import expected
 from tests.samples import ODD_TABLES, TRAIN_ID, VAL_ID, article, body_of, file_rows
 from tests.support import (
+    NO_BROADCAST,
     Killed,
+    Tally,
     assert_rows,
     configured,
     killed_on_reaching,
     lines_of,
+    unmounted,
     visible_files,
     write_tree,
 )
@@ -69,7 +74,7 @@ def test_a_stopped_build_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Killed):
         patch.setattr(DatasetBuild, "write_outputs", kill)
         build_dataset(spark, root, output)
-    extracted = identities(output, "_build-*/examples/*.parquet")
+    extracted = identities(output, "_build-*/examples/*/*.parquet")
 
     [stage] = output.glob("_build-*")
     last_text = spark.read.parquet(str(stage / "examples")).orderBy("shard").tail(1)[0].article
@@ -94,7 +99,7 @@ def test_a_stopped_build_goes_on_where_it_was(spark, tmp_path, monkeypatch):
 
     build_dataset(spark, root, output)
     assert_training_files(output, plain.examples(file_rows(contents)))
-    assert identities(output, "examples/*.parquet") == extracted
+    assert identities(output, "examples/*/*.parquet") == extracted
     assert identities(output, "chunked/*/*.bin") > early_shards
 
     finished = identities(output, "**/*")
@@ -103,6 +108,51 @@ def test_a_stopped_build_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     assert identities(output, "**/*") == finished
 
 
+def test_a_stop_in_mid_extraction_loses_only_the_unfinished_batch(spark, tmp_path, monkeypatch):
+    files = file_rows({f"{n}.nxml": article(n) for n in range(30)} | {"bad.nxml": "<"})
+    root, output, begun = write_tree(tmp_path / "in", files), tmp_path / "out", []
+    monkeypatch.setattr(build, "BATCH_BYTES", 1)
+    monkeypatch.setattr(build, "MAX_BATCHES", 3)
+
+    class StoppedOnce(DatasetBuild):
+        def extract_batch(self, batch, tables):
+            begun.append(tables["examples"].name)
+            if len(begun) == 3:
+                raise Killed
+            super().extract_batch(batch, tables)
+
+    with pytest.raises(Killed):
+        StoppedOnce(spark, root, output).run()
+    dataset = StoppedOnce(spark, root, output).run()
+    assert begun == ["batch=0", "batch=1", "batch=2", "batch=2"]
+    assert_training_files(output, plain.examples(files))
+    assert_rows(dataset.quarantine().drop("detail"), [("bad.nxml", "parse_error")])
+
+
+def test_an_outage_fails_the_build_and_a_timeout_is_retried(spark, tmp_path, monkeypatch):
+    files = file_rows({f"{n}.nxml": article(n) for n in range(10)})
+    root, output = unmounted(write_tree(tmp_path / "in", files)), tmp_path / "out"
+    open_file, timeouts, outage = Location.open, Tally(tmp_path / "timeouts"), tmp_path / "outage"
+
+    def open_unreliably(file):
+        if file.name == "7.nxml" and outage.exists():
+            raise ConnectionResetError("outage made up for the test")
+        if file.name.endswith(".nxml") and not outage.exists() and not timeouts.counts()[file.name]:
+            timeouts.add(file.name)
+            raise TimeoutError("timeout made up for the test")
+        return open_file(file)
+
+    monkeypatch.setattr(Location, "open", open_unreliably)
+    outage.touch()
+    with pytest.raises(PythonException, match="outage made up"):
+        build_dataset(spark, root, output)
+    assert not (output / "_SUCCESS").exists()
+    outage.unlink()
+    build_dataset(spark, root, output)
+    assert timeouts.counts().total() == 10
+    assert_training_files(output, plain.examples(files))
+
+
 def test_changed_input_or_settings_supersede_the_whole_output(spark, tmp_path):
     first = file_rows({f"{n}.nxml": article(n) for n in (1, 2, 3, 4, VAL_ID)})
     root, output = write_tree(tmp_path / "in", first), tmp_path / "out"
@@ -148,6 +198,17 @@ def test_rebuild_released_split(spark, tables, tmp_path):
     assert_rows(spark.read.parquet(str(output / "unused_ids")), unused)
 
 
+def test_long_id_lists_cost_no_copy_and_no_text_of_unlisted_articles(spark):
+    pmc_id = F.col("id").cast("string")
+    text = F.when(F.col("id") % 10 == 0, "text").otherwise(F.raise_error(F.lit("not listed")))
+    articles = spark.range(2000).select(pmc_id.alias("path"), pmc_id.alias("pmc_id"), text)
+    membership = spark.range(0, 3000, 10).select(pmc_id.alias("listed_id"), F.lit("val"))
+    with configured(spark, NO_BROADCAST):
+        members = listed_articles(articles, membership)
+        assert_rows(members, [(str(n), str(n), "text", "val") for n in range(0, 2000, 10)])
+    assert members.inputFiles() == []
+
+
 def test_a_rerun_leaves_no_stale_id_line(spark, tmp_path):
     export_id_lists(spark.createDataFrame([(TRAIN_ID,), (VAL_ID,)], "pmc_id string"), tmp_path)
     dataset = export_id_lists(spark.createDataFrame([("1",)] * 2, "pmc_id string"), tmp_path)

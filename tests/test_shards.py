@@ -13,19 +13,35 @@ from pyspark.sql import functions as F
 
 from gistmill.operators import dataset, feeding
 from gistmill.plans import shards as jobs
+from gistmill.plans.dataset import Dataset
 from gistmill.plans.export import export_examples
 from gistmill.queries import dataset as dataset_queries
 from gistmill.queries import shards as queries
 from gistmill.settings import Settings
 from gistmill.sinks import shards as shard_sink
 from gistmill.sources.example_format import ExampleCodec
-from gistmill.sources.shards import DamagedShardError, PackedShards, StoredShards
+from gistmill.sources.shards import (
+    DamagedShardError,
+    DamageLog,
+    PackedShards,
+    StoredShards,
+    refuse_damage,
+)
 from gistmill.sources.tree import find_files
 from gistmill.storage.location import locate
 from tests import brute_force as plain
 from tests.expected import records_in_order
 from tests.samples import ODD_TABLES, TRAIN_ID, payload, shard
-from tests.support import assert_rows, frame, visible_files, write_tree
+from tests.support import (
+    NO_BROADCAST,
+    Tally,
+    assert_rows,
+    configured,
+    frame,
+    shuffled_columns,
+    visible_files,
+    write_tree,
+)
 
 TEXTS = "article string, abstract string"
 ARTICLES = "row_id bigint, pmc_id string, processed_full_text string, processed_abstract string"
@@ -98,10 +114,76 @@ def test_files_cut_into_blocks_read_the_same(spark, tmp_path, block_bytes):
     shards = StoredShards(listing, block_bytes)
     assert_rows(shards.audit(), audits(files))
     assert_rows(feeding.examples_in_order(shards), records_in_order(files))
+    damage = DamageLog(spark)
+    shards.payloads(damage.note).count()
+    assert_rows(damage.damaged_files(), [row for row in audits(files) if row[3] is not None])
     large_file = shards.examples().where(F.col("path") == "chunked/val/large.bin")
     assert large_file.select(F.spark_partition_id()).distinct().count() == listing.n_tasks > 1
 
 
+@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+def test_a_missing_shard_is_treated_alike_at_any_block_size(spark, tmp_path, block_bytes):
+    files = [{"path": f"chunked/val/{n}.bin", "content": shard(payload("a", n))} for n in "12"]
+    listing = find_files(spark, write_tree(tmp_path, files), "chunked/*/*.bin")
+    (tmp_path / "chunked/val/1.bin").unlink()
+    assert_rows(StoredShards(listing, block_bytes).examples().select("abstract"), [("2",)])
+    with pytest.raises(PythonException, match="1.bin.*unreadable"):
+        StoredShards(listing, block_bytes).examples(on_damage=refuse_damage).collect()
+
+
+def test_reading_a_dataset_back_fails_on_damage(spark, tmp_path):
+    # The cut is made up for the test.
+    write_tree(tmp_path, [{"path": "chunked/val/0.bin", "content": shard(payload("a", "b"))[:-1]}])
+    with pytest.raises(PythonException, match="cut_payload"):
+        Dataset(spark, tmp_path).records().collect()
+
+
+@pytest.mark.parametrize("job", [jobs.reshard_examples, jobs.vocabulary_from_shards])
+@pytest.mark.parametrize("is_packed", [True, False])
+def test_one_decoding_does_the_work_and_reports_the_damage(
+    spark, tmp_path, monkeypatch, job, is_packed
+):
+    files, passes, records = ODD_TABLES["shard_files"], Tally(tmp_path / "n"), ExampleCodec.records
+    monkeypatch.setattr(ExampleCodec, "records", lambda *a: passes.add("file") or records(*a))
+    if is_packed:
+        shards = PackedShards(frame(spark, "shard_files", files))
+    else:
+        shards = StoredShards.find(spark, write_tree(tmp_path / "in", files))
+    job(shards, tmp_path / "out")
+    damaged = [row for row in audits(files) if row[3] is not None]
+    assert_rows(spark.read.parquet(str(tmp_path / "out/damaged_shards")), damaged)
+    assert passes.counts()["file"] == len(audits(files))
+    with pytest.raises(DamagedShardError):
+        job(shards, tmp_path / "strict", fail_on_damage=True)
+    assert visible_files(tmp_path / "strict") == []
+
+
+def test_epochs_over_files_shuffle_only_offsets(spark, tmp_path, capsys):
+    root = write_tree(tmp_path, ODD_TABLES["shard_files"])
+    with configured(spark, NO_BROADCAST):
+        moved = shuffled_columns(jobs.shuffle_epochs(spark, root, 2, seed=1), capsys)
+    assert "start" in moved and not moved & {"content", "article", "abstract"}
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(100, 3), (1000, 10), (9000, 24)])
+def test_writing_tasks_follow_the_data_up_to_one_per_file(
+    spark, tmp_path, monkeypatch, n_rows, n_tasks
+):
+    tasks, write_files = Tally(tmp_path / "tasks"), shard_sink._write_files
+    articles = spark.createDataFrame([(n, str(n), "ten bytes.", "") for n in range(n_rows)], ARTICLES)
+    export_examples(articles, tmp_path / "few", Settings(n_shards=8))
+
+    def write_and_tell(batches, **places):
+        tasks.add("task")
+        return write_files(batches, **places)
+
+    monkeypatch.setattr(shard_sink, "TASK_BYTES", 1000)
+    monkeypatch.setattr(shard_sink, "_write_files", write_and_tell)
+    export_examples(articles, tmp_path / "many", Settings(n_shards=8))
+    assert tasks.counts()["task"] == n_tasks
+    assert visible_files(tmp_path / "many/chunked") == visible_files(tmp_path / "few/chunked")
+
+
 def test_scan_example_features(spark, tables):
     expected = []
     for path, index, data, *_ in plain.records(tables.rows("shard_files")):

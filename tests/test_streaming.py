@@ -10,13 +10,15 @@ from gistmill.settings import Settings
 from gistmill.sinks import tables as table_sink
 from gistmill.sources.tables import ARTICLE_DELIVERIES, MARKED_ARTICLES, TOKENIZED_ARTICLES
 from gistmill.storage import segments
+from gistmill.storage.workspace import work_folder
+from gistmill.streaming import articles as article_streams
 from gistmill.streaming.articles import GrowingDataset, LiveTermCounts
 from gistmill.streaming.deliveries import ArticleExtraction, DailyYield, LiveArticles
 from gistmill.streaming.shards import ShardFollower
 from tests import brute_force as plain
 from tests import expected
 from tests.samples import ODD_TABLES, arrow_table, payload, shard, write_tables
-from tests.support import assert_rows, visible_files, write_tree
+from tests.support import assert_rows, frame, visible_files, write_tree
 
 N_WAVES = 3
 
@@ -143,6 +145,30 @@ def test_growing_dataset(feed, tables, tmp_path):
     assert_rows(job.quarantine.read().select("row_id"), set_aside)
 
 
+def test_a_large_batch_gets_more_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(article_streams, "SHARD_BYTES", 250)
+    texts = {"pmc_id": "1", "abstract": "four", "full_text": "five."}
+    batch = frame(spark, "marked_articles", [{"row_id": n, **texts} for n in range(1000)])
+    job = GrowingDataset(spark, tmp_path)
+    job.process(batch, 0)
+    job.process(batch.where("row_id < 1"), 1)
+    assert len(list(tmp_path.glob("chunked/train/*"))) == 40 + 1
+    assert job.dataset.records().count() == 1001
+
+
+def test_many_polls_leave_no_work_tables_and_few_live_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MIN_DELTAS", 2)
+    work = work_folder(spark, "unused").parent
+    before, job = work.names(), ShardFollower(spark, tmp_path / "shards", tmp_path / "out")
+    for n in range(5):
+        file = {"path": f"chunked/val/{n}.bin", "content": shard(payload("a", str(n)))}
+        write_tree(tmp_path / "shards", [file])
+        job.take_new_files()
+    assert work.names() == before
+    assert len({file.rpartition("/")[0] for file in job.examples.read().inputFiles()}) <= 2
+    assert_rows(job.examples.read().select("abstract"), zip("01234"))
+
+
 def test_a_stream_is_not_resumed_with_other_settings_or_without_its_checkpoint(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     write_tables(tmp_path / "feed", {"marked_articles": ODD_TABLES["marked_articles"]})
