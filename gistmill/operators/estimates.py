@@ -1,5 +1,6 @@
 """Cheap previews of a dataset from mergeable sketches: one pass, and only sketches are shuffled."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,22 +21,26 @@ def approx_distinct_tokens(
 
     `scope` is the name of the `by` column, or `corpus`. The standard error is 1.04 divided by the
     root of 2 ** `precision`: 0.8 percent by default.
+
+    The sketches are HyperLogLog registers, a row for each one in use. Unlike sketch objects they stay
+    in a compiled hash aggregate however many groups there are, and no group meets in one task.
     """
-    lists = articles.select(by, _merge_group(), tokens(*texts).alias("tokens"))
-    # An article's repeats cannot change a sketch, so its first token carries the count of them all.
-    distinct = lists.withColumn("size", F.size("tokens")).select(
-        by, "merge_group", "size", F.posexplode(F.array_distinct("tokens")).alias("place", "token")
-    )
-    sketches = distinct.groupBy(by, "merge_group").agg(
-        F.sum(F.when(F.col("place") == 0, F.col("size"))).alias("n_tokens"),
-        F.hll_sketch_agg(F.xxhash64("token"), precision).alias("sketch"),
+    n_registers, digest = 1 << precision, F.xxhash64("token")
+    rest = F.shiftright(digest, precision).bitwiseOR(1 << 63 - precision)
+    occurrences = articles.select(by, F.explode(tokens(*texts)).alias("token"))
+    registers = occurrences.groupBy(by, digest.bitwiseAND(n_registers - 1).alias("register")).agg(
+        F.count("*").alias("n_tokens"),
+        F.max(F.bit_count(rest.bitwiseXOR(rest - 1))).alias("rank"),
     )
-    merged = sketches.rollup(by).agg(
+    by_scope = registers.groupingSets([[by, "register"], ["register"]], by, "register").agg(
         F.when(F.grouping(by) == 1, "corpus").otherwise(by).alias("scope"),
         F.sum("n_tokens").alias("n_tokens"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
+        F.max("rank").alias("rank"),
+    )
+    estimate = _cardinality(n_registers, F.count("*"), F.sum(F.pow(0.5, "rank")))
+    return by_scope.groupBy("scope", by).agg(
+        F.sum("n_tokens").alias("n_tokens"), estimate.alias("n_distinct")
     )
-    return merged.select("scope", by, "n_tokens", "n_distinct")
 
 
 def approx_frequent_terms(
@@ -91,5 +96,13 @@ def length_quantiles(
     )
 
 
+def _cardinality(n_registers: int, n_used: Column, weight_of_used: Column) -> Column:
+    """The estimator of Ertl (2017), which needs no correction for small counts."""
+    empty = 1 - n_used / n_registers
+    terms = (F.pow(empty, 2**k) * 2 ** (k - 1) for k in range(1, n_registers.bit_length() + 6))
+    weight = n_registers * sum(terms, empty) + weight_of_used
+    return F.round(n_registers**2 / (2 * math.log(2)) / weight).cast("bigint")
+
+
 def _merge_group() -> Column:
     return F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("merge_group")

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from gistmill.functions.identifiers import linking_ids
 from gistmill.functions.placement import SPLITS, split_of
 from gistmill.operators.articles import assess_articles
-from gistmill.operators.components import connected_components
+from gistmill.operators.components import FINISH_EDGES, connected_components
 from gistmill.operators.joins import lookup_join
 from gistmill.settings import DEFAULTS, Settings
 from gistmill.storage.workspace import materialize
 
 
-def link_article_versions(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def link_article_versions(
+    files: DataFrame, settings: Settings = DEFAULTS, finish_edges: int = FINISH_EDGES
+) -> DataFrame:
     """Group the files that parse by shared identifiers, through chains of any length.
 
     Each file gets its group's first path as `group_path`, the `group_size`, and `n_splits`, the
@@ -26,7 +28,7 @@ def link_article_versions(files: DataFrame, settings: Settings = DEFAULTS) -> Da
     )
     parsed = materialize(parsed, "identifiers")
 
-    components = connected_components(_links(parsed)).withColumnRenamed("node", "path")
+    components = connected_components(_links(parsed), finish_edges).toDF("path", "component")
     members = materialize(parsed.drop("identifiers").join(components, "path", "left"), "members")
     touched = [(F.count_if(F.col("split") == split) > 0).cast("int") for split in SPLITS]
     linked = members.where(F.col("component").isNotNull())

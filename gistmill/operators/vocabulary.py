@@ -21,6 +21,9 @@ from gistmill.storage.workspace import materialize
 PROCESSED_TEXTS = ("processed_abstract", "processed_full_text")
 EXAMPLE_TEXTS = ("abstract", "article")
 
+# A cut of no more than this many tokens is cheapest as a plain top-k.
+PLAIN_TOP_K = 1000
+
 
 def article_tokens(articles: DataFrame, texts: Sequence[str] = PROCESSED_TEXTS) -> DataFrame:
     """Replace the texts by one row per `token`, with a `token_idx` that runs on through them."""
@@ -218,6 +221,8 @@ def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
     A plain top-k would send `size` rows from every partition to one task. So the count at which
     the cut falls is read from a histogram first, and rarer tokens never leave their partition.
     """
+    if size <= PLAIN_TOP_K:
+        return counts.orderBy(*_frequency_order()).limit(size)
     levels = counts.groupBy("term_count").agg(F.count("*").alias("n_tokens"))
     descending = F.desc("term_count")
     reached = F.sum("n_tokens").over(Window.orderBy(descending))

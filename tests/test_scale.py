@@ -8,20 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gistmill.operators import components
+from gistmill.operators.estimates import approx_distinct_tokens
 from gistmill.operators.joins import drop_matching, keep_matching, lookup_join
 from gistmill.operators.numbering import with_offsets
+from gistmill.operators.versions import link_article_versions
 from gistmill.queries import reports, vocabulary
 from gistmill.queries.catalog import QUERIES
+from gistmill.queries.extraction import article_files
 from gistmill.sources import tables as table_sources
 from tests import brute_force as plain
-from tests.support import assert_rows, configured
-
-NO_BROADCAST = {
-    "spark.gistmill.broadcastBytes": "0",
-    "spark.gistmill.rowsPerSalt": "50",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import NO_BROADCAST, assert_rows, configured
 
 ROW_BY_ROW_ON_XML = """extract_articles keep_complete_articles select_article_id assemble_abstract
     assemble_body explode_sections strip_citation_residue render_sections drop_short_sections
@@ -73,6 +69,33 @@ def test_text_is_read_once_and_never_split_again_for_a_filter(plan, name):
     assert "Cartesian" not in text and "NestedLoop" not in text
 
 
+@pytest.mark.parametrize("name", ["term_counts", "corpus_top_terms", "approx_distinct_tokens"])
+def test_the_plan_that_adaptive_execution_ends_with(spark, generated, monkeypatch, capsys, name):
+    monkeypatch.setattr(table_sources, "_fills_cores", lambda *_: True)
+    result = generated.run(spark, QUERIES[name])
+    result.collect()
+    result.explain()
+    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final and final.count("FileScan") == 1
+    assert "partial_count" in final and not re.search("ObjectHashAggregate|SortAggregate", final)
+
+
+def test_distinct_tokens_of_many_groups_of_all_sizes(spark):
+    sizes = {group: round(1.03**group) for group in range(400)}
+    groups = spark.createDataFrame(list(sizes.items()), "journal int, size int").repartition(3)
+    words = F.transform(F.sequence(F.lit(1), "size"), lambda n: F.concat_ws("-", "journal", n))
+    articles = groups.withColumn("text", F.array_join(words, " "))
+    rows = approx_distinct_tokens(articles, "journal", texts=["text"]).collect()
+    assert {row.journal: row.n_tokens for row in rows} == sizes | {None: sum(sizes.values())}
+    assert all(abs(row.n_distinct - row.n_tokens) <= max(2, 0.03 * row.n_tokens) for row in rows)
+
+
+def test_versions_are_linked_alike_by_contraction_alone(spark, generated):
+    expected = generated.run(spark, reports.link_article_versions).collect()
+    files = generated.run(spark, article_files)
+    assert_rows(link_article_versions(files, finish_edges=0), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_split_over_tasks_when_the_lookup_is_large(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 10 != 1, F.col("id") % 3000)
