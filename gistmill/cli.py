@@ -9,6 +9,7 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gistmill.functions.paths import ALL_SHARDS, TRAIN_SHARDS
+from gistmill.operators.sentence_model import SentenceModel, boundary_candidates
 from gistmill.plans import build, export, intake, released, shards
 from gistmill.plans.article_store import ArticleStore
 from gistmill.plans.vocabulary_store import VocabularyStore
@@ -20,6 +21,7 @@ from gistmill.sources.shards import StoredShards
 from gistmill.sources.tree import find_files
 from gistmill.storage.location import Location, locate
 from gistmill.storage.publishing import publishing
+from gistmill.storage.workspace import keeping_side_outputs
 from gistmill.streaming.articles import STREAM_DEFAULTS, GrowingDataset, LiveTermCounts
 from gistmill.streaming.deliveries import ArticleExtraction, DailyYield, LiveArticles
 from gistmill.streaming.shards import ShardFollower
@@ -57,8 +59,15 @@ def _build(spark: SparkSession, options: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Build a dataset from a tree with the splits of published id lists."""
-    files, id_lines = find_files(spark, options.input).read(), read_id_lists(spark, options.ids)
-    released.rebuild_released_split(files, id_lines, options.output, _settings(options))
+    files, id_lines = find_files(spark, options.input).spread(), read_id_lists(spark, options.ids)
+    settings = _settings(options)
+    released.rebuild_released_split(files, id_lines, options.output, settings, options.input)
+
+
+def _learn_sentences(spark: SparkSession, options: Namespace) -> None:
+    """Learn where sentences end from a table of marked articles, for use as --sentence-model."""
+    marked = tables.MARKED_ARTICLES.read_at(spark, options.input, spread=True)
+    SentenceModel.fit(boundary_candidates(marked, "abstract")).save(options.output)
 
 
 def _list_files(spark: SparkSession, options: Namespace) -> None:
@@ -143,8 +152,10 @@ def _follow_shards(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on a folder of input tables and write its result as a table."""
-    _publish_table(QUERIES[options.name](spark, options.input.uri), options.output, options.name)
+    """Run a ready-made query on a folder of input tables; write its result and its other files."""
+    with keeping_side_outputs(options.output):
+        result = QUERIES[options.name](spark, options.input.uri)
+    _publish_table(result, options.output, options.name)
 
 
 def _publish_table(rows: DataFrame, output: Location, name: str) -> None:
@@ -163,15 +174,17 @@ def _word_list(text: str) -> tuple[str, ...]:
 
 def _parser() -> ArgumentParser:
     places, settings, damage, repeat = (ArgumentParser(add_help=False) for _ in range(4))
-    places.add_argument("-i", "--input", required=True, help="path or URI")
-    places.add_argument("-o", "--output", required=True, help="path or URI")
-    settings.add_argument("-n", "--n-shards", type=int, help="shards per split")
+    places.add_argument("-i", "--input", "--input_path", required=True, help="path or URI")
+    places.add_argument("-o", "--output", "--output_path", required=True, help="path or URI")
+    shard_flags = "-n", "--n-shards", "-np", "--num_partitions"
+    settings.add_argument(*shard_flags, type=int, help="shards per split")
     settings.add_argument("--vocabulary-size", type=int, help="tokens kept by the cut")
     settings.add_argument("--seed", type=int, help="seed of the split")
     settings.add_argument("--min-abstract-children", type=int, help="sections an abstract needs")
     settings.add_argument("--min-abstract-chars", type=int, help="length of an abstract section")
     settings.add_argument("--min-body-words", type=int, help="length of a body section")
     settings.add_argument("--abbreviations", type=_word_list, help="such as e.g,i.e,fig")
+    settings.add_argument("--sentence-model", help="output folder of learn-sentences")
     damage.add_argument("--fail-on-damage", action="store_true", help="refuse damaged shards")
     repeat.add_argument("--every", type=int, help="keep running, and look every so many seconds")
 
@@ -190,6 +203,7 @@ def _parser() -> ArgumentParser:
     add("build", _build, settings)
     rebuild = add("rebuild", _rebuild, settings)
     rebuild.add_argument("--ids", required=True, help="folder with the three id lists")
+    add("learn-sentences", _learn_sentences)
     add("list-files", _list_files)
     manifest = add("read-manifest", _read_manifest, settings)
     manifest.add_argument("--manifest", required=True, help="text file with one path per line")

@@ -6,7 +6,7 @@ from gistmill.cli import main
 from gistmill.plans.article_store import ArticleStore
 from gistmill.streaming.deliveries import ArticleExtraction
 from tests import brute_force as plain
-from tests.samples import NOON, ODD_DELIVERIES, ODD_TABLES, write_tables
+from tests.samples import NOON, ODD_DELIVERIES, ODD_TABLES, file_rows, write_tables
 from tests.support import assert_rows, lines_of, visible_files, write_tree
 
 FILES = ODD_TABLES["article_files"]
@@ -47,6 +47,34 @@ def test_build(dataset):
     assert lines_of(dataset / "vocab") == [f"{token} {number}" for token, _, number in entries]
 
 
+def test_a_build_applies_a_model_that_another_command_stored(spark, tmp_path):
+    labeled = "<s>Prof. Li came. </s> <s>We left. </s> <s>So did Wu et al. </s> <s>No. </s></sec>"
+    write_tables(tmp_path, {"marked_articles": [{"row_id": 1, "abstract": labeled}]})
+    run("learn-sentences", "-i", tmp_path / "marked_articles.parquet", "-o", tmp_path / "model")
+    section = "<sec><p>Ask Prof. Wu et al. They know it.</p></sec>"
+    xml = (
+        '<article><article-id pub-id-type="pmc">1</article-id>'
+        f"<abstract>{section * 2}</abstract><body>{section}</body></article>"
+    )
+    tree, output = write_tree(tmp_path / "in", file_rows({"a.nxml": xml})), tmp_path / "out"
+    places = "--input_path", tree, "--output_path", output
+    run("build", *places, "-np", 1, "--sentence-model", tmp_path / "model")
+    abstract = "<sec> <s> ask prof. wu et al . </s> <s> they know it . </s> </sec>"
+    body = "<sec> ask prof. wu et al . they know it . </sec>"
+    assert texts(output) == [(body, f"{abstract} {abstract}")]
+    assert [file.name for file in output.glob("chunked/*/*")] == ["train-0.bin"]
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [("learn_sentence_boundaries", "sentence_model"), ("audit_id_lists", "ignored_lines")],
+)
+def test_a_query_leaves_its_other_files_in_the_output(spark, data, tmp_path, query, table):
+    run("query", query, "-i", data, "-o", tmp_path)
+    assert (tmp_path / query).exists()
+    assert spark.read.parquet(str(tmp_path / table)).count() > 0
+
+
 def test_a_dataset_can_be_rebuilt_from_its_own_id_lists(spark, tree, dataset, tmp_path):
     run("rebuild", "-i", tree, "--ids", dataset, "-o", tmp_path, "--seed", 1)
     assert sorted(lines_of(tmp_path / "val_ids")) == sorted(lines_of(dataset / "val_ids"))
