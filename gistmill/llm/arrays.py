@@ -78,9 +78,9 @@ def character_starts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all lists and their offsets. A null list is empty, and a null number -1."""
+    """The numbers of all lists and their offsets. A null list is empty, and a null number NaN."""
     sizes = lists.value_lengths().fill_null(0).to_numpy()
-    return lists.flatten().fill_null(-1).to_numpy(), offsets_of(sizes)
+    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(sizes)
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

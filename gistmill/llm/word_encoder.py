@@ -2,15 +2,25 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from gistmill.llm.arrays import WordCache, flat_values, list_array, offsets_of, split_words
-
-# Steps that neither look across white space nor keep it: normalizers, and splitters that drop it.
+from gistmill.llm.arrays import (
+    WordCache,
+    binary_array,
+    flat_bytes,
+    flat_values,
+    list_array,
+    offsets_of,
+    split_words,
+)
+
+# Normalizers that do not look across white space, and splitters that drop it and part letters from
+# punctuation.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "NFD"},
@@ -20,7 +30,6 @@ _LOCAL_NORMALIZERS = [
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 ]
 
@@ -41,8 +50,9 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._cache = WordCache(self._encode_words) if _is_wordwise(definition) else None
+        spec, self._tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        self._cache = WordCache(self._encode_words) if _is_wordwise(spec) else None
+        self._ignores_case = {"type": "Lowercase"} in _steps(spec["normalizer"], "normalizers")
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,10 +61,27 @@ class WordEncoder:
             whole = texts.fill_null("").to_pylist()
             ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
             return flat_values(pa.array(ids, pa.list_(pa.int32())))
-        words, offsets = split_words(texts)
+        words, offsets = self._plain_words(texts)
         ids, word_offsets = flat_values(self._cache(words))
         return ids, word_offsets[offsets]
 
+    def _plain_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Spare the cache two common variants of a word, where only ASCII letters are involved.
+
+        A final period or comma becomes a word of its own, and an ignored capital becomes small.
+        """
+        words, offsets = split_words(texts)
+        data, borders = flat_bytes(words)
+        longer = np.flatnonzero(np.diff(borders) > 1)
+        first, last = borders[longer], borders[longer + 1] - 1
+        if self._ignores_case:
+            data = data.copy()
+            data[first[_is_letter(data[first]) & _is_letter(data[first + 1])]] |= 0x20
+        is_cut = ((data[last] == ord(".")) | (data[last] == ord(","))) & _is_letter(data[last - 1])
+        borders = np.insert(borders, longer[is_cut] + 1, last[is_cut])
+        offsets = offsets + longer[is_cut].searchsorted(offsets)
+        return binary_array(data, borders).view(pa.string()), offsets
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, sizes = [], np.zeros(len(words), int)
         for start in range(0, len(words), _WORDS_PER_CALL):
@@ -62,18 +89,21 @@ class WordEncoder:
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
             np.add.at(sizes, start + np.array(encoded.word_ids, int), 1)
-        return list_array(pa.array(ids, pa.int32()), offsets_of(sizes))
+        return list_array(np.array(ids, np.min_scalar_type(self.largest_id)), offsets_of(sizes))
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - ord("a") < 26
 
 
-def _is_wordwise(definition: str) -> bool:
-    spec = json.loads(definition)
+def _is_wordwise(spec: dict) -> bool:
     normalizers = _steps(spec["normalizer"], "normalizers")
     splitters = _steps(spec["pre_tokenizer"], "pretokenizers")
     return (
         all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and any(step in _WORD_SPLITTERS for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
+        and all(re.fullmatch(r"<\S*>|\[\S*]", token["content"]) for token in spec["added_tokens"])
         and not spec["model"].get("dropout")
     )
 
