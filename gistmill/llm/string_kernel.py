@@ -31,7 +31,7 @@ class SubsequenceKernel:
     length: int = 4
     decay: float = 0.6
     max_gap: int = 3
-    degree: int = 4
+    degree: int = 3
 
     def embed(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors for up to `MAX_WORDS` words, as sparse `(word, subsequence, weight)`."""

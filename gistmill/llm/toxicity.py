@@ -21,28 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.llm.arrays import (
-    WordCache,
-    binary_array,
-    character_starts,
-    flat_bytes,
-    flat_values,
-    list_array,
-    offsets_of,
-    owners,
-    ranges,
-    split_words,
-)
+from gistmill.llm.arrays import WordCache, flat_values, list_array, offsets_of, owners
 from gistmill.llm.expressions import gram_hashes
 from gistmill.llm.frames import computed, extend, per_worker
 from gistmill.llm.linear_models import fit_logistic, fit_svm, sigmoid
+from gistmill.llm.sentences import split_sentences
 from gistmill.llm.string_kernel import Landmarks, SubsequenceKernel
 from gistmill.storage.workspace import materialize, work_scope
 
-# Longer words and sentences are read in pieces of this size.
-WORD_BYTES = 48
-SENTENCE_WORDS = 32
-
 # A round takes a document's worst sentence, and one more for each ten that it has.
 _SENTENCES_PER_CHOICE, _MAX_CHOSEN = 10, 3
 
@@ -64,7 +50,7 @@ class Training:
 
     docs_per_label: int = 3000
     n_landmarks: int = 512
-    n_rounds: int = 2
+    n_rounds: int = 3
     cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
@@ -147,7 +133,7 @@ def _reader(spark: SparkSession, model: ToxicityModel) -> Callable[[pa.Array], _
     cache = per_worker(spark, lambda: WordCache(model.word_scores))
 
     def read(texts: pa.Array) -> _Sentences:
-        words, by_sentence, by_text = _split_sentences(texts)
+        words, by_sentence, by_text = split_sentences(texts)
         scores = cache()(words.dictionary).to_numpy()[words.indices.to_numpy()]
         sums = np.bincount(owners(np.diff(by_sentence)), scores, len(by_sentence) - 1)
         spelled = list_array(words.dictionary_decode(), by_sentence)
@@ -156,39 +142,6 @@ def _reader(spark: SparkSession, model: ToxicityModel) -> Callable[[pa.Array], _
     return read
 
 
-def _split_sentences(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """Words, their offsets by sentence, and the offsets of sentences by text.
-
-    A word keeps only its letters and digits, in lower case, and l e t t e r s are joined up.
-    """
-    lines = pc.split_pattern(texts.fill_null(""), "\n")
-    tokens, by_line = split_words(lines.flatten())
-    data, offsets = flat_bytes(tokens)
-    sizes = np.diff(offsets)
-    is_joined = np.concatenate([[False], (sizes[1:] == 1) & (sizes[:-1] == 1), [False]])
-    is_joined[by_line] = False
-    n_pieces = np.where(is_joined[: len(sizes)], 0, np.maximum(sizes // WORD_BYTES, 1))
-    starts = np.repeat(offsets[:-1], n_pieces) + WORD_BYTES * ranges(0, n_pieces)
-    bounds = np.append(character_starts(data, starts), len(data))
-    by_line = offsets_of(n_pieces)[by_line]
-
-    after_stop = np.flatnonzero(np.isin(data[bounds[1:] - 1], list(b".!?"))) + 1
-    by_text = by_line[lines.offsets.to_numpy()]
-    inner = np.setdiff1d(np.concatenate([by_line, after_stop]), by_text)
-    borders = np.sort(np.concatenate([by_text, inner]))
-    n_cuts = np.maximum(np.diff(borders) - 1, 0) // SENTENCE_WORDS
-    cuts = np.repeat(borders[:-1], n_cuts) + SENTENCE_WORDS * ranges(1, n_cuts)
-    inner = np.sort(np.concatenate([inner, cuts]))
-
-    coded = binary_array(data, bounds).view(pa.string()).dictionary_encode()
-    plain = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pN]+", "")
-    return (
-        pa.DictionaryArray.from_arrays(coded.indices, plain),
-        np.sort(np.concatenate([by_text, inner])),
-        inner.searchsorted(by_text) + np.arange(len(by_text)),
-    )
-
-
 def _similarities(landmarks: Landmarks, words: pa.Array) -> Iterator[np.ndarray]:
     for start in range(0, len(words), _WORDS_PER_STEP):
         yield landmarks.similarities(words[start : start + _WORDS_PER_STEP].to_pylist())
@@ -213,7 +166,7 @@ def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
     """Choose the landmarks, and weigh each by how surely it leans to toxic documents."""
 
     def words_of(texts: pa.Array) -> list[pa.Array]:
-        words, by_sentence, by_text = _split_sentences(texts)
+        words, by_sentence, by_text = split_sentences(texts)
         return [list_array(words.dictionary_decode(), by_sentence[by_text])]
 
     words = F.array_distinct(computed(words_of, "words array<string>", "text")["words"])
