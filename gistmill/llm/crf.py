@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 # The number is fixed, so that a document's labels do not depend on which others share its batch.
-N_SWEEPS = 8
+N_SWEEPS = 14
+
+_CERTAINTY = 100
 
 Edges = tuple[np.ndarray, np.ndarray]
 
@@ -40,53 +43,97 @@ class RandomField:
         graph: Graph,
         labels: np.ndarray,
         shape: tuple[int, int],
-        n_steps: int = 60,
-        step_size: float = 0.2,
-        penalty: float = 0.05,
+        n_steps: int = 100,
+        penalty: float = 0.02,
     ) -> RandomField:
-        """Climb the Bethe approximation of the likelihood with Adam, for `(labels, features)`."""
+        """Maximize the Bethe approximation of the likelihood, for `(labels, features)` weights."""
         n_labels, n_features = shape
-        field = cls(np.zeros(shape, np.float32), np.zeros((len(graph.edges), n_labels, n_labels)))
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
-        weights = [field.node_weights, field.edge_weights]
-        means, squares = ([np.zeros_like(w) for w in weights] for _ in range(2))
-        features, per_node = graph.features.ravel(), graph.features.shape[1]
-        for step in range(1, n_steps + 1):
-            marginals, pair_counts = field.infer(graph)
-            misses = truth - marginals
-            by_feature = [np.bincount(features, m.repeat(per_node), n_features) for m in misses]
-            seen_pairs = [truth[:, left] @ truth[:, right].T for left, right in graph.edges]
-            slopes = [np.array(by_feature), np.array(seen_pairs) - pair_counts]
-            for values, slope, mean, square in zip(weights, slopes, means, squares):
-                slope = slope - penalty * values
-                mean += 0.2 * (slope - mean)
-                square += 0.1 * (slope**2 - square)
-                scale = np.sqrt(square / (1 - 0.9**step)) + 0.1
-                values += step_size * mean / (1 - 0.8**step) / scale
-        return field
-
-    def infer(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each label at each node, and the expected label pairs by edge kind."""
+
+        def counts(marginals: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
+            features, per_node = graph.features.ravel(), graph.features.shape[1]
+            by_label = [np.bincount(features, row.repeat(per_node), n_features) for row in marginals]
+            return np.concatenate([*by_label, *map(np.ravel, pairs)])
+
+        def field_of(weights: np.ndarray) -> RandomField:
+            nodes, edges = np.split(np.float32(weights), [n_labels * n_features])
+            return cls(nodes.reshape(shape), edges.reshape(-1, n_labels, n_labels))
+
+        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            log_partition, *expected = field_of(weights)._expectations(graph)
+            value = log_partition - weights @ seen + penalty / 2 * weights @ weights
+            return value, counts(*expected) - seen + penalty * weights
+
+        seen = counts(truth, [truth[:, left] @ truth[:, right].T for left, right in graph.edges])
+        return field_of(_minimize(loss, (1 + seen) ** -0.5, n_steps))
+
+    def marginals(self, graph: Graph, given: np.ndarray | bool = False) -> np.ndarray:
+        """The probability of each label at each node. `given` marks labels that count as observed."""
+        return _normalize(self._pass_messages(graph, given)[0])[0]
+
+    def _pass_messages(self, graph: Graph, given: np.ndarray | bool) -> tuple[np.ndarray, list]:
+        """The log beliefs of the nodes, and by kind of edge the messages into its two ends."""
         beliefs = sum(self.node_weights.take(column, axis=1) for column in graph.features.T)
-        potentials = np.exp(self.edge_weights).astype(np.float32)
+        beliefs += np.float32(_CERTAINTY) * given
         inboxes = [np.zeros((2, len(beliefs), len(left)), np.float32) for left, _ in graph.edges]
         for _ in range(N_SWEEPS):
-            for ends, potential, inbox in zip(graph.edges, potentials, inboxes):
+            for ends, potential, inbox in zip(graph.edges, np.exp(self.edge_weights), inboxes):
                 for source, target, table in ((0, 1, potential.T), (1, 0, potential)):
-                    without_echo = beliefs.take(ends[source], axis=1) - inbox[source]
-                    message = np.log(table @ _softmax(without_echo))
-                    beliefs[:, ends[target]] += message - inbox[target]
+                    without_echo, _ = _normalize(beliefs.take(ends[source], axis=1) - inbox[source])
+                    message = np.log(table @ without_echo)
+                    for row, news in zip(beliefs, message - inbox[target]):
+                        row[ends[target]] += news
                     inbox[target] = message
-
-        pair_counts = []
-        for ends, potential, inbox in zip(graph.edges, potentials, inboxes):
-            left, right = (_softmax(beliefs[:, end] - heard) for end, heard in zip(ends, inbox))
+        return beliefs, inboxes
+
+    def _expectations(self, graph: Graph) -> tuple[float, np.ndarray, list[np.ndarray]]:
+        """The log partition function, the marginals, and the expected label pairs by edge kind."""
+        beliefs, inboxes = self._pass_messages(graph, False)
+        marginals, log_sums = _normalize(beliefs)
+        log_partition, pairs = log_sums.sum(dtype=float), []
+        for ends, potential, inbox in zip(graph.edges, np.exp(self.edge_weights), inboxes):
+            sides = [_normalize(beliefs[:, end] - heard) for end, heard in zip(ends, inbox)]
+            (left, left_sums), (right, right_sums) = sides
             totals = (left * (potential @ right)).sum(axis=0)
-            pair_counts.append(potential * ((left / totals) @ right.T))
-        return _softmax(beliefs), np.array(pair_counts)
+            pairs.append(potential * ((left / totals) @ right.T))
+            gains = np.log(totals) + left_sums + right_sums - log_sums[ends[0]] - log_sums[ends[1]]
+            log_partition += gains.sum(dtype=float)
+        return log_partition, marginals, pairs
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
+def _normalize(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn columns of log scores into probabilities, and give the logarithms of their sums."""
+    highest = scores.max(axis=0)
     # The floor keeps products clear of subnormal numbers, on which processors are very slow.
-    odds = np.exp(np.maximum(scores - scores.max(axis=0), -30))
-    return odds / odds.sum(axis=0)
+    odds = np.exp(np.maximum(scores - highest, -30))
+    totals = odds.sum(axis=0)
+    return odds / totals, highest + np.log(totals)
+
+
+def _minimize(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], scales: np.ndarray, n_steps: int
+) -> np.ndarray:
+    """Limited-memory BFGS from zero. `scales` guesses at the inverse curvature of each weight."""
+    point, history = np.zeros(len(scales)), deque(maxlen=20)
+    value, slope = loss(point)
+    for _ in range(n_steps):
+        direction, shares = -slope, []
+        for step, change in reversed(history):
+            shares.append(step @ direction / (step @ change))
+            direction -= shares[-1] * change
+        step, change = history[-1] if history else (scales, np.ones(len(scales)))
+        direction *= scales * (step @ change) / (change @ (scales * change))
+        for (step, change), share in zip(history, reversed(shares)):
+            direction += step * (share - change @ direction / (step @ change))
+
+        for length in 0.25 ** np.arange(4) / max(1, np.abs(direction).max() / 2):
+            step = length * direction
+            new_value, new_slope = loss(point + step)
+            if new_value < value:
+                break
+        else:
+            return point
+        if step @ (new_slope - slope) > 0:
+            history.append((step, new_slope - slope))
+        point, value, slope = point + step, new_value, new_slope
+    return point

@@ -2,7 +2,7 @@
 
 Patterns find what has a fixed form. The field (Sutton and McCallum, 2004) finds what only context
 gives away: names, street addresses, phone numbers without a country code, and secrets. Besides the
-chain of neighbouring tokens it has skip edges between the mentions of a token anywhere in a document,
+chain of neighbouring tokens it has a skip edge from each mention of a token to the next, however far,
 whatever their case and punctuation. Passing messages around those loops lets `Dr. Okafor` in the
 first line mark a bare `Okafor's` in the last.
 
@@ -31,9 +31,7 @@ from gistmill.llm.pii_patterns import pattern_spans
 
 SAMPLE_DOCS = 1000
 EXAMPLE_CHARS = 400
-
-# A mention is tied to the next one and to the fourth next, which shortens long chains.
-SKIP_STRIDES = (1, 4)
+CLEAR_PROBABILITY = 0.95
 
 # The features of a node: an attribute of the token at each of these distances from it.
 TEMPLATES = {
@@ -78,8 +76,11 @@ class PiiModel:
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """For each text, the spans of the patterns and then those of the field that touch none."""
         tokens = _Tokens(texts)
-        labels = np.zeros(len(tokens.codes), int)
-        labels[tokens.nodes] = self.field.infer(tokens.graph(self.attributes))[0].argmax(axis=0)
+        labels, graph = np.zeros(len(tokens.codes), int), tokens.graph(self.attributes)
+        # A mention that is clear where it stands must not be outvoted by many that say nothing.
+        is_clear = self.field.marginals(Graph(graph.features, graph.edges[:1])) > CLEAR_PROBABILITY
+        is_clear[0] = False
+        labels[tokens.nodes] = self.field.marginals(graph, given=is_clear).argmax(axis=0)
         by_text = np.split(labels, tokens.offsets[1:-1])
         return list(map(self._text_spans, texts.fill_null("").to_pylist(), by_text))
 
@@ -150,13 +151,10 @@ class _Tokens:
                 columns.append(seen + len(columns) * (outside + 1))
 
         chained = np.flatnonzero((np.diff(self.nodes) == 1) & (np.diff(text) == 0))
-        edges = [(chained, chained + 1)]
         mention = text << 32 | self._spellings()
         order = np.argsort(mention, kind="stable")
-        for stride in SKIP_STRIDES:
-            left, right = order[:-stride], order[stride:]
-            is_same = mention[left] == mention[right]
-            edges.append((left[is_same], right[is_same]))
+        repeats = np.flatnonzero(~run_starts(mention[order]))
+        edges = [(chained, chained + 1), (order[repeats - 1], order[repeats])]
         return Graph(np.array(columns).T, edges)
 
     def _spellings(self) -> np.ndarray:

@@ -50,8 +50,9 @@ def planted_example(prose: str, seed: int) -> Example:
         if kind == "address" and label is None:
             value = f"{_number(draw, '#|##|###')} {_name(draw)}"
         plant(_one_of(draw, cues[kind]), label, value)
-        for _ in range(draw.choice([0, 1, 2, 4]) if kind == "person" else draw.choice([0, 0, 1])):
-            plant("", label, draw.choice([value, *value.split()]) if kind == "person" else value)
+        for _ in range(draw.choice([0, 1, 1, 2, 5, 12] if kind == "person" else [0, 0, 1])):
+            is_shortened = kind == "person" and draw.random() < 0.8
+            plant("", label, value.split()[-1] if is_shortened else value)
     plant("", None, _number(draw, NUMBER_FORMATS))
     if draw.random() < 0.3:
         plant("", None, _heading(draw))
