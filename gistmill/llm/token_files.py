@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.llm.arrays import chunks, list_array, offsets_of
+from gistmill.llm.arrays import CHUNK_BYTES, chunks, list_array, offsets_of
 from gistmill.llm.file_sets import (
     commit_files,
     finished_manifest,
@@ -71,7 +71,8 @@ def write_token_files(
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         largest_id = max(encoder().largest_id, end_id, layout.pad_id)
         id_type = np.uint16 if largest_id < 1 << 16 else np.uint32
-        parts = (batch[part] for batch in batches for part in chunks(batch["text"]))
+        part_bytes = min(CHUNK_BYTES, layout.file_tokens)
+        parts = (batch[part] for batch in batches for part in chunks(batch["text"], part_bytes))
         for number, first in enumerate(parts):
             file = folder / new_file_name(".arrow")
             with file.create() as stream:
