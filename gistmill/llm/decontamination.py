@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.expressions import let
 from gistmill.llm.expressions import ascii_lower, gram_hashes, sliding
-from gistmill.llm.frames import ROW_KEY, extend_from, keyed_texts, without_rows
+from gistmill.llm.frames import ROW_KEY, extend_from, find, with_findings, without_rows
 from gistmill.operators.joins import lookup_join
-from gistmill.storage.workspace import materialize, materialize_result
+from gistmill.storage.workspace import materialize
 
-# Runs of ASCII letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of anything but the ASCII characters that are neither letter nor digit. Java looks
+# single characters up in a table but tests each range on its own, so they are spelled out.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 6
@@ -77,14 +79,13 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words:
     if min(window_words, gram_words) < 1:
         raise ValueError("Windows and grams need at least one word")
 
-    def compute() -> DataFrame:
-        texts = keyed_texts(docs)
+    def compute(texts: DataFrame) -> DataFrame:
         windows = materialize(_item_windows(benchmark, window_words, gram_words), "item-windows")
         seeds = materialize(_seeds(texts, windows, gram_words), "seeds")
         items = windows.select("window", "item_id").distinct()
         return _summarize(lookup_join(_extend_seeds(texts, seeds), items, "window", "doc_id"))
 
-    return materialize_result(docs.sparkSession, compute, "benchmark-hits")
+    return find(docs, compute, "benchmark-hits")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
@@ -173,9 +174,7 @@ def _extend_seeds(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     def extend_all(words: Column) -> Column:
         return F.flatten(F.transform("seeds", partial(extend_seed, words)))
 
-    seeded = extend_from(texts, seeds, lambda found: F.struct(found["seeds"].alias("seeds")))
-    seeded = seeded.where(F.col("seeds").isNotNull())
-    return seeded.select(*ROW_KEY, F.inline(let(_words(), extend_all)))
+    return with_findings(texts, seeds).select(*ROW_KEY, F.inline(let(_words(), extend_all)))
 
 
 def _summarize(occurrences: DataFrame) -> DataFrame:
