@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works
-on all that the stage before it kept. All but the last return the columns they were given, so other
-columns pass through under any name, nulls included. An empty table stays empty.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the stage before it kept. All but the last return the columns they were given, so
+other columns pass through under any name, nulls included. An empty table stays empty.
 """
 
 from functools import partial

@@ -84,7 +84,7 @@ class ByteBpe:
         return binary_array(data, starts), starts.searchsorted(offsets)
 
     def merge(self, word: bytes) -> list[int]:
-        """The ids of one word: join the neighbours of lowest rank, leftmost first, until none can."""
+        """The ids of one word: keep joining the neighbours of lowest rank, leftmost first."""
         if word in self._added:
             return [self._added[word]]
         merges, ids = self._merges, [*map(self._byte_ids.__getitem__, word), None]

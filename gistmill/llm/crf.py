@@ -52,7 +52,7 @@ class RandomField:
 
         def counts(marginals: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
             features, per_node = graph.features.ravel(), graph.features.shape[1]
-            by_label = [np.bincount(features, row.repeat(per_node), n_features) for row in marginals]
+            by_label = [np.bincount(features, p.repeat(per_node), n_features) for p in marginals]
             return np.concatenate([*by_label, *map(np.ravel, pairs)])
 
         def field_of(weights: np.ndarray) -> RandomField:
@@ -68,7 +68,7 @@ class RandomField:
         return field_of(_minimize(loss, (1 + seen) ** -0.5, n_steps))
 
     def marginals(self, graph: Graph, given: np.ndarray | bool = False) -> np.ndarray:
-        """The probability of each label at each node. `given` marks labels that count as observed."""
+        """The probability of each label at each node. `given` marks the observed labels."""
         return _normalize(self._pass_messages(graph, given)[0])[0]
 
     def _pass_messages(self, graph: Graph, given: np.ndarray | bool) -> tuple[np.ndarray, list]:

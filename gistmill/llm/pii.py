@@ -2,9 +2,9 @@
 
 Patterns find what has a fixed form. The field (Sutton and McCallum, 2004) finds what only context
 gives away: names, street addresses, phone numbers without a country code, and secrets. Besides the
-chain of neighbouring tokens it has a skip edge from each mention of a token to the next, however far,
-whatever their case and punctuation. Passing messages around those loops lets `Dr. Okafor` in the
-first line mark a bare `Okafor's` in the last.
+chain of neighbouring tokens it has a skip edge from each mention of a token to the next, however
+far, whatever their case and punctuation. Passing messages around those loops lets `Dr. Okafor` in
+the first line mark a bare `Okafor's` in the last.
 
 A token without a capital or a digit is fixed as no entity. It is context for the others but no node
 of the field, which leaves about a tenth of ordinary prose to be inferred.
@@ -170,8 +170,8 @@ def _magnitudes(counts: pa.Array) -> np.ndarray:
 
 
 def _token_labels(text: str, spans: Sequence[Span], kinds: list[str]) -> Iterator[int]:
-    for token in _TOKEN.finditer(text):
-        touching = (kind for kind, start, end in spans if start < token.end() and token.start() < end)
+    for first, after in map(re.Match.span, _TOKEN.finditer(text)):
+        touching = (kind for kind, start, end in spans if start < after and first < end)
         yield next((kinds.index(kind) + 1 for kind in touching), 0)
 
 

@@ -33,7 +33,7 @@ NUMBER_FORMATS = "####|##.##|####-##-##|################|###.##.###.##|#|##%|v#.
 
 
 def planted_example(prose: str, seed: int) -> Example:
-    """Put mentions between the words of `prose`, leaving out words that may be real personal data."""
+    """Put mentions between the words of `prose`, leaving out any that may be personal data."""
     draw = random.Random(seed)
     pieces: list[list[tuple[str | None, str]]] = [
         [(None, word)] for word in prose.split() if not re.search("[0-9@=]", word)

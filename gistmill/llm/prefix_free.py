@@ -1,9 +1,9 @@
 """Prefix-free parsing, and the suffix order that follows from it (Boucher et al., 2019).
 
 A string of `trigger_bytes` whose rolling hash is low is a trigger, and a phrase runs up to and
-including the next trigger. No phrase suffix is then a prefix of another, so two suffixes of the text
-are ordered by the rest of their phrases and, where those are equal, by the suffixes of the parse
-that follow. Repetitive text has few distinct phrases, so little has to be sorted.
+including the next trigger. No phrase suffix is then a prefix of another, so two suffixes of the
+text are ordered by the rest of their phrases and, where those are equal, by the suffixes of the
+parse that follow. Repetitive text has few distinct phrases, so little has to be sorted.
 
 Only the first `match_bytes` of a suffix matter here: its window. A window without a trigger is cut
 at its lowest hash instead. Either way the cut depends on the window's bytes alone, so equal windows
@@ -118,7 +118,8 @@ def window_order(
     order = np.argsort(phrase_rank * len(stretches) + parse_ranks[stretch])
     differs, stretch = run_starts(phrase_rank[order]), stretch[order]
     tied = np.flatnonzero(~differs)
-    shared = _range_minima(parse_overlaps, parse_ranks[stretch[tied - 1]], parse_ranks[stretch[tied]])
+    lower, upper = parse_ranks[stretch[tied - 1]], parse_ranks[stretch[tied]]
+    shared = _range_minima(parse_overlaps, lower, upper)
     differs[tied] = cuts[stretch[tied]] - shift[order[tied]] + shared < parsing.match_bytes
     return order, differs
 
@@ -166,7 +167,7 @@ def _padded_rows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int)
 def _sort_parse(
     data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ranks of the suffixes that start at triggers, and the bytes each rank shares with the next.
+    """Rank the suffixes that start at triggers, and count the bytes each shares with the next.
 
     They are cut off within a few phrases, so they are compared by bytes, not by phrase numbers.
     """

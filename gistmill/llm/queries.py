@@ -100,7 +100,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that has not seen the `labels` of the `held_out` fifth."""
+    """Each document's toxicity, by a model that saw no label of the `held_out` fifth."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0, F.lit(True))
     docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     return score_toxicity(docs, train_toxicity(docs, labels.where(~held_out))).select(

@@ -33,8 +33,8 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 def similarity_sketches(hashes: np.ndarray, sizes: np.ndarray, n_bins: int) -> np.ndarray:
     """The fast similarity sketch of each set (Dahlgaard, Knudsen and Thorup, FOCS 2017).
 
-    In each round every element falls into a bin with a value, and a bin keeps the least value of the
-    earliest round that reached it. The first `n_bins` rounds choose bins by hash. In the next
+    In each round every element falls into a bin with a value, and a bin keeps the least value of
+    the earliest round that reached it. The first `n_bins` rounds choose bins by hash. In the next
     `n_bins`, all elements go to one bin after the other, so no bin stays empty. Two sketches agree
     in a bin with their sets' Jaccard similarity as probability, and the number of such bins obeys
     Chernoff bounds. A set drops out once it is full, which for a large one takes a single round.

@@ -56,7 +56,7 @@ class SubsequenceKernel:
 
 
 class Landmarks:
-    """A few words whose span stands in for the kernel's feature space (Williams and Seeger, 2001)."""
+    """A few words that stand in for the kernel's feature space (Williams and Seeger, 2001)."""
 
     def __init__(self, kernel: SubsequenceKernel, words: list[str]) -> None:
         if not 0 < len(words) <= MAX_WORDS:

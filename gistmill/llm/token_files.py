@@ -63,7 +63,8 @@ def write_token_files(
 
     Texts are shuffled once into ranges of ids, and each task encodes and writes its range. Null
     text is empty, so it gives just the end id. Every row is written: those without an id come last,
-    and those that share one follow a hash of their text. The manifest has each file's `first_token`.
+    and those that share one follow a hash of their text. The manifest has each file's
+    `first_token`.
     """
     folder, definition = new_file_set(output), read_definition(tokenizer_file)
     encoder = per_worker(docs.sparkSession, lambda: WordEncoder(definition))
@@ -197,7 +198,7 @@ def _documents(file: pa.RecordBatchFileReader) -> Iterator[tuple[int | None, np.
     doc_id, pieces = None, []
     for batch in map(file.get_batch, range(file.num_record_batches)):
         ids = batch["input_ids"].values.to_numpy()[: batch["attention_mask"].values.true_count]
-        cuts = [*np.flatnonzero(batch["start_mask"].values.to_numpy(zero_copy_only=False)), len(ids)]
+        cuts = [*np.flatnonzero(batch["start_mask"].values), len(ids)]
         if cuts[0]:
             pieces.append(ids[: cuts[0]])
         for next_id, (start, end) in zip(batch["doc_ids"].flatten().to_pylist(), pairwise(cuts)):

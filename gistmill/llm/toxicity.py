@@ -4,10 +4,10 @@ The kernel of two sentences is the sum of the `SubsequenceKernel` over their pai
 landmarks make it linear, so a sentence's margin is a sum of word scores, and each distinct word is
 compared with the landmarks only once.
 
-Labels are given for documents, and most sentences of a toxic document are harmless. So sentences are
-labelled in rounds (Andrews et al., NIPS 2002): the worst ones of each toxic document under the model
-so far are toxic, and the worst ones of each other document are its hardest harmless cases. A logistic
-curve finally turns the margins of a document's sentences into a probability.
+Labels are given for documents, and most sentences of a toxic document are harmless. So sentences
+are labelled in rounds (Andrews et al., NIPS 2002): the worst ones of each toxic document under the
+model so far are toxic, and the worst ones of each other document are its hardest harmless cases. A
+logistic curve finally turns the margins of a document's sentences into a probability.
 """
 
 from __future__ import annotations
@@ -74,9 +74,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the texts of `docs` for which `labels` has a `doc_id` and `toxic`, 0 or 1.
 
-    Other labels and null ids are ignored, and an id with both labels is toxic. Copies of a text count
-    once, or its harmless words would pass for signs of toxicity. Without any usable label every score
-    is 0.5; with only one kind, scores lean to that.
+    Other labels and null ids are ignored, and an id with both labels is toxic. Copies of a text
+    count once, or its harmless words would pass for signs of toxicity. Without any usable label
+    every score is 0.5; with only one kind, scores lean to that.
     """
     with work_scope():
         sample = materialize(_sample(docs, labels, training.docs_per_label), "labelled-texts")
@@ -86,7 +86,8 @@ def train_toxicity(
             similarities, is_toxic = _worst_sentences(sample, model)
             harmless.append(similarities[~is_toxic] @ whitening)
             features = np.vstack([similarities[is_toxic] @ whitening, *harmless])
-            weights, bias = fit_svm(features, np.arange(len(features)) < sum(is_toxic), training.cost)
+            sentence_labels = np.arange(len(features)) < is_toxic.sum()
+            weights, bias = fit_svm(features, sentence_labels, training.cost)
             model = replace(model, weights=whitening @ weights, bias=bias)
         return replace(model, curve=_fit_curve(sample, model))
 

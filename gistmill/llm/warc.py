@@ -40,7 +40,9 @@ ARCHIVE_BYTES = 1 << 30
 # The standard's name for a revisit whose payload was seen before.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length: *([0-9]{1,18})", re.IGNORECASE)
 _UNFIT_FOR_HEADER = re.compile(r"[\x00-\x20\x7f]|(?<=WARC)/(?=1\.[01]\Z)")
 
@@ -118,13 +120,13 @@ class Archives:
     def entries(self, payloads: bool = True, strict: bool = False) -> DataFrame:
         """One row for each sound record and each gap, with its `path`, `start` and `end`.
 
-        A gap is a run of bytes that failed the checks of gzip, syntax, length or digest. It has only
-        a `fault` and is also logged; with `strict` it fails the job. An I/O error is no gap: it
-        fails the task, so that Spark tries again.
+        A gap is a run of bytes that failed the checks of gzip, syntax, length or digest. It has
+        only a `fault` and is also logged; with `strict` it fails the job. An I/O error is no gap:
+        it fails the task, so that Spark tries again.
 
-        A record has its `record_type`, `record_id`, `url`, `page_id` and `refers_to`, and the length
-        and hex SHA-1 of its payload. For a revisit those describe the payload it refers to, and
-        `payload` is null, as it is for all records unless `payloads` are asked for.
+        A record has its `record_type`, `record_id`, `url`, `page_id` and `refers_to`, and the
+        length and hex SHA-1 of its payload. For a revisit those describe the payload it refers to,
+        and `payload` is null, as it is for all records unless `payloads` are asked for.
         """
         root = self.root
 

@@ -26,7 +26,7 @@ _CHECKED_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 @dataclass(frozen=True)
 class Record:
-    """A record that passed all checks, in the bytes `start` to `end`. Field names are lower case."""
+    """A sound record, in the bytes `start` to `end`. Field names are lower case."""
 
     start: int
     end: int

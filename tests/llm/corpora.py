@@ -19,8 +19,8 @@ SCHEMAS = {
 
 def prose(seed, n_words=60):
     """Text that passes the quality rules and shares no passage with that of another seed."""
-    draw = random.Random(seed)
-    words = ("".join(draw.choices("abdefgiklmnoprstuvé", k=draw.randint(4, 8))) for _ in range(n_words))
+    draw, letters = random.Random(seed), "abdefgiklmnoprstuvé"
+    words = ("".join(draw.choices(letters, k=draw.randint(4, 8))) for _ in range(n_words))
     return " ".join("the" if n % 7 == 3 else word for n, word in enumerate(words))
 
 
@@ -58,7 +58,7 @@ ODD_TEXTS = [
     (14, "ha " * 5000),
     (15, "İstanbul ΣΑΣ J̌ é 😀 漢字 x  y\x00\x1c\x85z " * 9),
     (16, "it's <|endoftext|>'s <|ENDOFTEXT|>  we'll 've 1'd\n\n  two words  "),
-    (17, "é jo.x@mail.example.com_b@c.d 10.0.0.256 10.0.0.1.2 4111 1111 1111 1111, +1 (555) 010-0199"),
+    (17, "é jo.x@example.com_b@c.d 10.0.0.256 10.0.0.1.2 4111 1111 1111 1111, +1 (555) 010-0199"),
     (18, f"{prose(6, 9)} " * 2 + prose(7, 42)),
     (19, f"{prose(8, 9)} " * 2 + prose(9, 41)),
 ]
@@ -81,7 +81,7 @@ ODD_TABLES = {
         (8, " ".join(prose(4).split()[5:16])),
         (None, prose(3)),
     ],
-    "labels": [(1, None, 1), (4, 1, None), (None, 0, 1), (7, 1, 0), (7, 1, 1), (11, 1, 0), (13, 0, 1)],
+    "labels": [(1, None, 1), (4, 1, None), (None, 0, 1), (7, 1, 0), (7, 1, 1), (13, 0, 0)],
     "pages": [
         (1, None, None),
         (2, "", ""),

@@ -80,7 +80,7 @@ def without_repeats(docs, width=100):
 
 
 def without_common_lines(docs, min_chars=20, min_documents=3):
-    """For each document: its id, the text that stays, and the numbers of lines and dropped lines."""
+    """For each document: its id, the text that stays, and its lines and dropped lines."""
 
     def key(line):
         return ascii_lower(line.strip(BLANKS))

@@ -43,7 +43,8 @@ def test_lines_may_straddle_ranges_and_batches(spark, min_documents):
 
 @given(st.sets(st.integers(0, 99), min_size=1))
 def test_bitmaps_round_trip(dropped):
-    assert unpack_bitmap(pack_bitmap([*dropped]), 100).tolist() == [n not in dropped for n in range(100)]
+    stays = unpack_bitmap(pack_bitmap([*dropped]), 100)
+    assert stays.tolist() == [n not in dropped for n in range(100)]
 
 
 def test_bitmaps_of_long_documents_are_small():

@@ -14,7 +14,9 @@ from gistmill.llm.queries import near_duplicate_groups
 from gistmill.llm.shingles import exact_links, similarity_sketches
 from tests.llm import plain
 from tests.llm.corpora import documents, edited, prose
-from tests.support import assert_rows, configured
+from tests.support import NO_BROADCAST, assert_rows, configured
+
+SHORT_TEXTS = st.text("abcdef", max_size=9).map(" ".join)
 
 
 def test_groups_match_brute_force(spark, corpus):
@@ -31,8 +33,7 @@ def test_no_link_is_lost_when_crowded_buckets_are_cut_into_blocks(spark):
     docs = list(enumerate(texts))
     expected = plain.near_duplicates(docs, 2)
     assert 20 < sum(kept for *_, kept in expected) < 140
-    no_broadcasts = {"spark.gistmill.broadcastBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with configured(spark, no_broadcasts):
+    with configured(spark, NO_BROADCAST):
         found = find_near_duplicates(documents(spark, docs), Similarity(2, block_shingles=700))
         assert_rows(found.drop("text"), expected)
 
@@ -56,7 +57,7 @@ def test_sketches_fill_every_bin_and_concentrate_on_the_similarity(size):
     assert estimates.std() < 1.15 * (0.25 / 252) ** 0.5
 
 
-@given(st.lists(st.tuples(st.text("abcdef", max_size=9).map(" ".join), st.integers(0, 20)), min_size=1))
+@given(st.lists(st.tuples(SHORT_TEXTS, st.integers(0, 20)), min_size=1))
 def test_exact_links_connect_what_all_pairs_would(rows):
     texts, groups = zip(*rows)
     sets, pairs = [plain.shingles(text, 1) for text in texts], [*combinations(range(len(rows)), 2)]

@@ -46,7 +46,8 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
 
 def test_stop_words_are_only_asked_of_listed_languages(spark):
     text = prose(0).replace(" the ", " thy ")
-    docs = spark.createDataFrame([(text, "en"), (text, "fi"), (text, None)], "text string, lang string")
+    rows = [(text, "en"), (text, "fi"), (text, None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
     assert_rows(keep_good_quality(docs, language="lang").select("lang"), [("fi",), (None,)])
 
 

@@ -43,10 +43,11 @@ def test_the_round_trip_matches_sql(spark, corpus):
 def test_every_record_that_damage_spares_is_recovered(level, start, n_lost, junk):
     records = [encode_record(FIELDS, block, level) for block in BLOCKS]
     whole, borders = b"".join(records), [0, *accumulate(map(len, records))]
-    damaged = whole[:start] + junk + whole[start + n_lost :]
+    end = start + n_lost
+    damaged = whole[:start] + junk + whole[end:]
     entries = scan(damaged)
     assert [0, *(entry.end for entry in entries)] == [*(e.start for e in entries), len(damaged)]
-    spared = {b for b, a, z in zip(BLOCKS, borders, borders[1:]) if z <= start or a >= start + n_lost}
+    spared = {b for b, a, z in zip(BLOCKS, borders, borders[1:]) if z <= start or a >= end}
     assert spared <= {entry.block for entry in entries if isinstance(entry, Record)} <= set(BLOCKS)
 
 
