@@ -22,8 +22,8 @@ def approx_distinct_tokens(
     `scope` is the name of the `by` column, or `corpus`. The standard error is 1.04 divided by the
     root of 2 ** `precision`: 0.8 percent by default.
 
-    The sketches are HyperLogLog registers, a row for each one in use. Unlike sketch objects they stay
-    in a compiled hash aggregate however many groups there are, and no group meets in one task.
+    The sketches are HyperLogLog registers, a row for each one in use. Unlike sketch objects they
+    stay in a compiled hash aggregate however many groups there are, and no group meets in one task.
     """
     n_registers, digest = 1 << precision, F.xxhash64("token")
     rest = F.shiftright(digest, precision).bitwiseOR(1 << 63 - precision)

@@ -123,9 +123,9 @@ class SentenceModel:
     def process_articles(self, articles: DataFrame, keep_sentences: bool = True) -> DataFrame:
         """Tokenize marked articles with this model deciding which periods end a sentence.
 
-        Adds `processed_abstract` and `processed_full_text`, which differ from those of the word rule
-        only at periods. Without `keep_sentences` the abstract's sentence markers are set anew too.
-        A small model is applied within each row, so the texts are not shuffled.
+        Adds `processed_abstract` and `processed_full_text`, which differ from those of the word
+        rule only at periods. Without `keep_sentences` the abstract's sentence markers are set anew
+        too. A small model is applied within each row, so the texts are not shuffled.
         """
         texts = {name: F.col(name) for name in ("abstract", "full_text")}
         if not keep_sentences:

@@ -94,7 +94,8 @@ class DatasetBuild:
         """Write the examples and the quarantine in one pass over the files; return the examples."""
         n_batches = min(math.ceil(self.listing.n_bytes / BATCH_BYTES), MAX_BATCHES) or 1
         for number in range(n_batches):
-            tables = {name: self.stage / name / f"batch={number}" for name in (EXAMPLES, QUARANTINE)}
+            part = f"batch={number}"
+            tables = {name: self.stage / name / part for name in (EXAMPLES, QUARANTINE)}
             if not all(map(is_complete, tables.values())):
                 self.extract_batch(self.listing.share(number, n_batches), tables)
         return Dataset(self.spark, self.stage).examples()

@@ -36,8 +36,8 @@ ENTRIES_PER_SEARCH = 50_000
 FOLDER_COST = 10
 FOLDERS_PER_TASK = 2_000
 
-# A mount gives names quickly but takes a request for each file's size. The search measures this many
-# files of a folder itself, and all tasks share the others.
+# A mount gives names quickly but takes a request for each file's size. The search measures this
+# many files of a folder itself, and all tasks share the others.
 MEASURED_PER_FOLDER = 1_000
 
 # Reading is planned in tasks of this many bytes, where opening a file costs as much as reading
@@ -179,7 +179,8 @@ def read_file(root: Location, path: str | None, consume: Callable[[BinaryIO], T]
 
     Any other fault, such as a timeout, is retried and then raised, so that an outage never passes
     for a lack of files. Paths must be spelled as a listing spells them: one that is absolute or has
-    an empty, `.` or `..` step names nothing, so a list from elsewhere cannot reach outside the tree.
+    an empty, `.` or `..` step names nothing, so a list from elsewhere cannot reach outside the
+    tree.
     """
     if not path or b"\0" in _unescape(path) or not {"", ".", ".."}.isdisjoint(path.split("/")):
         return None

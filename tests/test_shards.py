@@ -170,7 +170,8 @@ def test_writing_tasks_follow_the_data_up_to_one_per_file(
     spark, tmp_path, monkeypatch, n_rows, n_tasks
 ):
     tasks, write_files = Tally(tmp_path / "tasks"), shard_sink._write_files
-    articles = spark.createDataFrame([(n, str(n), "ten bytes.", "") for n in range(n_rows)], ARTICLES)
+    rows = [(n, str(n), "ten bytes.", "") for n in range(n_rows)]
+    articles = spark.createDataFrame(rows, ARTICLES)
     export_examples(articles, tmp_path / "few", Settings(n_shards=8))
 
     def write_and_tell(batches, **places):

@@ -1,4 +1,4 @@
-"""Results traced by hand on a few rows, for the queries that are otherwise compared only with SQL."""
+"""Results traced by hand on a few rows, for queries that are otherwise compared only with SQL."""
 
 import pytest
 
