@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.llm.arrays import chunks, owners, ranges, run_starts
-from gistmill.llm.frames import ROW_KEY, computed, extend_from, keyed_texts
-from gistmill.storage.workspace import materialize, materialize_result
+from gistmill.llm.frames import ROW_KEY, computed, extend_from, find
+from gistmill.storage.workspace import materialize
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -62,10 +62,11 @@ def keep_bitmaps(
     if min(min_chars, min_documents) < 1:
         raise ValueError("min_chars and min_documents must be positive")
 
-    def compute() -> DataFrame:
-        texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
+    def compute(texts: DataFrame) -> DataFrame:
+        with_id = texts.where(F.col("doc_id").isNotNull())
+        hashed = with_id.mapInArrow(partial(_hash_lines, min_chars), _LINE_SCHEMA)
         # Range borders come from a sample, which should not cost a second pass over the texts.
-        lines = materialize(texts.mapInArrow(partial(_hash_lines, min_chars), _LINE_SCHEMA), "lines")
+        lines = materialize(hashed, "lines")
         order = [*_HASH, F.desc("doc_id"), "variant", "line"]
         in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
         stream = partial(_stream_range, min_documents)
@@ -75,7 +76,7 @@ def keep_bitmaps(
         bitmap = computed(_pack_all, "keep_bitmap binary", "dropped")["keep_bitmap"]
         return by_row.select(*ROW_KEY, bitmap.alias("keep_bitmap"))
 
-    return materialize_result(docs.sparkSession, compute, "keep-bitmaps")
+    return find(docs, compute, "keep-bitmaps")
 
 
 def pack_bitmap(dropped: list[int]) -> bytes:

@@ -3,8 +3,8 @@
 No step lists the pairs of a bucket.
 
 1. Every text is sketched, and exact copies become one node.
-2. Nodes that agree in a band share a bucket. All buckets with the same least node, their pivot, form
-   one neighbourhood, so a node travels once per neighbourhood and not once per band.
+2. Nodes that agree in a band share a bucket. All buckets with the same least node, their pivot,
+   form one neighbourhood, so a node travels once per neighbourhood and not once per band.
 3. Neighbourhoods are cut into blocks of bounded size. A task takes a block with its pivot and finds
    just enough exact links to connect what is similar. That settles a group of near copies of any
    size, since its blocks meet in the pivot.
@@ -26,13 +26,14 @@ from gistmill.llm.frames import (
     ROW_KEY,
     computed,
     extend_from,
-    keyed_texts,
+    find,
     single_rows,
+    with_findings,
     without_rows,
 )
 from gistmill.llm.shingles import band_keys, exact_links, shingle_hashes, similarity_sketches
 from gistmill.operators.components import connected_components
-from gistmill.storage.workspace import materialize, materialize_result
+from gistmill.storage.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -64,9 +65,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Add `n_shingles`, `component_id` and `kept`.
 
     Similar documents are linked, and `component_id` is the least `doc_id` that links lead to. The
-    document with that id is `kept`. Null text, like any without words, has no shingles and no links.
-    Rows that share an id are compared by their own texts, and equal rows get equal results. Rows
-    without an id have no links, a null component, and are kept.
+    document with that id is `kept`. Null text, like any without words, has no shingles and no
+    links. Rows that share an id are compared by their own texts, and equal rows get equal results.
+    Rows without an id have no links, a null component, and are kept.
     """
 
     def report(found: Column) -> Column:
@@ -91,8 +92,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A work table with the `n_rows`, `n_shingles` and `component_id` of each `ROW_KEY`."""
 
-    def compute() -> DataFrame:
-        texts = keyed_texts(docs)
+    def compute(texts: DataFrame) -> DataFrame:
         sketches = materialize(_sketches(texts, similarity), "sketches")
         nodes = materialize(_nodes(sketches), "nodes")
         labels = _label_nodes(texts, nodes, similarity)
@@ -106,16 +106,16 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
             *ROW_KEY, "n_rows", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
         )
 
-    return materialize_result(docs.sparkSession, compute, "components")
+    return find(docs, compute, "components")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `n_shingles` and `bands`, and the `digest` of its text if it can have links."""
-    n_bands = similarity.n_bands
+    n_bands, n_bins = similarity.n_bands, similarity.n_bands * similarity.band_bins
 
     def sketch(chunk: pa.Array) -> list:
         hashes, sizes = shingle_hashes(chunk, similarity.shingle_words)
-        keys = band_keys(similarity_sketches(hashes, sizes, n_bands * similarity.band_bins), n_bands)
+        keys = band_keys(similarity_sketches(hashes, sizes, n_bins), n_bands)
         digests = map(xxhash.xxh3_128_digest, chunk.cast(pa.binary()).fill_null(b"").to_pylist())
         return [sizes, list_array(keys.ravel(), n_bands * np.arange(len(chunk) + 1)), list(digests)]
 
@@ -160,9 +160,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 def _node_texts(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     wanted = nodes.join(members.select("node").distinct(), "node").select(*ROW_KEY, "node")
-    wanted = materialize(wanted, "wanted-nodes")
-    found = extend_from(texts, wanted, lambda row: F.struct(row["node"].alias("node")))
-    return found.where(F.col("node").isNotNull()).select("node", "text").distinct()
+    return with_findings(texts, materialize(wanted, "wanted")).select("node", "text").distinct()
 
 
 def _blocks_with_pivot(members: DataFrame, similarity: Similarity) -> DataFrame:
