@@ -5,6 +5,7 @@ works on all that the stage before it kept. All but the last return the columns
 other columns pass through under any name, nulls included. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and write its token ids as a table.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
