@@ -19,10 +19,15 @@ from gistmill.llm.arrays import WordCache, chunks, list_array
 from gistmill.llm.byte_bpe import ByteBpe
 from gistmill.llm.frames import computed, extend, per_worker
 from gistmill.llm.lexicon import MAX_WORD_BYTES, Lexicon
-from gistmill.storage.workspace import work_folder
+from gistmill.operators.vocabulary import top_terms
+from gistmill.storage.workspace import materialize, work_folder, work_scope
 
 LEXICON_WORDS = 200_000
 
+# Words outside the lexicon are rare, so a larger cache of them would gain little.
+_CACHE_BYTES = 16 << 20
+_CHUNK_BYTES = 1 << 20
+
 
 def build_lexicon(
     docs: DataFrame, tokenizer_file: str | os.PathLike, n_words: int = LEXICON_WORDS
@@ -37,12 +42,14 @@ def build_lexicon(
         for batch in batches:
             for part in chunks(batch["text"]):
                 words, _ = tokenizer().split(batch["text"][part])
-                yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
-
-    counts = docs.select(_valid_text()).mapInArrow(count_words, "word binary, n bigint")
-    totals = counts.where(F.length("word") <= MAX_WORD_BYTES).groupBy("word").sum("n")
-    commonest = totals.where(F.col("sum(n)") > 1).orderBy(F.desc("sum(n)"), "word").limit(n_words)
-    words = commonest.select("word").toArrow()["word"].to_pylist()
+                yield pa.record_batch(words.value_counts().flatten(), ["token", "n"])
+
+    counts = docs.select(_valid_text()).mapInArrow(count_words, "token binary, n bigint")
+    totals = counts.where(F.length("token") <= MAX_WORD_BYTES).groupBy("token")
+    repeated = totals.agg(F.sum("n").alias("term_count")).where(F.col("term_count") > 1)
+    with work_scope():
+        commonest = top_terms(materialize(repeated, "word-counts"), n_words)
+        words = commonest.select("token").toArrow()["token"].to_pylist()
     merge = ByteBpe(Path(tokenizer_file).read_text("utf-8")).merge
     return Lexicon.compile((word, merge(word)) for word in words)
 
@@ -63,7 +70,7 @@ def encode_texts(
     tokenizer = _shared_tokenizer(spark, tokenizer_file)
     lexicon_name = _distribute(spark, lexicon or build_lexicon(docs, tokenizer_file))
     mapped = per_worker(spark, lambda: Lexicon.map_file(SparkFiles.get(lexicon_name)))
-    merger = per_worker(spark, lambda: WordCache(tokenizer().merge_all))
+    merger = per_worker(spark, lambda: WordCache(tokenizer().merge_all, _CACHE_BYTES))
 
     def encode(texts: pa.Array) -> list:
         words, offsets = tokenizer().split(texts)
@@ -76,7 +83,7 @@ def encode_texts(
         return [ids, tokenizer().decode(ids)] if round_trip else [ids]
 
     schema = "token_ids array<int>" + (", decoded string" if round_trip else "")
-    return extend(docs, computed(encode, schema, _valid_text()))
+    return extend(docs, computed(encode, schema, _valid_text(), chunk_bytes=_CHUNK_BYTES))
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str | os.PathLike) -> DataFrame:
