@@ -21,10 +21,11 @@ _scoped_folders: ContextVar[list[Location]] = ContextVar("scoped_folders")
 _kept_outputs: ContextVar[Location] = ContextVar("kept_outputs")
 
 
-def work_folder(spark: SparkSession, purpose: str) -> Location:
-    """A fresh place on shared storage that lasts until its `work_scope` or this process ends."""
+def work_folder(spark: SparkSession, purpose: str, scoped: bool = True) -> Location:
+    """A fresh place on shared storage. It ends with this process or, if `scoped`, its scope."""
     folder = _process_folder(_shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    _scoped_folders.get([]).append(folder)
+    if scoped:
+        _scoped_folders.get([]).append(folder)
     return folder
 
 
