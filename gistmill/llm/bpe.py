@@ -106,8 +106,11 @@ def _shared_tokenizer(spark: SparkSession, file: str | os.PathLike) -> Callable[
 
 
 def _distribute(spark: SparkSession, lexicon: Lexicon) -> str:
-    """Have Spark put the lexicon on the disk of every executor, present or future."""
-    folder = work_folder(spark, "lexicon")
+    """Have Spark put the lexicon on the disk of every executor.
+
+    One that joins later fetches it too, whatever its tasks, so the file has to outlast this job.
+    """
+    folder = work_folder(spark, "lexicon", scoped=False)
     folder.make_folder()
     file = folder / f"{folder.name}.arrow"
     with file.create() as stream:

@@ -219,6 +219,7 @@ def _labelled_rows(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fetch the rows of `width` numbers that `describe` lists for each document, with its label."""
     rows = computed(describe, "rows array<float>", "text")["rows"]
-    table = sample.select("family", "toxic", rows.alias("rows")).toArrow().sort_by("family")
+    table = sample.select("family", "toxic", rows.alias("rows")).toArrow()
+    table = table.sort_by([("family", "ascending"), ("toxic", "ascending")])
     values, offsets = flat_values(table["rows"].combine_chunks())
     return values.reshape(-1, width), table["toxic"].to_numpy().repeat(np.diff(offsets) // width)
