@@ -91,7 +91,10 @@ def _repeated_spans(parsing: Parsing, hot_count: int, texts: DataFrame) -> DataF
 
 
 def _shared_phrases(parsing: Parsing, hot_count: int, texts: DataFrame) -> DataFrame:
-    """For each document, the numbers of its phrases whose trigger is `shared`, and is `hot`."""
+    """For each document, which of its phrases have a trigger that is `shared`, and that is `hot`.
+
+    Its `marks` hold both as bits, an entry for each `block` of 64 phrases that has any.
+    """
 
     def triggers_of(chunk: pa.Array) -> list[pa.Array]:
         data, offsets = flat_bytes(chunk)
@@ -105,10 +108,14 @@ def _shared_phrases(parsing: Parsing, hot_count: int, texts: DataFrame) -> DataF
     counts = phrases.groupBy("trigger").count().where(F.col("count") > 1)
     # As a table of their own the counts make a plain join, whose hot keys Spark can split.
     repeated = materialize(counts, "repeated-triggers").hint("shuffle_hash")
-    return phrases.join(repeated, "trigger").groupBy(*ROW_KEY).agg(
-        F.collect_set("number").alias("shared"),
-        F.collect_set(F.when(F.col("count") > hot_count, F.col("number"))).alias("hot"),
+    bit = F.expr("shiftleft(1L, number % 64)")
+    blocks = phrases.join(repeated, "trigger").withColumn("block", F.shiftright("number", 6))
+    marks = blocks.groupBy(*ROW_KEY, "block").agg(
+        F.bit_or(bit).alias("shared"),
+        F.bit_or(F.when(F.col("count") > hot_count, bit).otherwise(0)).alias("hot"),
     )
+    mark = F.struct("block", "shared", "hot")
+    return marks.groupBy(*ROW_KEY).agg(F.collect_list(mark).alias("marks"))
 
 
 def _spell_phrases(parsing: Parsing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +123,7 @@ def _spell_phrases(parsing: Parsing, batches: Iterator[pa.RecordBatch]) -> Itera
     for docs in (batch[part] for batch in batches for part in chunks(batch["text"], _PARSE_BYTES)):
         data, offsets = flat_bytes(docs["text"])
         phrases = parse(data, offsets, parsing)
-        shared, hot = (_phrase_indexes(phrases.text, docs[name]) for name in ("shared", "hot"))
+        shared, hot = (_marked(phrases.text, docs["marks"], kind) for kind in ("shared", "hot"))
         for first in range(0, len(shared), _PHRASES_PER_BATCH):
             some = shared[first : first + _PHRASES_PER_BATCH]
             is_hot = np.isin(some, hot)
@@ -133,13 +140,23 @@ def _spell_phrases(parsing: Parsing, batches: Iterator[pa.RecordBatch]) -> Itera
             }
             earliest, copies = _split_copies(pa.record_batch(columns))
             yield earliest
-            no_bytes = pa.nulls(len(copies), pa.binary())
-            yield copies.drop_columns("stretch").append_column("stretch", no_bytes)
+            runs = _merge_runs(copies.drop_columns("stretch"))
+            yield runs.append_column("stretch", pa.nulls(len(runs), pa.binary()))
+
+
+def _marked(phrase_texts: np.ndarray, marks: pa.ListArray, kind: str) -> np.ndarray:
+    entries = marks.flatten()
+    firsts = phrase_texts.searchsorted(owners(marks.value_lengths().to_numpy()))
+    entry, bit = np.nonzero(entries.field(kind).to_numpy()[:, None] >> np.arange(64) & 1)
+    return np.sort((firsts + 64 * entries.field("block").to_numpy())[entry] + bit)
 
 
-def _phrase_indexes(phrase_texts: np.ndarray, numbers_by_text: pa.ListArray) -> np.ndarray:
-    numbers, offsets = flat_values(numbers_by_text)
-    return np.sort(phrase_texts.searchsorted(owners(np.diff(offsets))) + numbers)
+def _merge_runs(phrases: pa.RecordBatch) -> pa.RecordBatch:
+    """Let one row stand for each run of phrases that follow each other in a document."""
+    place, n_windows = _places(phrases), phrases["n_windows"].to_numpy()
+    runs = np.flatnonzero(run_starts(place - offsets_of(n_windows)[:-1]))
+    totals = pa.array(np.add.reduceat(n_windows, runs), pa.int32())
+    return phrases.take(runs).set_column(_REPEAT_COLUMNS.index("n_windows"), "n_windows", totals)
 
 
 def _find_repeats(parsing: Parsing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
