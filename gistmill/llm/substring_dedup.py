@@ -73,8 +73,10 @@ def _repeated_spans(parsing: Parsing, hot_count: int, texts: DataFrame) -> DataF
     """For each document that has repeats, the `borders` at which they start and end in turn."""
     texts = texts.where(F.col("doc_id").isNotNull())
     shared = find(texts, partial(_shared_phrases, parsing, hot_count), "shared-phrases")
-    spell = partial(_spell_phrases, parsing)
-    phrases = with_findings(texts, shared).mapInArrow(spell, _PHRASE_SCHEMA)
+    # Which copies a task settles itself depends on the order of its rows. A task that is run again
+    # after the loss of an executor has to send the same rows to the same buckets.
+    marked = with_findings(texts, shared).sortWithinPartitions(*ROW_KEY)
+    phrases = marked.mapInArrow(partial(_spell_phrases, parsing), _PHRASE_SCHEMA)
 
     trigger = F.substring("stretch", F.col("cut") + 1, parsing.trigger_bytes)
     bucket = F.xxhash64(F.when(F.col("is_hot"), F.col("stretch")).otherwise(trigger))
