@@ -8,8 +8,9 @@ No step lists the pairs of a bucket.
 3. Neighbourhoods are cut into blocks of bounded size. A task takes a block with its pivot and finds
    just enough exact links to connect what is similar. That settles a group of near copies of any
    size, since its blocks meet in the pivot.
-4. Where a neighbourhood of several blocks is still not connected, the nodes outside its largest
-   component are compared with all others, a pair of blocks per task.
+4. A neighbourhood of several blocks may still not be connected, mostly because its nodes only share
+   a passage. Nodes with too many shingles of their own to have any link are ruled out by counting.
+   Of the rest, those outside the largest component meet all others, a pair of blocks per task.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.llm.arrays import list_array
+from gistmill.llm.arrays import list_array, offsets_of
 from gistmill.llm.frames import (
     ROW_KEY,
     computed,
@@ -35,6 +36,9 @@ from gistmill.llm.shingles import band_keys, exact_links, shingle_hashes, simila
 from gistmill.operators.components import connected_components
 from gistmill.storage.workspace import materialize
 
+# Towards the size of a block, a node counts as this many shingles besides its own.
+_NODE_SHINGLES = 500
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -60,6 +64,10 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(counts) < 1:
             raise ValueError("The threshold must be in (0, 1] and all counts positive")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `n_shingles`, `component_id` and `kept`.
@@ -140,10 +148,11 @@ def _label_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     links = _verify(_blocks_with_pivot(members, similarity), node_texts, similarity)
     labels = materialize(connected_components(links), "labels")
 
-    tiles = materialize(_block_pairs(members, labels, similarity), "block-pairs")
-    if tiles.isEmpty():
+    unsettled = materialize(_unsettled(members, labels, similarity), "unsettled")
+    if unsettled.isEmpty():
         return labels
-    more_links = _verify(tiles, node_texts, similarity)
+    linkable = materialize(_linkable(unsettled, node_texts, similarity), "linkable")
+    more_links = _verify(_block_pairs(linkable, similarity), node_texts, similarity)
     if more_links.isEmpty():
         return labels
     return materialize(connected_components(links.union(more_links)), "labels")
@@ -165,35 +174,58 @@ def _node_texts(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataF
 
 def _blocks_with_pivot(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles of one block each. The pivot is in every block of its neighbourhood."""
-    sizes = members.groupBy("pivot").agg(_n_blocks(F.sum("n_shingles"), similarity).alias("n"))
+    sizes = members.groupBy("pivot").agg(_n_blocks(_total_size(), similarity).alias("n"))
     is_pivot = F.col("node") == F.col("pivot")
     blocks = F.when(is_pivot, _below(F.col("n"))).otherwise(F.array(_block(F.col("n"))))
     dealt = members.join(materialize(sizes, "sizes"), "pivot").withColumn("low", F.explode(blocks))
     return dealt.withColumns({"high": F.col("low"), "component": F.col("node")})
 
 
-def _block_pairs(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles for the neighbourhoods that were cut into blocks and are still not connected.
+def _unsettled(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members, with their `component`, of neighbourhoods that are cut and not connected."""
+    labelled = members.join(labels, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    is_open = (_n_blocks(_total_size(), similarity) > 1) & (F.min("component") < F.max("component"))
+    pivots = labelled.groupBy("pivot").agg(is_open.alias("is_open")).where("is_open")
+    return labelled.join(materialize(pivots, "open-pivots"), "pivot", "left_semi")
+
+
+def _linkable(members: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough of their shingles with other members to be similar to one."""
+
+    def hashes_of(chunk: pa.Array) -> list[pa.Array]:
+        hashes, sizes = shingle_hashes(chunk, similarity.shingle_words)
+        return [list_array(hashes.view(np.int64), offsets_of(sizes))]
 
-    Their loose nodes, those outside the largest component, fill the first `n_loose` of `n` blocks.
+    texts = node_texts.join(members, "node", "left_semi")
+    sets = texts.select("node", computed(hashes_of, "all array<long>", "text").alias("hashes"))
+    uses = sets.select("node", F.explode("hashes.all").alias("shingle")).groupBy("shingle")
+    unique = uses.agg(F.min("node").alias("node"), F.count("*").alias("n")).where(F.col("n") == 1)
+    counted = members.join(unique.groupBy("node").count(), "node", "left")
+    size, threshold = F.col("n_shingles"), similarity.exact_threshold
+    n_shared = size - F.coalesce("count", F.lit(0))
+    return counted.where(n_shared * threshold.denominator >= size * threshold.numerator)
+
+
+def _block_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which any two members of a neighbourhood meet, unless they are connected already.
+
+    Its loose nodes, those outside the largest component, fill the first `n_loose` of `n` blocks.
     A tile is two blocks of which at least one is loose.
     """
-    labelled = members.join(labels, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    parts = labelled.groupBy("pivot", "component").agg(F.sum("n_shingles").alias("size"))
+    parts = members.groupBy("pivot", "component").agg(_total_size().alias("size"))
     n_loose = _n_blocks(F.sum("size") - F.max("size"), similarity)
     sizes = parts.groupBy("pivot").agg(
         F.max(F.struct("size", "component"))["component"].alias("largest"),
         n_loose.alias("n_loose"),
         (n_loose + _n_blocks(F.max("size"), similarity)).alias("n"),
-        (_n_blocks(F.sum("size"), similarity) > 1).alias("was_cut"),
     )
-    unsettled = materialize(sizes.where(F.col("was_cut") & (F.col("n_loose") > 0)), "unsettled")
+    sizes = materialize(sizes.where(F.col("n_loose") > 0), "sizes")
 
     is_loose, n, n_loose = F.col("component") != F.col("largest"), F.col("n"), F.col("n_loose")
     own = F.when(is_loose, _block(n_loose)).otherwise(n_loose + _block(n - n_loose))
     partners = F.array_remove(_below(F.when(is_loose, n).otherwise(n_loose)), F.col("own"))
-    dealt = labelled.join(unsettled, "pivot").withColumn("own", own)
+    dealt = members.join(sizes, "pivot").withColumn("own", own)
     return dealt.withColumn("other", F.explode(partners)).select(
         "pivot",
         F.least("own", "other").alias("low"),
@@ -203,6 +235,10 @@ def _block_pairs(members: DataFrame, labels: DataFrame, similarity: Similarity)
     )
 
 
+def _total_size() -> Column:
+    return F.sum(F.col("n_shingles") + _NODE_SHINGLES)
+
+
 def _n_blocks(n_shingles: Column, similarity: Similarity) -> Column:
     return F.ceil(n_shingles / similarity.block_shingles)
 
@@ -220,9 +256,9 @@ def _verify(tiles: DataFrame, node_texts: DataFrame, similarity: Similarity) ->
     by_tile = tiles.join(node_texts, "node").groupBy("pivot", "low", "high")
 
     def link(tile: pa.Table) -> pa.Table:
-        threshold = Fraction(similarity.threshold).limit_denominator()
+        width, threshold = similarity.shingle_words, similarity.exact_threshold
         texts, groups = tile["text"].combine_chunks(), tile["component"].to_numpy()
-        pairs = list(exact_links(texts, groups, similarity.shingle_words, threshold))
+        pairs = list(exact_links(texts, groups, width, threshold))
         ends = tile["node"].to_numpy()[np.array(pairs, int).reshape(-1, 2)]
         return pa.table(list(ends.T), ["a", "b"])
 

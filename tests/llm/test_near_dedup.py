@@ -30,11 +30,12 @@ def test_groups_match_brute_force(spark, corpus):
 def test_no_link_is_lost_when_crowded_buckets_are_cut_into_blocks(spark):
     draw = random.Random(0)
     texts = [edited(prose(0), *draw.sample(range(60), draw.randint(2, 7))) for _ in range(150)]
-    docs = list(enumerate(texts))
+    sharing_a_passage = [f"{prose(0)} {prose(n, 25)}" for n in range(1, 40)]
+    docs = list(enumerate(sharing_a_passage + texts))
     expected = plain.near_duplicates(docs, 2)
-    assert 20 < sum(kept for *_, kept in expected) < 140
+    assert 60 < sum(kept for *_, kept in expected) < 180
     with configured(spark, NO_BROADCAST):
-        found = find_near_duplicates(documents(spark, docs), Similarity(2, block_shingles=700))
+        found = find_near_duplicates(documents(spark, docs), Similarity(2, block_shingles=6000))
         assert_rows(found.drop("text"), expected)
 
 
