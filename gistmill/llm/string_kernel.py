@@ -4,12 +4,11 @@ Two words are alike if they share sequences of characters that need not be adjac
 `idot` stay close to `idiot`.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from gistmill.llm.arrays import owners, ranges, run_starts, scramble
 
@@ -17,6 +16,9 @@ from gistmill.llm.arrays import owners, ranges, run_starts, scramble
 MAX_WORDS = 1 << 12
 _CODE_BITS, _GAP_BITS = 47, 4
 
+# The subsequences of the landmarks are indexed by this many leading bits of their hash.
+_INDEX_BITS = 18
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -42,11 +44,13 @@ class SubsequenceKernel:
         hashed = [scramble(symbols + (place << 32)).view(np.int64) for place in range(self.length)]
 
         packed = []
-        for steps in combinations(range(1, self.length + self.max_gap), self.length - 1):
-            starts = np.flatnonzero(n_after >= steps[-1])
-            codes = sum(column[starts + step] for column, step in zip(hashed, (0, *steps)))
-            keys = word[starts] << _CODE_BITS | codes & (1 << _CODE_BITS) - 1
-            packed.append(keys << _GAP_BITS | steps[-1] - len(steps))
+        for gap in range(self.max_gap + 1):
+            last = self.length - 1 + gap
+            starts = np.flatnonzero(n_after >= last)
+            ends, owner = hashed[0][starts] + hashed[-1][starts + last], word[starts] << _CODE_BITS
+            for steps in combinations(range(1, last), self.length - 2):
+                inner = (column[starts + step] for column, step in zip(hashed[1:], steps))
+                packed.append((owner | sum(inner, ends) & (1 << _CODE_BITS) - 1) << _GAP_BITS | gap)
         packed = np.sort(np.concatenate(packed))
         keys, gaps = packed >> _GAP_BITS, packed & (1 << _GAP_BITS) - 1
         is_new = run_starts(keys)
@@ -63,23 +67,22 @@ class Landmarks:
             raise ValueError(f"There must be 1 to {MAX_WORDS} landmarks")
         self.kernel, self.words = kernel, words
         landmark, codes, weights = kernel.embed(words)
-        by_code = np.argsort(codes, kind="stable")
-        self._landmark, self._weights = landmark[by_code], weights[by_code]
-        self._codes, self._firsts, self._sizes = np.unique(
-            codes[by_code], return_index=True, return_counts=True
-        )
+        order = np.argsort(codes, kind="stable")
+        self._landmark, self._codes, self._weights = landmark[order], codes[order], weights[order]
+        slots = self._codes >> _CODE_BITS - _INDEX_BITS
+        self._firsts = np.int32(slots.searchsorted(np.arange((1 << _INDEX_BITS) + 1)))
 
     def similarities(self, words: list[str]) -> np.ndarray:
         """The kernel between each of up to `MAX_WORDS` words and each landmark."""
         word, codes, weights = self.kernel.embed(words)
-        slots = pc.index_in(codes, pa.array(self._codes)).fill_null(-1).to_numpy()
-        word, weights, slots = (values[slots >= 0] for values in (word, weights, slots))
-        sizes, width = self._sizes[slots], len(self.words)
-        entries = ranges(self._firsts[slots], sizes)
-        cells = np.repeat(word * width, sizes) + self._landmark[entries]
-        products = np.repeat(weights, sizes) * self._weights[entries]
+        slots, width = codes >> _CODE_BITS - _INDEX_BITS, len(self.words)
+        sizes = self._firsts[slots + 1] - self._firsts[slots]
+        found = np.flatnonzero(sizes > 0)
+        own, theirs = found.repeat(sizes[found]), ranges(self._firsts[slots[found]], sizes[found])
+        products = weights[own] * self._weights[theirs] * (codes[own] == self._codes[theirs])
+        cells = (word * width)[own] + self._landmark[theirs]
         cosines = np.bincount(cells, products, len(words) * width).reshape(-1, width)
-        return cosines**self.kernel.degree
+        return math.prod([cosines] * (self.kernel.degree - 1), start=cosines)
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns `similarities` into features whose dot products are the kernel."""
