@@ -3,6 +3,7 @@
 import numpy as np
 
 _MAX_STEPS = 50
+_BLOCK_ROWS = 2048
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -11,14 +12,17 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 def fit_svm(features: np.ndarray, labels: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """A support vector machine with squared hinge loss (Keerthi and DeCoste, JMLR 2005)."""
-    rows, signs = _with_bias(features), np.where(labels, 1.0, -1.0).astype(features.dtype)
-    weights, margins = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    signs = np.where(labels, 1, -1).astype(features.dtype)
+    weights, margins = np.zeros(features.shape[1] + 1), np.zeros(len(features))
     for _ in range(_MAX_STEPS):
-        is_support = signs * margins < 1
-        support = rows[is_support]
-        curvature = support.T @ support + np.eye(len(weights)) / cost
-        step = np.linalg.solve(curvature, support.T @ signs[is_support]) - weights
-        shift = rows @ step.astype(rows.dtype)
+        support = np.flatnonzero(signs * margins < 1)
+        curvature, pull = np.eye(len(weights)) / cost, np.zeros(len(weights))
+        for block in np.array_split(support, len(support) // _BLOCK_ROWS + 1):
+            rows = _with_bias(features[block])
+            curvature += rows.T @ rows
+            pull += rows.T @ signs[block]
+        step = np.linalg.solve(curvature, pull) - weights
+        shift = features @ step[:-1].astype(features.dtype) + step[-1]
 
         def loss(share: float) -> float:
             slack = np.maximum(0, 1 - signs * (margins + share * shift))

@@ -81,13 +81,13 @@ def train_toxicity(
     with work_scope():
         sample = materialize(_sample(docs, labels, training.docs_per_label), "labelled-texts")
         model = _first_guess(sample, training)
-        whitening, harmless = model.landmarks.whitening().astype(np.float32), []
+        whitening = model.landmarks.whitening().astype(np.float32)
+        harmless = np.empty((0, whitening.shape[1]), np.float32)
         for _ in range(training.n_rounds):
-            similarities, is_toxic = _worst_sentences(sample, model)
-            harmless.append(similarities[~is_toxic] @ whitening)
-            features = np.vstack([similarities[is_toxic] @ whitening, *harmless])
-            sentence_labels = np.arange(len(features)) < is_toxic.sum()
-            weights, bias = fit_svm(features, sentence_labels, training.cost)
+            toxic, hardest = (rows @ whitening for rows in _worst_sentences(sample, model))
+            features = np.vstack([toxic, harmless, hardest])
+            harmless = features[len(toxic) :]
+            weights, bias = fit_svm(features, np.arange(len(features)) < len(toxic), training.cost)
             model = replace(model, weights=whitening @ weights, bias=bias)
         return replace(model, curve=_fit_curve(sample, model))
 
@@ -186,7 +186,7 @@ def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
 
 
 def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
-    """The kernel between the landmarks and each document's worst sentences, and their labels."""
+    """The kernel between the landmarks and the worst sentences of toxic and of other texts."""
     read, width = _reader(sample.sparkSession, model), len(model.weights)
 
     def compare(texts: pa.Array) -> list[pa.Array]:
@@ -201,7 +201,8 @@ def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarra
             sentence = sentence[len(rows) :]
         return [list_array(sums.ravel(), width * offsets_of(n_chosen))]
 
-    return _labelled_rows(sample, compare, width)
+    similarities, is_toxic = _labelled_rows(sample, compare, width)
+    return similarities[is_toxic], similarities[~is_toxic]
 
 
 def _fit_curve(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, float]:
