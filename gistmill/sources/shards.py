@@ -245,18 +245,24 @@ class StoredShards(Shards):
     ) -> DataFrame:
         root, codec = self.root, ExampleCodec()
 
-        def decode(path: str, n_bytes: int, start: int, end: int, *before: int) -> Iterator[tuple]:
+        def decode(
+            path: str, was_sound: bool, n_bytes: int, start: int, end: int, *before: int
+        ) -> Iterator[tuple]:
+            # A fault in a block that passed the check would be in no audit, so it fails the job.
+            handler = refuse_damage if was_sound else on_damage
             records = _stored_records(codec, root, path, start, end)
-            return _rows(_sound(records, on_damage, path, n_bytes, *before), before[0], view)
+            return _rows(_sound(records, handler, path, n_bytes, *before), before[0], view)
 
-        bounds = ["n_bytes", "start", "end", "first_record_idx", "n_incomplete_before"]
+        counts = ["first_record_idx", "n_incomplete_before"]
+        bounds = ["was_sound", "n_bytes", "start", "end", *counts]
         if self._index is not None or self._listing.max_file_bytes > self._block_bytes:
+            was_sound = F.col("damage").isNull()
             # A file's last block runs on into its damage, so that is met as in an uncut file.
-            end = F.when(F.col("damage").isNull(), F.col("end")).otherwise(F.col("n_bytes"))
-            blocks = self._checked_blocks().withColumn("end", end)
+            end = F.when(was_sound, F.col("end")).otherwise(F.col("n_bytes"))
+            blocks = self._checked_blocks().withColumns({"was_sound": was_sound, "end": end})
         else:
-            whole_file = dict.fromkeys(bounds[1:], F.lit(0)) | {"end": F.col("n_bytes")}
-            blocks = self._listing.files.withColumns(whole_file)
+            whole_file = {"was_sound": F.lit(False), "start": F.lit(0), "end": F.col("n_bytes")}
+            blocks = self._listing.files.withColumns(whole_file | dict.fromkeys(counts, F.lit(0)))
         blocks = blocks.select("path", *bounds)
         if per_file is not None:
             blocks = blocks.join(per_file, "path")

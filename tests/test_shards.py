@@ -125,7 +125,11 @@ def test_files_cut_into_blocks_read_the_same(spark, tmp_path, block_bytes):
 def test_a_missing_shard_is_treated_alike_at_any_block_size(spark, tmp_path, block_bytes):
     files = [{"path": f"chunked/val/{n}.bin", "content": shard(payload("a", n))} for n in "12"]
     listing = find_files(spark, write_tree(tmp_path, files), "chunked/*/*.bin")
+    audited = StoredShards(listing, block_bytes)
+    assert audited.damaged_files().isEmpty()
     (tmp_path / "chunked/val/1.bin").unlink()
+    with pytest.raises(PythonException, match="1.bin.*unreadable"):
+        audited.examples().collect()
     assert_rows(StoredShards(listing, block_bytes).examples().select("abstract"), [("2",)])
     with pytest.raises(PythonException, match="1.bin.*unreadable"):
         StoredShards(listing, block_bytes).examples(on_damage=refuse_damage).collect()
