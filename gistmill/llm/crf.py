@@ -8,10 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The number is fixed, so that a document's labels do not depend on which others share its batch.
-N_SWEEPS = 14
+# A message has settled once none of its logarithms moves by more than this.
+_TOLERANCE = 1e-3
 
-_CERTAINTY = 100
+# Messages around a loop can swing for ever. After this many sweeps, one that turns back goes on in
+# shorter steps each time; one that keeps its direction is never held up.
+_UNDAMPED_SWEEPS = 8
+_DAMPING = 0.8
 
 Edges = tuple[np.ndarray, np.ndarray]
 
@@ -23,7 +26,7 @@ class Graph:
     Attributes:
         features: for each node a row with the numbers of its features.
         edges: for each kind of edge, the nodes at its left and right ends. Within a kind, no node
-            is at the same end twice.
+            is at the same end twice and the edges form open chains.
     """
 
     features: np.ndarray
@@ -67,28 +70,43 @@ class RandomField:
         seen = counts(truth, [truth[:, left] @ truth[:, right].T for left, right in graph.edges])
         return field_of(_minimize(loss, (1 + seen) ** -0.5, n_steps))
 
-    def marginals(self, graph: Graph, given: np.ndarray | bool = False) -> np.ndarray:
-        """The probability of each label at each node. `given` marks the observed labels."""
-        return _normalize(self._pass_messages(graph, given)[0])[0]
-
-    def _pass_messages(self, graph: Graph, given: np.ndarray | bool) -> tuple[np.ndarray, list]:
-        """The log beliefs of the nodes, and by kind of edge the messages into its two ends."""
-        beliefs = sum(self.node_weights.take(column, axis=1) for column in graph.features.T)
-        beliefs += np.float32(_CERTAINTY) * given
-        inboxes = [np.zeros((2, len(beliefs), len(left)), np.float32) for left, _ in graph.edges]
-        for _ in range(N_SWEEPS):
-            for ends, potential, inbox in zip(graph.edges, np.exp(self.edge_weights), inboxes):
-                for source, target, table in ((0, 1, potential.T), (1, 0, potential)):
-                    without_echo, _ = _normalize(beliefs.take(ends[source], axis=1) - inbox[source])
-                    message = np.log(table @ without_echo)
-                    for row, news in zip(beliefs, message - inbox[target]):
-                        row[ends[target]] += news
-                    inbox[target] = message
-        return beliefs, inboxes
+    def scores(self, graph: Graph) -> np.ndarray:
+        """The log potential of each label at each node."""
+        scores = np.zeros((len(self.node_weights), len(graph.features)), self.node_weights.dtype)
+        for column in graph.features.T:
+            for row, weights in zip(scores, self.node_weights):
+                row += weights.take(column)
+        return scores
+
+    def marginals(self, graph: Graph, scores: np.ndarray | None = None) -> np.ndarray:
+        """The probability of each label at each node, with `scores` in place of the nodes' own."""
+        beliefs = self.scores(graph) if scores is None else scores.copy()
+        self._pass_messages(graph, beliefs)
+        return _normalize(beliefs)[0]
+
+    def _pass_messages(self, graph: Graph, beliefs: np.ndarray) -> list:
+        """Add settled messages to `beliefs`, and give by kind of edge those into its two ends.
+
+        A sweep scans every chain forward and backward, to its end. A message is sent again only if
+        its source has heard news, so unconnected parts of a graph settle each on their own.
+        """
+        kinds = [
+            (_Lane(left, right, weights.T, beliefs), _Lane(right, left, weights, beliefs))
+            for (left, right), weights in zip(graph.edges, self.edge_weights)
+        ]
+        lanes = [lane for kind in kinds for lane in kind]
+        while any(lane.waiting for lane in lanes):
+            for kind in kinds:
+                for lane, opposite in (kind, kind[::-1]):
+                    informed = lane.scan(beliefs, opposite.sent)
+                    for other in lanes:
+                        other.waiting += [] if other in kind else informed
+        return [(backward.sent, forward.sent) for forward, backward in kinds]
 
     def _expectations(self, graph: Graph) -> tuple[float, np.ndarray, list[np.ndarray]]:
         """The log partition function, the marginals, and the expected label pairs by edge kind."""
-        beliefs, inboxes = self._pass_messages(graph, False)
+        beliefs = self.scores(graph)
+        inboxes = self._pass_messages(graph, beliefs)
         marginals, log_sums = _normalize(beliefs)
         log_partition, pairs = log_sums.sum(dtype=float), []
         for ends, potential, inbox in zip(graph.edges, np.exp(self.edge_weights), inboxes):
@@ -101,6 +119,59 @@ class RandomField:
         return log_partition, marginals, pairs
 
 
+class _Lane:
+    """The messages `sent` one way along one kind of edge, and the nodes `waiting` to send again.
+
+    They start as if every source had the first label, and `beliefs` always include them.
+    """
+
+    def __init__(
+        self, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, beliefs: np.ndarray
+    ) -> None:
+        self._sources, self._targets, self._table = sources, targets, np.exp(weights)
+        self._edge_from = np.full(beliefs.shape[1], -1)
+        self._edge_from[sources] = np.arange(len(sources))
+        self.sent, self.waiting = weights[:, :1].repeat(len(sources), axis=1), [sources]
+        self._shares, self._n_sweeps = np.ones(len(sources), beliefs.dtype), 0
+        self._headings = np.zeros(self.sent.shape, np.int8)
+        is_target = np.zeros(beliefs.shape[1], beliefs.dtype)
+        is_target[targets] = 1
+        beliefs += weights[:, :1] * is_target
+
+    def scan(self, beliefs: np.ndarray, echoes: np.ndarray) -> list[np.ndarray]:
+        """Pass news on for as long as it changes a message, and give the nodes that heard any."""
+        self._n_sweeps += 1
+        if not self.waiting:
+            return []
+        is_due = np.zeros(len(self._sources) + 1, bool)
+        is_due[self._edge_from[np.concatenate(self.waiting)]] = True
+        due, self.waiting, informed = np.flatnonzero(is_due[:-1]), [], []
+        while len(due):
+            without_echo = beliefs.take(self._sources[due], axis=1) - echoes.take(due, axis=1)
+            targets, before = self._targets[due], self.sent.take(due, axis=1)
+            news = np.log(self._table @ _normalize(without_echo)[0]) - before
+            if self._n_sweeps > _UNDAMPED_SWEEPS:
+                news = self._damped(news, due)
+            for belief, sent, change, message in zip(beliefs, self.sent, news, before + news):
+                np.add.at(belief, targets, change)
+                sent[due] = message
+            targets = targets[np.abs(news).max(axis=0) > _TOLERANCE]
+            informed += [targets] if len(targets) else []
+            due = self._edge_from[targets]
+            due = due[due >= 0]
+        return informed
+
+    def _damped(self, news: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Shorten the steps of messages that have turned back. They go on in the next sweep."""
+        news, headings = news * (np.abs(news) > _TOLERANCE), self._headings[:, edges]
+        self._headings[:, edges] = np.where(news == 0, headings, np.sign(news))
+        self._shares[edges[(news * headings < 0).any(axis=0)]] *= _DAMPING
+        news *= self._shares[edges]
+        unfinished = edges[(self._shares[edges] < 1) & (np.abs(news).max(axis=0) > _TOLERANCE)]
+        self.waiting += [self._sources[unfinished]] if len(unfinished) else []
+        return news
+
+
 def _normalize(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Turn columns of log scores into probabilities, and give the logarithms of their sums."""
     highest = scores.max(axis=0)

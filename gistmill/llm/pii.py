@@ -4,7 +4,8 @@ Patterns find what has a fixed form. The field (Sutton and McCallum, 2004) finds
 gives away: names, street addresses, phone numbers without a country code, and secrets. Besides the
 chain of neighbouring tokens it has a skip edge from each mention of a token to the next, however
 far, whatever their case and punctuation. Passing messages around those loops lets `Dr. Okafor` in
-the first line mark a bare `Okafor's` in the last.
+the first line mark a bare `Okafor's` in the last. What a chain carries fades with every link, so a
+mention that is clear where it stands also has a skip edge straight to each of its repeats.
 
 A token without a capital or a digit is fixed as no entity. It is context for the others but no node
 of the field, which leaves about a tenth of ordinary prose to be inferred.
@@ -42,28 +43,35 @@ TEMPLATES = {
 
 _TOKEN = re.compile(r"[^\x20\x09-\x0D=]+")
 _MIN_ATTRIBUTE_COUNT = 3
+_CERTAINTY = 100
 _SPANS_SCHEMA = "spans array<struct<kind string, start int, end int>>"
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The `kinds` that labels from 1 stand for, the token `attributes` it knows, and its field."""
+    """The `kinds` that labels from 1 stand for, the token `attributes` it knows, and its `field`.
+
+    `local` has no edges. It says how clear a mention is from the words around it alone.
+    """
 
     kinds: Sequence[str]
     attributes: pa.Array
     field: RandomField
+    local: RandomField
 
     @classmethod
     def fit(cls, examples: Sequence[Example]) -> PiiModel:
         """Learn from texts with their spans of `(kind, start, end)`."""
         kinds = sorted({kind for _, spans in examples for kind, _, _ in spans})
         tokens = _Tokens(pa.array([text for text, _ in examples], pa.string()))
-        counts = pa.concat_arrays([a.take(tokens.codes) for a in tokens.attributes]).value_counts()
-        attributes = counts.field(0).filter(pc.greater_equal(counts.field(1), _MIN_ATTRIBUTE_COUNT))
+        attributes = tokens.common_attributes()
         labels = np.array([n for example in examples for n in _token_labels(*example, kinds)], int)
         n_features = sum(map(len, TEMPLATES.values())) * (len(attributes) + 2)
         graph, shape = tokens.graph(attributes), (len(kinds) + 1, n_features)
-        return cls(kinds, attributes, RandomField.fit(graph, labels[tokens.nodes], shape))
+        field = RandomField.fit(graph, labels[tokens.nodes], shape)
+        telling = _telling_labels(field, graph, labels[tokens.nodes], tokens.chains)
+        local = RandomField.fit(Graph(graph.features, []), telling, shape)
+        return cls(kinds, attributes, field, local)
 
     @classmethod
     def bootstrap(cls, docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> PiiModel:
@@ -77,13 +85,22 @@ class PiiModel:
         """For each text, the spans of the patterns and then those of the field that touch none."""
         tokens = _Tokens(texts)
         labels, graph = np.zeros(len(tokens.codes), int), tokens.graph(self.attributes)
-        # A mention that is clear where it stands must not be outvoted by many that say nothing.
-        is_clear = self.field.marginals(Graph(graph.features, graph.edges[:1])) > CLEAR_PROBABILITY
-        is_clear[0] = False
-        labels[tokens.nodes] = self.field.marginals(graph, given=is_clear).argmax(axis=0)
+        is_clear = self.local.marginals(Graph(graph.features, [])) > CLEAR_PROBABILITY
+        scores = self.field.scores(graph) + self._evidence(is_clear, tokens.chains)
+        labels[tokens.nodes] = self.field.marginals(graph, scores).argmax(axis=0)
         by_text = np.split(labels, tokens.offsets[1:-1])
         return list(map(self._text_spans, texts.fill_null("").to_pylist(), by_text))
 
+    def _evidence(self, is_clear: np.ndarray, chains: np.ndarray) -> np.ndarray:
+        """Scores that fix the clear mentions, and their messages to all others in their chains."""
+        kinds, nodes = np.nonzero(is_clear[1:])
+        announced, skip = np.zeros(is_clear.shape, np.float32), self.field.edge_weights[1]
+        announced[kinds + 1, chains[nodes]] = 1
+        evidence = (skip + skip.T) / 2 @ announced.take(chains, axis=1)
+        # A mention that is clear where it stands must not be outvoted by many that say nothing.
+        evidence[kinds + 1, nodes] += _CERTAINTY
+        return evidence
+
     def _text_spans(self, text: str, labels: np.ndarray) -> list[Span]:
         spans, inferred = list(pattern_spans(text)), []
         if labels.any():
@@ -140,6 +157,22 @@ class _Tokens:
             pa.array(100 * n_chars + n_runs).cast(pa.string()),
         ]
 
+        mention = self._text[self.nodes] << 32 | self._spellings()
+        order = np.argsort(mention, kind="stable")
+        is_first = run_starts(mention[order])
+        repeats = np.flatnonzero(~is_first)
+        self._skips = order[repeats - 1], order[repeats]
+        self.chains = np.empty_like(order)
+        self.chains[order] = np.cumsum(is_first) - 1
+
+    def common_attributes(self) -> pa.Array:
+        """Those found in several texts: a name that one text repeats is not learned by heart."""
+        values = pa.concat_arrays([values.take(self.codes) for values in self.attributes])
+        seen = pa.table({"value": values, "text": np.tile(self._text, len(self.attributes))})
+        counts = seen.group_by("value", use_threads=False).aggregate([("text", "count_distinct")])
+        common = counts.filter(pc.field("text_count_distinct") >= _MIN_ATTRIBUTE_COUNT)
+        return common["value"].combine_chunks()
+
     def graph(self, known: pa.Array) -> Graph:
         unknown, outside = len(known), len(known) + 1
         text, columns = self._text[self.nodes], []
@@ -151,11 +184,7 @@ class _Tokens:
                 columns.append(seen + len(columns) * (outside + 1))
 
         chained = np.flatnonzero((np.diff(self.nodes) == 1) & (np.diff(text) == 0))
-        mention = text << 32 | self._spellings()
-        order = np.argsort(mention, kind="stable")
-        repeats = np.flatnonzero(~run_starts(mention[order]))
-        edges = [(chained, chained + 1), (order[repeats - 1], order[repeats])]
-        return Graph(np.array(columns).T, edges)
+        return Graph(np.array(columns).T, [(chained, chained + 1), self._skips])
 
     def _spellings(self) -> np.ndarray:
         """A number for each node that ignores case, punctuation and a possessive ending."""
@@ -175,6 +204,18 @@ def _token_labels(text: str, spans: Sequence[Span], kinds: list[str]) -> Iterato
         yield next((kinds.index(kind) + 1 for kind in touching), 0)
 
 
+def _telling_labels(
+    field: RandomField, graph: Graph, labels: np.ndarray, chains: np.ndarray
+) -> np.ndarray:
+    """Keep a label only at the mention in its chain whose context speaks most for it."""
+    nearby = field.marginals(Graph(graph.features, graph.edges[:1]))
+    order = np.lexsort((nearby[0] / nearby[labels, np.arange(len(labels))], labels, chains))
+    best = order[run_starts(chains[order], labels[order])]
+    telling = np.zeros_like(labels)
+    telling[best] = labels[best]
+    return telling
+
+
 def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     """Leave out the punctuation around a span, but for a bracket that closes within it."""
     inner = text[start:end].rstrip(string.punctuation)
