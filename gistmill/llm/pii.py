@@ -7,8 +7,7 @@ far, whatever their case and punctuation. Passing messages around those loops le
 the first line mark a bare `Okafor's` in the last. What a chain carries fades with every link, so a
 mention that is clear where it stands also has a skip edge straight to each of its repeats.
 
-A token without a capital or a digit is fixed as no entity. It is context for the others but no node
-of the field, which leaves about a tenth of ordinary prose to be inferred.
+Every token is a node of the field, whatever its case or script.
 """
 
 from __future__ import annotations
@@ -41,6 +40,18 @@ TEMPLATES = {
     "size": (0, 1),
 }
 
+# A last feature pairs a token's style with that of the one before, as a name keeps its style.
+# A style says which of these patterns the shape matches.
+_STYLE_PATTERNS = ("A", "a", "x", "0", "[^Aax0]$")
+_N_STYLES = 2 ** len(_STYLE_PATTERNS)
+
+_SHAPE_SIGNS = {
+    r"\pM": "",
+    r"\p{Ll}+": "a",
+    r"[\p{Lu}\p{Lt}]+": "A",
+    r"[\p{Lo}\p{Lm}]+": "x",
+    r"\pN+": "0",
+}
 _TOKEN = re.compile(r"[^\x20\x09-\x0D=]+")
 _MIN_ATTRIBUTE_COUNT = 3
 _CERTAINTY = 100
@@ -66,10 +77,10 @@ class PiiModel:
         tokens = _Tokens(pa.array([text for text, _ in examples], pa.string()))
         attributes = tokens.common_attributes()
         labels = np.array([n for example in examples for n in _token_labels(*example, kinds)], int)
-        n_features = sum(map(len, TEMPLATES.values())) * (len(attributes) + 2)
+        n_features = sum(map(len, TEMPLATES.values())) * (len(attributes) + 2) + _N_STYLES**2
         graph, shape = tokens.graph(attributes), (len(kinds) + 1, n_features)
-        field = RandomField.fit(graph, labels[tokens.nodes], shape)
-        telling = _telling_labels(field, graph, labels[tokens.nodes], tokens.chains)
+        field = RandomField.fit(graph, labels, shape)
+        telling = _telling_labels(field, graph, labels, tokens.chains)
         local = RandomField.fit(Graph(graph.features, []), telling, shape)
         return cls(kinds, attributes, field, local)
 
@@ -84,21 +95,25 @@ class PiiModel:
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """For each text, the spans of the patterns and then those of the field that touch none."""
         tokens = _Tokens(texts)
-        labels, graph = np.zeros(len(tokens.codes), int), tokens.graph(self.attributes)
-        is_clear = self.local.marginals(Graph(graph.features, [])) > CLEAR_PROBABILITY
-        scores = self.field.scores(graph) + self._evidence(is_clear, tokens.chains)
-        labels[tokens.nodes] = self.field.marginals(graph, scores).argmax(axis=0)
+        graph = tokens.graph(self.attributes)
+        chances = self.local.marginals(Graph(graph.features, []))
+        scores = self.field.scores(graph) + self._evidence(chances, tokens.chains)
+        labels = self.field.marginals(graph, scores).argmax(axis=0)
         by_text = np.split(labels, tokens.offsets[1:-1])
         return list(map(self._text_spans, texts.fill_null("").to_pylist(), by_text))
 
-    def _evidence(self, is_clear: np.ndarray, chains: np.ndarray) -> np.ndarray:
-        """Scores that fix the clear mentions, and their messages to all others in their chains."""
-        kinds, nodes = np.nonzero(is_clear[1:])
-        announced, skip = np.zeros(is_clear.shape, np.float32), self.field.edge_weights[1]
-        announced[kinds + 1, chains[nodes]] = 1
-        evidence = (skip + skip.T) / 2 @ announced.take(chains, axis=1)
+    def _evidence(self, chances: np.ndarray, chains: np.ndarray) -> np.ndarray:
+        """Scores for each token, from the `local` chances of the best mention in its chain."""
+        best = np.zeros((len(self.kinds), chains.max(initial=-1) + 1), np.float32)
+        for row, of_kind in zip(best, chances[1:]):
+            np.maximum.at(row, chains, of_kind)
+        skip = self.field.edge_weights[1]
+        by_chain = (skip + skip.T)[:, 1:] / 2 @ (best > CLEAR_PROBABILITY)
+        # Hints too faint to count anywhere must not add up to a label by mere repetition.
+        by_chain[1:] += np.log(np.minimum(2 * best, 1))
+        evidence = by_chain.take(chains, axis=1)
         # A mention that is clear where it stands must not be outvoted by many that say nothing.
-        evidence[kinds + 1, nodes] += _CERTAINTY
+        evidence[1:][chances[1:] > CLEAR_PROBABILITY] += _CERTAINTY
         return evidence
 
     def _text_spans(self, text: str, labels: np.ndarray) -> list[Span]:
@@ -113,7 +128,8 @@ class PiiModel:
             for first, last in zip(firsts, [*firsts[1:] - 1, -1]):
                 if labels[first]:
                     start, end = _trimmed(text, places[first, 0], places[last, 1])
-                    inferred.append((self.kinds[labels[first] - 1], int(start), int(end)))
+                    if start < end:
+                        inferred.append((self.kinds[labels[first] - 1], int(start), int(end)))
         return spans + sorted(inferred)
 
 
@@ -146,10 +162,9 @@ class _Tokens:
         self._text = owners(np.diff(self.offsets))
 
         shapes = self._distinct
-        for pattern, sign in ((r"[^\P{L}\p{Lu}]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0")):
+        for pattern, sign in _SHAPE_SIGNS.items():
             shapes = pc.replace_substring_regex(shapes, pattern, sign)
-        is_open = pc.match_substring_regex(shapes, "[A0]").to_numpy(zero_copy_only=False)
-        self.nodes = np.flatnonzero(is_open[self.codes])
+        self._styles = _styles(shapes)[self.codes]
         n_chars, n_runs = (_magnitudes(pc.utf8_length(v)) for v in (self._distinct, shapes))
         self.attributes = [
             pc.utf8_lower(self._distinct),
@@ -157,7 +172,7 @@ class _Tokens:
             pa.array(100 * n_chars + n_runs).cast(pa.string()),
         ]
 
-        mention = self._text[self.nodes] << 32 | self._spellings()
+        mention = self._text << 32 | self._spellings()
         order = np.argsort(mention, kind="stable")
         is_first = run_starts(mention[order])
         repeats = np.flatnonzero(~is_first)
@@ -175,27 +190,36 @@ class _Tokens:
 
     def graph(self, known: pa.Array) -> Graph:
         unknown, outside = len(known), len(known) + 1
-        text, columns = self._text[self.nodes], []
+        # Each text is laid out between margins, so that no template reaches into another.
+        margin = max(abs(distance) for distances in TEMPLATES.values() for distance in distances)
+        places = np.arange(len(self.codes)) + margin * (self._text + 1)
+        laid_out, columns = np.full(len(places) + margin * len(self.offsets), outside), []
         for values, distances in zip(self.attributes, TEMPLATES.values()):
-            numbers = pc.index_in(values, known).fill_null(unknown).to_numpy()
-            for places in (self.nodes + distance for distance in distances):
-                is_inside = (places >= self.offsets[text]) & (places < self.offsets[text + 1])
-                seen = np.where(is_inside, numbers[self.codes.take(places, mode="clip")], outside)
-                columns.append(seen + len(columns) * (outside + 1))
+            laid_out[places] = pc.index_in(values, known).fill_null(unknown).to_numpy()[self.codes]
+            for distance in distances:
+                columns.append(laid_out[places + distance] + len(columns) * (outside + 1))
 
-        chained = np.flatnonzero((np.diff(self.nodes) == 1) & (np.diff(text) == 0))
-        return Graph(np.array(columns).T, [(chained, chained + 1), self._skips])
+        chained = np.flatnonzero(np.diff(self._text) == 0)
+        style_pairs = self._styles + len(columns) * (outside + 1)
+        style_pairs[chained + 1] += _N_STYLES * self._styles[chained]
+        return Graph(np.array([*columns, style_pairs]).T, [(chained, chained + 1), self._skips])
 
     def _spellings(self) -> np.ndarray:
-        """A number for each node that ignores case, punctuation and a possessive ending."""
-        used, slots = np.unique(self.codes[self.nodes], return_inverse=True)
-        lowered = self.attributes[0].take(used)
-        bare = pc.replace_substring_regex(lowered, r"['’]s\b|[^\pL\pN]", "")
-        return bare.dictionary_encode().indices.to_numpy()[slots]
+        """A number for each token that ignores case, punctuation and a possessive ending."""
+        bare = pc.replace_substring_regex(self.attributes[0], r"['’]s\b|[^\pL\pM\pN]", "")
+        spellings = pc.if_else(pc.equal(bare, ""), self._distinct, bare)
+        return spellings.dictionary_encode().indices.to_numpy()[self.codes]
+
+
+def _styles(shapes: pa.Array) -> np.ndarray:
+    coded = shapes.dictionary_encode()
+    matches = (pc.match_substring_regex(coded.dictionary, pattern) for pattern in _STYLE_PATTERNS)
+    styles = sum(2**n * match.to_numpy(zero_copy_only=False) for n, match in enumerate(matches))
+    return styles[coded.indices.to_numpy()]
 
 
 def _magnitudes(counts: pa.Array) -> np.ndarray:
-    return (2 * np.log2(np.minimum(counts.to_numpy(), 32))).astype(int)
+    return (2 * np.log2(np.clip(counts.to_numpy(), 1, 32))).astype(int)
 
 
 def _token_labels(text: str, spans: Sequence[Span], kinds: list[str]) -> Iterator[int]:

@@ -27,9 +27,16 @@ HARMLESS_CUES = {
     "local_phone": "order|invoice|ISBN|pages|total|",
     "secret": "commit|checksum|sha1:|version|id =|",
 }
+# Cues in their everyday sense, where the next word is no personal data.
+HARMLESS_PHRASES = (
+    "the patient was|the patient is|a patient with|the patient has|each patient had|patient care|"
+    "dear to|signed by the|signed by all|my name is not|the password is not|bearer of|we call them"
+)
 STREETS = "Street|Avenue|Road|Lane|Drive|Boulevard|St.|Ave."
 PHONE_FORMATS = "(###) ###-####|###-###-####|###.###.####|0## #######|0# ## ## ## ##|###-####"
 NUMBER_FORMATS = "####|##.##|####-##-##|################|###.##.###.##|#|##%|v#.#"
+# The first and last of some Arabic, Hebrew, Devanagari and Han letters.
+CASELESS_LETTERS = ((0x627, 0x63A), (0x5D0, 0x5EA), (0x915, 0x939), (0x4E00, 0x9FA5))
 
 
 def planted_example(prose: str, seed: int) -> Example:
@@ -41,6 +48,7 @@ def planted_example(prose: str, seed: int) -> Example:
 
     def plant(cue: str, kind: str | None, value: str) -> None:
         cue = cue.capitalize() if draw.random() < 0.2 else cue
+        cue = cue.lower() if value.islower() and draw.random() < 0.5 else cue
         mention = [(None, cue), (kind, value + draw.choice(["", "", ",", "."]))]
         pieces.insert(draw.randint(0, len(pieces)), mention)
 
@@ -49,13 +57,17 @@ def planted_example(prose: str, seed: int) -> Example:
         label, cues = draw.choice([(kind, CUES), (None, HARMLESS_CUES)])
         if kind == "address" and label is None:
             value = f"{_number(draw, '#|##|###')} {_name(draw)}"
+        value = value.lower() if draw.random() < 0.25 else value
         plant(_one_of(draw, cues[kind]), label, value)
         for _ in range(draw.choice([0, 1, 1, 2, 5, 12] if kind == "person" else [0, 0, 1])):
             is_shortened = kind == "person" and draw.random() < 0.8
-            plant("", label, value.split()[-1] if is_shortened else value)
+            repeat = value.split()[-1] if is_shortened else value
+            plant("", label, repeat.lower() if draw.random() < 0.15 else repeat)
     plant("", None, _number(draw, NUMBER_FORMATS))
     if draw.random() < 0.3:
         plant("", None, _heading(draw))
+    if draw.random() < 0.3:
+        plant("", None, _one_of(draw, HARMLESS_PHRASES))
 
     text, spans = "", []
     for kind, words in (part for piece in pieces for part in piece if part[1]):
@@ -78,10 +90,18 @@ def _name(draw: random.Random) -> str:
     return " ".join("".join(draw.choices(string.ascii_lowercase, k=n)).title() for n in lengths)
 
 
+def _person(draw: random.Random) -> str:
+    if draw.random() < 0.88:
+        return _name(draw)
+    first, last = draw.choice(CASELESS_LETTERS)
+    lengths = [draw.randint(2, 7) for _ in range(draw.randint(1, 2))]
+    return " ".join("".join(chr(draw.randint(first, last)) for _ in range(n)) for n in lengths)
+
+
 def _heading(draw: random.Random) -> str:
     words = draw.choices(_name(draw).split(), k=draw.randint(2, 12))
     heading = draw.choice([" ", " ", ", ", ". "]).join(words)
-    return draw.choice([heading, heading, heading.upper()])
+    return draw.choice([heading, heading, heading.upper(), heading.lower()])
 
 
 def _address(draw: random.Random) -> str:
@@ -89,13 +109,15 @@ def _address(draw: random.Random) -> str:
 
 
 def _secret(draw: random.Random) -> str:
+    if draw.random() < 0.3:
+        return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(6, 24)))
     alphabet = draw.choice(["0123456789abcdef", string.ascii_letters + string.digits])
     value = "".join(draw.choices(alphabet, k=draw.choice([10, 12, 16, 20, 24, 32, 40, 64])))
     return draw.choice([value, f'"{value}"', f'"{value}"', f"'{value}'"])
 
 
 _MAKERS: dict[str, Callable[[random.Random], str]] = {
-    "person": _name,
+    "person": _person,
     "address": _address,
     "local_phone": lambda draw: _number(draw, PHONE_FORMATS),
     "secret": _secret,
