@@ -97,7 +97,7 @@ def write_archives(
 
 @dataclass(frozen=True)
 class Archives:
-    """WARC files, plain or with a gzip member per record. Each is streamed by one task.
+    """WARC files, plain or gzipped, by record or as a whole. Each is streamed by one task.
 
     Attributes:
         files: one row per file, with its `path` below `root`.

@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from copy import deepcopy
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -75,30 +77,82 @@ def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
     """The sound records of a file and the gaps between them. Together they cover every byte.
 
     Records may be plain or in gzip members. After a failed check the scan moves on to the next gzip
-    header or version line, until one of them begins a record that passes.
+    header or version line, until one of them begins a record that passes. A member is scanned in
+    the same way as it inflates. Its records have its `start` and `end`, and one gap after them
+    stands for all that failed within it.
     """
-    source, at, gap = _Window(file), 0, None
-    while at < source.size:
-        try:
-            is_member = source.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            records = _read_member(source, at) if is_member else [_read_record(source, at)]
-        except _Fault as fault:
-            resumed = _next_start(source, at + 1)
-            gap = Gap(gap.start, resumed, gap.fault) if gap else Gap(at, resumed, str(fault))
-            at = resumed
+    gap = None
+    for entry in _scan(_Window(file)):
+        if isinstance(entry, Gap):
+            gap = Gap(gap.start, entry.end, gap.fault) if gap else entry
             continue
         if gap:
             yield gap
-        yield from records
-        at, gap = records[-1].end, None
+        yield entry
+        gap = None
     if gap:
         yield gap
 
 
+class _Inflater:
+    """A place in a gzip member: `at` in the file, and `offset` in the inflated bytes."""
+
+    def __init__(self, start: int) -> None:
+        self.at, self.offset, self.fault = start, 0, None
+        self._state, self._step = zlib.decompressobj(_GZIP), _READ_BYTES
+
+    def pieces(self, source: "_Window", until: float = math.inf) -> Iterator[bytes]:
+        """Inflate up to an offset, the end of the member or a `fault`."""
+        while self.offset < until and not self._state.eof and not self.fault:
+            compressed, state = source.read(self.at, self._step), self._state.copy()
+            try:
+                piece = state.decompress(compressed, min(until - self.offset, _WINDOW_BYTES))
+            except zlib.error:
+                # A call that fails returns nothing, so the damage is approached in smaller steps.
+                self._step //= 2
+                self.fault = None if self._step else "bad_member"
+                continue
+            if not (compressed or piece or state.eof):
+                self.fault = "cut_member"
+            self.at += len(compressed) - len(state.unused_data or state.unconsumed_tail)
+            self._state, self.offset = state, self.offset + len(piece)
+            yield piece
+
+    def skip(self, source: "_Window", until: float = math.inf) -> None:
+        for _ in self.pieces(source, until):
+            pass
+
+
+class _Member:
+    """What a gzip member inflates to, as a file. Only its head is kept; the rest is inflated anew.
+
+    Attributes:
+        needed_from: the offset before which the reader will ask for nothing more.
+    """
+
+    def __init__(self, source: "_Window", start: int) -> None:
+        probe = _Inflater(start)
+        self._head = b"".join(probe.pieces(source, _WINDOW_BYTES))
+        probe.skip(source)
+        self.end, self.fault, self.needed_from = probe.at, probe.fault, 0
+        self._source, self._size, self._behind = source, probe.offset, _Inflater(start)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, n_bytes: int, start: int) -> bytes:
+        if start + n_bytes <= len(self._head):
+            return self._head[start : start + n_bytes]
+        self._behind.skip(self._source, self.needed_from)
+        ahead = deepcopy(self._behind)
+        ahead.skip(self._source, start)
+        return b"".join(ahead.pieces(self._source, start + n_bytes))
+
+
 class _Window:
     """Reads at any offset of a file through one buffer."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
+    def __init__(self, file: pa.NativeFile | _Member) -> None:
         self.size = file.size()
         self._file, self._start, self._buffer = file, 0, b""
 
@@ -110,31 +164,66 @@ class _Window:
         return self._buffer[start - self._start : end - self._start] if start < end else b""
 
 
-def _next_start(source: _Window, at: int) -> int:
+def _next_start(source: _Window, at: int, pattern: re.Pattern = _RECORD_START) -> int:
     for start in range(at, source.size, _READ_BYTES):
-        if found := _RECORD_START.search(source.read(start, _READ_BYTES + _START_BYTES)):
+        if found := pattern.search(source.read(start, _READ_BYTES + _START_BYTES)):
             return start + found.start()
     return source.size
 
 
-def _read_member(source: _Window, start: int) -> list[Record]:
-    inflater, content, at = zlib.decompressobj(_GZIP), bytearray(), start
-    while not inflater.eof:
-        compressed = source.read(at, _READ_BYTES)
-        if not compressed:
-            raise _Fault("cut_member")
+def _scan(source: _Window) -> Iterator[Record | Gap]:
+    at = 0
+    while at < source.size:
+        try:
+            is_member = source.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            entries = _scan_member(source, at) if is_member else [_read_record(source, at)]
+        except _Fault as fault:
+            entries = [Gap(at, _next_start(source, at + 1), str(fault))]
+        for entry in entries:
+            yield entry
+            at = entry.end
+
+
+def _scan_member(source: _Window, start: int) -> Iterator[Record | Gap]:
+    member = _Member(source, start)
+    inflated, fault = _Window(member), member.fault
+    at = kept_until = 0
+    while at < inflated.size:
+        member.needed_from = at
         try:
-            content += inflater.decompress(compressed)
-        except zlib.error:
-            raise _Fault("bad_member") from None
-        if len(content) > MAX_RECORD_BYTES:
-            raise _Fault("oversized")
-        at += len(compressed) - len(inflater.unused_data)
-    inflated = _Window(pa.BufferReader(content))
-    records = [_read_record(inflated, 0)]
-    while records[-1].end < inflated.size:
-        records.append(_read_record(inflated, records[-1].end))
-    return [Record(start, at, record.fields, record.block) for record in records]
+            record = _read_record(inflated, at)
+        except _Fault as failed:
+            at, fault = _next_start(inflated, at + 1, _VERSION_LINE), fault or str(failed)
+            continue
+        # The checksum of a member with one record is a check of that record.
+        if member.fault and _is_alone(record, inflated):
+            break
+        at = record.end
+        # Any byte of a corrupt member may be wrong, so there a block needs a digest of its own.
+        if member.fault != "bad_member" or _has_checked_digest(record):
+            yield Record(start, member.end, record.fields, record.block)
+            kept_until = at
+
+    if not kept_until:
+        yield Gap(start, _next_start(source, start + 1), fault or "no_version_line")
+    elif member.fault:
+        # Inflating may have run on into the next member, which is sought from the last record on.
+        last = _Inflater(start)
+        last.skip(source, kept_until)
+        yield Gap(start, _next_start(source, last.at - _START_BYTES), fault)
+    elif fault:
+        yield Gap(start, member.end, fault)
+
+
+def _is_alone(record: Record, source: _Window) -> bool:
+    """Whether there is no sign of another record, not even the first letter of a version line."""
+    if record.start > 0 or source.read(record.end, 1) == b"W":
+        return False
+    return _next_start(source, record.end, _VERSION_LINE) == source.size
+
+
+def _has_checked_digest(record: Record) -> bool:
+    return labelled_digest(record.fields.get("warc-block-digest", ""))[0] in _CHECKED_DIGESTS
 
 
 def _read_record(source: _Window, start: int) -> Record:

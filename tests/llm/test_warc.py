@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gistmill.llm import warc_format
 from gistmill.llm.queries import warc_round_trip
 from gistmill.llm.sql import ARCHIVE_RECORDS_SQL
 from gistmill.llm.warc import Archives, write_archives
@@ -24,6 +25,14 @@ def scan(content):
     return list(salvage(pa.BufferReader(content)))
 
 
+def outcomes(content):
+    return [entry.block if isinstance(entry, Record) else entry.fault for entry in scan(content)]
+
+
+def one_stream(blocks, level=6, damage=lambda content: content):
+    return gzip.compress(damage(b"".join(encode_record(FIELDS, b, None) for b in blocks)), level)
+
+
 def pages(spark, payloads):
     rows = [(n, f"http://example.org/{n}", html) for n, html in enumerate(payloads)]
     return spark.createDataFrame(rows, "page_id long, url string, html string")
@@ -78,6 +87,33 @@ def test_the_habits_of_other_writers_are_understood():
     assert [(entry.fields["note"], entry.block) for entry in entries] == [("one two", b"hi")] * 3
 
 
+def test_the_size_limit_holds_for_each_record_of_a_stream(monkeypatch):
+    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 1 << 20)
+    blocks = [block * 2000 for block in BLOCKS] * 5
+    assert outcomes(one_stream(blocks * 2)) == blocks * 2
+    assert outcomes(one_stream([*blocks, bytes(5 << 20), *blocks])) == [*blocks * 2, "oversized"]
+
+
+@pytest.mark.parametrize("lost", BLOCKS[::2])
+def test_a_bad_record_spares_the_others_of_its_stream(lost):
+    stream = one_stream(BLOCKS, damage=lambda content: content.replace(lost, lost[::-1]))
+    assert outcomes(stream) == [*(block for block in BLOCKS if block != lost), "bad_digest"]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_damaged_stream_gives_each_sound_record_once(level):
+    stream, following = one_stream(BLOCKS, level), encode_record(FIELDS, b"next", 6)
+    assert outcomes(stream[:-40]) == [*BLOCKS[:4], "cut_member"]
+    assert outcomes(stream[:-8] + bytes(8) + following) == [*BLOCKS, "bad_member", b"next"]
+    *kept, _, last = outcomes(stream[:-40] + following)
+    assert (kept, last) == (BLOCKS[:4], b"next")
+
+
+def test_a_stream_cut_within_its_second_version_line_keeps_the_first_record():
+    stream = one_stream(BLOCKS[:2], 0)
+    assert outcomes(stream[: stream.rindex(b"WARC/1.1") + 3]) == [BLOCKS[0], "cut_member"]
+
+
 def test_gaps_are_logged_or_refused(spark, tmp_path):
     texts = [prose(n) for n in range(9)]
     written = write_archives(pages(spark, texts).coalesce(1), tmp_path)
