Keep NumPy's fast path when rating mentions of personal data

Symptom: The personal_data query, through find_pii, spent nearly all its CPU in Python workers.
Evidence: np.maximum.at was the costliest line of a profile. A model sent to a task carries its own float32 dtype object, so NumPy took its slow path and cast each value alone.
Fix: Give the best chances per chain the dtype of the chances themselves. The numbers are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 703 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4575 -> 2315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 115 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 367 -> 391 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -104,7 +104,8 @@ class PiiModel:
 
     def _evidence(self, chances: np.ndarray, chains: np.ndarray) -> np.ndarray:
         """Scores for each token, from the `local` chances of the best mention in its chain."""
-        best = np.zeros((len(self.kinds), chains.max(initial=-1) + 1), np.float32)
+        # `at` is fast only if both sides share one dtype object, and unpickling makes a new one.
+        best = np.zeros((len(self.kinds), chains.max(initial=-1) + 1), chances.dtype)
         for row, of_kind in zip(best, chances[1:]):
             np.maximum.at(row, chains, of_kind)
         skip = self.field.edge_weights[1]
