Work out word shapes once per outline when finding personal data

Symptom: The personal_data query spent much of its Python time describing words before it labelled any.
Evidence: Five Unicode regex replacements ran over every distinct word of every chunk, the costliest line left in a profile, although most words differ only in a run of small letters.
Fix: Shorten that run to one letter with Arrow's trim and give the patterns only the distinct outlines. Every word keeps its shape.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 703 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4575 -> 2315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 115 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 367 -> 391 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -52,6 +52,9 @@ _SHAPE_SIGNS = {
     r"[\p{Lo}\p{Lm}]+": "x",
     r"\pN+": "0",
 }
+# The common alphabets lie in this range. Small letters beyond it are left to the patterns.
+_ALPHABETS = pa.scalar("".join(map(chr, range(0x2000))))
+_SMALL_LETTERS = pc.replace_substring_regex(_ALPHABETS, r"\P{Ll}+", "").as_py()
 _TOKEN = re.compile(r"[^\x20\x09-\x0D=]+")
 _MIN_ATTRIBUTE_COUNT = 3
 _CERTAINTY = 100
@@ -162,9 +165,7 @@ class _Tokens:
         self.codes, self._distinct = coded.indices.to_numpy(), coded.dictionary
         self._text = owners(np.diff(self.offsets))
 
-        shapes = self._distinct
-        for pattern, sign in _SHAPE_SIGNS.items():
-            shapes = pc.replace_substring_regex(shapes, pattern, sign)
+        shapes = _shapes(self._distinct)
         self._styles = _styles(shapes)[self.codes]
         n_chars, n_runs = (_magnitudes(pc.utf8_length(v)) for v in (self._distinct, shapes))
         self.attributes = [
@@ -212,6 +213,23 @@ class _Tokens:
         return spellings.dictionary_encode().indices.to_numpy()[self.codes]
 
 
+def _shapes(words: pa.Array) -> pa.Array:
+    """Each word in `_SHAPE_SIGNS`. The patterns are costly, so they read each outline only once."""
+    coded = _outlines(words).dictionary_encode()
+    shapes = coded.dictionary
+    for pattern, sign in _SHAPE_SIGNS.items():
+        shapes = pc.replace_substring_regex(shapes, pattern, sign)
+    return shapes.take(coded.indices)
+
+
+def _outlines(words: pa.Array) -> pa.Array:
+    """Put one `a` for the small letters after each initial: `Oa,` has the shape of `Okafor,`."""
+    initials, tails = pc.utf8_slice_codeunits(words, 0, 1), pc.utf8_replace_slice(words, 0, 1, "")
+    endings = pc.utf8_ltrim(tails, _SMALL_LETTERS)
+    between = pc.if_else(pc.equal(endings, tails), "", "a").cast(words.type)
+    return pc.binary_join_element_wise(initials, endings, between)
+
+
 def _styles(shapes: pa.Array) -> np.ndarray:
     coded = shapes.dictionary_encode()
     matches = (pc.match_substring_regex(coded.dictionary, pattern) for pattern in _STYLE_PATTERNS)
