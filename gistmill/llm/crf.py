Pass the random field's messages without copying them

Symptom: The personal_data query spent CPU and worker memory on temporary arrays as large as a chunk's scores.
Evidence: The first sweep gathered and scattered all messages by index although every edge was due, and each normalization made four new arrays and logarithms that only training reads.
Fix: Use a slice when every edge is due and normalize in place. All messages are still sent; fitted weights and probabilities are the same bit for bit.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 703 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4575 -> 2315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 115 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 367 -> 391 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,7 @@ _UNDAMPED_SWEEPS = 8
 _DAMPING = 0.8
 
 Edges = tuple[np.ndarray, np.ndarray]
+_Choice = np.ndarray | slice
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class RandomField:
         """The probability of each label at each node, with `scores` in place of the nodes' own."""
         beliefs = self.scores(graph) if scores is None else scores.copy()
         self._pass_messages(graph, beliefs)
-        return _normalize(beliefs)[0]
+        return _to_probabilities(beliefs)
 
     def _pass_messages(self, graph: Graph, beliefs: np.ndarray) -> list:
         """Add settled messages to `beliefs`, and give by kind of edge those into its two ends.
@@ -136,7 +137,8 @@ class _Lane:
         self._headings = np.zeros(self.sent.shape, np.int8)
         is_target = np.zeros(beliefs.shape[1], beliefs.dtype)
         is_target[targets] = 1
-        beliefs += weights[:, :1] * is_target
+        for belief, weight in zip(beliefs, weights[:, 0]):
+            belief += weight * is_target
 
     def scan(self, beliefs: np.ndarray, echoes: np.ndarray) -> list[np.ndarray]:
         """Pass news on for as long as it changes a message, and give the nodes that heard any."""
@@ -147,20 +149,29 @@ class _Lane:
         is_due[self._edge_from[np.concatenate(self.waiting)]] = True
         due, self.waiting, informed = np.flatnonzero(is_due[:-1]), [], []
         while len(due):
-            without_echo = beliefs.take(self._sources[due], axis=1) - echoes.take(due, axis=1)
-            targets, before = self._targets[due], self.sent.take(due, axis=1)
-            news = np.log(self._table @ _normalize(without_echo)[0]) - before
+            # When every edge is due, as in the first sweep, a slice saves copying the messages.
+            edges = slice(None) if len(due) == len(self._sources) else due
+            targets, news = self._targets[edges], self._news(beliefs, echoes, edges)
             if self._n_sweeps > _UNDAMPED_SWEEPS:
                 news = self._damped(news, due)
-            for belief, sent, change, message in zip(beliefs, self.sent, news, before + news):
+            for belief, sent, change in zip(beliefs, self.sent, news):
                 np.add.at(belief, targets, change)
-                sent[due] = message
-            targets = targets[np.abs(news).max(axis=0) > _TOLERANCE]
+                sent[edges] += change
+            targets = targets[np.abs(news, out=news).max(axis=0) > _TOLERANCE]
             informed += [targets] if len(targets) else []
             due = self._edge_from[targets]
             due = due[due >= 0]
         return informed
 
+    def _news(self, beliefs: np.ndarray, echoes: np.ndarray, edges: _Choice) -> np.ndarray:
+        """How the messages along `edges` differ from those last sent."""
+        without_echo = beliefs.take(self._sources[edges], axis=1)
+        without_echo -= _columns(echoes, edges)
+        news = self._table @ _to_probabilities(without_echo)
+        np.log(news, out=news)
+        news -= _columns(self.sent, edges)
+        return news
+
     def _damped(self, news: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Shorten the steps of messages that have turned back. They go on in the next sweep."""
         news, headings = news * (np.abs(news) > _TOLERANCE), self._headings[:, edges]
@@ -172,13 +183,30 @@ class _Lane:
         return news
 
 
+def _columns(values: np.ndarray, chosen: _Choice) -> np.ndarray:
+    return values[:, chosen] if isinstance(chosen, slice) else values.take(chosen, axis=1)
+
+
+def _to_odds(scores: np.ndarray) -> np.ndarray:
+    """Turn columns of log scores into odds against their highest, in place."""
+    scores -= scores.max(axis=0)
+    # The floor keeps products clear of subnormal numbers, on which processors are very slow.
+    return np.exp(scores.clip(-30, 0, out=scores), out=scores)
+
+
+def _to_probabilities(scores: np.ndarray) -> np.ndarray:
+    """Turn columns of log scores into probabilities, in place."""
+    odds = _to_odds(scores)
+    odds /= odds.sum(axis=0)
+    return odds
+
+
 def _normalize(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Turn columns of log scores into probabilities, and give the logarithms of their sums."""
-    highest = scores.max(axis=0)
-    # The floor keeps products clear of subnormal numbers, on which processors are very slow.
-    odds = np.exp(np.maximum(scores - highest, -30))
+    odds = _to_odds(np.copy(scores))
     totals = odds.sum(axis=0)
-    return odds / totals, highest + np.log(totals)
+    odds /= totals
+    return odds, scores.max(axis=0) + np.log(totals)
 
 
 def _minimize(
