Go over each token's features once when finding personal data

Symptom: The personal_data query went over the same token features many times.
Evidence: Each of the 14 feature columns was copied after it was built, then looked up once per label and per model, 140 lookups a token.
Fix: Build the columns in place, and fetch the weights of all labels and both models with one lookup, a block of tokens at a time. Sums keep their order, so scores are the same bit for bit.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 703 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4575 -> 2315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 115 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 367 -> 391 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,6 +16,9 @@ _TOLERANCE = 1e-3
 _UNDAMPED_SWEEPS = 8
 _DAMPING = 0.8
 
+# Scores are added up for this many nodes at a time, so that the sums stay in the processor's cache.
+_BLOCK_NODES = 8192
+
 Edges = tuple[np.ndarray, np.ndarray]
 _Choice = np.ndarray | slice
 
@@ -73,10 +76,14 @@ class RandomField:
 
     def scores(self, graph: Graph) -> np.ndarray:
         """The log potential of each label at each node."""
-        scores = np.zeros((len(self.node_weights), len(graph.features)), self.node_weights.dtype)
-        for column in graph.features.T:
-            for row, weights in zip(scores, self.node_weights):
-                row += weights.take(column)
+        by_feature = np.ascontiguousarray(self.node_weights.T)
+        scores = np.empty((len(self.node_weights), len(graph.features)), self.node_weights.dtype)
+        for start in range(0, len(graph.features), _BLOCK_NODES):
+            features = graph.features[start : start + _BLOCK_NODES]
+            sums = np.zeros((len(features), len(scores)), scores.dtype)
+            for column in features.T:
+                sums += by_feature.take(column, axis=0)
+            scores[:, start : start + _BLOCK_NODES] = sums.T
         return scores
 
     def marginals(self, graph: Graph, scores: np.ndarray | None = None) -> np.ndarray:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -99,12 +99,18 @@ class PiiModel:
         """For each text, the spans of the patterns and then those of the field that touch none."""
         tokens = _Tokens(texts)
         graph = tokens.graph(self.attributes)
-        chances = self.local.marginals(Graph(graph.features, []))
-        scores = self.field.scores(graph) + self._evidence(chances, tokens.chains)
-        labels = self.field.marginals(graph, scores).argmax(axis=0)
+        labels = self.field.marginals(graph, self._scores(graph, tokens.chains)).argmax(axis=0)
         by_text = np.split(labels, tokens.offsets[1:-1])
         return list(map(self._text_spans, texts.fill_null("").to_pylist(), by_text))
 
+    def _scores(self, graph: Graph, chains: np.ndarray) -> np.ndarray:
+        """The field's own scores for each token, plus the evidence from its chain."""
+        # Both models read the same features, so their weights are looked up together.
+        weights = np.vstack([self.field.node_weights, self.local.node_weights])
+        scores, local_scores = np.split(replace(self.field, node_weights=weights).scores(graph), 2)
+        chances = self.local.marginals(Graph(graph.features, []), local_scores)
+        return scores + self._evidence(chances, chains)
+
     def _evidence(self, chances: np.ndarray, chains: np.ndarray) -> np.ndarray:
         """Scores for each token, from the `local` chances of the best mention in its chain."""
         # `at` is fast only if both sides share one dtype object, and unpickling makes a new one.
@@ -195,16 +201,20 @@ class _Tokens:
         # Each text is laid out between margins, so that no template reaches into another.
         margin = max(abs(distance) for distances in TEMPLATES.values() for distance in distances)
         places = np.arange(len(self.codes)) + margin * (self._text + 1)
-        laid_out, columns = np.full(len(places) + margin * len(self.offsets), outside), []
+        laid_out = np.full(len(places) + margin * len(self.offsets), outside)
+        columns = np.empty((sum(map(len, TEMPLATES.values())) + 1, len(places)), int)
+        window_starts, n = places - margin, 0
         for values, distances in zip(self.attributes, TEMPLATES.values()):
             laid_out[places] = pc.index_in(values, known).fill_null(unknown).to_numpy()[self.codes]
             for distance in distances:
-                columns.append(laid_out[places + distance] + len(columns) * (outside + 1))
+                neighbours = laid_out[margin + distance :]
+                np.add(neighbours[window_starts], n * (outside + 1), out=columns[n])
+                n += 1
 
         chained = np.flatnonzero(np.diff(self._text) == 0)
-        style_pairs = self._styles + len(columns) * (outside + 1)
+        style_pairs = np.add(self._styles, n * (outside + 1), out=columns[n])
         style_pairs[chained + 1] += _N_STYLES * self._styles[chained]
-        return Graph(np.array([*columns, style_pairs]).T, [(chained, chained + 1), self._skips])
+        return Graph(columns.T, [(chained, chained + 1), self._skips])
 
     def _spellings(self) -> np.ndarray:
         """A number for each token that ignores case, punctuation and a possessive ending."""
