Give token scores the dtype of the messages added to them

Symptom: In the personal_data query, messages could be added to beliefs by NumPy's slow casting path.
Evidence: A test on a short text showed that stacking both models' weights gave the scores another dtype object than the edge weights of a model sent to a task.
Fix: Write the summed scores into an array of the edge weights' dtype. The numbers are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 703 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4575 -> 2315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 115 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 367 -> 391 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -109,7 +109,9 @@ class PiiModel:
         weights = np.vstack([self.field.node_weights, self.local.node_weights])
         scores, local_scores = np.split(replace(self.field, node_weights=weights).scores(graph), 2)
         chances = self.local.marginals(Graph(graph.features, []), local_scores)
-        return scores + self._evidence(chances, chains)
+        # Messages are added to these with `at`, so they take the dtype object of the edge weights.
+        totals = np.empty(scores.shape, self.field.edge_weights.dtype)
+        return np.add(scores, self._evidence(chances, chains), out=totals)
 
     def _evidence(self, chances: np.ndarray, chains: np.ndarray) -> np.ndarray:
         """Scores for each token, from the `local` chances of the best mention in its chain."""
